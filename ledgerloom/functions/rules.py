@@ -5,12 +5,9 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-Rule = tuple[str, str]
-
+from ledgerloom.functions.literals import quoted
 
-def quoted(text: str) -> str:
-    """Write ``text`` as a SQL string literal."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+Rule = tuple[str, str]
 
 
 def one_of(column: str, values: Iterable[str]) -> str:

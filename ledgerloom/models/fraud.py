@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.rules import quoted
+from ledgerloom.functions.literals import quoted
 from ledgerloom.models.linear import LinearModel, fit_classifier
 from ledgerloom.operators.frames import named
 

@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.dates import step_date
-from ledgerloom.operators.frames import array_literal, named
+from ledgerloom.functions.literals import array_literal
+from ledgerloom.operators.frames import named
 from ledgerloom.sources.scratch import checkpoint
 
 FORECAST_DAYS = 28
@@ -26,7 +27,7 @@ def forecast_daily_volume(payments: DataFrame, days: int = FORECAST_DAYS, held_o
     by_day = dict(history.where("recent").groupBy("step").sum("count").collect())
     shape = relative_forecast(np.array([by_day.get(step, 0) for step in range(cutoff - window + 1, cutoff + 1)]), days)
     ahead = history.groupBy("transaction_type").agg(F.expr("sum(if(recent, count, 0)) AS recent_count"))
-    ahead = ahead.select("*", F.posexplode(array_literal(shape.tolist(), "double")).alias("day", "share"))
+    ahead = ahead.selectExpr("*", f"posexplode({array_literal(shape.tolist(), 'double')}) AS (day, share)")
     return (
         ahead.withColumn("step", F.col("day") + cutoff + 1)
         .join(counts.frame, ["transaction_type", "step"], "left")

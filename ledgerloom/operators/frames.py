@@ -1,6 +1,5 @@
 """Small helpers for putting DataFrames together."""
 
-import json
 from collections.abc import Iterable
 from functools import reduce
 
@@ -25,8 +24,3 @@ def side_by_side(*summaries: DataFrame) -> DataFrame:
     """Merge one-row summaries with different columns into one row."""
     rows = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), summaries)
     return rows.selectExpr(*(f"max({name}) AS {name}" for name in rows.columns))
-
-
-def array_literal(values: Iterable, element_type: str) -> Column:
-    """Put a short list into a plan as one constant; dictionaries become structs, decimals stay exact."""
-    return F.from_json(F.lit(json.dumps(list(values), default=str)), f"array<{element_type}>")

@@ -6,11 +6,13 @@ even the busiest customer.
 
 from collections import Counter, defaultdict
 from collections.abc import Collection
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.dates import month_end_step, step_date, step_month
+from ledgerloom.functions.literals import array_literal
 from ledgerloom.functions.numeric import MONEY, MONEY_TOTAL, count_ratio, money_sum, ratio
 from ledgerloom.operators.activity import daily_activity, legs
 from ledgerloom.operators.features import (
@@ -23,7 +25,7 @@ from ledgerloom.operators.features import (
     measured_legs,
     tally,
 )
-from ledgerloom.operators.frames import array_literal, named
+from ledgerloom.operators.frames import named
 from ledgerloom.operators.ordering import Ordering
 from ledgerloom.operators.segments import DORMANCY_DAYS
 
@@ -34,9 +36,9 @@ def month_end_bases(payments: DataFrame) -> list[Basis]:
     All thresholds come from the same two passes. Counts per month and range of amounts show in which
     range each threshold lies, and only those ranges are then searched.
     """
-    amounts = Ordering(payments.select("amount", month_end_step().alias("month_end")), ["amount"]).ranged
+    amounts = Ordering(payments.select("amount", month_end_step().alias("month_end")), ["amount"])
     arrivals = defaultdict(Counter)
-    for month_end, amount_range, rows in amounts.groupBy("month_end", "_range").count().collect():
+    for month_end, amount_range, rows in amounts.ranged.groupBy("month_end", "_range").count().collect():
         arrivals[month_end][amount_range] = rows
     targets, so_far = [], Counter()
     for month_end in sorted(arrivals):
@@ -51,13 +53,14 @@ def month_end_bases(payments: DataFrame) -> list[Basis]:
     return [Basis(month_end, thresholds.get(month_end)) for month_end in sorted(arrivals)]
 
 
-def _amounts_at(amounts: DataFrame, targets: list[dict]) -> DataFrame:
+def _amounts_at(amounts: Ordering, targets: list[dict]) -> DataFrame:
     """For each target, find the amount at its position within its range, among the payments up to its step."""
-    searched = amounts.where(F.col("_range").isin([target["home"] for target in targets]))
+    listed = array_literal(targets, "struct<as_of_step: int, home: int, position: bigint>")
     return (
-        searched.groupBy("_range", "amount", "month_end")
+        amounts.only_ranges(target["home"] for target in targets)
+        .groupBy("_range", "amount", "month_end")
         .count()
-        .select("*", F.inline(array_literal(targets, "struct<as_of_step: int, home: int, position: bigint>")))
+        .selectExpr("*", f"inline({listed})")
         .where("_range = home AND month_end <= as_of_step")
         .selectExpr("*", "sum(count) OVER (PARTITION BY as_of_step ORDER BY amount) AS reached")
         .where("reached >= position")
@@ -74,7 +77,7 @@ def monthly_features(payments: DataFrame, accounts: DataFrame, as_of_steps: Coll
     fanned out to the snapshots after the last shuffle.
     """
     bases = [basis for basis in month_end_bases(payments) if as_of_steps is None or basis.as_of_step in as_of_steps]
-    thresholds = array_literal(sorted({basis.high_value for basis in bases} - {None}), MONEY)
+    reached = [f"int(amount >= {threshold:f}BD)" for threshold in sorted({basis.high_value for basis in bases} - {None})]
     alike = named(
         month_end=month_end_step(),
         short_window_exit=month_end_step(f"step + {SHORT_WINDOW_DAYS + 1}"),
@@ -82,12 +85,12 @@ def monthly_features(payments: DataFrame, accounts: DataFrame, as_of_steps: Coll
     )
     totals = (
         measured_legs(payments, accounts)
-        .withColumn("thresholds_reached", F.size(F.filter(thresholds, lambda threshold: threshold <= F.col("amount"))))
+        .selectExpr("*", f"{' + '.join(['0', *reached])} AS thresholds_reached")
         .groupBy("customer_id", "thresholds_reached", *alike)
         .agg(*named(step="max(step)", amount="max(amount)", **{name: f"sum({name})" for name in LEG_MEASURES}))
     )
-    snapshots = F.inline(array_literal(map(vars, bases), f"struct<as_of_step: int, high_value: {MONEY}>"))
-    dated = totals.repartition("customer_id").select("*", snapshots).where("step <= as_of_step")
+    snapshots = array_literal(map(asdict, bases), f"struct<as_of_step: int, high_value: {MONEY}>")
+    dated = totals.repartition("customer_id").selectExpr("*", f"inline({snapshots})").where("step <= as_of_step")
     return features_of(tally(dated, "as_of_step"))
 
 

@@ -6,7 +6,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.rules import one_of, quoted
+from ledgerloom.functions.literals import quoted
+from ledgerloom.functions.rules import one_of
 from ledgerloom.operators.frames import stack
 from ledgerloom.schemas import (
     ACCOUNTS,

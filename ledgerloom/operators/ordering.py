@@ -1,9 +1,9 @@
 """Exact ranks, running sums, tiles and quantiles over a whole table, without a one-task window.
 
 A sample of the sort key gives fences that cut the order into ranges of about equal size. Each
-range is sorted by its own task, and one row of totals per range says what comes before it. The
-sample decides only how even the work is, never a result. The fences are constants in the plan, so
-every pass and every retried task puts a row into the same range.
+range is sorted on its own, and one row of totals per range says what comes before it. The sample
+decides only how even the work is, never a result. The fences are constants in the plan, so every
+pass and every retried task puts a row into the same range.
 """
 
 import math
@@ -17,12 +17,14 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.frames import array_literal
+from ledgerloom.functions.literals import array_literal
 from ledgerloom.session import slice_rows
 
-# These bound what is collected, whatever the table's size.
+# The number of ranges bounds all that is collected, whatever the table's size.
 MAX_RANGES = 16_384
-_SAMPLES_PER_RANGE = 8
+# Ranges are hashed to tasks, so a task's share is even only if it is made of several.
+_RANGES_PER_SLICE = 16
+_SAMPLES_PER_RANGE = 6
 
 
 @dataclass(frozen=True)
@@ -43,30 +45,43 @@ class Ordering:
 
     Keys are non-null SQL expressions; negate a number to order it downwards. End them with a unique
     column wherever rows are numbered: it settles ties, and lets a run of equal values span ranges.
-    ``frame`` is read up to three times, so pass a stored table, and its ``rows`` if they are known.
+    ``frame`` is read three times, so pass a stored table, and its ``rows`` if they are known.
     """
 
     def __init__(self, frame: DataFrame, keys: Sequence[str], rows: int | None = None):
         self.rows = frame.count() if rows is None else rows
-        self._fields = [f"k{index}" for index in range(len(keys))]
-        self._keys = list(keys)
-        self._key = F.expr(f"struct({', '.join(f'{key} AS {name}' for key, name in zip(keys, self._fields))})")
         self._frame = frame
+        self._keys = list(keys)
+        self._key = f"struct({', '.join(f'{key} AS k{index}' for index, key in enumerate(keys))})"
 
     @cached_property
     def ranged(self) -> DataFrame:
-        """The rows with ``_range``, the number of their range. A range ends with its fence."""
-        return self._frame.withColumn("_range", self._count_below(self._fences))
+        """All rows with ``_range``, the number of their range. A range ends with its fence.
+
+        This is a binary search unrolled into one projection per step, which Spark compiles. A filter
+        on ``_range`` would be expanded through every step, so pick ranges with ``only_ranges``.
+        """
+        rows = self._frame.selectExpr("*", f"{self._key} AS _key", "0 AS _range")
+        for power in reversed(range(len(self._fences).bit_length())):
+            midpoints = self._key_array(self._fences[2**power - 1 :: 2 ** (power + 1)])
+            rows = rows.withColumn("_range", F.expr(f"2 * _range + if(get({midpoints}, _range) < _key, 1, 0)"))
+        return rows.drop("_key")
+
+    def only_ranges(self, ranges: Iterable[int]) -> DataFrame:
+        """Return the rows of a few ranges, with their ``_range``."""
+        bounds = {index: self._is_in_range(index) for index in sorted(set(ranges))}
+        branches = " ".join(f"WHEN {condition} THEN {index}" for index, condition in bounds.items())
+        return self._frame.where(" OR ".join(bounds.values())).selectExpr("*", f"CASE {branches} END AS _range")
 
     def running_sums(self, **sums: RunningSum) -> DataFrame:
         """Add the named running sums to every row, in one shuffle."""
-        columns = {}
+        columns = []
         for (name, running), carried in zip(sums.items(), self._carried(list(sums.values()))):
             group = ", ".join(["_range", *self._keys[: running.within]])
             order = ", ".join(self._keys[running.within :])
-            local = F.expr(f"sum({running.value}) OVER (PARTITION BY {group} ORDER BY {order} ROWS UNBOUNDED PRECEDING)")
-            columns[name] = local + carried
-        return self.ranged.withColumns(columns).drop("_range")
+            window = f"PARTITION BY {group} ORDER BY {order} ROWS UNBOUNDED PRECEDING"
+            columns.append(f"sum({running.value}) OVER ({window}) + {carried} AS {name}")
+        return self.ranged.selectExpr("* EXCEPT (_range)", *columns)
 
     def with_previous(self, name: str, value: str) -> DataFrame:
         """Add ``value`` as it stands in the row before, in one shuffle. Keys must be unique.
@@ -74,12 +89,14 @@ class Ordering:
         Each fence is a row of the table and the last of its range. A copy of it goes ahead of the
         next range, so that this range's first row has its predecessor at hand.
         """
-        home = F.col("_range")
-        is_fence = self._shares_keys(self._fence_at("_range"), len(self._keys))
-        visits = F.when(is_fence, F.array(home, home + 1)).otherwise(F.array(home))
-        previous = F.expr(f"lag({value}) OVER (PARTITION BY _visited ORDER BY {', '.join(self._keys)})")
-        lagged = self.ranged.withColumn("_visited", F.explode(visits)).withColumn(name, previous)
-        return lagged.where("_visited = _range").drop("_visited", "_range")
+        visits = f"if({self._key} = {self._fence_at('_range')}, array(_range, _range + 1), array(_range))"
+        previous = f"lag({value}) OVER (PARTITION BY _visited ORDER BY {', '.join(self._keys)})"
+        return (
+            self.ranged.selectExpr("*", f"explode({visits}) AS _visited")
+            .selectExpr("*", f"{previous} AS {name}")
+            .where("_visited = _range")
+            .drop("_visited", "_range")
+        )
 
     def keys_at(self, positions: Iterable[int]) -> dict[int, tuple]:
         """Return the keys at a few positions, counted from 1. Keys may repeat.
@@ -90,16 +107,16 @@ class Ordering:
         wanted = sorted({position for position in positions if 1 <= position <= self.rows})
         if not wanted:
             return {}
-        ends = list(accumulate(totals[0] for totals in self._range_totals([F.count("*")])))
-        starts = [0, *ends]
-        homes = {position: bisect_left(ends, position) for position in wanted}
+        starts = [0, *self._range_ends]
+        homes = {position: bisect_left(self._range_ends, position) for position in wanted}
         places = " OR ".join(f"(_range = {home} AND _row = {at - starts[home]})" for at, home in homes.items())
-        candidates = self.ranged.select("_range", self._key.alias("_key"))
-        if self._fences:
-            on_fence = F.col("_key").eqNullSafe(self._fence_at("_range"))
-            candidates = candidates.where(F.col("_range").isin(*homes.values()) & ~on_fence)
-        numbered = candidates.selectExpr("*", "row_number() OVER (PARTITION BY _range ORDER BY _key.k0, _key) AS _row")
-        found = {starts[home] + row: tuple(key) for home, key, row in numbered.where(places).collect()}
+        number = f"row_number() OVER (PARTITION BY _range ORDER BY {', '.join(self._keys)}) AS _row"
+        numbered = (
+            self.only_ranges(homes.values())
+            .where(f"{self._key} IS DISTINCT FROM {self._fence_at('_range')}")
+            .selectExpr("_range", number, self._key)
+        )
+        found = {starts[home] + row: tuple(key) for home, row, key in numbered.where(places).collect()}
         return {position: found.get(position) or self._fences[home] for position, home in homes.items()}
 
     def group_number(self, group_ends: Sequence[int]) -> Column:
@@ -108,8 +125,9 @@ class Ordering:
         The result compares a row's key with a few constants, so the table itself is never shuffled.
         """
         keys = self.keys_at(end for end in group_ends if end < self.rows)
-        empty_groups = sum(end < 1 for end in group_ends)
-        return self._count_below([keys[end] for end in group_ends if end in keys]) + (1 + empty_groups)
+        first_group = 1 + sum(end < 1 for end in group_ends)
+        passed = (f"int({self._key} > {self._key_literal(keys[end])})" for end in group_ends if end in keys)
+        return F.expr(" + ".join([str(first_group), *passed]))
 
     def is_leading(self, count: int) -> Column:
         """Tell whether a row is among the first ``count``, however large that is."""
@@ -131,68 +149,71 @@ class Ordering:
 
     @cached_property
     def _fences(self) -> list[tuple]:
-        ranges = min(MAX_RANGES, math.ceil(self.rows / slice_rows(self._frame.sparkSession)))
-        if ranges <= 1:
-            return []
-        fraction = min(1.0, ranges * _SAMPLES_PER_RANGE / self.rows)
-        sample = sorted(map(tuple, self._frame.selectExpr(*self._keys).sample(fraction, seed=0).collect()))
+        slices = math.ceil(self.rows / slice_rows(self._frame.sparkSession))
+        ranges = min(MAX_RANGES, _RANGES_PER_SLICE * slices)
+        fraction = min(1.0, ranges * _SAMPLES_PER_RANGE / max(1, self.rows))
+        sample = sorted(tuple(row[0]) for row in self._only_keys.sample(fraction, seed=0).collect())
         return sorted({sample[len(sample) * index // ranges] for index in range(1, ranges)}) if sample else []
 
     @cached_property
-    def _key_type(self) -> str:
-        return self._frame.select(self._key).dtypes[0][1]
-
-    def _key_array(self, keys: Sequence[tuple]) -> Column:
-        return array_literal((dict(zip(self._fields, key)) for key in keys), self._key_type)
-
-    def _count_below(self, sorted_keys: Sequence[tuple]) -> Column:
-        """Count the given keys that lie below a row's key, by binary search."""
-        keys = self._key_array(sorted_keys)
-        jumps = ", ".join(str(1 << power) for power in reversed(range(max(1, len(sorted_keys).bit_length()))))
+    def _range_ends(self) -> list[int]:
+        """The position of the last row of every range that has a fence."""
+        return list(accumulate(rows for (rows,) in self._range_totals(["count(*)"])[0]))
 
-        def advance(below: Column, jump: Column) -> Column:
-            further = below + jump
-            return F.when(F.try_element_at(keys, further) < self._key, further).otherwise(below)
-
-        return F.aggregate(F.expr(f"array({jumps})"), F.lit(0), advance)
-
-    def _fence_at(self, index: str) -> Column:
-        return F.get(self._key_array(self._fences), F.expr(index))
-
-    def _shares_keys(self, fence: Column, count: int) -> Column:
-        """Tell whether a row has the same first ``count`` keys as a fence."""
-        same = F.lit(True)
-        for key, field in zip(self._keys[:count], self._fields):
-            same &= fence[field] == F.expr(key)
-        return same
-
-    def _range_totals(self, aggregates: Sequence[Column]) -> list[list]:
-        """Aggregate every range that has a fence, in order; what is empty gives 0."""
-        if not self._fences:
-            return []
-        found = {row[0]: row[1:] for row in self.ranged.groupBy("_range").agg(*aggregates).collect()}
-        return [[total or 0 for total in found.get(index, [0] * len(aggregates))] for index in range(len(self._fences))]
-
-    def _carried(self, sums: Sequence[RunningSum]) -> list[Column]:
-        """Return what earlier ranges add to each running sum.
+    @cached_property
+    def _only_keys(self) -> DataFrame:
+        return self._frame.selectExpr(self._key)
+
+    def _key_array(self, keys: Sequence[tuple]) -> str:
+        structs = ({f"k{index}": value for index, value in enumerate(key)} for key in keys)
+        return array_literal(structs, self._only_keys.dtypes[0][1])
+
+    def _key_literal(self, key: tuple) -> str:
+        return f"{self._key_array([key])}[0]"
+
+    def _fence_at(self, index: str) -> str:
+        return f"get({self._key_array(self._fences)}, {index})"
+
+    def _is_in_range(self, index: int) -> str:
+        """Bound the first key on its own as well, which is cheap and which a file scan can use."""
+        bounds = []
+        if index > 0:
+            fence = self._key_literal(self._fences[index - 1])
+            bounds += [f"{self._keys[0]} >= {fence}.k0", f"{self._key} > {fence}"]
+        if index < len(self._fences):
+            fence = self._key_literal(self._fences[index])
+            bounds = [f"{self._keys[0]} <= {fence}.k0", *bounds, f"{self._key} <= {fence}"]
+        return " AND ".join(bounds) or "true"
+
+    def _shares_keys(self, fence: str, count: int) -> str:
+        """Write the condition that a row has the same first ``count`` keys as a fence."""
+        return " AND ".join(f"{key} = {fence}.k{index}" for index, key in enumerate(self._keys[:count])) or "true"
+
+    def _range_totals(self, aggregates: Sequence[str]) -> tuple[list[list], list[str]]:
+        """Aggregate every range that has a fence, in order, and name the types of the totals."""
+        totals = self.ranged.groupBy("_range").agg(*(F.expr(f"{sql} AS total_{n}") for n, sql in enumerate(aggregates)))
+        found = {index: values for index, *values in totals.collect()}
+        return [found[index] for index in range(len(self._fences))], [data_type for _, data_type in totals.dtypes[1:]]
+
+    def _carried(self, sums: Sequence[RunningSum]) -> list[str]:
+        """Write what earlier ranges add to each running sum.
 
         Only the group of a range's fence can go on into the next range, so one number per range is enough.
         """
-        if not self._fences:
-            return [F.lit(0)] * len(sums)
         closing, opening = self._fence_at("_range"), self._fence_at("_range - 1")
-        tails = self._range_totals([F.sum(F.when(self._shares_keys(closing, s.within), F.expr(s.value))) for s in sums])
-        types = self._frame.selectExpr(*(f"sum({running.value})" for running in sums)).dtypes
-        columns = []
-        for running, tail, (_, data_type) in zip(sums, zip(*tails), types):
+        tails, types = self._range_totals(
+            [f"sum({running.value}) FILTER (WHERE {self._shares_keys(closing, running.within)})" for running in sums]
+        )
+        expressions = []
+        for column, (running, data_type) in enumerate(zip(sums, types)):
             carried, open_group = [0], None
-            for fence, total in zip(self._fences, tail):
+            for fence, tail in zip(self._fences, tails):
                 group = fence[: running.within]
-                carried.append(total + (carried[-1] if group == open_group else 0))
+                carried.append(tail[column] + (carried[-1] if group == open_group else 0))
                 open_group = group
-            inherited = F.get(array_literal(carried, data_type), "_range")
-            columns.append(F.when(self._shares_keys(opening, running.within), inherited).otherwise(0))
-        return columns
+            continues = self._shares_keys(opening, running.within)
+            expressions.append(f"if({continues}, {array_literal(carried, data_type)}[_range], 0)")
+        return expressions
 
 
 def tile_ends(rows: int, tiles: int) -> list[int]:

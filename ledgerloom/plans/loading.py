@@ -1,14 +1,15 @@
 """Adding deliveries to an existing star schema. Absent rows are appended; stored rows never change."""
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.functions.literals import array_literal, quoted
 from ledgerloom.operators import changes, cleaning, modeling
-from ledgerloom.operators.frames import array_literal, stack
+from ledgerloom.operators.frames import stack
 from ledgerloom.operators.integrity import UNIQUE_KEYS
 from ledgerloom.plans.stages import dimension_tables
 from ledgerloom.schemas import ACCOUNTS, CUSTOMERS, FACTS
@@ -28,11 +29,6 @@ def conflicts_table(dimension: str) -> str:
     return f"{dimension}_id_conflicts"
 
 
-def adopt(warehouse: Warehouse, tables: Mapping[str, DataFrame]) -> list[Load]:
-    """Start a warehouse from copies of tables that were built elsewhere, exactly as they are."""
-    return concurrently(warehouse.spark, *(partial(warehouse.replace, name, rows) for name, rows in tables.items()))
-
-
 def load_delivery(
     warehouse: Warehouse, delivery: DataFrame, load_id: str, tables: Sequence[str] = (QUARANTINE, *STAR_TABLES)
 ) -> dict[str, int]:
@@ -74,25 +70,18 @@ def load_by_month(warehouse: Warehouse, feed: DataFrame, months: Sequence[str])
 
 def load_history(warehouse: Warehouse, tables: Sequence[str] = STAR_TABLES) -> DataFrame:
     """Count, from the stored rows, what each named load added to each table and how large that left it."""
-    marks = []
-    for table in tables:
-        loads = ({LOAD_COLUMN: load.number, "load_id": max(load.load_ids, default=None)} for load in warehouse.loads(table))
-        listed = warehouse.spark.range(1, numPartitions=1).select(
-            F.inline(array_literal(loads, f"struct<{LOAD_COLUMN}: int, load_id: string>")), F.lit(0).alias("mark")
-        )
-        stored = warehouse.read(table, with_load=True).selectExpr(LOAD_COLUMN, "string(NULL) AS load_id", "1 AS mark")
-        counts = stack([listed, stored]).groupBy(LOAD_COLUMN, "load_id").agg(F.sum("mark").alias("rows"))
-        marks.append(counts.withColumn("table_name", F.lit(table)))
+    return stack(_table_history(warehouse, table) for table in tables)
+
+
+def _table_history(warehouse: Warehouse, table: str) -> DataFrame:
+    names = ({LOAD_COLUMN: load.number, "load_id": max(load.load_ids, default=None)} for load in warehouse.loads(table))
+    listed = array_literal(names, f"struct<{LOAD_COLUMN}: int, load_id: string>")
+    loads = warehouse.spark.range(1, numPartitions=1).selectExpr(f"inline({listed})")
+    sizes = warehouse.read(table, with_load=True).groupBy(LOAD_COLUMN).count()
     return (
-        stack(marks)
-        .groupBy("table_name", LOAD_COLUMN)
-        .agg(F.max("load_id").alias("load_id"), F.sum("rows").alias("rows_added"))
-        .selectExpr(
-            "load_id",
-            "table_name",
-            "rows_added",
-            f"sum(rows_added) OVER (PARTITION BY table_name ORDER BY {LOAD_COLUMN}) AS rows_after",
-        )
+        loads.join(sizes, LOAD_COLUMN, "left")
+        .selectExpr("load_id", f"{quoted(table)} AS table_name", "coalesce(count, 0) AS rows_added", LOAD_COLUMN)
+        .selectExpr(f"* EXCEPT ({LOAD_COLUMN})", f"sum(rows_added) OVER (ORDER BY {LOAD_COLUMN}) AS rows_after")
         .where("load_id IS NOT NULL")
     )
 

@@ -26,10 +26,8 @@ REPORTS = {
 
 
 def replace_checked(warehouse: Warehouse, tables: Mapping[str, DataFrame], run_id: str | None = None) -> list[Load]:
-    """Write tables side by side, check what was written, and publish them in the given order or not at all."""
-    drafts = concurrently(warehouse.spark, *(partial(warehouse.draft, name, rows, run_id) for name, rows in tables.items()))
-    integrity.enforce({draft.table: warehouse.read_load(draft) for draft in drafts})
-    return [warehouse.publish(draft) for draft in drafts]
+    """Replace tables, provided that what was written keeps all their keys and rules."""
+    return warehouse.replace_all(tables, run_id, audit=integrity.enforce)
 
 
 def load_raw(warehouse: Warehouse, raw: DataFrame, run_id: str | None = None) -> list[Load]:

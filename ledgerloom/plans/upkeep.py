@@ -4,7 +4,7 @@ Each table's manifest notes the last loads that it covers. An update reads what
 running it twice changes nothing. After a refresh or a compaction of the star schema, it starts over.
 """
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from datetime import date
 from decimal import Decimal
 
@@ -18,8 +18,10 @@ from ledgerloom.operators.changes import revised_tallies
 from ledgerloom.operators.features import Basis, features_of, measured_legs, tally
 from ledgerloom.operators.frames import named, stack
 from ledgerloom.operators.history import monthly_features
+from ledgerloom.operators.modeling import in_days
 from ledgerloom.operators.reports import monthly_totals
-from ledgerloom.plans.stages import replace_checked
+from ledgerloom.plans.refresh import RefreshOptions
+from ledgerloom.plans.stages import build_segments, replace_checked
 from ledgerloom.schemas import ACCOUNTS, FACTS, FEATURES
 from ledgerloom.sources.warehouse import LOAD_COLUMN, Load, Warehouse
 
@@ -30,36 +32,41 @@ SNAPSHOTS = "mart_customer_feature_snapshots"
 _CHANGE_KINDS = (("INSERTED", "bool_and(added)"), ("UPDATED", "bool_or(added)"))
 
 
-def update_features(warehouse: Warehouse) -> Load:
+def update_marts(warehouse: Warehouse, options: RefreshOptions = RefreshOptions()) -> None:
+    """Bring both customer marts and the monthly totals up to date, under the options of the last refresh."""
+    update_features(warehouse, options)
+    build_segments(warehouse, scoring=options.scoring)
+    update_monthly_totals(warehouse, options)
+
+
+def update_features(warehouse: Warehouse, options: RefreshOptions = RefreshOptions()) -> Load:
     """Update known customers and insert new ones in the feature mart, or build it if there is none.
 
     The as-of date and the threshold move with every load, so every row is written again. The work saved
     is the join of all history with the accounts, which the stored tallies stand in for.
     """
-    notes = _coverage(warehouse, TALLIES, FACTS, ACCOUNTS)
-    covered = {table: warehouse.latest_load(table).number for table in (FACTS, ACCOUNTS)}
-    payments, accounts = (_loaded_through(warehouse, table, covered[table], notes.get(table, 0)) for table in covered)
-    basis = Basis.of(payments)
-    if notes:
-        earlier = Basis(notes["as_of_step"], notes["high_value"] and Decimal(notes["high_value"]))
+    backlog = _Backlog(warehouse, TALLIES, (FACTS, ACCOUNTS), options.steps_per_day)
+    payments, accounts = backlog.rows(FACTS), backlog.rows(ACCOUNTS)
+    basis = Basis.of(payments, options.threshold)
+    if backlog.before:
+        high_value = backlog.before["high_value"]
+        earlier = Basis(backlog.before["as_of_step"], high_value and Decimal(high_value))
         tallies = revised_tallies(warehouse.read(TALLIES), payments, accounts, earlier, basis)
     else:
         tallies = tally(basis.attach(measured_legs(payments, accounts)))
-    high_value = None if basis.high_value is None else str(basis.high_value)
-    warehouse.replace(TALLIES, tallies, notes={**covered, "as_of_step": basis.as_of_step, "high_value": high_value})
+    noted_basis = {"as_of_step": basis.as_of_step, "high_value": None if basis.high_value is None else str(basis.high_value)}
+    warehouse.replace(TALLIES, tallies, notes=backlog.after | noted_basis)
     return replace_checked(warehouse, {FEATURES: features_of(basis.attach(warehouse.read(TALLIES)))})[0]
 
 
-def update_monthly_totals(warehouse: Warehouse) -> DataFrame:
+def update_monthly_totals(warehouse: Warehouse, options: RefreshOptions = RefreshOptions()) -> DataFrame:
     """Add newly booked payments to the stored totals of their own months, however late they came.
 
     Only touched months are written. Returns every month with what was added and its ``change_kind``.
     """
-    notes = _coverage(warehouse, MONTHLY_TOTALS, FACTS)
-    covered = {FACTS: warehouse.latest_load(FACTS).number}
-    booked_since = _loaded_through(warehouse, FACTS, covered[FACTS], notes.get(FACTS, 0)).where("is_new")
-    parts = [monthly_totals(booked_since).withColumn("added", F.lit(True))]
-    if notes:
+    backlog = _Backlog(warehouse, MONTHLY_TOTALS, (FACTS,), options.steps_per_day)
+    parts = [monthly_totals(backlog.rows(FACTS).where("is_new")).withColumn("added", F.lit(True))]
+    if backlog.before:
         parts.append(warehouse.read(MONTHLY_TOTALS).withColumn("added", F.lit(False)))
     restated = (
         stack(parts)
@@ -76,8 +83,8 @@ def update_monthly_totals(warehouse: Warehouse) -> DataFrame:
         )
     )
     touched = restated.where("added_count > 0").select("month_start", "txn_count", "txn_value", "fraud_sum")
-    store = warehouse.upsert if notes else warehouse.replace
-    store(MONTHLY_TOTALS, touched, key=["month_start"], notes=covered)
+    store = warehouse.upsert if backlog.before else warehouse.replace
+    store(MONTHLY_TOTALS, touched, key=["month_start"], notes=backlog.after)
     return restated
 
 
@@ -91,15 +98,21 @@ def backfill_snapshots(
     return warehouse.replace_partitions(SNAPSHOTS, chosen, "as_of_date")
 
 
-def _coverage(warehouse: Warehouse, derived: str, *sources: str) -> dict:
-    """Return a derived table's notes, or nothing if it is missing or a source has been rewritten since."""
-    loads = warehouse.loads(derived)
-    notes = dict(loads[-1].notes) if loads else {}
-    still_valid = all(notes.get(source) in {load.number for load in warehouse.loads(source)} for source in sources)
-    return notes if still_valid else {}
+class _Backlog:
+    """What a derived table has yet to take in from its sources.
 
+    ``before`` are its notes, or empty if it must start over. ``after`` are the notes to store once it has caught up.
+    """
 
-def _loaded_through(warehouse: Warehouse, table: str, last: int, covered: int) -> DataFrame:
-    """Read a table up to load ``last``, marking the rows after load ``covered`` as ``is_new``."""
-    rows = warehouse.read(table, with_load=True).where(F.col(LOAD_COLUMN) <= last)
-    return rows.withColumn("is_new", F.col(LOAD_COLUMN) > covered)
+    def __init__(self, warehouse: Warehouse, derived: str, sources: Sequence[str], steps_per_day: int):
+        self._warehouse = warehouse
+        self.after = {"steps_per_day": steps_per_day} | {name: warehouse.latest_load(name).number for name in sources}
+        notes = next((load.notes for load in reversed(warehouse.loads(derived))), {})
+        only_added_to = all(notes.get(name) in {load.number for load in warehouse.loads(name)} for name in sources)
+        self.before = notes if only_added_to and notes["steps_per_day"] == steps_per_day else {}
+
+    def rows(self, source: str) -> DataFrame:
+        """Read a source, marking the rows that the derived table lacks as ``is_new``."""
+        rows = self._warehouse.read(source, with_load=True).where(F.col(LOAD_COLUMN) <= self.after[source])
+        rows = rows.withColumn("is_new", F.col(LOAD_COLUMN) > self.before.get(source, 0))
+        return in_days(rows, self.after["steps_per_day"]) if source == FACTS else rows

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.operators.features import customer_features
 from ledgerloom.operators.portfolio import segments_from_payments
-from ledgerloom.plans.loading import adopt
 from ledgerloom.sources.inputs import Inputs
 from ledgerloom.sources.scratch import Stored, materialize, scratch_path
 from ledgerloom.sources.warehouse import Warehouse
@@ -15,7 +14,7 @@ from ledgerloom.sources.warehouse import Warehouse
 def trial_warehouse(spark: SparkSession, tables: Mapping[str, DataFrame] | None = None) -> Warehouse:
     """Make a warehouse in working storage, empty or with copies of ``tables``."""
     warehouse = Warehouse(spark, scratch_path(spark, "warehouse"))
-    adopt(warehouse, tables or {})
+    warehouse.replace_all(tables or {})
     return warehouse
 
 

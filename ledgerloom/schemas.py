@@ -51,4 +51,4 @@ ACCOUNTS = "dim_account"
 FACTS = "fact_transaction"
 FEATURES = "mart_customer_features"
 SEGMENTS = "mart_customer_segments"
-CORE_TABLES = (RAW, STAGING, REJECTS, CUSTOMERS, ACCOUNTS, FACTS, FEATURES, SEGMENTS)
+DERIVED_TABLES = (STAGING, REJECTS, CUSTOMERS, ACCOUNTS, FACTS, FEATURES, SEGMENTS)

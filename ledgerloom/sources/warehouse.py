@@ -11,11 +11,13 @@ import json
 import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ledgerloom.session import concurrently
 from ledgerloom.sources.files import Files
 from ledgerloom.sources.scratch import counted
 
@@ -137,6 +139,18 @@ class Warehouse:
         """Make ``frame`` the whole content of a table."""
         return self.publish(self.draft(table, frame, load_id, **layout))
 
+    def replace_all(
+        self,
+        tables: Mapping[str, DataFrame],
+        load_id: str | None = None,
+        audit: Callable[[dict[str, DataFrame]], None] | None = None,
+    ) -> list[Load]:
+        """Write several tables side by side and publish them in order, unless ``audit`` raises on what was written."""
+        drafts = concurrently(self.spark, *(partial(self.draft, name, rows, load_id) for name, rows in tables.items()))
+        if audit:
+            audit({draft.table: self.read_load(draft) for draft in drafts})
+        return [self.publish(draft) for draft in drafts]
+
     def append(self, table: str, frame: DataFrame, load_id: str | None = None, **layout) -> Load:
         """Add rows to a table, unless a load with this id is in it already."""
         done = self.find_load(table, load_id)
