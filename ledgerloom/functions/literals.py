@@ -5,14 +5,15 @@ from collections.abc import Iterable
 
 
 def quoted(text: str) -> str:
-    """Write ``text`` as a SQL string literal."""
+    """Write a name or a label as a SQL string literal."""
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
 def array_literal(values: Iterable, element_type: str) -> str:
     """Write a short list as one constant. Dictionaries become structs, and decimals stay exact.
 
-    Values may come from the data: the JSON is plain ASCII in a raw literal, with every quote escaped.
+    Values may come from the data. The JSON is plain ASCII in a raw literal, and holds neither a quote
+    nor a dollar sign, which Spark would take for the start of a variable.
     """
-    document = json.dumps(list(values), default=str, separators=(",", ":")).replace("'", "\\u0027")
+    document = json.dumps(list(values), default=str, separators=(",", ":")).replace("'", "\\u0027").replace("$", "\\u0024")
     return f"from_json(r'{document}', 'array<{element_type}>')"

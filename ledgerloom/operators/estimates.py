@@ -1,4 +1,4 @@
-"""Quick estimates with known error, from mergeable summaries. None of them sorts the table."""
+"""Quick estimates with known error, from mergeable summaries instead of sorts."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.dates import step_date
 from ledgerloom.operators.features import LONG_WINDOW_DAYS, SHORT_WINDOW_DAYS
 from ledgerloom.operators.frames import named
+from ledgerloom.operators.ordering import Ordering, row_number
 from ledgerloom.operators.segments import TOP_SCORE, with_scores
 
 PERCENT_POINTS = (25, 50, 75, 95, 99)
@@ -13,6 +14,8 @@ TOP_RECEIVER_SHARE = 0.005
 
 # Ranks are off by at most one row in this many.
 _QUANTILE_ACCURACY = 4_000
+# The quantile sketch holds doubles, which lose cents beyond this amount. Larger ones are ranked exactly.
+_LARGEST_SKETCHED = 10**13
 # 2**14 registers give distinct counts a standard error of 0.8%.
 _DISTINCT_SKETCH_BITS = 14
 # Each band of the value histogram is this many times as high as the one before.
@@ -23,6 +26,8 @@ _MERGE_GROUPS = 256
 
 def amount_quantiles(payments: DataFrame, percent_points: tuple[int, ...] = PERCENT_POINTS) -> DataFrame:
     """Estimate amount quantiles per payment type and for ``ALL``, to within 0.025% of the rows."""
+    if not payments.where(f"amount NOT BETWEEN -{_LARGEST_SKETCHED} AND {_LARGEST_SKETCHED}").isEmpty():
+        return _exact_quantiles(payments, percent_points)
     fractions = ", ".join(f"{point / 100}D" for point in percent_points)
     groups = payments.rollup("transaction_type").agg(
         *named(txn_count="count(*)", amounts=f"percentile_approx(amount, array({fractions}), {_QUANTILE_ACCURACY})")
@@ -35,6 +40,16 @@ def amount_quantiles(payments: DataFrame, percent_points: tuple[int, ...] = PERC
     )
 
 
+def _exact_quantiles(payments: DataFrame, percent_points: tuple[int, ...]) -> DataFrame:
+    grouped = payments.selectExpr("explode(array(transaction_type, 'ALL')) AS transaction_type", "amount", "transaction_sk")
+    numbered = Ordering(grouped, ["transaction_type", "amount", "transaction_sk"]).running_sums(position=row_number(within=1))
+    sizes = grouped.groupBy("transaction_type").agg(F.count("*").alias("txn_count"))
+    wanted = sizes.withColumn("percent_point", F.explode(F.lit(list(percent_points)))).selectExpr(
+        "*", "greatest(1, (txn_count * percent_point + 99) div 100) AS position"
+    )
+    return wanted.join(numbered, ["transaction_type", "position"]).select("transaction_type", "percent_point", "txn_count", "amount")
+
+
 def active_accounts(payments: DataFrame) -> DataFrame:
     """Estimate the distinct accounts active on each day, and in the trailing windows that end on it.
 

@@ -26,6 +26,7 @@ ROWS_WITHOUT_INPUT = {
     "profile_raw_payments": 1,
     "high_value_thresholds": 1,
     "business_metrics_report": 1,
+    "rfm_correlation": 3,
     "resume_full_refresh": 8,
     "check_column_domains": 22,
 }

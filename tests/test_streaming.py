@@ -66,7 +66,8 @@ def test_a_late_payment_unites_two_spells(warehouse, deliver):
 def test_a_late_payment_raises_an_alert_and_another_revises_it(warehouse, deliver):
     assert deliver(alerts.velocity_alerts, warehouse, payment(5), payment(6), payment(7), payment(400)).count() == 0
     assert rows_of(deliver(alerts.velocity_alerts, warehouse, payment(0))) == [("C1", date(2020, 1, 8), 4, 40)]
-    assert rows_of(deliver(alerts.velocity_alerts, warehouse, payment(0, amount=1.0))) == [("C1", date(2020, 1, 8), 5, 41)]
+    revised = deliver(alerts.velocity_alerts, warehouse, payment(0, amount=1.0))
+    assert rows_of(revised) == [("C1", date(2020, 1, 7), 4, 31), ("C1", date(2020, 1, 8), 5, 41)]
 
 
 def test_a_cashout_that_arrives_before_its_transfer_is_paired_once(warehouse, deliver):
