@@ -5,21 +5,22 @@ from pathlib import Path
 
 import pytest
 
-from ledgerloom.session import SLICE_ROWS_SETTING, build_session, settings_applied
+from ledgerloom.session import build_session, settings_applied
 from ledgerloom.sources.inputs import Inputs
 from ledgerloom.sources.warehouse import Warehouse
-
-pytest.register_assert_rewrite("tests.support")
+from tests.support import AS_IF_LARGE
 
 
 @pytest.fixture(scope="session", autouse=True)
 def spark():
-    # The tests run many tiny jobs, for which the JVM's quick compiler alone is faster.
-    jvm_options = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
-    session = build_session(
-        "local[*]",
-        {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g", "spark.driver.extraJavaOptions": jvm_options},
-    )
+    # The tests run thousands of tiny jobs, for which the JVM's quick compiler alone is faster.
+    jvm_options = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": jvm_options,
+    }
+    session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
@@ -51,6 +52,5 @@ def warehouse(spark, tmp_path) -> Warehouse:
 
 @pytest.fixture
 def as_if_large(spark):
-    """Forbid broadcasts and shrink slices, so that small tables are salted and cut up as huge ones are."""
-    with settings_applied(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", SLICE_ROWS_SETTING: "40"}):
+    with settings_applied(spark, AS_IF_LARGE):
         yield

@@ -14,7 +14,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from ledgerloom import schemas
+from ledgerloom.session import SLICE_ROWS_SETTING
 
+# No broadcasts and tiny slices, so that small tables are salted and cut up as huge ones are.
+AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", SLICE_ROWS_SETTING: "40"}
 LOADED_AT = datetime(2022, 1, 1)
 INPUT_SCHEMAS = {
     "payments_raw": schemas.RAW_SCHEMA,

@@ -1,11 +1,13 @@
 """Every exact query gives what its plain SQL definition gives: on sample data, on awkward data and on none."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from ledgerloom.queries.catalog import all_queries
 from ledgerloom.queries.definitions import definition, is_defined, standalone
 from tests import awkward_data
-from tests.support import assert_matches_sql, write_inputs
+from tests.support import AS_IF_LARGE, assert_matches_sql, write_inputs
 
 QUERIES = all_queries()
 
@@ -32,34 +34,59 @@ ROWS_WITHOUT_INPUT = {
 }
 
 
+def matches_definition(spark, name, folder):
+    template, unstated = PARTLY_DEFINED.get(name) or (definition(name), [])
+    assert_matches_sql(QUERIES[name](spark, folder), folder, standalone(template), unstated)
+
+
+def gives_no_data_rows(spark, name, folder):
+    assert len(QUERIES[name](spark, folder).collect()) == ROWS_WITHOUT_INPUT.get(name, 0)
+
+
+def started(request, spark, check, folder, settings=None):
+    """Run the check for the selected tests of a fixture a few at a time, since a query on little data mostly waits."""
+    names = [item.callspec.params["name"] for item in request.session.items if request.fixturename in item.fixturenames]
+
+    def run(name):
+        session = spark.newSession()
+        with settings_applied(session, settings or {}):
+            check(session, name, folder)
+
+    # Streams get one thread, because PySpark sets itself up for the first of them without a lock.
+    batch, streams = ThreadPoolExecutor(max_workers=3), ThreadPoolExecutor(max_workers=1)
+    yield {name: (streams if name.startswith("stream_") else batch).submit(run, name) for name in names}
+    for pool in (batch, streams):
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture(scope="module")
-def awkward_dir(tmp_path_factory):
-    return awkward_data.write(tmp_path_factory.mktemp("awkward"))
+def on_awkward_data(request, spark, tmp_path_factory):
+    folder = awkward_data.write(tmp_path_factory.mktemp("awkward"))
+    yield from started(request, spark, matches_definition, folder, AS_IF_LARGE)
 
 
 @pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory):
-    return write_inputs(tmp_path_factory.mktemp("empty"))
+def on_sample_data(request, spark, data_dir):
+    yield from started(request, spark, matches_definition, data_dir)
 
 
-def check(spark, name, folder):
-    template, unstated = PARTLY_DEFINED.get(name) or (definition(name), [])
-    assert_matches_sql(QUERIES[name](spark, folder), folder, standalone(template), unstated)
+@pytest.fixture(scope="module")
+def on_empty_tables(request, spark, tmp_path_factory):
+    yield from started(request, spark, gives_no_data_rows, write_inputs(tmp_path_factory.mktemp("empty")))
 
 
-@pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize("name", STATED)
-def test_on_awkward_data(spark, awkward_dir, name):
-    check(spark, name, awkward_dir)
+def test_on_awkward_data(on_awkward_data, name):
+    on_awkward_data[name].result()
 
 
 @pytest.mark.exhaustive
 @pytest.mark.parametrize("name", STATED)
-def test_on_sample_data(spark, data_dir, name):
-    check(spark, name, data_dir)
+def test_on_sample_data(on_sample_data, name):
+    on_sample_data[name].result()
 
 
 @pytest.mark.exhaustive
 @pytest.mark.parametrize("name", QUERIES)
-def test_on_empty_tables(spark, empty_dir, name):
-    assert len(QUERIES[name](spark, empty_dir).collect()) == ROWS_WITHOUT_INPUT.get(name, 0)
+def test_on_empty_tables(on_empty_tables, name):
+    on_empty_tables[name].result()

@@ -73,13 +73,13 @@ def test_with_one_class_all_scores_are_equal_and_nothing_is_explained(spark, tmp
     assert fraud.explain(model, payments, min_probability=0).count() == 0
 
 
-def test_explanations_are_ranked_and_point_at_real_fraud(spark, large_data_dir, booked):
+def test_explanations_are_ranked_true_and_as_often_fraud_as_their_scores_say(spark, large_data_dir, booked):
     reasons = frame_of(predicting.explain_fraud_scores(spark, large_data_dir)).sort_values("reason_rank")
     assert (reasons.odds_factor > 1).all() and (reasons.fraud_probability >= fraud.HIGH_FRAUD_PROBABILITY).all()
     for _, of_payment in reasons.groupby("transaction_sk"):
         assert list(of_payment.reason_rank) == [1, 2, 3] and of_payment.odds_factor.is_monotonic_decreasing
     explained = reasons.merge(booked, on="transaction_sk")
-    assert (explained.isfraud == 1).mean() > 0.5
+    assert (explained.isfraud == 1).mean() == pytest.approx(reasons.fraud_probability.mean(), abs=0.1)
     assert (explained[explained.reason == "The receiving account was empty"].oldbalancedest == 0).all()
 
 
