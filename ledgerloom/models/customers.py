@@ -1,9 +1,7 @@
-"""Customer models: who will fall dormant, how much each will move, and groups learned from behaviour."""
+"""Predicting which active customers will fall dormant, and how much each will move in the coming quarter."""
 
 from functools import partial
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,11 +15,9 @@ from ledgerloom.sources.scratch import materialize
 
 # A customer without a payment for this long after a cutoff has fallen dormant.
 HORIZON_DAYS = DORMANCY_DAYS + 1
-CLUSTERS = 5
 
 # Training looks at customers this many days before the cutoff. Their whole horizon has passed by then.
 _TRAINING_LAGS = (HORIZON_DAYS, HORIZON_DAYS + 30, HORIZON_DAYS + 60)
-_CLUSTER_SEEDS = (1, 2, 3)
 
 _HISTORY = {
     "idle_days": "min(age)",
@@ -93,22 +89,3 @@ def forecast_value(payments: DataFrame, accounts: DataFrame, cutoff: int) -> Dat
     )
     expected = F.greatest(stays.probability() * log_value.score(), F.lit(0.0))
     return current.select("customer_id", *named(actual_value="later_value", predicted_value=F.expm1(expected)))
-
-
-def cluster_customers(features: DataFrame, clusters: int = CLUSTERS) -> DataFrame:
-    """Group stored features by k-means on standardised recency, log frequency and log value; best of three starts."""
-    axes = ("double(recency_days)", "log1p(frequency)", "log1p(greatest(monetary, 0))")
-    spreads = features.selectExpr(*(f"struct(avg({a}), stddev_pop({a}), min({a}) < max({a}))" for a in axes)).first()
-    points = [f"({axis} - {mean}D) / {deviation}D" for axis, (mean, deviation, varies) in zip(axes, spreads) if varies]
-    customers = features.select("customer_id", "recency_days", "frequency", "monetary")
-    if not points:
-        return customers.withColumn("cluster_id", F.lit(0))
-    columns = features.selectExpr(*(f"{point} AS axis_{index}" for index, point in enumerate(points)))
-    vectors = VectorAssembler(inputCols=columns.columns, outputCol="features").transform(columns).select("features")
-    starts = (partial(KMeans(k=clusters, seed=seed, maxIter=50, tol=0.005).fit, vectors) for seed in _CLUSTER_SEEDS)
-    best = min(concurrently(features.sparkSession, *starts), key=lambda model: model.summary.trainingCost)
-    distances = ", ".join(
-        f"struct({' + '.join(f'pow({point} - {at}D, 2)' for point, at in zip(points, centre))} AS distance, {index} AS id)"
-        for index, centre in enumerate(sorted(centre.tolist() for centre in best.clusterCenters()))
-    )
-    return customers.withColumn("cluster_id", F.expr(f"array_min(array({distances})).id"))

@@ -58,20 +58,18 @@ class Ordering:
     def ranged(self) -> DataFrame:
         """All rows with ``_range``, the number of their range. A range ends with its fence.
 
-        This is a binary search unrolled into one projection per step, which Spark compiles. A filter
-        on ``_range`` would be expanded through every step, so pick ranges with ``only_ranges``.
+        This is a binary search unrolled into one projection per step, which Spark compiles. The closing
+        one-row explode keeps a filter on ``_range`` from being expanded through all those steps.
         """
         rows = self._frame.selectExpr("*", f"{self._key} AS _key", "0 AS _range")
         for power in reversed(range(len(self._fences).bit_length())):
             midpoints = self._key_array(self._fences[2**power - 1 :: 2 ** (power + 1)])
             rows = rows.withColumn("_range", F.expr(f"2 * _range + if(get({midpoints}, _range) < _key, 1, 0)"))
-        return rows.drop("_key")
+        return rows.selectExpr("* EXCEPT (_key, _range)", "explode(array(_range)) AS _range")
 
     def only_ranges(self, ranges: Iterable[int]) -> DataFrame:
-        """Return the rows of a few ranges, with their ``_range``."""
-        bounds = {index: self._is_in_range(index) for index in sorted(set(ranges))}
-        branches = " ".join(f"WHEN {condition} THEN {index}" for index, condition in bounds.items())
-        return self._frame.where(" OR ".join(bounds.values())).selectExpr("*", f"CASE {branches} END AS _range")
+        """Return the rows of some ranges, with their ``_range``."""
+        return self.ranged.where(f"array_contains({array_literal(sorted(set(ranges)), 'int')}, _range)")
 
     def running_sums(self, **sums: RunningSum) -> DataFrame:
         """Add the named running sums to every row, in one shuffle."""
@@ -107,16 +105,16 @@ class Ordering:
         wanted = sorted({position for position in positions if 1 <= position <= self.rows})
         if not wanted:
             return {}
-        starts = [0, *self._range_ends]
+        rows_before = array_literal([0, *self._range_ends], "bigint")
         homes = {position: bisect_left(self._range_ends, position) for position in wanted}
-        places = " OR ".join(f"(_range = {home} AND _row = {at - starts[home]})" for at, home in homes.items())
-        number = f"row_number() OVER (PARTITION BY _range ORDER BY {', '.join(self._keys)}) AS _row"
+        number = f"row_number() OVER (PARTITION BY _range ORDER BY {', '.join(self._keys)})"
         numbered = (
             self.only_ranges(homes.values())
             .where(f"{self._key} IS DISTINCT FROM {self._fence_at('_range')}")
-            .selectExpr("_range", number, self._key)
+            .selectExpr(f"{rows_before}[_range] + {number} AS position", self._key)
+            .where(f"array_contains({array_literal(wanted, 'bigint')}, position)")
         )
-        found = {starts[home] + row: tuple(key) for home, row, key in numbered.where(places).collect()}
+        found = {position: tuple(key) for position, key in numbered.collect()}
         return {position: found.get(position) or self._fences[home] for position, home in homes.items()}
 
     def group_number(self, group_ends: Sequence[int]) -> Column:
@@ -126,7 +124,7 @@ class Ordering:
         """
         keys = self.keys_at(end for end in group_ends if end < self.rows)
         first_group = 1 + sum(end < 1 for end in group_ends)
-        passed = (f"int({self._key} > {self._key_literal(keys[end])})" for end in group_ends if end in keys)
+        passed = (f"int({self._key} > {self._key_array([keys[end]])}[0])" for end in group_ends if end in keys)
         return F.expr(" + ".join([str(first_group), *passed]))
 
     def is_leading(self, count: int) -> Column:
@@ -168,23 +166,9 @@ class Ordering:
         structs = ({f"k{index}": value for index, value in enumerate(key)} for key in keys)
         return array_literal(structs, self._only_keys.dtypes[0][1])
 
-    def _key_literal(self, key: tuple) -> str:
-        return f"{self._key_array([key])}[0]"
-
     def _fence_at(self, index: str) -> str:
         return f"get({self._key_array(self._fences)}, {index})"
 
-    def _is_in_range(self, index: int) -> str:
-        """Bound the first key on its own as well, which is cheap and which a file scan can use."""
-        bounds = []
-        if index > 0:
-            fence = self._key_literal(self._fences[index - 1])
-            bounds += [f"{self._keys[0]} >= {fence}.k0", f"{self._key} > {fence}"]
-        if index < len(self._fences):
-            fence = self._key_literal(self._fences[index])
-            bounds = [f"{self._keys[0]} <= {fence}.k0", *bounds, f"{self._key} <= {fence}"]
-        return " AND ".join(bounds) or "true"
-
     def _shares_keys(self, fence: str, count: int) -> str:
         """Write the condition that a row has the same first ``count`` keys as a fence."""
         return " AND ".join(f"{key} = {fence}.k{index}" for index, key in enumerate(self._keys[:count])) or "true"

@@ -4,7 +4,7 @@ import math
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.session import slice_rows
@@ -18,10 +18,22 @@ _BYTES_PER_VALUE = 24
 
 def fits_broadcast(frame: DataFrame, rows: int | None = None) -> bool:
     """Check a frame against the session's broadcast limit, by its counted ``rows`` or its planned size."""
-    limit = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    if rows is not None:
-        return rows * len(frame.columns) * _BYTES_PER_VALUE <= limit
-    return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    size = _planned_bytes(frame) if rows is None else rows * len(frame.columns) * _BYTES_PER_VALUE
+    return size <= _broadcast_limit(frame.sparkSession)
+
+
+def _fits_hash_join(frame: DataFrame) -> bool:
+    """Check that a shuffle partition's share of a frame with unique keys is no larger than a broadcast may be."""
+    partitions = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return _planned_bytes(frame) <= _broadcast_limit(frame.sparkSession) * partitions
+
+
+def _planned_bytes(frame: DataFrame) -> int:
+    return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def _broadcast_limit(spark: SparkSession) -> int:
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
 class SkewedKey:
@@ -47,6 +59,8 @@ class SkewedKey:
             raise ValueError(f"A salted join cannot be of type {how}")
         if fits_broadcast(table, table_rows):
             return rows.join(F.broadcast(table), self._on, how)
+        if self._slice_size is None and _fits_hash_join(table) and not fits_broadcast(rows):
+            table = table.hint("shuffle_hash")
         if self._slices is None:
             return rows.join(table, self._on, how)
         dealt = rows.withColumn("_slice", F.pmod(F.hash(*rows.columns), self._slices))

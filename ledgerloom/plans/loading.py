@@ -14,7 +14,7 @@ from ledgerloom.operators.integrity import UNIQUE_KEYS
 from ledgerloom.plans.stages import dimension_tables
 from ledgerloom.schemas import ACCOUNTS, CUSTOMERS, FACTS
 from ledgerloom.session import concurrently
-from ledgerloom.sources.scratch import checkpoint, materialize
+from ledgerloom.sources.scratch import checkpoint, materialized
 from ledgerloom.sources.warehouse import LOAD_COLUMN, Load, Warehouse
 
 log = logging.getLogger(__name__)
@@ -39,14 +39,12 @@ def load_delivery(
     """
     pending = [table for table in tables if not warehouse.find_load(table, load_id)]
     if pending:
-        validated = materialize(cleaning.validate(delivery)).frame
-
-        def draft(table: str) -> Load:
-            return warehouse.draft(table, _additions(warehouse, table, validated, load_id), load_id, replaces_table=False)
-
-        for written in concurrently(warehouse.spark, *(partial(draft, table) for table in pending)):
-            warehouse.publish(written)
-            log.info("%s now has %d rows", written.table, warehouse.row_count(written.table))
+        with materialized(cleaning.validate(delivery)) as validated:
+            writes = (partial(_draft_additions, warehouse, table, validated, load_id) for table in pending)
+            drafts = concurrently(warehouse.spark, *writes)
+        for draft in drafts:
+            warehouse.publish(draft)
+            log.info("%s now has %d rows", draft.table, warehouse.row_count(draft.table))
     else:
         log.info("Load %s is already complete", load_id)
     return {table: warehouse.find_load(table, load_id).rows for table in tables}
@@ -86,13 +84,15 @@ def _table_history(warehouse: Warehouse, table: str) -> DataFrame:
     )
 
 
-def _additions(warehouse: Warehouse, table: str, validated: DataFrame, load_id: str) -> DataFrame:
+def _draft_additions(warehouse: Warehouse, table: str, validated: DataFrame, load_id: str) -> Load:
     if table == QUARANTINE:
-        return cleaning.rejected(validated)
-    staged = cleaning.accepted(validated)
-    if table == FACTS:
-        return _new_facts(warehouse.read(FACTS), staged)
-    return _new_members(warehouse, table, dimension_tables(modeling.parties(staged))[table], load_id)
+        rows = cleaning.rejected(validated)
+    elif table == FACTS:
+        rows = _new_facts(warehouse.read(FACTS), cleaning.accepted(validated))
+    else:
+        delivered = dimension_tables(modeling.parties(cleaning.accepted(validated)))[table]
+        rows = _new_members(warehouse, table, delivered, load_id)
+    return warehouse.draft(table, rows, load_id, replaces_table=False)
 
 
 def _new_facts(facts: DataFrame, staged: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """Small file operations through Hadoop, so that they work wherever Spark can read and write."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -26,13 +28,23 @@ class Files:
         """Create a folder and its parents."""
         self._system.mkdirs(self._path(folder))
 
-    def make_temporary_folder(self, parent: str, prefix: str) -> str:
+    def make_application_folder(self, parent: str, prefix: str) -> str:
         """Create a new, uniquely named folder that goes away when the application ends."""
         folder = f"{parent.rstrip('/')}/{prefix}-{uuid4().hex}"
         self.make_folder(folder)
         self._system.deleteOnExit(self._path(folder))
         return folder
 
+    @contextmanager
+    def temporary_folder(self, parent: str, prefix: str) -> Iterator[str]:
+        """Create a new, uniquely named folder that goes away at the end of a ``with`` block."""
+        folder = f"{parent.rstrip('/')}/{prefix}-{uuid4().hex}"
+        self.make_folder(folder)
+        try:
+            yield folder
+        finally:
+            self._system.delete(self._path(folder), True)
+
     def rename(self, source: str, target: str) -> None:
         """Give a file or folder a name that is not taken yet."""
         if self.exists(target):

@@ -44,7 +44,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 @cache
 def _run_folder(application_id: str, parent: str) -> str:
-    return Files(SparkSession.active(), parent).make_temporary_folder(parent, f"ledgerloom-{application_id}")
+    return Files(SparkSession.active(), parent).make_application_folder(parent, f"ledgerloom-{application_id}")
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
@@ -69,6 +69,16 @@ def materialize(frame: DataFrame, **totals: str) -> Stored:
     return Stored(spark.read.schema(frame.schema).parquet(path), measured.pop("rows"), measured)
 
 
+@contextmanager
+def materialized(frame: DataFrame) -> Iterator[DataFrame]:
+    """Store a result for a ``with`` block only, for work that a long-lived application does again and again."""
+    spark = frame.sparkSession
+    parent = shared_folder(spark)
+    with Files(spark, parent).temporary_folder(parent, "ledgerloom-batch") as folder:
+        frame.write.parquet(f"{folder}/rows")
+        yield spark.read.schema(frame.schema).parquet(f"{folder}/rows")
+
+
 def checkpoint(frame: DataFrame, **totals: str) -> Stored:
     """Cut the lineage of an iteration's narrow state with a reliable checkpoint."""
     shared_folder(frame.sparkSession)

@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerloom.models import anomalies, customers, fraud, volume
+from ledgerloom.models import anomalies, clusters, customers, fraud, volume
 from ledgerloom.models.linear import LinearModel
 from ledgerloom.plans import training
 from ledgerloom.queries import predicting, streams
@@ -123,7 +123,7 @@ def test_clusters_are_tight_and_settled(spark, large_data_dir):
 @pytest.mark.parametrize("kinds", [1, 2])
 def test_fewer_distinct_customers_than_clusters(kinds):
     features = table("customer_id string, recency_days int, frequency int, monetary int", [(str(n), n % kinds, 1, -5) for n in range(9)])
-    assert len(set(rows_of(customers.cluster_customers(features), "cluster_id"))) == kinds
+    assert len(set(rows_of(clusters.cluster_customers(features), "cluster_id"))) == kinds
 
 
 def test_anomaly_scores_find_fraud_without_labels(spark, large_data_dir, booked):
