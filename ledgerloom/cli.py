@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerloom.operators import features, segments
 from ledgerloom.operators.integrity import IntegrityError
 from ledgerloom.operators.modeling import in_days
-from ledgerloom.plans import loading, publishing, refresh, training, upkeep
+from ledgerloom.plans import exporting, loading, publishing, refresh, training, upkeep
 from ledgerloom.queries.catalog import all_queries
 from ledgerloom.schemas import ACCOUNTS, DERIVED_TABLES, FACTS, SEGMENTS
 from ledgerloom.session import build_session
@@ -41,11 +41,8 @@ FEED_JOBS = {
 def run_refresh(spark: SparkSession, args: Namespace) -> None:
     """Rebuild staging, the star schema, both marts and the five reports from payment files."""
     warehouse = Warehouse(spark, args.warehouse)
-    options = refresh.RefreshOptions(THRESHOLDS[args.threshold], SCORINGS[args.scoring], args.steps_per_day)
-    if args.format == "csv":
-        _show_counts(refresh.load_and_refresh(warehouse, read_payment_files(spark.read, args.input), args.run_id, options))
-    else:
-        _show_counts(refresh.refresh(warehouse, spark.read.parquet(args.input), args.run_id, options))
+    job = refresh.load_and_refresh if args.format == "csv" else refresh.refresh
+    _show_counts(job(warehouse, _delivered_payments(spark, args), args.run_id, _refresh_options(args)))
 
 
 def run_lenient_refresh(spark: SparkSession, args: Namespace) -> None:
@@ -56,9 +53,8 @@ def run_lenient_refresh(spark: SparkSession, args: Namespace) -> None:
 def run_load(spark: SparkSession, args: Namespace) -> None:
     """Add a delivery to the star schema, and bring the marts and the monthly totals up to date."""
     warehouse = Warehouse(spark, args.warehouse)
-    delivery = read_payment_files(spark.read, args.input) if args.format == "csv" else spark.read.parquet(args.input)
-    _show_counts(loading.load_delivery(warehouse, delivery, args.load_id))
-    upkeep.update_marts(warehouse, refresh.RefreshOptions(THRESHOLDS[args.threshold], SCORINGS[args.scoring], args.steps_per_day))
+    _show_counts(loading.load_delivery(warehouse, _delivered_payments(spark, args), args.load_id))
+    upkeep.update_marts(warehouse, _refresh_options(args))
 
 
 def run_backfill(spark: SparkSession, args: Namespace) -> None:
@@ -71,7 +67,8 @@ def run_backfill(spark: SparkSession, args: Namespace) -> None:
 def run_summary(spark: SparkSession, args: Namespace) -> None:
     """Publish and print the business summary."""
     warehouse = Warehouse(spark, args.warehouse)
-    print(publishing.publish_business_summary(warehouse, warehouse.read(FACTS), warehouse.read(SEGMENTS), args.currency))
+    payments, customers = warehouse.read(FACTS), warehouse.read(SEGMENTS)
+    print(publishing.publish_business_summary(warehouse, payments, customers, args.currency))
 
 
 def run_export(spark: SparkSession, args: Namespace) -> None:
@@ -83,7 +80,7 @@ def run_export(spark: SparkSession, args: Namespace) -> None:
 
 def run_explore(spark: SparkSession, args: Namespace) -> None:
     """Print the headline figures of a folder of CSV exports, and export the table behind each chart there."""
-    exploration = publishing.Exploration.of_exports(spark, args.exports)
+    exploration = exporting.Exploration.of_exports(spark, args.exports)
     charts = {f"chart_{name}": chart for name, chart in exploration.charts().items()}
     _show_counts({load.table: load.rows for load in Warehouse(spark, args.exports, CSV).replace_all(charts)})
     exploration.headline_figures().show(vertical=True, truncate=False)
@@ -166,7 +163,8 @@ def build_parser() -> argparse.ArgumentParser:
     stream.add_argument("--model", help="a saved fraud model; without it one is learned from the fact table")
 
     listing = "\n".join(f"  {name:<28}{inspect.getdoc(query)}" for name, query in all_queries().items())
-    query = command("query", run_query, epilog=f"queries:\n{listing}", formatter_class=argparse.RawDescriptionHelpFormatter)
+    as_written = argparse.RawDescriptionHelpFormatter
+    query = command("query", run_query, epilog=f"queries:\n{listing}", formatter_class=as_written)
     query.add_argument("name", choices=all_queries(), metavar="name")
     query.add_argument("data")
     query.add_argument("--output", help="a new folder for the result, as Parquet")
@@ -186,6 +184,14 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
+def _delivered_payments(spark: SparkSession, args: Namespace) -> DataFrame:
+    return read_payment_files(spark.read, args.input) if args.format == "csv" else spark.read.parquet(args.input)
+
+
+def _refresh_options(args: Namespace) -> refresh.RefreshOptions:
+    return refresh.RefreshOptions(THRESHOLDS[args.threshold], SCORINGS[args.scoring], args.steps_per_day)
+
+
 def _daily_facts(warehouse: Warehouse, args: Namespace) -> DataFrame:
     return in_days(warehouse.read(FACTS), args.steps_per_day)
 

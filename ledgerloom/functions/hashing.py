@@ -39,7 +39,8 @@ def _huge_number_text(value: str) -> str:
 
 
 def _payment_texts() -> Column:
-    return F.array(*(money_text(name) if name in MONEY_COLUMNS else F.expr(f"string({name})") for name in PAYMENT_COLUMNS))
+    texts = (money_text(name) if name in MONEY_COLUMNS else F.expr(f"string({name})") for name in PAYMENT_COLUMNS)
+    return F.array(*texts)
 
 
 def source_hash() -> Column:

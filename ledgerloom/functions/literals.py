@@ -15,5 +15,6 @@ def array_literal(values: Iterable, element_type: str) -> str:
     Values may come from the data. The JSON is plain ASCII in a raw literal, and holds neither a quote
     nor a dollar sign, which Spark would take for the start of a variable.
     """
-    document = json.dumps(list(values), default=str, separators=(",", ":")).replace("'", "\\u0027").replace("$", "\\u0024")
-    return f"from_json(r'{document}', 'array<{element_type}>')"
+    document = json.dumps(list(values), default=str, separators=(",", ":"))
+    escaped = document.replace("'", "\\u0027").replace("$", "\\u0024")
+    return f"from_json(r'{escaped}', 'array<{element_type}>')"

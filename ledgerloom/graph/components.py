@@ -17,7 +17,7 @@ from ledgerloom.sources.scratch import materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """Give every ``node`` of undirected ``(one, other)`` links a ``leader``: one node that its whole component shares."""
+    """Give every ``node`` of undirected ``(one, other)`` links a ``leader`` that its whole component shares."""
     merges = []
     while True:
         merges.append(materialize(_nearest_leaders(links, seed=len(merges))).frame)
@@ -28,7 +28,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     leaders = _settle(links)
     for merge in reversed(merges):
         later = materialize(leaders.selectExpr("node AS leader", "leader AS final_leader")).frame
-        leaders = join_skewed(merge, later, ["leader"], "left").selectExpr("node", "coalesce(final_leader, leader) AS leader")
+        followed = join_skewed(merge, later, ["leader"], "left")
+        leaders = followed.selectExpr("node", "coalesce(final_leader, leader) AS leader")
     return leaders
 
 
@@ -36,7 +37,11 @@ def fraud_rings(payments: DataFrame) -> DataFrame:
     """List the accounts in fraudulent payments, each with the id, size and fraud of the ring that it belongs to."""
     members = materialize(_members(payments.where("isfraud = 1"))).frame
     rings = _group_totals(members).selectExpr(
-        "leader", "first_account AS ring_id", "accounts AS ring_accounts", "payments AS ring_payments", "value AS ring_value"
+        "leader",
+        "first_account AS ring_id",
+        "accounts AS ring_accounts",
+        "payments AS ring_payments",
+        "value AS ring_value",
     )
     return join_skewed(members.selectExpr("node AS account_id", "leader"), rings, ["leader"]).drop("leader")
 
@@ -44,7 +49,11 @@ def fraud_rings(payments: DataFrame) -> DataFrame:
 def transfer_networks(payments: DataFrame) -> DataFrame:
     """List the networks of accounts that transfers connect, each with its size, value and fraud."""
     return _group_totals(_members(payments.where("transaction_type = 'TRANSFER'"))).selectExpr(
-        "first_account AS network_id", "accounts", "payments AS transfers", "value AS transfer_value", "frauds AS fraud_count"
+        "first_account AS network_id",
+        "accounts",
+        "payments AS transfers",
+        "value AS transfer_value",
+        "frauds AS fraud_count",
     )
 
 
@@ -81,8 +90,11 @@ def _between_leaders(links: DataFrame, leaders: DataFrame) -> DataFrame:
     moved = links
     for end in ("one", "other"):
         moved = SkewedKey(links, [end]).join(moved, leaders.toDF(end, f"{end}_leader"))
-    ends = "one_leader, other_leader"
-    return moved.where("one_leader <> other_leader").selectExpr(f"least({ends}) AS one", f"greatest({ends}) AS other").distinct()
+    return (
+        moved.where("one_leader <> other_leader")
+        .selectExpr("least(one_leader, other_leader) AS one", "greatest(one_leader, other_leader) AS other")
+        .distinct()
+    )
 
 
 def _settle(remainder: DataFrame) -> DataFrame:

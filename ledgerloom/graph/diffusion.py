@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.activity import ROLES, counterparty_totals
+from ledgerloom.operators.activity import counterparty_totals, join_both_accounts
 from ledgerloom.operators.frames import named, stack
 from ledgerloom.operators.segments import composite_risk_score
 from ledgerloom.operators.skew import SkewedKey, join_skewed
@@ -30,14 +30,17 @@ def diffuse(links: DataFrame, base: DataFrame, start: DataFrame, iterations: int
     total = F.expr("sum(value) AS value")
     state = start
     for iteration in range(1, iterations + 1):
-        passed = by_src.join(links, state.selectExpr("node AS src", "value")).selectExpr("dst AS node", "weight * value AS value")
+        reached = by_src.join(links, state.selectExpr("node AS src", "value"))
+        passed = reached.selectExpr("dst AS node", "weight * value AS value")
         state = stack([base, passed]).groupBy("node").agg(total)
         if iteration % _ITERATIONS_PER_CHECKPOINT == 0 or iteration == iterations:
             state = checkpoint(state).frame
     return state
 
 
-def account_influence(payments: DataFrame, iterations: int = INFLUENCE_ITERATIONS, damping: float = DAMPING) -> DataFrame:
+def account_influence(
+    payments: DataFrame, iterations: int = INFLUENCE_ITERATIONS, damping: float = DAMPING
+) -> DataFrame:
     """Score accounts by PageRank, weighted by amount; an account that pays nobody passes its influence to all.
 
     An account's influence is a part common to all plus a part that it receives. The common part is
@@ -54,20 +57,22 @@ def account_influence(payments: DataFrame, iterations: int = INFLUENCE_ITERATION
     accounts = materialize(profiles.withColumn("node", F.monotonically_increasing_id()))
     even_share = 1 / max(1, accounts.rows)
     links = materialize(_influence_links(payments, accounts.frame, damping, even_share)).frame
-    base = payments.sparkSession.range(_COMMON, _COMMON + 1, numPartitions=1).selectExpr("id AS node", f"{even_share}D AS value")
-    state = diffuse(links, base, diffuse(links.where("passed_on"), base, base, iterations - 1), 1)
+    base = payments.sparkSession.sql(f"SELECT {_COMMON}L AS node, {even_share}D AS value")
+    relayed = diffuse(links.where("passed_on"), base, start=base, iterations=iterations - 1)
+    state = diffuse(links, base, start=relayed, iterations=min(1, iterations))
     common = state.where(f"node = {_COMMON}").collect()[0].value
-    return accounts.frame.join(state, "node", "left").selectExpr("account_id", f"{common}D + coalesce(value, 0) AS influence")
+    received = accounts.frame.join(state, "node", "left")
+    return received.selectExpr("account_id", f"{common}D + coalesce(value, 0) AS influence")
 
 
 def _influence_links(payments: DataFrame, accounts: DataFrame, damping: float, even_share: float) -> DataFrame:
     """Link both parts of each sender's influence to its payees, and take the same amount off what all share."""
-    paid = payments.where("amount > 0")
-    flows = paid.select("origin_account_id", "destination_account_id", "amount")
-    for role in ROLES:
-        flows = SkewedKey(paid, [f"{role}_account_id"]).join(flows, accounts.toDF(*(f"{role}_{name}" for name in accounts.columns)))
+    flows = join_both_accounts(payments.where("amount > 0"), accounts, "amount")
     parts = f"explode(if(origin_receives, array(origin_node, {_COMMON}), array({_COMMON}))) AS src"
-    effects = f"stack(2, destination_node, destination_sent > 0, 1D, {_COMMON}L, true, {-even_share}D) AS (dst, passed_on, effect)"
+    effects = f"""stack(2,
+        destination_node, destination_sent > 0, 1D,
+        {_COMMON}L, true, {-even_share}D
+    ) AS (dst, passed_on, effect)"""
     return (
         flows.selectExpr("*", parts)
         .selectExpr("src", effects, "double(amount) / origin_sent AS share")
@@ -80,14 +85,15 @@ def propagate_risk(
     payments: DataFrame, accounts: DataFrame, features: DataFrame, iterations: int = RISK_ITERATIONS
 ) -> DataFrame:
     """Blend each customer's composite risk with that of its counterparties, weighted by their payments with it."""
-    pairs = materialize(counterparty_totals(payments, accounts).select("customer_id", "counterparty_id", "txn_count")).frame
+    pairs = materialize(counterparty_totals(payments, accounts).drop("txn_value", "fraud_count")).frame
     dealings = pairs.groupBy("customer_id").agg(F.sum("txn_count").alias("all_txns"))
     own = features.select("customer_id", composite_risk_score().cast("double").alias("own_risk"))
     customers = materialize(own.join(dealings, "customer_id", "left")).frame
     links = join_skewed(pairs, customers, ["customer_id"]).selectExpr(
         "counterparty_id AS src", "customer_id AS dst", f"{1 - OWN_RISK_WEIGHT}D * txn_count / all_txns AS weight"
     )
-    base = customers.selectExpr("customer_id AS node", f"own_risk * if(all_txns IS NULL, 1, {OWN_RISK_WEIGHT}D) AS value")
+    own_weight = f"if(all_txns IS NULL, 1, {OWN_RISK_WEIGHT}D)"
+    base = customers.selectExpr("customer_id AS node", f"own_risk * {own_weight} AS value")
     start = customers.selectExpr("customer_id AS node", "own_risk AS value")
     risk = diffuse(materialize(links).frame, base, start, iterations).toDF("customer_id", "network_risk")
     return customers.join(risk, "customer_id").select("customer_id", "own_risk", "network_risk")

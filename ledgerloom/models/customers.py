@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.numeric import money_sum
 from ledgerloom.models.linear import fit_classifier, fit_regression
-from ledgerloom.operators.activity import legs
+from ledgerloom.operators.activity import last_step, legs
 from ledgerloom.operators.frames import named
 from ledgerloom.operators.segments import DORMANCY_DAYS
 from ledgerloom.session import concurrently
@@ -45,7 +45,7 @@ _FEATURES = {
 
 def backtest_cutoff(payments: DataFrame) -> int:
     """Return the latest step after which a whole horizon is on record, so that predictions can be checked."""
-    return (payments.agg(F.max("step")).first()[0] or 0) - HORIZON_DAYS
+    return last_step(payments) - HORIZON_DAYS
 
 
 def customer_examples(payments: DataFrame, accounts: DataFrame, cutoff: int) -> tuple[DataFrame, DataFrame]:

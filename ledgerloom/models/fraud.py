@@ -20,7 +20,7 @@ FEATURES = {
     "cash_out": ("transaction_type = 'CASH_OUT'", "It is a cash-out", "It is not a cash-out"),
     "size": ("log1p(greatest(amount, 0))", "The amount is large", "The amount is small"),
     "share_of_balance": (
-        f"if({_IS_OUTFLOW} AND amount > 0, double(amount) / double(greatest(oldbalanceorg, amount)), 0)",
+        f"if({_IS_OUTFLOW} AND amount > 0, amount / double(greatest(oldbalanceorg, amount)), 0)",
         "It takes much of the sender's balance",
         "It takes little of the sender's balance",
     ),
@@ -35,7 +35,7 @@ FEATURES = {
         "The receiving account was not empty",
     ),
     "share_of_receiver": (
-        "if(transaction_type = 'TRANSFER' AND amount > 0, double(amount) / double(greatest(newbalancedest, amount)), 0)",
+        "if(transaction_type = 'TRANSFER' AND amount > 0, amount / double(greatest(newbalancedest, amount)), 0)",
         "It makes up much of the receiver's balance",
         "It makes up little of the receiver's balance",
     ),
@@ -43,12 +43,6 @@ FEATURES = {
 }
 
 
-def split_by_time(payments: DataFrame, held_out_days: int = HELD_OUT_DAYS) -> tuple[DataFrame, DataFrame]:
-    """Split payments into history and the most recent days."""
-    is_recent = F.col("step") > (payments.agg(F.max("step")).first()[0] or 0) - held_out_days
-    return payments.where(~is_recent), payments.where(is_recent)
-
-
 def train(payments: DataFrame) -> LinearModel:
     """Learn the probability of fraud from labelled facts. The source's own alarm is not a feature."""
     return fit_classifier(payments, {name: expression for name, (expression, *_) in FEATURES.items()}, "isfraud = 1")
@@ -74,7 +68,8 @@ def explain(
         _, above, below = FEATURES[term.name]
         value = f"double({term.expression})"
         entries.append(f"""struct(
-            {term.contribution()} AS pull, '{term.name}' AS feature, {value} AS feature_value, {term.mean}D AS typical_value,
+            {term.contribution()} AS pull, '{term.name}' AS feature,
+            {value} AS feature_value, {term.mean}D AS typical_value,
             if({value} > {term.mean}D, {quoted(above)}, {quoted(below)}) AS reason
         )""")
     strongest = f"slice(sort_array(array({', '.join(entries)}), false), 1, {reasons})"

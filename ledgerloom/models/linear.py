@@ -87,7 +87,11 @@ def classifier_quality(scored: DataFrame, label: str, probability: str) -> DataF
     Rows are counted on a fixed grid of scores first, so the window runs over the grid and not over the rows.
     """
     grid = scored.groupBy(*named(level=f"floor({probability} * {_SCORE_STEPS})")).agg(
-        *named(hits=f"count_if({label})", misses=f"count_if(NOT {label})", error=f"sum(pow(int({label}) - {probability}, 2))")
+        *named(
+            hits=f"count_if({label})",
+            misses=f"count_if(NOT {label})",
+            error=f"sum(pow(int({label}) - {probability}, 2))",
+        )
     )
     beaten = grid.selectExpr("*", "sum(misses) OVER (ORDER BY level) - misses / 2 AS beaten")
     return beaten.selectExpr(
@@ -105,7 +109,8 @@ def _means(examples: DataFrame, features: Mapping[str, str], label: str) -> tupl
 
 
 def _fit(estimator, examples: DataFrame, features: Mapping[str, str], label: str, means: list[float]) -> LinearModel:
-    columns = examples.selectExpr(*(f"double({value}) AS {name}" for name, value in {**features, "label": label}.items()))
+    wanted = {**features, "label": label}
+    columns = examples.selectExpr(*(f"double({expression}) AS {name}" for name, expression in wanted.items()))
     fitted = estimator.fit(VectorAssembler(inputCols=list(features), outputCol="features").transform(columns))
     weights = fitted.coefficients.toArray().tolist()
     terms = tuple(map(Term, features, features.values(), weights, means))

@@ -13,7 +13,9 @@ FORECAST_DAYS = 28
 _TRAINING_WEEKS = 20
 
 
-def forecast_daily_volume(payments: DataFrame, days: int = FORECAST_DAYS, held_out_days: int = FORECAST_DAYS) -> DataFrame:
+def forecast_daily_volume(
+    payments: DataFrame, days: int = FORECAST_DAYS, held_out_days: int = FORECAST_DAYS
+) -> DataFrame:
     """Forecast ``days`` days for every known type, learning from all but the last ``held_out_days`` days.
 
     By default the forecast covers the held-out days and stands beside their ``actual_count``; hold out 0 to

@@ -9,15 +9,30 @@ from ledgerloom.operators.skew import SkewedKey
 ROLES = ("origin", "destination")
 
 
-def with_holders(payments: DataFrame, accounts: DataFrame, *columns: str, keep_unknown: bool = False) -> DataFrame:
-    """Return ``columns`` with both accounts' customer and type. Payments that lack an account are left out by default."""
-    matched = payments.selectExpr(*columns, *(f"{role}_account_id" for role in ROLES))
+def last_step(payments: DataFrame) -> int:
+    """Return the latest step, which stands for today; 0 if there are no payments."""
+    return payments.selectExpr("coalesce(max(step), 0)").first()[0]
+
+
+def split_by_time(payments: DataFrame, recent_days: int) -> tuple[DataFrame, DataFrame]:
+    """Split payments into those known ``recent_days`` ago and those since."""
+    cutoff = last_step(payments) - recent_days
+    return payments.where(f"step <= {cutoff}"), payments.where(f"step > {cutoff}")
+
+
+def join_both_accounts(payments: DataFrame, per_account: DataFrame, *columns: str, how: str = "inner") -> DataFrame:
+    """Return ``columns`` of the payments with the row of ``per_account`` for either side, prefixed by its role."""
+    joined = payments.selectExpr(*columns, *(f"{role}_account_id" for role in ROLES))
     for role in ROLES:
-        holders = accounts.selectExpr(
-            f"account_id AS {role}_account_id", f"customer_id AS {role}_customer_id", f"account_type AS {role}_type"
-        )
-        matched = SkewedKey(payments, [f"{role}_account_id"]).join(matched, holders, "left" if keep_unknown else "inner")
-    return matched
+        prefixed = per_account.toDF(*(f"{role}_{name}" for name in per_account.columns))
+        joined = SkewedKey(payments, [f"{role}_account_id"]).join(joined, prefixed, how)
+    return joined
+
+
+def with_holders(payments: DataFrame, accounts: DataFrame, *columns: str, how: str = "inner") -> DataFrame:
+    """Return ``columns`` with both sides' customer and account type. By default both accounts must be known."""
+    holders = accounts.selectExpr("account_id", "customer_id", "account_type AS type")
+    return join_both_accounts(payments, holders, *columns, how=how)
 
 
 def legs(payments: DataFrame, accounts: DataFrame, *columns: str) -> DataFrame:
@@ -33,9 +48,8 @@ def legs(payments: DataFrame, accounts: DataFrame, *columns: str) -> DataFrame:
 
 def customer_activity(payments: DataFrame, accounts: DataFrame) -> DataFrame:
     """Return the dated legs. Both carry the full amount, and direction follows the role, not the payment type."""
-    return legs(payments, accounts, "source_hash", "step", "amount", "isfraud").select(
-        "customer_id", "source_hash", step_date().alias("txn_date"), "amount", "isfraud", "direction", "counterparty_type"
-    )
+    dated = legs(payments, accounts, "source_hash", "step", "amount", "isfraud").withColumn("txn_date", step_date())
+    return dated.select("customer_id", "source_hash", "txn_date", "amount", "isfraud", "direction", "counterparty_type")
 
 
 def daily_activity(payments: DataFrame, accounts: DataFrame) -> DataFrame:

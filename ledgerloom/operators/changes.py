@@ -1,10 +1,10 @@
 """Telling what a delivery adds to stored tables, without shuffling those tables when the delivery is small."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.numeric import MONEY_TOTAL
-from ledgerloom.operators.activity import ROLES
+from ledgerloom.operators.activity import join_both_accounts
 from ledgerloom.operators.cleaning import validate_each
 from ledgerloom.operators.features import BASIS_COUNTS, LEG_MEASURES, LONG_WINDOW_DAYS, Basis, measured_legs, tally
 from ledgerloom.operators.frames import named, stack
@@ -88,12 +88,12 @@ def revised_tallies(tallies: DataFrame, payments: DataFrame, accounts: DataFrame
 
 
 def _payments_to_revisit(payments: DataFrame, accounts: DataFrame, old: Basis, new: Basis) -> DataFrame:
-    columns = ("step", "amount", "isfraud", "origin_account_id", "destination_account_id", "is_new")
-    marked = payments.select(*columns)
-    for role in ROLES:
-        opened = accounts.where("is_new").selectExpr(f"account_id AS {role}_account_id", f"true AS {role}_opened")
-        marked = SkewedKey(payments, [f"{role}_account_id"]).join(marked, opened, "left")
-    was_high, is_high = (F.coalesce(F.col("amount") >= F.lit(basis.high_value), F.lit(False)) for basis in (old, new))
-    was_recent = F.col("step") >= F.lit(old.as_of_step) - LONG_WINDOW_DAYS
+    def is_high_value(basis: Basis) -> Column:
+        return F.coalesce(F.col("amount") >= F.lit(basis.high_value), F.lit(False))
+
+    opened = accounts.where("is_new").selectExpr("account_id", "true AS opened")
+    marked = join_both_accounts(payments, opened, "step", "amount", "isfraud", "is_new", how="left")
     uncounted = F.expr("is_new OR origin_opened OR destination_opened")
-    return marked.where(uncounted | was_recent | (was_high != is_high)).select(*columns)
+    was_recent = F.col("step") >= F.lit(old.as_of_step) - LONG_WINDOW_DAYS
+    crosses_threshold = is_high_value(old) != is_high_value(new)
+    return marked.where(uncounted | was_recent | crosses_threshold).drop("origin_opened", "destination_opened")

@@ -37,10 +37,8 @@ REJECT_CONDITIONS = {
 
 # The order in which each rule set tries the reasons; the first that applies is reported.
 STRICT_RULES = tuple(REJECT_CONDITIONS.items())
-LENIENT_RULES = tuple(
-    (reason, REJECT_CONDITIONS[reason])
-    for reason in ("MISSING_CRITICAL", "NON_POSITIVE_AMOUNT", "NEGATIVE_BALANCE", "SAME_SENDER_RECEIVER", "INVALID_TYPE")
-)
+_LENIENT_ORDER = ("MISSING_CRITICAL", "NON_POSITIVE_AMOUNT", "NEGATIVE_BALANCE", "SAME_SENDER_RECEIVER", "INVALID_TYPE")
+LENIENT_RULES = tuple((reason, REJECT_CONDITIONS[reason]) for reason in _LENIENT_ORDER)
 
 _STORED_TYPES = {**dict.fromkeys(MONEY_COLUMNS, MONEY), **dict.fromkeys(FLAG_COLUMNS, "tinyint")}
 

@@ -41,13 +41,15 @@ def amount_quantiles(payments: DataFrame, percent_points: tuple[int, ...] = PERC
 
 
 def _exact_quantiles(payments: DataFrame, percent_points: tuple[int, ...]) -> DataFrame:
-    grouped = payments.selectExpr("explode(array(transaction_type, 'ALL')) AS transaction_type", "amount", "transaction_sk")
-    numbered = Ordering(grouped, ["transaction_type", "amount", "transaction_sk"]).running_sums(position=row_number(within=1))
+    grouped = payments.withColumn("transaction_type", F.expr("explode(array(transaction_type, 'ALL'))"))
+    ordering = Ordering(grouped, ["transaction_type", "amount", "transaction_sk"])
+    numbered = ordering.running_sums(position=row_number(within=1))
     sizes = grouped.groupBy("transaction_type").agg(F.count("*").alias("txn_count"))
     wanted = sizes.withColumn("percent_point", F.explode(F.lit(list(percent_points)))).selectExpr(
         "*", "greatest(1, (txn_count * percent_point + 99) div 100) AS position"
     )
-    return wanted.join(numbered, ["transaction_type", "position"]).select("transaction_type", "percent_point", "txn_count", "amount")
+    found = wanted.join(numbered, ["transaction_type", "position"])
+    return found.select("transaction_type", "percent_point", "txn_count", "amount")
 
 
 def active_accounts(payments: DataFrame) -> DataFrame:
@@ -56,9 +58,9 @@ def active_accounts(payments: DataFrame) -> DataFrame:
     The payments are read once, into one sketch a day. A window is the union of its days' sketches.
     """
     days = (
-        payments.selectExpr("step", "explode(array(xxhash64(origin_account_id), xxhash64(destination_account_id))) AS account")
+        payments.selectExpr("step", "explode(array(origin_account_id, destination_account_id)) AS account_id")
         .groupBy("step")
-        .agg(F.hll_sketch_agg("account", _DISTINCT_SKETCH_BITS).alias("sketch"))
+        .agg(F.hll_sketch_agg(F.xxhash64("account_id"), _DISTINCT_SKETCH_BITS).alias("sketch"))
     )
 
     def active_within(days_back: int) -> str:

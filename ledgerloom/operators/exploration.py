@@ -10,7 +10,7 @@ from ledgerloom.functions.rules import first_match
 from ledgerloom.operators.frames import named, side_by_side, stack
 from ledgerloom.operators.ordering import Ordering
 from ledgerloom.operators.reports import segment_totals
-from ledgerloom.operators.segments import IS_DORMANT
+from ledgerloom.operators.segments import IS_DORMANT, RFM_MEASURES
 from ledgerloom.session import concurrently
 
 # Chart settings: the number of bins, where long tails are capped, and the scatter plot's sample.
@@ -19,7 +19,6 @@ CAP_QUANTILE = Decimal("0.99")
 SAMPLE_SIZE = 200_000
 SAMPLE_SEED = 42
 
-RFM_MEASURES = ("recency_days", "frequency", "monetary")
 FRAUD_LABELS = (("Non-Fraud", "isfraud = 0"), ("Fraud", "isfraud = 1"))
 
 
@@ -48,7 +47,8 @@ def histogram(table: DataFrame, column: str, cap: Decimal | None = CAP_QUANTILE,
     start, span = low - margin, top - low + 2 * margin
     bin_no = f"int(least((least(value, {Decimal(top):f}BD) - {start:f}BD) * {bins} div {span:f}BD + 1, {bins}))"
     every_bin = table.sparkSession.range(1, bins + 1 if rows else 1, numPartitions=1)
-    marks = stack([values.selectExpr(f"{bin_no} AS bin_no", "1 AS mark"), every_bin.selectExpr("int(id) AS bin_no", "0 AS mark")])
+    placeholders = every_bin.selectExpr("int(id) AS bin_no", "0 AS mark")
+    marks = stack([values.selectExpr(f"{bin_no} AS bin_no", "1 AS mark"), placeholders])
 
     def edge(bins_below: str) -> str:
         return f"double({start:f}BD * {bins} + {span:f}BD * ({bins_below})) / {bins}"
@@ -62,7 +62,8 @@ def histogram(table: DataFrame, column: str, cap: Decimal | None = CAP_QUANTILE,
 def customer_histograms(features: DataFrame) -> DataFrame:
     """Give the histograms of frequency and value, both capped, and of recency, which has no long tail."""
     caps = {"frequency": CAP_QUANTILE, "monetary": CAP_QUANTILE, "recency_days": None}
-    charts = concurrently(features.sparkSession, *(partial(histogram, features, name, cap) for name, cap in caps.items()))
+    builders = (partial(histogram, features, name, cap) for name, cap in caps.items())
+    charts = concurrently(features.sparkSession, *builders)
     return stack(
         chart.selectExpr(f"'{name}' AS metric", "*").withColumnRenamed("row_count", "customers")
         for name, chart in zip(caps, charts)

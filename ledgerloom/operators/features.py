@@ -4,15 +4,15 @@ Features are made in two steps. ``tally`` reduces legs to totals that can be add
 ``features_of`` divides and rounds them once. Backfills and incremental updates work on tallies.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
-from decimal import Decimal
+from decimal import ROUND_CEILING, Decimal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.dates import step_date
-from ledgerloom.functions.numeric import MONEY_TOTAL, count_ratio, ratio
+from ledgerloom.functions.numeric import MONEY, MONEY_TOTAL, count_ratio, ratio
 from ledgerloom.operators.activity import legs
 from ledgerloom.operators.frames import named
 from ledgerloom.operators.ordering import Ordering, tile_ends
@@ -71,15 +71,23 @@ class Basis:
         rows, last_step = payments.selectExpr("count(*)", "max(step)").first()
         return cls(last_step, threshold(Ordering(payments, ["amount"], rows)))
 
+    @classmethod
+    def from_notes(cls, notes: Mapping) -> "Basis":
+        """Restore what ``as_notes`` gave."""
+        return cls(notes["as_of_step"], None if notes["high_value"] is None else Decimal(notes["high_value"]))
+
+    def as_notes(self) -> dict:
+        """Return the basis as values that JSON keeps exactly."""
+        return {"as_of_step": self.as_of_step, "high_value": None if self.high_value is None else str(self.high_value)}
+
     def attach(self, frame: DataFrame) -> DataFrame:
         """Add the basis to every row as ``as_of_step`` and ``high_value``."""
-        return frame.withColumns(
-            {"as_of_step": F.lit(self.as_of_step).cast("int"), "high_value": F.lit(self._first_cent()).cast("decimal(18,2)")}
-        )
+        high_value = F.lit(self._first_cent()).cast(MONEY)
+        return frame.withColumns({"as_of_step": F.lit(self.as_of_step).cast("int"), "high_value": high_value})
 
     def _first_cent(self) -> Decimal | None:
         """Amounts are whole cents, so a threshold between two cents acts like the upper one."""
-        return None if self.high_value is None else self.high_value.quantize(Decimal("0.01"), "ROUND_CEILING")
+        return None if self.high_value is None else self.high_value.quantize(Decimal("0.01"), ROUND_CEILING)
 
 
 def high_value_thresholds(payments: DataFrame) -> DataFrame:
@@ -88,7 +96,7 @@ def high_value_thresholds(payments: DataFrame) -> DataFrame:
     return payments.agg(
         *named(
             txn_count="count(*)",
-            tile_threshold=F.lit(tile_threshold(amounts)).cast("decimal(18,2)"),
+            tile_threshold=F.lit(tile_threshold(amounts)).cast(MONEY),
             quantile_threshold=F.lit(quantile_threshold(amounts)).cast("decimal(20,4)"),
             as_of_date=step_date("max(step)"),
         )
@@ -97,7 +105,8 @@ def high_value_thresholds(payments: DataFrame) -> DataFrame:
 
 def measured_legs(payments: DataFrame, accounts: DataFrame) -> DataFrame:
     """Return each leg's customer, step and amount, with its ``LEG_MEASURES``."""
-    return legs(payments, accounts, "step", "amount", "isfraud").select("customer_id", "step", "amount", *named(**LEG_MEASURES))
+    activity = legs(payments, accounts, "step", "amount", "isfraud")
+    return activity.select("customer_id", "step", "amount", *named(**LEG_MEASURES))
 
 
 def tally(measured: DataFrame, *extra_keys: str) -> DataFrame:

@@ -1,7 +1,6 @@
 """Tools for investigators: where fraud concentrates, mule accounts, counterparties and gaps in balances."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ledgerloom.functions.numeric import money_sum, ratio
 from ledgerloom.operators.activity import counterparty_totals

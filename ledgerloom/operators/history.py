@@ -1,4 +1,4 @@
-"""Customers over time: monthly snapshots, rolling velocity, cohorts and returns from dormancy.
+"""Customers over time: monthly snapshots, rolling velocity, cohorts, returns from dormancy and habits.
 
 Legs are totalled by day or month before any window sees them, so the calendar bounds the rows of
 even the busiest customer.
@@ -29,6 +29,10 @@ from ledgerloom.operators.frames import named
 from ledgerloom.operators.ordering import Ordering
 from ledgerloom.operators.segments import DORMANCY_DAYS
 
+# Payments recur if they fall on this many days, with no gap more than this many times the shortest.
+RECURRING_DAYS = 4
+RECURRING_GAP_SPREAD = "1.5"
+
 
 def month_end_bases(payments: DataFrame) -> list[Basis]:
     """Return the basis at the end of every month that has payments, from the payments up to then.
@@ -77,7 +81,8 @@ def monthly_features(payments: DataFrame, accounts: DataFrame, as_of_steps: Coll
     fanned out to the snapshots after the last shuffle.
     """
     bases = [basis for basis in month_end_bases(payments) if as_of_steps is None or basis.as_of_step in as_of_steps]
-    reached = [f"int(amount >= {threshold:f}BD)" for threshold in sorted({basis.high_value for basis in bases} - {None})]
+    thresholds = sorted({basis.high_value for basis in bases} - {None})
+    reached = [f"int(amount >= {threshold:f}BD)" for threshold in thresholds]
     alike = named(
         month_end=month_end_step(),
         short_window_exit=month_end_step(f"step + {SHORT_WINDOW_DAYS + 1}"),
@@ -121,7 +126,9 @@ def cohort_retention(payments: DataFrame, accounts: DataFrame) -> DataFrame:
         .agg(F.sum("amount").alias("amount"))
         .selectExpr("month", "amount", "min(month) OVER (PARTITION BY customer_id) AS cohort")
     )
-    cells = active_months.groupBy("cohort", "month").agg(*named(active_customers="count(*)", monetary=money_sum("amount")))
+    cells = active_months.groupBy("cohort", "month").agg(
+        *named(active_customers="count(*)", monetary=money_sum("amount"))
+    )
     return cells.selectExpr(
         "string(cohort) AS cohort_month",
         "12 * (year(month) - year(cohort)) + month(month) - month(cohort) AS months_since",
@@ -147,3 +154,24 @@ def reactivations(payments: DataFrame, accounts: DataFrame) -> DataFrame:
         ),
     )
     return days.where(f"idle_days > {DORMANCY_DAYS}")
+
+
+def recurring_payments(payments: DataFrame) -> DataFrame:
+    """Find the accounts that pay another at nearly even gaps, such as rent or wages, and when the next is due."""
+    pair = ("origin_account_id", "destination_account_id")
+    days = payments.groupBy(*pair, "step").agg(F.sum("amount").alias("amount"))
+    return (
+        days.selectExpr("*", f"step - lag(step) OVER (PARTITION BY {', '.join(pair)} ORDER BY step) AS gap")
+        .groupBy(*pair)
+        .agg(
+            *named(
+                is_even=f"max(gap) <= {RECURRING_GAP_SPREAD} * min(gap)",
+                payment_days="count(*)",
+                avg_gap_days=ratio("sum(gap)", "count(gap)", precision=12, scale=2),
+                avg_amount=ratio("sum(amount)", "count(*)", precision=28, scale=2),
+                last_date=step_date("max(step)"),
+            )
+        )
+        .where(f"is_even AND payment_days >= {RECURRING_DAYS}")
+        .selectExpr("* EXCEPT (is_even)", "date_add(last_date, int(round(avg_gap_days))) AS next_due_date")
+    )

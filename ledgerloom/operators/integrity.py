@@ -129,14 +129,16 @@ def missing_parents(child: DataFrame, column: str, parent: DataFrame, parent_col
 
 def broken_foreign_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
     """List the missing parents across the three tables of a star schema."""
-    return stack(missing_parents(tables[key.child], key.column, tables[key.parent], key.parent_column) for key in FOREIGN_KEYS)
+    return stack(
+        missing_parents(tables[child], column, tables[parent], parent_column)
+        for child, column, parent, parent_column in FOREIGN_KEYS
+    )
 
 
 def domain_violations(table: DataFrame, rules: Sequence[DomainRule]) -> DataFrame:
     """Count the rows that break each rule, in one scan. Rules that hold show 0."""
-    counts = table.selectExpr(
-        "count(*) AS rows_checked", *(f"count_if({rule.broken_when}) AS rule_{index}" for index, rule in enumerate(rules))
-    )
+    violations = (f"count_if({rule.broken_when}) AS rule_{index}" for index, rule in enumerate(rules))
+    counts = table.selectExpr("count(*) AS rows_checked", *violations)
     cells = ", ".join(f"{quoted(rule.column)}, {quoted(rule.name)}, rule_{index}" for index, rule in enumerate(rules))
     return counts.selectExpr(f"stack({len(rules)}, {cells}) AS (column_name, rule_name, violations)", "rows_checked")
 
@@ -158,7 +160,8 @@ def enforce(tables: Mapping[str, DataFrame]) -> None:
     for child, column, parent, parent_column in FOREIGN_KEYS:
         if child in tables and parent in tables:
             orphans = missing_parents(tables[child], column, tables[parent], parent_column)
-            findings.append(orphans.selectExpr(f"'{child}.{column} is not in {parent}' AS problem", "child_rows AS rows"))
+            problem = f"'{child}.{column} is not in {parent}' AS problem"
+            findings.append(orphans.selectExpr(problem, "child_rows AS rows"))
     problems = stack(findings).groupBy("problem").sum("rows").collect() if findings else []
     if problems:
         raise IntegrityError("; ".join(f"{problem} ({rows} rows)" for problem, rows in sorted(problems)))

@@ -98,4 +98,6 @@ def in_days(payments: DataFrame, steps_per_day: int) -> DataFrame:
     """Restate ``step`` in days, which all analysis assumes, for a source that counts in finer steps."""
     if steps_per_day < 1:
         raise ValueError(f"steps_per_day must be at least 1, not {steps_per_day}")
-    return payments if steps_per_day == 1 else payments.withColumn("step", F.expr(f"int(floor(step / {steps_per_day}))"))
+    if steps_per_day == 1:
+        return payments
+    return payments.withColumn("step", F.floor(F.col("step") / steps_per_day).cast("int"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.dates import step_month
 from ledgerloom.functions.numeric import MONEY_TOTAL, money_sum, ratio
-from ledgerloom.operators.activity import ROLES
+from ledgerloom.operators.activity import join_both_accounts, split_by_time
 from ledgerloom.operators.features import customer_features
 from ledgerloom.operators.frames import named
 from ledgerloom.operators.ordering import Ordering, RunningSum
@@ -35,10 +35,9 @@ def compare_scorings(features: DataFrame, rows: int | None = None) -> DataFrame:
 
 def segment_migration(payments: DataFrame, accounts: DataFrame, days: int = MIGRATION_DAYS) -> DataFrame:
     """Cross-tabulate each customer's segment ``days`` ago, as it would have been computed then, and now."""
-    last_step = payments.agg(F.max("step")).first()[0] or 0
     earlier, present = concurrently(
         payments.sparkSession,
-        partial(segments_from_payments, payments.where(F.col("step") <= last_step - days), accounts),
+        partial(segments_from_payments, split_by_time(payments, days)[0], accounts),
         partial(segments_from_payments, payments, accounts),
     )
     moves = (
@@ -52,12 +51,10 @@ def segment_migration(payments: DataFrame, accounts: DataFrame, days: int = MIGR
 
 def segment_flows(payments: DataFrame, accounts: DataFrame, segments: DataFrame) -> DataFrame:
     """Total the payments from each segment to each segment, with each flow's share of what its sender sends."""
-    labels = materialize(_per_account(accounts, segments, "segment_label"))
-    flows = payments.select("amount", "isfraud", "origin_account_id", "destination_account_id")
-    for role, column in zip(ROLES, ("sender_segment", "receiver_segment")):
-        key = f"{role}_account_id"
-        flows = SkewedKey(payments, [key]).join(flows, labels.frame.toDF(key, column))
-    totals = flows.groupBy("sender_segment", "receiver_segment").agg(
+    labels = materialize(_per_account(accounts, segments, "segment_label")).frame
+    flows = join_both_accounts(payments, labels, "amount", "isfraud")
+    ends = named(sender_segment="origin_segment_label", receiver_segment="destination_segment_label")
+    totals = flows.groupBy(*ends).agg(
         *named(txn_count="count(*)", txn_value="sum(amount)", fraud_count="count_if(isfraud = 1)")
     )
     return totals.withColumn("sender_share", ratio("txn_value", "sum(txn_value) OVER (PARTITION BY sender_segment)"))
@@ -70,16 +67,22 @@ def dashboard_totals(payments: DataFrame, accounts: DataFrame, segments: DataFra
     the task that holds it and then counted, and since a sender is in one band, bands simply add up.
     """
     sums = named(txn_count="sum(txn_count)", txn_value=money_sum("txn_value"), fraud_sum="sum(fraud_sum)")
-    per_sender = payments.groupBy(*named(account_id="origin_account_id", month_start=step_month()), "transaction_type").agg(
+    sender_month = named(account_id="origin_account_id", month_start=step_month())
+    per_sender = payments.groupBy(*sender_month, "transaction_type").agg(
         *named(txn_count="count(*)", txn_value="sum(amount)", fraud_sum="sum(isfraud)")
     )
     banded = per_sender.join(_per_account(accounts, segments, "risk_band"), "account_id", "left").withColumn(
         "sender_band", F.expr("coalesce(risk_band, 'UNKNOWN')")
     )
     dimensions = ("month_start", "transaction_type", "sender_band")
-    sender_cells = _with_subtotals(banded, "month_start", "transaction_type").groupBy("account_id", *dimensions).agg(*sums)
-    band_cells = sender_cells.groupBy(*dimensions).agg(*sums, F.count("*").alias("senders"))
-    cells = _with_subtotals(band_cells, "sender_band").groupBy(*dimensions).agg(*sums, F.sum("senders").alias("senders"))
+    band_cells = (
+        _with_subtotals(banded, "month_start", "transaction_type")
+        .groupBy("account_id", *dimensions)
+        .agg(*sums)
+        .groupBy(*dimensions)
+        .agg(*sums, *named(senders="count(*)"))
+    )
+    cells = _with_subtotals(band_cells, "sender_band").groupBy(*dimensions).agg(*sums, *named(senders="sum(senders)"))
     return cells.select(
         *named(**{name: f"coalesce(string({name}), 'ALL')" for name in dimensions}),
         "txn_count",
@@ -99,9 +102,8 @@ def merchant_concentration(payments: DataFrame, accounts: DataFrame) -> DataFram
     )
     merchant = SkewedKey(received, ["account_id"])
     merchants = accounts.where("account_type = 'MERCHANT'").select("account_id")
-    payers = materialize(
-        merchant.join(received, merchants, "left_semi").groupBy("account_id", "payer_id").agg(F.sum("amount").alias("paid"))
-    )
+    sales = merchant.join(received, merchants, "left_semi")
+    payers = materialize(sales.groupBy("account_id", "payer_id").agg(F.sum("amount").alias("paid")))
     ranked = Ordering(payers.frame, ["account_id", "-paid", "payer_id"], payers.rows).running_sums(
         paid_so_far=RunningSum("paid", within=1)
     )

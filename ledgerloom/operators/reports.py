@@ -157,4 +157,5 @@ def dormant_customers(features: DataFrame) -> DataFrame:
     dormant = features.where(IS_DORMANT).select(
         "customer_id", "recency_days", "monetary", "net_flow", dormancy_bucket().alias("dormant_bucket")
     )
-    return Ordering(dormant, ["dormant_bucket", "-monetary", "customer_id"]).running_sums(bucket_rank=row_number(within=1))
+    ordering = Ordering(dormant, ["dormant_bucket", "-monetary", "customer_id"])
+    return ordering.running_sums(bucket_rank=row_number(within=1))

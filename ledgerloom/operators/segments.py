@@ -45,7 +45,8 @@ RISK_WEIGHTS = {
 DORMANCY_BUCKETS = (("NOT_DORMANT", DORMANCY_DAYS), ("DORMANT_91_180", 180), ("DORMANT_181_365", 365))
 LAST_DORMANCY_BUCKET = "DORMANT_365_PLUS"
 
-SCORE_COLUMNS = ("customer_id", "recency_days", "frequency", "monetary", "r_score", "f_score", "m_score", "rfm_score_total")
+RFM_MEASURES = ("recency_days", "frequency", "monetary")
+SCORE_COLUMNS = ("customer_id", *RFM_MEASURES, "r_score", "f_score", "m_score", "rfm_score_total")
 SEGMENT_COLUMNS = (
     *SCORE_COLUMNS,
     "fraud_rate",
@@ -122,4 +123,5 @@ def _fifths(
     """
     rows = features.count() if rows is None else rows
     orderings = [Ordering(features, [measure, "customer_id"], rows) for measure in measures]
-    return concurrently(features.sparkSession, *(partial(order.group_number, cut(rows, TOP_SCORE)) for order in orderings))
+    lookups = (partial(ordering.group_number, cut(rows, TOP_SCORE)) for ordering in orderings)
+    return concurrently(features.sparkSession, *lookups)

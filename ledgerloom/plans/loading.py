@@ -63,7 +63,8 @@ def load_by_month(warehouse: Warehouse, feed: DataFrame, months: Sequence[str])
     received = F.col("received_at")
     for month in months:
         start = F.lit(month).cast(feed.schema["received_at"].dataType)
-        load_delivery(warehouse, feed.where((received >= start) & (received < start + F.expr("INTERVAL 1 MONTH"))), month)
+        end = start + F.expr("INTERVAL 1 MONTH")
+        load_delivery(warehouse, feed.where((received >= start) & (received < end)), month)
 
 
 def load_history(warehouse: Warehouse, tables: Sequence[str] = STAR_TABLES) -> DataFrame:

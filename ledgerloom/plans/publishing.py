@@ -1,83 +1,22 @@
-"""Results for people and other tools: CSV exports, the exploration of exports, and the business summary."""
+"""The business summary: its figures as a table, and the same figures as a text for people."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
-from functools import partial
 
-from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, Row
 
-from ledgerloom.functions.dates import step_date, step_month
-from ledgerloom.functions.numeric import MONEY, MONEY_TOTAL
-from ledgerloom.operators import exploration, summary
-from ledgerloom.schemas import FACTS, FEATURES, SEGMENTS, STAGING
+from ledgerloom.operators import summary
 from ledgerloom.session import concurrently
-from ledgerloom.sources.exports import read_export, read_first_export, typed_columns
 from ledgerloom.sources.files import Files
-from ledgerloom.sources.scratch import materialize
-from ledgerloom.sources.warehouse import Load, Warehouse
+from ledgerloom.sources.warehouse import Warehouse
 
-PAYMENTS_BY_MONTH = "payments_by_month"
 BUSINESS_METRICS = "report_business_metrics"
 # Spark's readers pass over files whose name starts with an underscore.
 SUMMARY_FILE = "_summary.txt"
 
 
-def export_payments_by_month(exports: Warehouse, payments: DataFrame) -> Load:
-    """Replace the export of the fact table: a folder per month, dated, without the warehouse's own columns."""
-    dated = payments.drop("transaction_sk", "created_at").withColumns(
-        {"txn_date": step_date(), "month_start": step_month().cast("string")}
-    )
-    return exports.replace(PAYMENTS_BY_MONTH, dated, partition_by="month_start")
-
-
-@dataclass(frozen=True)
-class Exploration:
-    """The columns of a folder of CSV exports that the exploration needs."""
-
-    payment_source: str
-    payments: DataFrame
-    features: DataFrame
-    segments: DataFrame
-
-    @classmethod
-    def of_exports(cls, spark: SparkSession, folder: str) -> "Exploration":
-        """Open the staging export, or else the fact export, and both marts. A missing column is an error."""
-        (source, payments), features, segments = concurrently(
-            spark,
-            partial(read_first_export, spark, folder, STAGING, FACTS),
-            partial(read_export, spark, folder, FEATURES),
-            partial(read_export, spark, folder, SEGMENTS),
-        )
-        payments = typed_columns(payments, {"type": "string", "amount": MONEY, "isfraud": "int"})
-        counts = dict.fromkeys(("recency_days", "frequency", "txns_30d"), "bigint")
-        features = typed_columns(features, {"customer_id": "string", "monetary": MONEY_TOTAL, **counts})
-        labels = dict.fromkeys(("customer_id", "segment_label", "risk_band"), "string")
-        segments = typed_columns(segments, labels | ({"monetary": MONEY_TOTAL} if "monetary" in segments.columns else {}))
-        features = materialize(features).frame
-        return cls("staging" if source == STAGING else "fact", payments, features, exploration.with_monetary(segments, features))
-
-    def headline_figures(self) -> DataFrame:
-        """Return the key findings as one row."""
-        figures = exploration.headline_figures(self.payments, self.features, self.segments)
-        return figures.select(F.lit(self.payment_source).alias("tx_source"), "*")
-
-    def charts(self) -> dict[str, DataFrame]:
-        """Return the table behind each chart, by name."""
-        payments, segments = materialize(self.payments).frame, materialize(self.segments).frame
-        return {
-            "amount_histogram": exploration.histogram(payments, "amount"),
-            "type_counts": exploration.type_counts(payments, "type"),
-            "fraud_counts": exploration.fraud_counts(payments),
-            "customer_histograms": exploration.customer_histograms(self.features),
-            "rfm_correlation": exploration.correlation_matrix(self.features),
-            "scatter_sample": exploration.scatter_sample(self.features.dropna(subset=["frequency", "monetary"])),
-            "segment_summary": summary.segment_summary(segments),
-            "risk_band_counts": segments.groupBy("risk_band").agg(F.count("*").alias("customers")),
-        }
-
-
-def publish_business_summary(warehouse: Warehouse, payments: DataFrame, segments: DataFrame, currency: str = "INR") -> str:
+def publish_business_summary(
+    warehouse: Warehouse, payments: DataFrame, segments: DataFrame, currency: str = "INR"
+) -> str:
     """Replace the one-row table of business metrics, put the summary as text beside it, and return that text."""
     draft, segment_rows = concurrently(
         warehouse.spark,
@@ -109,7 +48,9 @@ Payments
   {txn_count} payments moved {currency} {total_value}, on average {currency} {avg_txn_amount}.
   {fraud_pct}% are labelled as fraud.
 """
-_SEGMENT_LAYOUT = "  {segment_label}: {customers} customers ({customer_pct}%), {currency} {monetary} ({revenue_pct}% of value)"
+_SEGMENT_LAYOUT = (
+    "  {segment_label}: {customers} customers ({customer_pct}%), {currency} {monetary} ({revenue_pct}% of value)"
+)
 
 
 def summary_text(metrics: Row, segment_rows: Sequence[Row], currency: str) -> str:

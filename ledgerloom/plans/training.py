@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 
 from ledgerloom.models import customers, fraud
 from ledgerloom.models.linear import LinearModel, classifier_quality
+from ledgerloom.operators.activity import split_by_time
 from ledgerloom.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -25,7 +26,7 @@ def train_fraud_model(warehouse: Warehouse, payments: DataFrame) -> str:
 
 def backtest_fraud_model(warehouse: Warehouse, payments: DataFrame) -> DataFrame:
     """Train and save a fraud model without the latest days, record its quality on them, and return their scores."""
-    history, recent = fraud.split_by_time(payments)
+    history, recent = split_by_time(payments, fraud.HELD_OUT_DAYS)
     model = LinearModel.load(warehouse.spark, train_fraud_model(warehouse, history))
     scores = fraud.score(model, recent, "transaction_sk")
     _record(warehouse, FRAUD_QUALITY, classifier_quality(scores, "is_fraud", "fraud_probability"))

@@ -6,7 +6,6 @@ running it twice changes nothing. After a refresh or a compaction of the star sc
 
 from collections.abc import Collection, Sequence
 from datetime import date
-from decimal import Decimal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -49,13 +48,10 @@ def update_features(warehouse: Warehouse, options: RefreshOptions = RefreshOptio
     payments, accounts = backlog.rows(FACTS), backlog.rows(ACCOUNTS)
     basis = Basis.of(payments, options.threshold)
     if backlog.before:
-        high_value = backlog.before["high_value"]
-        earlier = Basis(backlog.before["as_of_step"], high_value and Decimal(high_value))
-        tallies = revised_tallies(warehouse.read(TALLIES), payments, accounts, earlier, basis)
+        tallies = revised_tallies(warehouse.read(TALLIES), payments, accounts, Basis.from_notes(backlog.before), basis)
     else:
         tallies = tally(basis.attach(measured_legs(payments, accounts)))
-    noted_basis = {"as_of_step": basis.as_of_step, "high_value": None if basis.high_value is None else str(basis.high_value)}
-    warehouse.replace(TALLIES, tallies, notes=backlog.after | noted_basis)
+    warehouse.replace(TALLIES, tallies, notes=backlog.after | basis.as_notes())
     return replace_checked(warehouse, {FEATURES: features_of(basis.attach(warehouse.read(TALLIES)))})[0]
 
 

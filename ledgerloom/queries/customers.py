@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerloom.operators import activity, features, history, portfolio, segments
+from ledgerloom.operators import activity, features, history, monitoring, portfolio, segments
 from ledgerloom.plans import stages, upkeep
 from ledgerloom.queries.common import booked_features, trial_warehouse
 from ledgerloom.schemas import FEATURES, SEGMENTS
@@ -82,3 +82,22 @@ def dormancy_reactivations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each return of a dormant customer, and what it did in the next 30 days."""
     inputs = Inputs(spark, data_dir)
     return history.reactivations(inputs.payments, inputs.accounts)
+
+
+def recurring_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find standing relationships, in which one account pays another at nearly even gaps."""
+    return history.recurring_payments(Inputs(spark, data_dir).payments)
+
+
+def reconcile_feature_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check that the stored features add up to the payments that they were made from."""
+    inputs = Inputs(spark, data_dir)
+    return monitoring.reconcile_mart(inputs.payments, inputs.accounts, booked_features(inputs).frame)
+
+
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how far the distribution of each feature has moved over the last 90 days."""
+    inputs = Inputs(spark, data_dir)
+    earlier, _ = activity.split_by_time(inputs.payments, portfolio.MIGRATION_DAYS)
+    marts = (features.customer_features(payments, inputs.accounts) for payments in (earlier, inputs.payments))
+    return monitoring.feature_drift(*marts)

@@ -31,5 +31,6 @@ def standalone(template: str) -> str:
 
 def _rounded_quotient(numerator: str, denominator: str, precision: str, scale: str) -> str:
     top, bottom = (f"(({value})::DECIMAL(30, 6) * 1000000)::HUGEINT" for value in (numerator, denominator))
-    units = f"sign({top}) * sign({bottom}) * ((2 * {10 ** int(scale)} * abs({top}) + abs({bottom})) // nullif(2 * abs({bottom}), 0))"
+    size = f"(2 * {10 ** int(scale)} * abs({top}) + abs({bottom})) // nullif(2 * abs({bottom}), 0)"
+    units = f"sign({top}) * sign({bottom}) * ({size})"
     return f"(({units})::DECIMAL(30, 0) * {10 ** -int(scale):.{scale}f})::DECIMAL({precision}, {scale})"

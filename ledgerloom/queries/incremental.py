@@ -9,7 +9,7 @@ from ledgerloom.plans import loading, upkeep
 from ledgerloom.queries.common import trial_warehouse
 from ledgerloom.schemas import ACCOUNTS, CUSTOMERS, FACTS, FEATURES
 from ledgerloom.sources.inputs import Inputs
-from ledgerloom.sources.warehouse import Stopped, Warehouse
+from ledgerloom.sources.warehouse import Load, Stopped, Warehouse
 
 
 def reconcile_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,13 +43,16 @@ def merge_new_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resume_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the feed by month in two sittings, stopping ahead of the last month's payments; return what each load added."""
+    """Load the feed by month, with a stop and restart inside the last month; return what each load added."""
     inputs = Inputs(spark, data_dir)
     warehouse = trial_warehouse(spark, inputs.star)
     months = loading.delivery_months(inputs.feed)
-    first_sitting = Warehouse(spark, warehouse.root, stop_before=lambda load: load.table == FACTS and months[-1] in load.load_ids)
+
+    def is_last_write(load: Load) -> bool:
+        return load.table == FACTS and months[-1] in load.load_ids
+
     with suppress(Stopped):
-        loading.load_by_month(first_sitting, inputs.feed, months)
+        loading.load_by_month(Warehouse(spark, warehouse.root, stop_before=is_last_write), inputs.feed, months)
     loading.load_by_month(warehouse, inputs.feed, months)
     return loading.load_history(warehouse).withColumnRenamed("load_id", "load_month")
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.models import anomalies, clusters, customers, fraud, volume
+from ledgerloom.operators.activity import split_by_time
 from ledgerloom.plans import training
 from ledgerloom.queries.common import booked_features, trial_warehouse
 from ledgerloom.sources.inputs import Inputs
@@ -15,7 +16,7 @@ def fraud_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def explain_fraud_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the three main reasons behind each high fraud score of the most recent 90 days."""
-    history, recent = fraud.split_by_time(Inputs(spark, data_dir).payments)
+    history, recent = split_by_time(Inputs(spark, data_dir).payments, fraud.HELD_OUT_DAYS)
     return fraud.explain(fraud.train(history), recent)
 
 

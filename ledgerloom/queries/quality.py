@@ -9,7 +9,7 @@ from ledgerloom.plans import refresh, stages
 from ledgerloom.queries.common import trial_warehouse
 from ledgerloom.schemas import ACCOUNTS, CUSTOMERS, FACTS, RAW, REJECTS, STAGING
 from ledgerloom.sources import csv_files
-from ledgerloom.sources.inputs import Inputs
+from ledgerloom.sources.inputs import INPUT_SCHEMAS, Inputs
 
 
 def load_raw_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,6 +29,21 @@ def infer_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     return csv_files.infer_schemas(Inputs(spark, data_dir).lines)
 
 
+def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the rows of every input table."""
+    return profiling.row_counts({name: Inputs(spark, data_dir).read(name) for name in INPUT_SCHEMAS})
+
+
+def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the missing values of each raw column, without the shuffle that a full profile needs."""
+    return profiling.null_profile(Inputs(spark, data_dir).raw)
+
+
+def duplicate_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the groups of identical raw payments, and their surplus rows."""
+    return profiling.duplicate_profile(Inputs(spark, data_dir).raw)
+
+
 def profile_raw_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the rows, missing values, duplicates and amount outliers of the raw payments."""
     return profiling.profile(Inputs(spark, data_dir).raw)
@@ -93,7 +108,9 @@ def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
         "booked_payments": (inputs.payments, FACTS),
         "lenient_staging": (cleaning.validate_leniently(inputs.raw).where("reject_reason IS NULL"), STAGING),
     }
-    return stack(integrity.repeated_keys(rows, name, integrity.UNIQUE_KEYS[kind]) for name, (rows, kind) in tables.items())
+    return stack(
+        integrity.repeated_keys(rows, name, integrity.UNIQUE_KEYS[kind]) for name, (rows, kind) in tables.items()
+    )
 
 
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:

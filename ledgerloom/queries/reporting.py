@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.operators import portfolio, reports, summary
 from ledgerloom.operators.features import customer_features
-from ledgerloom.operators.segments import risk_band
+from ledgerloom.operators.segments import customer_segments, risk_band
 from ledgerloom.plans import publishing
 from ledgerloom.queries.common import booked_features, booked_segments, trial_warehouse
 from ledgerloom.sources.inputs import Inputs
@@ -27,7 +27,8 @@ def segment_contribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def risk_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
     """List risky customers with their composite score and their standing among all customers."""
-    return reports.risk_watchlist(booked_segments(Inputs(spark, data_dir)))
+    mart = booked_features(Inputs(spark, data_dir))
+    return reports.risk_watchlist(customer_segments(mart.frame, rows=mart.rows), mart.rows)
 
 
 def dormant_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,6 +51,27 @@ def risk_band_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary.risk_band_summary(_banded_customers(Inputs(spark, data_dir)))
 
 
+def pareto_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Say how few customers hold 80% of all value, and how much the leading fifth holds."""
+    return summary.concentration_summary(booked_features(Inputs(spark, data_dir)).frame)
+
+
+def risk_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the shares of the upper risk bands, and the mean fraud rate overall and in the highest."""
+    return summary.risk_summary(_banded_customers(Inputs(spark, data_dir)))
+
+
+def dormant_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the share and the value of dormant customers."""
+    inputs = Inputs(spark, data_dir)
+    return summary.dormancy_summary(customer_features(inputs.payments, inputs.accounts))
+
+
+def transaction_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the count, total and mean amount, and fraud percentage of all payments."""
+    return summary.payment_summary(Inputs(spark, data_dir).payments)
+
+
 def business_metrics_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the business summary as text, and return its figures as one row."""
     inputs, warehouse = Inputs(spark, data_dir), trial_warehouse(spark)

@@ -16,4 +16,7 @@ WITH cells AS (
     SELECT column_name, 'in_range', try_cast(cell AS BIGINT) NOT BETWEEN -128 AND 127
     FROM cells WHERE column_name LIKE '%fraud'
 )
-SELECT column_name, rule_name, count(*) FILTER (broken) AS violations, count(*) AS rows_checked FROM verdicts GROUP BY ALL
+SELECT column_name, rule_name,
+    count(*) FILTER (broken) AS violations,
+    count(*) AS rows_checked
+FROM verdicts GROUP BY ALL

@@ -1,5 +1,7 @@
 -- The feature mart.
 WITH legs AS (
-    SELECT activity.*, as_of_date, tile_threshold AS threshold FROM {{ customer_activity }} activity, {{ high_value_thresholds }}
+    SELECT activity.*, as_of_date,
+        tile_threshold AS threshold
+    FROM {{ customer_activity }} activity, {{ high_value_thresholds }}
 )
 FROM {{ features_of_legs }}

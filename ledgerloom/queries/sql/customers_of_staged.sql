@@ -1,3 +1,5 @@
 -- A customer for every name among the `staged` payments, without audit columns.
-SELECT customer_id, account_number AS external_party_ref, replace(account_type, 'CUSTOMER', 'RETAIL') AS customer_type
+SELECT customer_id,
+    account_number AS external_party_ref,
+    replace(account_type, 'CUSTOMER', 'RETAIL') AS customer_type
 FROM {{ accounts_of_staged }}

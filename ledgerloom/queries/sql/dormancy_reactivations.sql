@@ -1,6 +1,8 @@
 -- Returns after more than 90 idle days, with the 30 days that follow.
 WITH activity AS {{ customer_activity }}, comebacks AS (
-    SELECT customer_id, txn_date AS return_date, lag(txn_date) OVER (PARTITION BY customer_id ORDER BY txn_date) AS last_active_date,
+    SELECT customer_id,
+        txn_date AS return_date,
+        lag(txn_date) OVER (PARTITION BY customer_id ORDER BY txn_date) AS last_active_date,
         (return_date - last_active_date)::INTEGER AS idle_days
     FROM activity
     QUALIFY idle_days > 90

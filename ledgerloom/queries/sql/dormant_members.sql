@@ -1,4 +1,5 @@
 -- The dormant customers of the segment mart, with their bucket.
-SELECT *, 'DORMANT_' || if(recency_days > 365, '365_PLUS', if(recency_days > 180, '181_365', '91_180')) AS dormant_bucket
+SELECT *,
+    'DORMANT_' || if(recency_days > 365, '365_PLUS', if(recency_days > 180, '181_365', '91_180')) AS dormant_bucket
 FROM {{ customer_segments }}
 WHERE recency_days > 90 AND txns_30d = 0

@@ -1,8 +1,11 @@
 -- The features of `legs` that carry an `as_of_date` and a `threshold`.
 WITH totals AS (
-    SELECT customer_id, as_of_date, min(age)::INTEGER AS recency_days, count(*) AS frequency,
+    SELECT customer_id, as_of_date,
+        min(age)::INTEGER AS recency_days,
+        count(*) AS frequency,
         sum(amount)::DECIMAL(28, 2) AS monetary, sum(isfraud) AS frauds,
-        count(*) FILTER (amount >= threshold) AS large, count(*) FILTER (counterparty_type = 'MERCHANT') AS with_merchants,
+        count(*) FILTER (amount >= threshold) AS large,
+        count(*) FILTER (counterparty_type = 'MERCHANT') AS with_merchants,
         count(*) FILTER (age <= 7) AS txns_7d, count(*) FILTER (age <= 30) AS txns_30d,
         coalesce(sum(amount) FILTER (direction = 'OUT'), 0) AS sent
     FROM (SELECT *, as_of_date - txn_date AS age FROM legs)

@@ -4,7 +4,9 @@ staged AS {{ leniently_staged_payments }},
 booked_payments AS {{ facts_of_staged }},
 booked_accounts AS {{ accounts_of_staged }},
 legs AS (
-    SELECT activity.*, as_of_date, quantile_threshold AS threshold FROM {{ customer_activity }} activity, {{ high_value_thresholds }}
+    SELECT activity.*, as_of_date,
+        quantile_threshold AS threshold
+    FROM {{ customer_activity }} activity, {{ high_value_thresholds }}
 ),
 features AS {{ features_of_legs }},
 scored AS {{ quantile_scored }}

@@ -1,7 +1,9 @@
 -- Each month against the nearest earlier one.
 WITH months AS (
     SELECT strftime(DATE '2020-01-01' + step, '%Y-%m-01') AS month_start,
-        count(*) AS txn_count, sum(amount)::DECIMAL(28, 2) AS txn_value, sum(isfraud) AS frauds
+        count(*) AS txn_count,
+        sum(amount)::DECIMAL(28, 2) AS txn_value,
+        sum(isfraud) AS frauds
     FROM booked_payments GROUP BY ALL
 )
 SELECT this.month_start, this.txn_count, this.txn_value,

@@ -1,5 +1,6 @@
 -- The size of each table after a refresh from the delivered files.
-WITH payments_raw AS {{ load_raw_csv }}, judged AS {{ validate_payments }}, staged AS (FROM judged WHERE reject_reason IS NULL)
+WITH payments_raw AS {{ load_raw_csv }}, judged AS {{ validate_payments }},
+staged AS (FROM judged WHERE reject_reason IS NULL)
 SELECT 'raw' AS table_name, count(*) AS row_count FROM payments_raw
 UNION ALL
 SELECT 'staging_transactions_rejects', count(reject_reason) FROM judged

@@ -1,7 +1,9 @@
 -- The Pearson correlations of recency, frequency and value.
 SELECT metric, try_cast(corr(value, COLUMNS(['recency_days', 'frequency', 'monetary'])) AS DECIMAL(5, 4))
 FROM (
-    SELECT unnest(['recency_days', 'frequency', 'monetary']) AS metric, unnest([recency_days, frequency, monetary]) AS value, *
+    SELECT unnest(['recency_days', 'frequency', 'monetary']) AS metric,
+        unnest([recency_days, frequency, monetary]) AS value,
+        *
     FROM {{ customer_features }}
 )
 GROUP BY metric

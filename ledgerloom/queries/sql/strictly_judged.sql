@@ -1,12 +1,15 @@
 -- Every raw row, normalised, with the first strict rule that it breaks.
 WITH tidy AS (
     SELECT * REPLACE (
-        upper(trim(type, ' ')) AS type, trim(nameorig, ' ') AS nameorig, trim(namedest, ' ') AS namedest,
+        upper(trim(type, ' ')) AS type,
+        trim(nameorig, ' ') AS nameorig,
+        trim(namedest, ' ') AS namedest,
         coalesce(isflaggedfraud, 0) AS isflaggedfraud
     )
     FROM {{ finite_payments }}
 ), effects(type, on_sender, checks_receiver) AS (
-    VALUES ('PAYMENT', -1, false), ('TRANSFER', -1, true), ('CASH_OUT', -1, false), ('DEBIT', -1, false), ('CASH_IN', 1, true)
+    VALUES ('PAYMENT', -1, false), ('TRANSFER', -1, true), ('CASH_OUT', -1, false), ('DEBIT', -1, false),
+        ('CASH_IN', 1, true)
 )
 SELECT tidy.*, coalesce(
     if(step + amount + oldbalanceorg + newbalanceorig + oldbalancedest + newbalancedest + isfraud IS NULL

@@ -46,7 +46,9 @@ def coerce_numbers(texts: DataFrame) -> DataFrame:
     )
 
 
-def read_payment_files(reader: DataFrameReader | DataStreamReader, path: str, folder_columns: Sequence[str] = ()) -> DataFrame:
+def read_payment_files(
+    reader: DataFrameReader | DataStreamReader, path: str, folder_columns: Sequence[str] = ()
+) -> DataFrame:
     """Read CSV files by column position with ``spark.read`` or ``spark.readStream``, skipping each header.
 
     ``folder_columns`` declares values that folder names carry, such as ``file_id bigint``.
@@ -64,7 +66,9 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """
     later_block = f"if(_metadata.file_block_start = 0, 0, {1 << 62}L)"
     lines = spark.read.text(path).selectExpr(
-        "_metadata.file_path AS file_id", f"{later_block} + monotonically_increasing_id() AS line_no", "value AS line_text"
+        "_metadata.file_path AS file_id",
+        f"{later_block} + monotonically_increasing_id() AS line_no",
+        "value AS line_text",
     )
     return materialize(lines).frame
 
@@ -88,7 +92,8 @@ def parse_by_header(lines: DataFrame) -> HeaderRead:
     """Read archived lines as raw payments, each file by its own header, ignoring case and column order."""
     headers = file_headers(lines)
     width = headers.totals["width"]
-    names = _with_fields(headers.frame, "header", width).withColumn("fields", F.expr("transform(fields, f -> lower(trim(f)))"))
+    tidy_names = F.transform("fields", lambda name: F.lower(F.trim(name)))
+    names = _with_fields(headers.frame, "header", width).withColumn("fields", tidy_names)
     positions = {f"{name}_at": _position_of(HEADER_ALIASES.get(name, (name,))) for name in PAYMENT_COLUMNS}
     layouts = names.select("file_id", "header_no", *named(**positions)).withColumn(
         "missing_column", first_match((name, f"{name}_at IS NULL") for name in REQUIRED_COLUMNS)

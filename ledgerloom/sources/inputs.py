@@ -7,6 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom import schemas
 
+INPUT_SCHEMAS = {
+    "payments_raw": schemas.RAW_SCHEMA,
+    "payment_lines": schemas.LINES_SCHEMA,
+    "payment_feed": schemas.FEED_SCHEMA,
+    "booked_payments": schemas.FACT_SCHEMA,
+    "booked_accounts": schemas.ACCOUNT_SCHEMA,
+    "booked_customers": schemas.CUSTOMER_SCHEMA,
+}
+
 
 @dataclass(frozen=True)
 class Inputs:
@@ -18,37 +27,38 @@ class Inputs:
     @cached_property
     def raw(self) -> DataFrame:
         """Typed but uncleaned payments."""
-        return self._read("payments_raw", schemas.RAW_SCHEMA)
+        return self.read("payments_raw")
 
     @cached_property
     def lines(self) -> DataFrame:
         """Delivered CSV files, archived as one row per line."""
-        return self._read("payment_lines", schemas.LINES_SCHEMA)
+        return self.read("payment_lines")
 
     @cached_property
     def feed(self) -> DataFrame:
         """Deliveries that have arrived since the booked tables were loaded."""
-        return self._read("payment_feed", schemas.FEED_SCHEMA)
+        return self.read("payment_feed")
 
     @cached_property
     def payments(self) -> DataFrame:
         """The booked fact table."""
-        return self._read("booked_payments", schemas.FACT_SCHEMA)
+        return self.read("booked_payments")
 
     @cached_property
     def accounts(self) -> DataFrame:
         """The booked account dimension."""
-        return self._read("booked_accounts", schemas.ACCOUNT_SCHEMA)
+        return self.read("booked_accounts")
 
     @cached_property
     def customers(self) -> DataFrame:
         """The booked customer dimension."""
-        return self._read("booked_customers", schemas.CUSTOMER_SCHEMA)
+        return self.read("booked_customers")
 
     @property
     def star(self) -> dict[str, DataFrame]:
         """The three booked tables under their warehouse names."""
         return {schemas.CUSTOMERS: self.customers, schemas.ACCOUNTS: self.accounts, schemas.FACTS: self.payments}
 
-    def _read(self, name: str, schema: str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}.parquet")
+    def read(self, name: str) -> DataFrame:
+        """Read an input table by name."""
+        return self.spark.read.schema(INPUT_SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")

@@ -14,7 +14,9 @@ from ledgerloom.sources.warehouse import Warehouse
 # A payment may come, or come again, any time later, so no state can expire. It is kept on disk
 # rather than on the heap, and a batch checkpoints only what it changed.
 STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
@@ -25,7 +27,8 @@ BATCH_BYTES = 8 << 30
 
 def read_feed(spark: SparkSession, folder: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Stream the Parquet files of deliveries that land in a folder or its subfolders."""
-    return spark.readStream.schema(FEED_SCHEMA).options(recursiveFileLookup=True, maxBytesPerTrigger=batch_bytes).parquet(folder)
+    reader = spark.readStream.schema(FEED_SCHEMA).option("maxBytesPerTrigger", batch_bytes)
+    return reader.parquet(folder, recursiveFileLookup=True)
 
 
 def read_csv_landing(
@@ -56,7 +59,11 @@ class StreamJob:
     @classmethod
     def upserting(cls, warehouse: Warehouse, table: str, totals: DataFrame, key: Sequence[str]) -> "StreamJob":
         """Upsert the groups of a running aggregation that each batch changed."""
-        return cls(warehouse, table, totals, lambda batch, load_id: warehouse.upsert(table, batch, key, load_id), "update")
+
+        def write(batch: DataFrame, load_id: str) -> None:
+            warehouse.upsert(table, batch, key, load_id)
+
+        return cls(warehouse, table, totals, write, output_mode="update")
 
     def start(self, every: str | None = None, state_partitions: int | None = None) -> StreamingQuery:
         """Start or resume the job. It runs ``every`` so often, such as "1 minute", or else until it has caught up.

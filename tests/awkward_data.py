@@ -11,7 +11,8 @@ from ledgerloom.schemas import BALANCE_COLUMNS, MONEY_COLUMNS, PAYMENT_COLUMNS,
 from tests.support import LOADED_AT, deliveries, fact, keyed, payment, write_inputs
 
 HOT = "M1"
-NAMES = [*(f"C{n}" for n in range(60)), "M2", "M3", "c1", "X1", "Ç支店", "C\t", 'C "a, b"', "C'; --\\", "C|1", "C${x}", "C" * 300]
+ODD_NAMES = ["Ç支店", "C\t", 'C "a, b"', "C'; --\\", "C|1", "C${x}", "C" * 300]
+NAMES = [*(f"C{n}" for n in range(60)), "M2", "M3", "c1", "X1", *ODD_NAMES]
 AMOUNTS = (0.004, 0.005, 1.005, 9.0, 10.0, 10.0, 90.0, 100.0, 100.0, 2500.5, 999999.99)
 STEPS = (-40, 0, 28, 29, 30, 52, 59, 60, 309, 310, 369, 370, 392, 393, 395, 400)
 
@@ -25,7 +26,7 @@ def write(folder: Path) -> str:
         payment_feed=deliveries([payment(), *_dirty_payments(rng, 200, later=30), payment()], hours_apart=5),
         booked_payments=_booked_payments(rng),
         booked_accounts=_accounts(),
-        booked_customers=[(_id("CU", name), f"was {name}" if name == "C7" else name, "RETAIL", "OLD", LOADED_AT) for name in NAMES[5:]],
+        booked_customers=_customers(),
     )
 
 
@@ -33,20 +34,21 @@ def _id(prefix: str, name: str) -> str:
     return f"{prefix}_{hashlib.sha256(name.encode()).hexdigest()[:16].upper()}"
 
 
-def _receiver(rng: random.Random) -> str:
+def _party(rng: random.Random) -> str:
     return HOT if rng.random() < 0.35 else rng.choice(NAMES)
 
 
 def _dirty_payments(rng: random.Random, count: int, later: int = 0) -> list[dict]:
     rows = []
     for _ in range(count):
-        row = payment(rng.choice(STEPS) + later, rng.choice(PAYMENT_TYPES), rng.choice(AMOUNTS), _receiver(rng), _receiver(rng))
+        step, kind, amount = rng.choice(STEPS) + later, rng.choice(PAYMENT_TYPES), rng.choice(AMOUNTS)
+        row = payment(step, kind, amount, _party(rng), _party(rng))
         faults = [
             {rng.choice(PAYMENT_COLUMNS): None},
             {rng.choice(MONEY_COLUMNS): rng.choice([float("nan"), float("inf"), -0.0, 0.0, -1.0, 0.0000005])},
             {"newbalanceorig": 1e17},
             {"type": rng.choice([f" {row['type'].lower()} ", f"{row['type']}\t", "", " ", "débit"])},
-            {"nameorig": rng.choice([f" {row['nameorig']} ", f" {row['nameorig']}", " ", "　"])},
+            {"nameorig": rng.choice([f" {row['nameorig']} ", f"\N{NO-BREAK SPACE}{row['nameorig']}", " ", "\N{IDEOGRAPHIC SPACE}"])},
             {},
         ]
         rows += [row] + [row | rng.choice(faults)] * rng.choice([0, 0, 1, 2])
@@ -64,15 +66,16 @@ def _lines(rng: random.Random) -> list[tuple]:
     for columns, quoting in zip(layouts, [csv.QUOTE_MINIMAL, csv.QUOTE_ALL] * 2):
         header = as_line(columns, quoting).replace('"type"', '" Transaction_Type "')
         body = [as_line([row.get(name) for name in columns], quoting) for row in _dirty_payments(rng, 60)]
-        files.append([header, *body, "", " \t", "　", header, "12.0,DEBIT", "#1e2,x,1d,y,0x10,1_0, z ,.5,5.,1E0,+0,7,8"])
-    return [(file_id, 5 + 3 * line_no, text) for file_id, lines in enumerate(files) for line_no, text in enumerate(lines)]
+        malformed = ["12.0,DEBIT", "#1e2,x,1d,y,0x10,1_0, z ,.5,5.,1E0,+0,7,8"]
+        files.append([header, *body, "", " \t", "\N{IDEOGRAPHIC SPACE}", header, *malformed])
+    return [(file_id, 5 + 3 * n, text) for file_id, lines in enumerate(files) for n, text in enumerate(lines)]
 
 
 def _booked_payments(rng: random.Random) -> list[dict]:
     rows = [
         fact(
-            _id("AC", _receiver(rng)),
-            _id("AC", _receiver(rng)),
+            _id("AC", _party(rng)),
+            _id("AC", _party(rng)),
             rng.choice(STEPS),
             rng.choice(["0", "-5", "0.01", "9", "10", "10", "90", "100", "100", f"{rng.uniform(1, 5000):.2f}"]),
             rng.choice([*PAYMENT_TYPES, "TRANSFER", "CASH_OUT", "transfer", ' "odd", type ']),
@@ -86,11 +89,22 @@ def _booked_payments(rng: random.Random) -> list[dict]:
     return keyed(rows + [fact(_id("AC", "C1"), _id("AC", "C2"), source_hash=resent)] * 2)
 
 
-def _accounts() -> list[tuple]:
+def _accounts() -> list[dict]:
     """The first names have no account, one holder has many, and one number is used twice."""
-    holders = {name: _id("CU", "C10") for name in NAMES[10:20]} | {name: f"CU_{name}" for name in NAMES[-7:]}
-    numbers = {"C7": "C8"}
+    holders = {name: _id("CU", "C10") for name in NAMES[10:20]} | {name: f"CU_{name}" for name in ODD_NAMES}
     return [
-        (_id("AC", name), numbers.get(name, name), holders.get(name, _id("CU", name)), "MERCHANT" if name[0] == "M" else "CUSTOMER", "INACTIVE", None, LOADED_AT)
+        {
+            "account_id": _id("AC", name),
+            "account_number": "C8" if name == "C7" else name,
+            "customer_id": holders.get(name, _id("CU", name)),
+            "account_type": "MERCHANT" if name.startswith("M") else "CUSTOMER",
+            "account_status": "INACTIVE",
+            "created_at": LOADED_AT,
+        }
         for name in [HOT, *NAMES[4:]]
     ]
+
+
+def _customers() -> list[tuple]:
+    """One customer holds the id of a name without having that name."""
+    return [(_id("CU", name), "renamed" if name == "C7" else name, "RETAIL", "OLD", LOADED_AT) for name in NAMES[5:]]

@@ -15,23 +15,17 @@ from pyspark.sql.types import StructType
 
 from ledgerloom import schemas
 from ledgerloom.session import SLICE_ROWS_SETTING
+from ledgerloom.sources.inputs import INPUT_SCHEMAS
 
 # No broadcasts and tiny slices, so that small tables are salted and cut up as huge ones are.
 AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", SLICE_ROWS_SETTING: "40"}
 LOADED_AT = datetime(2022, 1, 1)
-INPUT_SCHEMAS = {
-    "payments_raw": schemas.RAW_SCHEMA,
-    "payment_lines": schemas.LINES_SCHEMA,
-    "payment_feed": schemas.FEED_SCHEMA,
-    "booked_payments": schemas.FACT_SCHEMA,
-    "booked_accounts": schemas.ACCOUNT_SCHEMA,
-    "booked_customers": schemas.CUSTOMER_SCHEMA,
-}
 
 
 def arrow_table(schema: str, rows: Iterable[Sequence | dict]) -> pa.Table:
     fields = to_arrow_schema(StructType.fromDDL(schema))
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows], fields)
+    records = [row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows]
+    return pa.Table.from_pylist(records, fields)
 
 
 def table(schema: str, rows: Iterable[Sequence | dict]) -> DataFrame:
@@ -115,7 +109,7 @@ def assert_matches_sql(frame: DataFrame, data_dir: str, sql: str, unstated: Sequ
     assert len(found) == len(wanted)
     for row, truth in zip(found, wanted):
         if row != truth:
-            assert row == tuple(pytest.approx(value, rel=1e-11) if isinstance(value, float) else value for value in truth)
+            assert row == tuple(pytest.approx(cell, rel=1e-11) if isinstance(cell, float) else cell for cell in truth)
 
 
 def plan_of(frame: DataFrame) -> str:

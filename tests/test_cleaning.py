@@ -68,8 +68,10 @@ def test_money_is_rounded_half_up_on_its_shortest_form():
 @pytest.mark.parametrize("ansi", ["true", "false"])
 @pytest.mark.parametrize("too_large", [{"isfraud": 128}, {"oldbalancedest": 1e16}])
 def test_an_accepted_value_that_does_not_fit_fails_the_job(spark, ansi, too_large):
-    with settings_applied(spark, {"spark.sql.ansi.enabled": ansi}), pytest.raises(PySparkException, match="does not fit"):
-        cleaning.accepted(cleaning.validate(raw_payments(payment(type="DEBIT", **too_large)))).collect()
+    raw = raw_payments(payment(type="DEBIT", **too_large))
+    with settings_applied(spark, {"spark.sql.ansi.enabled": ansi}):
+        with pytest.raises(PySparkException, match="does not fit"):
+            cleaning.accepted(cleaning.validate(raw)).collect()
 
 
 def test_a_rejected_value_that_does_not_fit_becomes_null():

@@ -16,7 +16,8 @@ def write_csv(folder, *payments):
 
 @pytest.fixture
 def delivered(tmp_path):
-    return write_csv(tmp_path / "delivered", payment(1), payment(200, receiver="M1", isfraud=1), payment(3, newbalanceorig=1e17))
+    payments = payment(1), payment(200, receiver="M1", isfraud=1), payment(3, newbalanceorig=1e17)
+    return write_csv(tmp_path / "delivered", *payments)
 
 
 def test_refresh_then_load_then_summarise(tmp_path, delivered, warehouse, capsys):

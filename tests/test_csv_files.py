@@ -9,7 +9,7 @@ from tests.support import in_order, rows_of, table
 
 HEADER = ",".join(PAYMENT_COLUMNS)
 # Made-up lines that are malformed on purpose.
-LINES = [HEADER, '1.0, debit ,1e1,"C1 ""a, b""",n/a,"",\\,0,0,0,0,surplus', "", " \t", "　", "2,DEBIT", ",", HEADER]
+LINES = [HEADER, '1.0, debit ,1e1,"C1 ""a, b""",n/a,"",\\,0,0,0,0,surplus', "", " \t", "\N{IDEOGRAPHIC SPACE}", "2,DEBIT", ",", HEADER]
 EXPECTED = in_order(
     [
         (1, " debit ", 10.0, 'C1 "a, b"', None, None, "\\", 0.0, 0.0, 0, 0),
@@ -21,7 +21,8 @@ EXPECTED = in_order(
 
 
 def archive(*files):
-    return table(LINES_SCHEMA, [(file_id, n, line) for file_id, lines in enumerate(files) for n, line in enumerate(lines)])
+    rows = [(file_id, line_no, line) for file_id, lines in enumerate(files) for line_no, line in enumerate(lines)]
+    return table(LINES_SCHEMA, rows)
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])

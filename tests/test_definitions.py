@@ -25,10 +25,18 @@ PARTLY_DEFINED = {
 }
 STATED = [name for name in QUERIES if is_defined(name) or name in PARTLY_DEFINED]
 ROWS_WITHOUT_INPUT = {
+    "null_profile": 1,
+    "duplicate_profile": 1,
     "profile_raw_payments": 1,
+    "pareto_summary": 1,
+    "risk_summary": 1,
+    "dormant_summary": 1,
+    "transaction_summary": 1,
     "high_value_thresholds": 1,
     "business_metrics_report": 1,
     "rfm_correlation": 3,
+    "reconcile_feature_mart": 5,
+    "row_counts": 6,
     "resume_full_refresh": 8,
     "check_column_domains": 22,
 }

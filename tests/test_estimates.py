@@ -40,9 +40,11 @@ def test_quantiles_are_real_amounts_even_beyond_the_precision_of_a_double():
 
 def test_active_accounts(spark, large_data_dir):
     active = defaultdict(set)
-    for step, *accounts in sql_rows(large_data_dir, "SELECT step, origin_account_id, destination_account_id FROM booked_payments"):
+    payments = sql_rows(large_data_dir, "SELECT step, origin_account_id, destination_account_id FROM booked_payments")
+    for step, *accounts in payments:
         active[step].update(accounts)
-    estimated = {(day - FIRST_DAY).days: counts for day, *counts in rows_of(exploring.approx_active_accounts(spark, large_data_dir))}
+    days = rows_of(exploring.approx_active_accounts(spark, large_data_dir))
+    estimated = {(day - FIRST_DAY).days: counts for day, *counts in days}
     assert estimated.keys() == active.keys()
     for step, counts in estimated.items():
         exact = [len(set().union(*(active.get(step - age, ()) for age in range(days + 1)))) for days in (0, 7, 30)]
@@ -50,7 +52,8 @@ def test_active_accounts(spark, large_data_dir):
 
 
 def test_top_receivers(spark, large_data_dir):
-    exact = Counter(account for (account,) in sql_rows(large_data_dir, "SELECT destination_account_id FROM booked_payments"))
+    receivers = sql_rows(large_data_dir, "SELECT destination_account_id FROM booked_payments")
+    exact = Counter(account for (account,) in receivers)
     total = exact.total()
     reported = rows_of(exploring.approx_top_receivers(spark, large_data_dir))
     assert {account for account, count in exact.items() if count >= 0.005 * total} <= {row[0] for row in reported}
@@ -66,7 +69,8 @@ def test_top_receivers_when_the_sketch_overflows(spark):
 
 def test_cut_point_scores(spark, large_data_dir):
     scored = exploring.approx_rfm_scores(spark, large_data_dir).collect()
-    for measure, sign, column in (("recency_days", -1, "r_score"), ("frequency", 1, "f_score"), ("monetary", 1, "m_score")):
+    for measure, sign in (("recency_days", -1), ("frequency", 1), ("monetary", 1)):
+        column = f"{measure[0]}_score"
         merits = sorted(sign * row[measure] for row in scored)
         scores = sorted({(sign * row[measure], row[column]) for row in scored})
         assert len(scores) == len(set(merits))
@@ -81,5 +85,6 @@ def test_pareto_curve(spark, large_data_dir):
     held = list(accumulate(float(value) for (value,) in values))
     tops = [max(1, len(held) * percent // 100) for percent in range(1, 101)]
     curve = rows_of(exploring.approx_pareto_curve(spark, large_data_dir))
-    assert curve == [(percent, top, pytest.approx(held[top - 1] / held[-1], abs=0.001)) for percent, top in enumerate(tops, 1)]
+    assert [(percent, top) for percent, top, _ in curve] == list(enumerate(tops, start=1))
+    assert [share for *_, share in curve] == pytest.approx([held[top - 1] / held[-1] for top in tops], abs=0.001)
     assert curve[-1][2] == 1

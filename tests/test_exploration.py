@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from ledgerloom.operators import exploration
-from ledgerloom.plans.publishing import Exploration
+from ledgerloom.plans.exporting import Exploration
 from ledgerloom.sources.exports import MissingColumn
 from ledgerloom.sources.warehouse import MissingTable
 from tests.support import rows_of, table
@@ -12,11 +12,13 @@ from tests.support import rows_of, table
 
 def test_a_value_on_an_edge_goes_up_and_the_maximum_stays_in_the_last_bin():
     values = table("value int", [(0,), (1,), (1,), (3,), (None,)])
-    assert rows_of(exploration.histogram(values, "value", cap=None, bins=3)) == [(1, 0, 1, 1), (2, 1, 2, 2), (3, 2, 3, 1)]
+    bins = exploration.histogram(values, "value", cap=None, bins=3)
+    assert rows_of(bins) == [(1, 0, 1, 1), (2, 1, 2, 2), (3, 2, 3, 1)]
 
 
 def test_a_constant_column_gets_a_unit_range():
-    assert rows_of(exploration.histogram(table("value int", [(7,)] * 5), "value", bins=2)) == [(1, 6.5, 7, 0), (2, 7, 7.5, 5)]
+    bins = exploration.histogram(table("value int", [(7,)] * 5), "value", bins=2)
+    assert rows_of(bins) == [(1, 6.5, 7, 0), (2, 7, 7.5, 5)]
 
 
 def test_correlation_with_a_constant_column_is_null():
@@ -27,7 +29,8 @@ def test_correlation_with_a_constant_column_is_null():
 
 def test_the_sample_has_its_exact_size_is_fair_and_ignores_partitioning(spark):
     def draw(partitions):
-        features = spark.range(0, 60_000, 1, partitions).selectExpr("string(id) AS customer_id", "id AS frequency", "id AS monetary")
+        ids = spark.range(60_000, numPartitions=partitions)
+        features = ids.selectExpr("string(id) AS customer_id", "id AS frequency", "id AS monetary")
         return [value for (value,) in rows_of(exploration.scatter_sample(features, size=30_000), "frequency")]
 
     sample = draw(3)
@@ -39,7 +42,8 @@ def test_the_sample_has_its_exact_size_is_fair_and_ignores_partitioning(spark):
 def exports(tmp_path):
     features = "customer_id,recency_days,frequency,monetary,txns_30d\na,91,1,30.0,0\nb,0,2,10.0,2\n"
     (tmp_path / "mart_customer_features.csv").write_text(features)
-    (tmp_path / "mart_customer_segments.csv").write_text("risk_band,customer_id,segment_label\nLOW,a,DORMANT\nHIGH,b,HIGH_RISK\n")
+    segments = "risk_band,customer_id,segment_label\nLOW,a,DORMANT\nHIGH,b,HIGH_RISK\n"
+    (tmp_path / "mart_customer_segments.csv").write_text(segments)
     return tmp_path
 
 
@@ -50,7 +54,9 @@ def test_the_staging_export_is_preferred_and_monetary_is_filled_in(spark, export
     assert rows_of(figures) == [("staging", 2, 2, 75, 50, 50, 0, 50, "DORMANT", 50, 75)]
 
 
-@pytest.mark.parametrize(("header", "missing"), [("amount,isFraud", "transaction_type"), ("amount,transaction_type", "isfraud")])
+@pytest.mark.parametrize(
+    ("header", "missing"), [("amount,isFraud", "transaction_type"), ("amount,transaction_type", "isfraud")]
+)
 def test_payments_without_a_type_or_a_label_are_refused(spark, exports, header, missing):
     (exports / "fact_transaction.csv").write_text(f"{header}\n1,1\n")
     with pytest.raises(MissingColumn, match=missing):

@@ -46,7 +46,8 @@ def test_count_ratio_is_exact():
 
 def test_money_text_is_the_shortest_form_at_every_magnitude():
     rng = random.Random(1)
-    values = [0.0, -0.0, 4e-7, -4e-7, 5e-7, 0.01, 1.005, 9999999.99, 1e7, 10000000.01, 1e16, 1e17, 2e23, -1e300, 1.7976931348623157e308]
+    values = [0.0, -0.0, 4e-7, -4e-7, 5e-7, 0.01, 1.005, 9999999.99, 1e7, 10000000.01]
+    values += [1e16, 1e17, 2e23, -1e300, 1.7976931348623157e308]
     values += [round(rng.uniform(-1, 1) * 10 ** rng.randint(0, 15), rng.choice([0, 1, 2, 2, 9])) for _ in range(3000)]
     values += [float(f"{rng.randint(1, 10**14)}e{rng.randint(3, 290)}") for _ in range(500)]
 

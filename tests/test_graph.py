@@ -88,9 +88,15 @@ def tangle():
     rng = random.Random(3)
     chain = [fact(f"n{n}", f"n{n + 1}", step=0 if n == 250 else n // 3, isfraud=int(n == 0)) for n in range(300)]
     hub = [fact(f"spoke{n}", "hub", amount=n % 3) for n in range(200)]
-    cycle = [fact(f"c{n}", f"c{(n + 1) % 40}", step=50) for n in range(40)] + [fact("n30", "c0", step=50), fact("c20", "n200", step=50)]
-    loose = [fact(f"r{rng.randrange(120)}", f"r{rng.randrange(120)}", rng.randrange(9), isfraud=rng.choice([0] * 20 + [1, 2])) for _ in range(110)]
-    return [*chain, *hub, *cycle, *loose, fact("alone", "alone"), fact("x", "spoke7", type="DEBIT", amount=-1, isfraud=1)]
+    cycle = [fact(f"c{n}", f"c{(n + 1) % 40}", step=50) for n in range(40)]
+    detour = [fact("n30", "c0", step=50), fact("c20", "n200", step=50)]
+    labels = [0] * 20 + [1, 2]
+    loose = [
+        fact(f"r{rng.randrange(120)}", f"r{rng.randrange(120)}", rng.randrange(9), isfraud=rng.choice(labels))
+        for _ in range(110)
+    ]
+    odd = [fact("alone", "alone"), fact("x", "spoke7", type="DEBIT", amount=-1, isfraud=1)]
+    return [*chain, *hub, *cycle, *detour, *loose, *odd]
 
 
 def test_networks_in_sample_data(spark, data_dir, sample):
@@ -102,7 +108,8 @@ def test_distances_in_sample_data(spark, data_dir, sample):
 
 
 def test_influence_in_sample_data(spark, data_dir, sample):
-    assert dict(rows_of(investigating.account_influence(spark, data_dir))) == pytest.approx(page_rank(sample), rel=1e-10, abs=0)
+    influence = dict(rows_of(investigating.account_influence(spark, data_dir)))
+    assert influence == pytest.approx(page_rank(sample), rel=1e-10, abs=0)
 
 
 @pytest.mark.usefixtures("as_if_large")
@@ -118,13 +125,20 @@ class TestOnATangle:
         assert rows_of(traced, "account_id", "first_step") == arrivals(tangle)
 
     def test_influence(self, tangle):
-        assert dict(rows_of(diffusion.account_influence(facts(tangle)))) == pytest.approx(page_rank(tangle), rel=1e-10, abs=0)
+        influence = dict(rows_of(diffusion.account_influence(facts(tangle))))
+        assert influence == pytest.approx(page_rank(tangle), rel=1e-10, abs=0)
 
 
 @pytest.mark.usefixtures("as_if_large")
 def test_propagated_risk(spark, data_dir):
-    score = "0.5 * fraud_rate + 0.2 * (high_value_ratio + coalesce(velocity_7d_30d_ratio, 0)) + 0.1 * merchant_exposure_ratio"
-    own = dict(sql_rows(data_dir, standalone(f"SELECT customer_id, ({score})::DOUBLE FROM " + "{{ customer_features }}")))
+    scores = """
+        SELECT customer_id, (
+            0.5 * fraud_rate + 0.2 * high_value_ratio + 0.2 * coalesce(velocity_7d_30d_ratio, 0)
+            + 0.1 * merchant_exposure_ratio
+        )::DOUBLE
+        FROM {{ customer_features }}
+    """
+    own = dict(sql_rows(data_dir, standalone(scores)))
     partners = defaultdict(list)
     for one, other in sql_rows(data_dir, standalone("SELECT sender_id, receiver_id FROM {{ held_payments }}")):
         if one != other:
@@ -132,7 +146,8 @@ def test_propagated_risk(spark, data_dir):
             partners[other].append(one)
     risk = own
     for _ in range(10):
-        risk = own | {name: (own[name] + sum(map(risk.get, others)) / len(others)) / 2 for name, others in partners.items()}
+        around = {name: sum(map(risk.get, others)) / len(others) for name, others in partners.items()}
+        risk = own | {name: (own[name] + mean) / 2 for name, mean in around.items()}
     found = rows_of(investigating.propagate_risk(spark, data_dir))
     assert {name: value for name, value, _ in found} == pytest.approx(own)
     assert {name: value for name, _, value in found} == pytest.approx(risk, rel=1e-10)

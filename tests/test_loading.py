@@ -14,7 +14,11 @@ from tests.support import LOADED_AT, fact, facts, payment, raw_payments, rows_of
 
 # The ids that the name C1 hashes to are held under another name.
 TAKEN_CUSTOMER, TAKEN_ACCOUNT = "CU_AB861DC170DC2E43", "AC_AB861DC170DC2E43"
-DELIVERY = [payment(5, sender="C1", receiver="C2"), payment(3, sender="C2", receiver="M1"), payment(1, amount=-1.0, sender="C9")]
+DELIVERY = [
+    payment(5, sender="C1", receiver="C2"),
+    payment(3, sender="C2", receiver="M1"),
+    payment(1, amount=-1.0, sender="C9"),
+]
 
 
 @pytest.fixture
@@ -22,7 +26,9 @@ def star(warehouse):
     warehouse.replace_all(
         {
             CUSTOMERS: table(CUSTOMER_SCHEMA, [(TAKEN_CUSTOMER, "other", "RETAIL", "OLD", LOADED_AT)]),
-            ACCOUNTS: table(ACCOUNT_SCHEMA, [(TAKEN_ACCOUNT, "other", TAKEN_CUSTOMER, "CUSTOMER", "INACTIVE", None, LOADED_AT)]),
+            ACCOUNTS: table(
+                ACCOUNT_SCHEMA, [(TAKEN_ACCOUNT, "other", TAKEN_CUSTOMER, "CUSTOMER", "INACTIVE", None, LOADED_AT)]
+            ),
             FACTS: facts([fact(TAKEN_ACCOUNT, TAKEN_ACCOUNT, transaction_sk=70)]),
         }
     )
@@ -77,4 +83,5 @@ def test_one_snapshot_can_be_replaced_alone(warehouse):
     upkeep.backfill_snapshots(warehouse, facts([fact("a", "a", 1), fact("a", "a", 40)]), accounts)
     corrected = facts([fact("a", "a", 1), fact("a", "a", 2), fact("a", "a", 40)])
     upkeep.backfill_snapshots(warehouse, corrected, accounts, [date(2020, 2, 1)])
-    assert rows_of(warehouse.read(upkeep.SNAPSHOTS), "as_of_date", "frequency") == [(date(2020, 1, 31), 2), (date(2020, 2, 29), 6)]
+    snapshots = rows_of(warehouse.read(upkeep.SNAPSHOTS), "as_of_date", "frequency")
+    assert snapshots == [(date(2020, 1, 31), 2), (date(2020, 2, 29), 6)]

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.models import anomalies, clusters, customers, fraud, volume
 from ledgerloom.models.linear import LinearModel
+from ledgerloom.operators.activity import split_by_time
 from ledgerloom.plans import training
 from ledgerloom.queries import predicting, streams
 from ledgerloom.queries.definitions import standalone
@@ -58,7 +59,7 @@ def test_the_fraud_model_beats_ranking_by_amount_and_reports_its_quality(spark,
 
 def test_fraud_scores_ignore_held_out_labels_alarms_and_partitioning(inputs):
     def scores(payments):
-        history, recent = fraud.split_by_time(payments)
+        history, recent = split_by_time(payments, fraud.HELD_OUT_DAYS)
         return dict(rows_of(fraud.score(fraud.train(history), recent, "*"), "transaction_sk", "fraud_probability"))
 
     altered = inputs.payments.withColumns({"isfraud": F.expr("if(step > 640, 1, isfraud)"), "isflaggedfraud": F.lit(1)})
@@ -92,7 +93,8 @@ def test_streamed_fraud_scores(spark, data_dir):
 def test_the_churn_model_beats_ranking_by_idle_days(spark, large_data_dir, outcomes):
     scores = frame_of(predicting.churn_classifier(spark, large_data_dir)).merge(outcomes, how="outer")
     assert len(scores) == len(outcomes) and (scores.became_dormant == scores.silent).all()
-    assert area_under_roc(scores.silent, scores.churn_probability) > max(0.80, area_under_roc(scores.silent, scores.idle_days))
+    by_idle_days = area_under_roc(scores.silent, scores.idle_days)
+    assert area_under_roc(scores.silent, scores.churn_probability) > max(0.80, by_idle_days)
 
 
 def test_the_value_forecast_explains_much_of_the_variance(spark, large_data_dir, outcomes):
@@ -122,7 +124,8 @@ def test_clusters_are_tight_and_settled(spark, large_data_dir):
 
 @pytest.mark.parametrize("kinds", [1, 2])
 def test_fewer_distinct_customers_than_clusters(kinds):
-    features = table("customer_id string, recency_days int, frequency int, monetary int", [(str(n), n % kinds, 1, -5) for n in range(9)])
+    rows = [(str(n), n % kinds, 1, -5) for n in range(9)]
+    features = table("customer_id string, recency_days int, frequency int, monetary int", rows)
     assert len(set(rows_of(clusters.cluster_customers(features), "cluster_id"))) == kinds
 
 
@@ -139,7 +142,8 @@ def test_the_volume_forecast_beats_the_recent_mean(spark, large_data_dir, booked
     age = booked.step.max() - booked.step
     recent_mean = forecast.transaction_type.map(booked[age.between(28, 55)].transaction_type.value_counts() / 28)
     assert len(forecast) == 28 * 5 and forecast.actual_count.sum() == (age < 28).sum()
-    assert (forecast.forecast_count - forecast.actual_count).abs().sum() <= 0.9 * (recent_mean - forecast.actual_count).abs().sum()
+    naive_error = (recent_mean - forecast.actual_count).abs().sum()
+    assert (forecast.forecast_count - forecast.actual_count).abs().sum() <= 0.9 * naive_error
 
 
 def test_held_out_payments_change_no_volume_forecast(inputs):

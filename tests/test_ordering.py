@@ -11,8 +11,13 @@ from ledgerloom.operators.ordering import Ordering, RunningSum, rank_quantile_en
 from tests.support import rows_of, table
 
 SCHEMA = "team string, score int, id int"
-few_examples = settings(max_examples=5, deadline=None, derandomize=True, database=None, suppress_health_check=list(HealthCheck))
-members = st.lists(st.tuples(st.sampled_from(["", "a", "B", "é", "￿", "😀"]), st.integers(-3, 3)), min_size=40, max_size=200)
+# The last two teams sort differently by UTF-16 code unit than by byte.
+TEAMS = ["", "a", "B", "é", "\N{HALFWIDTH WHITE CIRCLE}", "😀"]
+
+few_examples = settings(
+    max_examples=5, deadline=None, derandomize=True, database=None, suppress_health_check=list(HealthCheck)
+)
+members = st.lists(st.tuples(st.sampled_from(TEAMS), st.integers(-3, 3)), min_size=40, max_size=200)
 
 
 def numbered(pairs):

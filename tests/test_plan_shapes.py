@@ -13,7 +13,14 @@ QUERIES = all_queries()
 
 @pytest.mark.parametrize(
     "name",
-    ["pareto_ranking", "risk_watchlist", "dormant_customers", "assign_surrogate_keys", "balance_breaks", "merchant_concentration"],
+    [
+        "pareto_ranking",
+        "risk_watchlist",
+        "dormant_customers",
+        "assign_surrogate_keys",
+        "balance_breaks",
+        "merchant_concentration",
+    ],
 )
 def test_rankings_are_spread_over_ranges(spark, data_dir, name):
     plan = plan_of(QUERIES[name](spark, data_dir))
@@ -32,7 +39,8 @@ def test_rejects_are_filtered_out_ahead_of_the_only_shuffle(inputs):
 
 
 def test_monthly_trends_read_three_columns(spark, data_dir):
-    assert "ReadSchema: struct<step:int,amount:decimal(18,2),isfraud:tinyint>" in plan_of(QUERIES["monthly_trends"](spark, data_dir))
+    plan = plan_of(QUERIES["monthly_trends"](spark, data_dir))
+    assert "ReadSchema: struct<step:int,amount:decimal(18,2),isfraud:tinyint>" in plan
 
 
 def test_cashouts_join_on_day_and_amount_and_filter_in_the_scan(spark, data_dir):

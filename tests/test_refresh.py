@@ -111,7 +111,9 @@ def test_business_summary_is_written_beside_its_figures(built):
     assert "7 payments moved INR 1,020.00, on average INR 145.7143." in text
 
 
-@pytest.mark.parametrize(("table", "key"), [(STAGING, "transaction_id"), (REJECTS, "reject_id"), (FACTS, "transaction_sk")])
+@pytest.mark.parametrize(
+    ("table", "key"), [(STAGING, "transaction_id"), (REJECTS, "reject_id"), (FACTS, "transaction_sk")]
+)
 def test_surrogate_keys_are_positive_and_unique(built, table, key):
     keys = [value for (value,) in rows_of(built.read(table), key)]
     assert min(keys) > 0 and len(set(keys)) == len(keys)

@@ -33,7 +33,8 @@ def test_segment_and_band_boundaries():
         *(f"CAST({name} AS decimal(9,6)) AS {name}" if kind == "string" else name for name, kind in texts.dtypes),
         "r_score + f_score + m_score AS rfm_score_total",
     )
-    assert list(map(list, scored.select(segment_label(), risk_band()).collect())) == [labels for _, *labels in BOUNDARIES]
+    found = scored.select(segment_label(), risk_band()).collect()
+    assert list(map(list, found)) == [labels for _, *labels in BOUNDARIES]
 
 
 def test_dormancy_bucket_boundaries():

@@ -10,8 +10,9 @@ from tests.support import plan_of, rows_of, table
 
 @pytest.fixture
 def sides():
-    rows = table("key string, id int", [("hot" if n % 3 == 0 else None if n % 7 == 0 else f"k{n % 50}", n) for n in range(3000)])
-    return rows, table("key string, label int", [("hot", 1), ("hot", 2), (None, 3), *((f"k{n}", n) for n in range(30, 70))])
+    rows = [("hot" if n % 3 == 0 else None if n % 7 == 0 else f"k{n % 50}", n) for n in range(3000)]
+    labels = [("hot", 1), ("hot", 2), (None, 3), *((f"k{n}", n) for n in range(30, 70))]
+    return table("key string, id int", rows), table("key string, label int", labels)
 
 
 @pytest.mark.usefixtures("as_if_large")

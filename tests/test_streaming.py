@@ -27,7 +27,8 @@ def deliver(spark, tmp_path):
 
     def run(make_job, warehouse, *payments):
         if payments:
-            pq.write_table(arrow_table(FEED_SCHEMA, deliveries(payments)), landing / f"{len(list(landing.iterdir()))}.parquet")
+            number = len(list(landing.iterdir()))
+            pq.write_table(arrow_table(FEED_SCHEMA, deliveries(payments)), landing / f"{number}.parquet")
         job = make_job(read_feed(spark, str(landing)), warehouse)
         job.start(state_partitions=2).awaitTermination()
         return warehouse.read(job.table)
@@ -39,7 +40,8 @@ def test_a_batch_published_before_a_crash_counts_once_and_its_state_survives(spa
     with pytest.raises(StreamingQueryException, match="made up"):
         deliver(totals.daily_totals, CrashingAfterPublication(spark, warehouse.root), payment(1), payment(500))
     result = deliver(totals.daily_totals, warehouse, payment(1), payment(1, amount=5.0))
-    assert rows_of(result, "txn_date", "txn_count", "txn_value") == [(date(2020, 1, 2), 2, 15), (date(2021, 5, 15), 1, 10)]
+    days = rows_of(result, "txn_date", "txn_count", "txn_value")
+    assert days == [(date(2020, 1, 2), 2, 15), (date(2021, 5, 15), 1, 10)]
     assert [load.rows for load in warehouse.loads(totals.DAILY_TOTALS)] == [2, 1]
 
 
@@ -54,7 +56,8 @@ def test_a_stop_between_two_tables_loses_and_doubles_nothing(spark, warehouse, d
 
 
 def test_a_late_payment_unites_two_spells(warehouse, deliver):
-    assert rows_of(deliver(totals.activity_spells, warehouse, payment(0), payment(60), payment(91)), "txn_count") == [(1,)] * 6
+    apart = deliver(totals.activity_spells, warehouse, payment(0), payment(60), payment(91))
+    assert rows_of(apart, "txn_count") == [(1,)] * 6
     spells = deliver(totals.activity_spells, warehouse, payment(30, receiver="C3"))
     assert rows_of(spells.where("customer_id = 'CU_AB861DC170DC2E43'"), "spell_start", "spell_end", "txn_count") == [
         (date(2020, 1, 1), date(2020, 3, 1), 3),
