@@ -9,5 +9,5 @@ SELECT transfer.transaction_sk AS transfer_sk,
 FROM booked_payments transfer
 JOIN booked_payments cashout ON cashout.origin_account_id = transfer.destination_account_id
 WHERE transfer.transaction_type = 'TRANSFER' AND cashout.transaction_type = 'CASH_OUT'
-    AND days_between BETWEEN 0 AND 7 AND cashout_amount BETWEEN 0.9 * transfer_amount::DECIMAL(20, 2)
-        AND transfer_amount
+    AND days_between BETWEEN 0 AND 7
+    AND cashout_amount BETWEEN 0.9 * transfer_amount::DECIMAL(20, 2) AND transfer_amount

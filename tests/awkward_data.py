@@ -13,6 +13,7 @@ from tests.support import LOADED_AT, deliveries, fact, keyed, payment, write_inp
 HOT = "M1"
 ODD_NAMES = ["Ç支店", "C\t", 'C "a, b"', "C'; --\\", "C|1", "C${x}", "C" * 300]
 NAMES = [*(f"C{n}" for n in range(60)), "M2", "M3", "c1", "X1", *ODD_NAMES]
+PADDINGS = (" {} ", "\N{NO-BREAK SPACE}{}", " ", "\N{IDEOGRAPHIC SPACE}")
 AMOUNTS = (0.004, 0.005, 1.005, 9.0, 10.0, 10.0, 90.0, 100.0, 100.0, 2500.5, 999999.99)
 STEPS = (-40, 0, 28, 29, 30, 52, 59, 60, 309, 310, 369, 370, 392, 393, 395, 400)
 
@@ -48,7 +49,7 @@ def _dirty_payments(rng: random.Random, count: int, later: int = 0) -> list[dict
             {rng.choice(MONEY_COLUMNS): rng.choice([float("nan"), float("inf"), -0.0, 0.0, -1.0, 0.0000005])},
             {"newbalanceorig": 1e17},
             {"type": rng.choice([f" {row['type'].lower()} ", f"{row['type']}\t", "", " ", "débit"])},
-            {"nameorig": rng.choice([f" {row['nameorig']} ", f"\N{NO-BREAK SPACE}{row['nameorig']}", " ", "\N{IDEOGRAPHIC SPACE}"])},
+            {"nameorig": rng.choice(PADDINGS).format(row["nameorig"])},
             {},
         ]
         rows += [row] + [row | rng.choice(faults)] * rng.choice([0, 0, 1, 2])

@@ -9,7 +9,8 @@ from tests.support import in_order, rows_of, table
 
 HEADER = ",".join(PAYMENT_COLUMNS)
 # Made-up lines that are malformed on purpose.
-LINES = [HEADER, '1.0, debit ,1e1,"C1 ""a, b""",n/a,"",\\,0,0,0,0,surplus', "", " \t", "\N{IDEOGRAPHIC SPACE}", "2,DEBIT", ",", HEADER]
+BLANK = ["", " \t", "\N{IDEOGRAPHIC SPACE}"]
+LINES = [HEADER, '1.0, debit ,1e1,"C1 ""a, b""",n/a,"",\\,0,0,0,0,surplus', *BLANK, "2,DEBIT", ",", HEADER]
 EXPECTED = in_order(
     [
         (1, " debit ", 10.0, 'C1 "a, b"', None, None, "\\", 0.0, 0.0, 0, 0),
