@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from ledgerloom.functions.numeric import finite
+
 # Every white-space character; the ideographic space U+3000 is the last one.
 WHITE_SPACE = "".join(character for character in map(chr, range(0x3001)) if character.isspace())
 
@@ -23,8 +25,7 @@ def strip_white_space(text: str) -> Column:
 
 def parse_double(text: str) -> Column:
     """Read a finite number in decimal or exponent notation; anything else is null."""
-    number = f"try_cast({text} AS double)"
-    return F.expr(f"if({text} RLIKE {_NUMBER} AND abs({number}) < double('inf'), {number}, NULL)")
+    return finite(f"try_cast(if({text} RLIKE {_NUMBER}, {text}, NULL) AS double)")
 
 
 def parse_whole(text: str, data_type: str) -> Column:

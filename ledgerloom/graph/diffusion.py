@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.activity import counterparty_totals, join_both_accounts
+from ledgerloom.operators.activity import join_both_accounts
 from ledgerloom.operators.frames import named, stack
 from ledgerloom.operators.segments import composite_risk_score
 from ledgerloom.operators.skew import SkewedKey, join_skewed
@@ -84,16 +84,26 @@ def _influence_links(payments: DataFrame, accounts: DataFrame, damping: float, e
 def propagate_risk(
     payments: DataFrame, accounts: DataFrame, features: DataFrame, iterations: int = RISK_ITERATIONS
 ) -> DataFrame:
-    """Blend each customer's composite risk with that of its counterparties, weighted by their payments with it."""
-    pairs = materialize(counterparty_totals(payments, accounts).drop("txn_value", "fraud_count")).frame
-    dealings = pairs.groupBy("customer_id").agg(F.sum("txn_count").alias("all_txns"))
+    """Blend each customer's composite risk with that of its counterparties, weighted by their payments with it.
+
+    Customers are numbered first, because the iterations shuffle and join numbers much faster than text.
+    """
     own = features.select("customer_id", composite_risk_score().cast("double").alias("own_risk"))
-    customers = materialize(own.join(dealings, "customer_id", "left")).frame
-    links = join_skewed(pairs, customers, ["customer_id"]).selectExpr(
-        "counterparty_id AS src", "customer_id AS dst", f"{1 - OWN_RISK_WEIGHT}D * txn_count / all_txns AS weight"
+    customers = materialize(own.withColumn("node", F.monotonically_increasing_id())).frame
+    pairs = materialize(_dealings(payments, accounts, customers)).frame
+    totals = pairs.groupBy(*named(node="dst")).agg(F.sum("count").alias("all_payments"))
+    nodes = materialize(customers.drop("customer_id").join(totals, "node", "left")).frame
+    links = join_skewed(pairs, nodes.selectExpr("node AS dst", "all_payments"), ["dst"]).selectExpr(
+        "src", "dst", f"{1 - OWN_RISK_WEIGHT}D * count / all_payments AS weight"
     )
-    own_weight = f"if(all_txns IS NULL, 1, {OWN_RISK_WEIGHT}D)"
-    base = customers.selectExpr("customer_id AS node", f"own_risk * {own_weight} AS value")
-    start = customers.selectExpr("customer_id AS node", "own_risk AS value")
-    risk = diffuse(materialize(links).frame, base, start, iterations).toDF("customer_id", "network_risk")
-    return customers.join(risk, "customer_id").select("customer_id", "own_risk", "network_risk")
+    base = nodes.selectExpr("node", f"own_risk * if(all_payments IS NULL, 1, {OWN_RISK_WEIGHT}D) AS value")
+    risk = diffuse(materialize(links).frame, base, nodes.selectExpr("node", "own_risk AS value"), iterations)
+    return customers.join(risk, "node").selectExpr("customer_id", "own_risk", "value AS network_risk")
+
+
+def _dealings(payments: DataFrame, accounts: DataFrame, customers: DataFrame) -> DataFrame:
+    """Count the payments between each two different numbered customers, as a link in both directions."""
+    holders = join_skewed(accounts.select("account_id", "customer_id"), customers, ["customer_id"])
+    paid = join_both_accounts(payments, materialize(holders.select("account_id", "node")).frame)
+    both_ways = "stack(2, origin_node, destination_node, destination_node, origin_node) AS (src, dst)"
+    return paid.selectExpr(both_ways).where("src <> dst").groupBy("src", "dst").count()

@@ -29,18 +29,20 @@ def anomaly_scores(payments: DataFrame) -> DataFrame:
     """Score each payment by its surprise among payments of its type, and mark the top hundredth.
 
     The score is a negative log likelihood: half the squared z-score of each measure, plus how rare it
-    is to have, or to lack, each trait. One aggregation learns a row of parameters per type.
+    is to have, or to lack, each trait. One aggregation learns a row of parameters per type, rounded so
+    that the order of summation cannot change a score.
     """
     described = payments.select("transaction_sk", "transaction_type", *named(**_MEASURES, **_TRAITS))
     norms = described.groupBy("transaction_type").agg(
         *named(
-            **{f"{name}_mean": f"avg(double({name}))" for name in (*_MEASURES, *_TRAITS)},
-            **{f"{name}_variance": f"greatest(var_pop({name}), 0.01)" for name in _MEASURES},
+            **{f"{name}_mean": f"round(avg({name}), 6)" for name in _MEASURES},
+            **{f"{name}_variance": f"greatest(round(var_pop({name}), 6), 0.01)" for name in _MEASURES},
+            **{f"{name}_share": f"count_if({name}) / count(*)" for name in _TRAITS},
         )
     )
     surprises = [
         *(f"pow({name} - {name}_mean, 2) / (2 * {name}_variance)" for name in _MEASURES),
-        *(f"-ln(if({name}, {name}_mean, 1 - {name}_mean))" for name in _TRAITS),
+        *(f"-ln(if({name}, {name}_share, 1 - {name}_share))" for name in _TRAITS),
     ]
     compared = SkewedKey(payments, ["transaction_type"]).join(described, materialize(norms).frame)
     scores = materialize(compared.selectExpr("transaction_sk", f"{' + '.join(surprises)} AS anomaly_score"))

@@ -7,6 +7,7 @@ from ledgerloom.operators.frames import named
 from ledgerloom.operators.skew import SkewedKey
 
 ROLES = ("origin", "destination")
+PAYMENT_TOTALS = {"txn_count": "count(*)", "txn_value": "sum(amount)", "fraud_count": "count_if(isfraud = 1)"}
 
 
 def last_step(payments: DataFrame) -> int:
@@ -39,9 +40,9 @@ def legs(payments: DataFrame, accounts: DataFrame, *columns: str) -> DataFrame:
     """Return two legs per payment with known accounts, carrying ``columns``. The accounts are joined once."""
     return with_holders(payments, accounts, *columns).selectExpr(
         """stack(2,
-            origin_customer_id, 'OUT', destination_customer_id, destination_type,
-            destination_customer_id, 'IN', origin_customer_id, origin_type
-        ) AS (customer_id, direction, counterparty_id, counterparty_type)""",
+            origin_customer_id, 'OUT', destination_type,
+            destination_customer_id, 'IN', origin_type
+        ) AS (customer_id, direction, counterparty_type)""",
         *columns,
     )
 
@@ -56,21 +57,3 @@ def daily_activity(payments: DataFrame, accounts: DataFrame) -> DataFrame:
     """Total each customer's legs by ``step``. However busy, a customer then has at most one row a day."""
     days = legs(payments, accounts, "step", "amount").groupBy("customer_id", "step")
     return days.agg(*named(txns="count(*)", amount="sum(amount)"))
-
-
-def counterparty_totals(payments: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Total the payments between each two different customers, once from either side."""
-    pairs = (
-        with_holders(payments, accounts, "amount", "isfraud")
-        .where("origin_customer_id <> destination_customer_id")
-        .groupBy(
-            *named(
-                one="least(origin_customer_id, destination_customer_id)",
-                other="greatest(origin_customer_id, destination_customer_id)",
-            )
-        )
-        .agg(*named(txn_count="count(*)", txn_value="sum(amount)", fraud_count="count_if(isfraud = 1)"))
-    )
-    return pairs.selectExpr(
-        "stack(2, one, other, other, one) AS (customer_id, counterparty_id)", "txn_count", "txn_value", "fraud_count"
-    )

@@ -8,6 +8,7 @@ from ledgerloom.operators.features import LONG_WINDOW_DAYS, SHORT_WINDOW_DAYS
 from ledgerloom.operators.frames import named
 from ledgerloom.operators.ordering import Ordering, row_number
 from ledgerloom.operators.segments import TOP_SCORE, with_scores
+from ledgerloom.session import shuffle_partitions
 
 PERCENT_POINTS = (25, 50, 75, 95, 99)
 TOP_RECEIVER_SHARE = 0.005
@@ -20,8 +21,6 @@ _LARGEST_SKETCHED = 10**13
 _DISTINCT_SKETCH_BITS = 14
 # Each band of the value histogram is this many times as high as the one before.
 _VALUE_BAND_RATIO = 1.002
-# Task-level sketches are merged in this many groups first, so that no task receives them all.
-_MERGE_GROUPS = 256
 
 
 def amount_quantiles(payments: DataFrame, percent_points: tuple[int, ...] = PERCENT_POINTS) -> DataFrame:
@@ -29,7 +28,7 @@ def amount_quantiles(payments: DataFrame, percent_points: tuple[int, ...] = PERC
     if not payments.where(f"amount NOT BETWEEN -{_LARGEST_SKETCHED} AND {_LARGEST_SKETCHED}").isEmpty():
         return _exact_quantiles(payments, percent_points)
     fractions = ", ".join(f"{point / 100}D" for point in percent_points)
-    groups = payments.rollup("transaction_type").agg(
+    groups = _in_few_tasks(payments).rollup("transaction_type").agg(
         *named(txn_count="count(*)", amounts=f"percentile_approx(amount, array({fractions}), {_QUANTILE_ACCURACY})")
     )
     return groups.selectExpr("*", "posexplode(amounts) AS (point, amount)").selectExpr(
@@ -88,22 +87,20 @@ def top_receivers(payments: DataFrame, share: float = TOP_RECEIVER_SHARE) -> Dat
     A count is off by under 7% of ``share``. Reporting from 90% of it therefore misses no such account,
     and admits none below 83% of it.
     """
-    tracked = round(50 / share)
-    sketches = payments.groupBy(F.pmod(F.spark_partition_id(), F.lit(_MERGE_GROUPS))).agg(
-        *named(payments="count(*)", sketch=f"approx_top_k_accumulate(destination_account_id, {tracked})")
+    summary = _in_few_tasks(payments).selectExpr(
+        f"approx_top_k(destination_account_id, {round(2 / share)}, {round(50 / share)}) AS leaders",
+        "count(*) AS total_payments",
     )
-    merged = sketches.groupBy(F.lit(True)).agg(
-        *named(total_payments="sum(payments)", sketch=f"approx_top_k_combine(sketch, {tracked})")
-    )
-    leaders = f"inline(approx_top_k_estimate(sketch, {round(2 / share)})) AS (destination_account_id, txn_count)"
-    return merged.selectExpr(leaders, "total_payments").where(f"txn_count >= {0.9 * share}D * total_payments")
+    leaders = summary.selectExpr("inline(leaders) AS (destination_account_id, txn_count)", "total_payments")
+    return leaders.where(f"txn_count >= {0.9 * share}D * total_payments")
 
 
 def cut_point_scores(features: DataFrame) -> DataFrame:
     """Score stored features against estimated quintiles: equal values score alike, and 5 is always best."""
     merits = [F.expr(f"double({measure})") for measure in ("-recency_days", "frequency", "monetary")]
     fifths = [edge / TOP_SCORE for edge in range(1, TOP_SCORE)]
-    cut_points = features.agg(*(F.percentile_approx(merit, fifths, _QUANTILE_ACCURACY) for merit in merits)).first()
+    sketches = (F.percentile_approx(merit, fifths, _QUANTILE_ACCURACY) for merit in merits)
+    cut_points = _in_few_tasks(features).agg(*sketches).first()
 
     def score(merit: Column, cuts: list[float] | None) -> Column:
         return sum(((merit > cut).cast("int") for cut in cuts or []), F.lit(1))
@@ -134,3 +131,9 @@ def pareto_curve(features: DataFrame) -> DataFrame:
         .selectExpr("customer_pct", "top_customers", f"try_divide({held}, double(all_value)) AS value_share")
         .orderBy("customer_pct")
     )
+
+
+def _in_few_tasks(table: DataFrame) -> DataFrame:
+    """One task merges the sketches of all others, so their number follows the cluster's size, not the data's."""
+    spark = table.sparkSession
+    return table.coalesce(max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark)))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from ledgerloom.functions.numeric import money_sum, ratio
-from ledgerloom.operators.activity import counterparty_totals
+from ledgerloom.operators.activity import PAYMENT_TOTALS, join_both_accounts
 from ledgerloom.operators.features import Basis
 from ledgerloom.operators.frames import named
 from ledgerloom.operators.ordering import Ordering
@@ -113,25 +113,27 @@ def watchlist_counterparties(
 ) -> DataFrame:
     """Give each watched customer's ``top`` counterparties by value, and whether they are watched too.
 
-    Spark keeps only each task's leaders per customer ahead of the shuffle, so the ranking is not skewed.
+    Only the legs of watched customers are totalled, and Spark keeps just each task's leaders per customer
+    ahead of the last shuffle, so a watched merchant with very many payers does not skew the ranking.
     """
-    watched = watched_customers(segments).select("customer_id")
+    holdings = accounts.select("account_id", "customer_id")
+    watched = watched_customers(segments).selectExpr("customer_id", "true AS listed")
+    holders = materialize(join_skewed(holdings, watched, ["customer_id"], "left").fillna({"listed": False})).frame
+    sides = join_both_accounts(payments, holders, "amount", "isfraud").selectExpr(
+        """stack(2,
+            origin_customer_id, origin_listed, destination_customer_id, destination_listed,
+            destination_customer_id, destination_listed, origin_customer_id, origin_listed
+        ) AS (customer_id, listed, counterparty_id, counterparty_listed)""",
+        "amount",
+        "isfraud",
+    )
     rank = "row_number() OVER (PARTITION BY customer_id ORDER BY txn_value DESC, counterparty_id)"
-    leaders = materialize(
-        counterparty_totals(payments, accounts)
-        .selectExpr("*", f"{rank} AS counterparty_rank")
+    return (
+        sides.where("listed AND customer_id <> counterparty_id")
+        .groupBy("customer_id", "counterparty_id")
+        .agg(*named(**PAYMENT_TOTALS, counterparty_listed="max(counterparty_listed)"))
+        .selectExpr("customer_id", f"{rank} AS counterparty_rank", "* EXCEPT (customer_id)")
         .where(f"counterparty_rank <= {top}")
-        .join(watched, "customer_id", "left_semi")
-    )
-    listed = watched.selectExpr("customer_id AS counterparty_id", "true AS listed")
-    return join_skewed(leaders.frame, listed, ["counterparty_id"], "left").selectExpr(
-        "customer_id",
-        "counterparty_rank",
-        "counterparty_id",
-        "txn_count",
-        "txn_value",
-        "fraud_count",
-        "listed IS NOT NULL AS counterparty_listed",
     )
 
 

@@ -18,11 +18,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.literals import array_literal
-from ledgerloom.session import slice_rows
+from ledgerloom.session import shuffle_partitions, slice_rows
 
 # The number of ranges bounds all that is collected, whatever the table's size.
 MAX_RANGES = 16_384
-# Ranges are hashed to tasks, so a task's share is even only if it is made of several.
+# Sampled ranges vary in size, so a task's share is even only if it is made of several.
 _RANGES_PER_SLICE = 16
 _SAMPLES_PER_RANGE = 6
 
@@ -72,14 +72,17 @@ class Ordering:
         return self.ranged.where(f"array_contains({array_literal(sorted(set(ranges)), 'int')}, _range)")
 
     def running_sums(self, **sums: RunningSum) -> DataFrame:
-        """Add the named running sums to every row, in one shuffle."""
+        """Add the named running sums to every row, in one shuffle.
+
+        The result's partitions follow each other in order, so sorting within them sorts it all.
+        """
         columns = []
         for (name, running), carried in zip(sums.items(), self._carried(list(sums.values()))):
-            group = ", ".join(["_range", *self._keys[: running.within]])
+            group = ", ".join(["_task", "_range", *self._keys[: running.within]])
             order = ", ".join(self._keys[running.within :])
             window = f"PARTITION BY {group} ORDER BY {order} ROWS UNBOUNDED PRECEDING"
             columns.append(f"sum({running.value}) OVER ({window}) + {carried} AS {name}")
-        return self.ranged.selectExpr("* EXCEPT (_range)", *columns)
+        return self._dealt(self.ranged, "_range").selectExpr("* EXCEPT (_task, _range)", *columns)
 
     def with_previous(self, name: str, value: str) -> DataFrame:
         """Add ``value`` as it stands in the row before, in one shuffle. Keys must be unique.
@@ -88,12 +91,12 @@ class Ordering:
         next range, so that this range's first row has its predecessor at hand.
         """
         visits = f"if({self._key} = {self._fence_at('_range')}, array(_range, _range + 1), array(_range))"
-        previous = f"lag({value}) OVER (PARTITION BY _visited ORDER BY {', '.join(self._keys)})"
+        previous = f"lag({value}) OVER (PARTITION BY _task, _visited ORDER BY {', '.join(self._keys)})"
         return (
-            self.ranged.selectExpr("*", f"explode({visits}) AS _visited")
+            self._dealt(self.ranged.selectExpr("*", f"explode({visits}) AS _visited"), "_visited")
             .selectExpr("*", f"{previous} AS {name}")
             .where("_visited = _range")
-            .drop("_visited", "_range")
+            .drop("_task", "_visited", "_range")
         )
 
     def keys_at(self, positions: Iterable[int]) -> dict[int, tuple]:
@@ -162,6 +165,13 @@ class Ordering:
     def _only_keys(self) -> DataFrame:
         return self._frame.selectExpr(self._key)
 
+    def _dealt(self, rows: DataFrame, range_column: str) -> DataFrame:
+        """Give every task the same number of consecutive ranges, and add its number as ``_task``."""
+        ranges = len(self._fences) + 1
+        tasks = min(ranges, shuffle_partitions(rows.sparkSession))
+        numbered = rows.selectExpr("*", f"int({range_column} * {tasks}L div {ranges}) AS _task")
+        return numbered.repartitionById(tasks, "_task")
+
     def _key_array(self, keys: Sequence[tuple]) -> str:
         structs = ({f"k{index}": value for index, value in enumerate(key)} for key in keys)
         return array_literal(structs, self._only_keys.dtypes[0][1])

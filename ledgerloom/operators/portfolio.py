@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.dates import step_month
 from ledgerloom.functions.numeric import MONEY_TOTAL, money_sum, ratio
-from ledgerloom.operators.activity import join_both_accounts, split_by_time
+from ledgerloom.operators.activity import PAYMENT_TOTALS, join_both_accounts, split_by_time
 from ledgerloom.operators.features import customer_features
 from ledgerloom.operators.frames import named
 from ledgerloom.operators.ordering import Ordering, RunningSum
@@ -54,9 +54,7 @@ def segment_flows(payments: DataFrame, accounts: DataFrame, segments: DataFrame)
     labels = materialize(_per_account(accounts, segments, "segment_label")).frame
     flows = join_both_accounts(payments, labels, "amount", "isfraud")
     ends = named(sender_segment="origin_segment_label", receiver_segment="destination_segment_label")
-    totals = flows.groupBy(*ends).agg(
-        *named(txn_count="count(*)", txn_value="sum(amount)", fraud_count="count_if(isfraud = 1)")
-    )
+    totals = flows.groupBy(*ends).agg(*named(**PAYMENT_TOTALS))
     return totals.withColumn("sender_share", ratio("txn_value", "sum(txn_value) OVER (PARTITION BY sender_segment)"))
 
 

@@ -36,7 +36,7 @@ def ranked_by_value(customers: DataFrame) -> DataFrame:
 def pareto_ranking(features: DataFrame) -> DataFrame:
     """Rank customers by value and mark those within the first 80% of it; whoever crosses that is in the tail."""
     within_share = f"all_value <> 0 AND sign(all_value) * sign(value_so_far - {PARETO_SHARE} * all_value) <= 0"
-    ranked = ranked_by_value(features.select("customer_id", "monetary")).orderBy("value_rank")
+    ranked = ranked_by_value(features.select("customer_id", "monetary")).sortWithinPartitions("value_rank")
     return ranked.select(
         "customer_id",
         *named(
@@ -117,7 +117,7 @@ def risk_watchlist(segments: DataFrame, rows: int | None = None) -> DataFrame:
     placed = ordering.running_sums(place=row_number(), place_in_tie=row_number(within=1))
     return (
         placed.where(IS_WATCHED)
-        .orderBy(F.desc("score"), "customer_id")
+        .sortWithinPartitions("place")
         .select(
             "customer_id",
             "segment_label",

@@ -7,7 +7,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.session import slice_rows
+from ledgerloom.session import shuffle_partitions, slice_rows
 
 # Any key beyond the hottest thousand has under a thousandth of the rows. It is joined unsalted.
 _MAX_HOT_KEYS = 1_000
@@ -24,8 +24,7 @@ def fits_broadcast(frame: DataFrame, rows: int | None = None) -> bool:
 
 def _fits_hash_join(frame: DataFrame) -> bool:
     """Check that a shuffle partition's share of a frame with unique keys is no larger than a broadcast may be."""
-    partitions = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return _planned_bytes(frame) <= _broadcast_limit(frame.sparkSession) * partitions
+    return _planned_bytes(frame) <= _broadcast_limit(frame.sparkSession) * shuffle_partitions(frame.sparkSession)
 
 
 def _planned_bytes(frame: DataFrame) -> int:

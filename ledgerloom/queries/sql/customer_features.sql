@@ -1,7 +1,6 @@
 -- The feature mart.
-WITH legs AS (
-    SELECT activity.*, as_of_date,
-        tile_threshold AS threshold
-    FROM {{ customer_activity }} activity, {{ high_value_thresholds }}
+WITH basis AS {{ high_value_thresholds }}, legs AS (
+    SELECT *, (SELECT as_of_date FROM basis) AS as_of_date, (SELECT tile_threshold FROM basis) AS threshold
+    FROM {{ customer_activity }}
 )
 FROM {{ features_of_legs }}

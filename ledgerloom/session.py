@@ -35,6 +35,11 @@ def slice_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Return the number of tasks among which the session shares a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 @contextmanager
 def settings_applied(spark: SparkSession, settings: Mapping[str, Any]) -> Iterator[None]:
     """Apply runtime settings inside a ``with`` block and put the earlier values back afterwards."""

@@ -24,10 +24,30 @@ QUERIES = all_queries()
 )
 def test_rankings_are_spread_over_ranges(spark, data_dir, name):
     plan = plan_of(QUERIES[name](spark, data_dir))
-    assert re.search(r"hashpartitioning\(_(range|visited)", plan)
+    assert re.search(r"Exchange \w+\(.*_task#\d+\), 8\)", plan)
     assert not re.search("SinglePartition|CartesianProduct|NestedLoop|EvalPython", plan)
 
 
+@pytest.mark.parametrize(
+    ("name", "column", "descending"),
+    [
+        ("pareto_ranking", "value_rank", False),
+        ("risk_watchlist", "composite_risk_score", True),
+        ("monthly_trends", "month_start", False),
+        ("segment_contribution", "value_rank", False),
+        ("dormant_analysis", "dormant_customers", True),
+    ],
+)
+def test_reports_come_sorted(spark, data_dir, name, column, descending):
+    values = [row[column] for row in QUERIES[name](spark, data_dir).collect()]
+    assert values == sorted(values, reverse=descending)
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_counterparties_are_cut_to_the_leaders_ahead_of_the_shuffle(spark, data_dir):
+    assert re.search(r"WindowGroupLimit .* 3, Partial", plan_of(QUERIES["watchlist_counterparties"](spark, data_dir)))
+
+
 def test_scoring_never_shuffles_the_mart(spark, data_dir):
     assert "Exchange" not in plan_of(QUERIES["rfm_scores"](spark, data_dir))
 
