@@ -30,16 +30,14 @@ class Files:
 
     def make_application_folder(self, parent: str, prefix: str) -> str:
         """Create a new, uniquely named folder that goes away when the application ends."""
-        folder = f"{parent.rstrip('/')}/{prefix}-{uuid4().hex}"
-        self.make_folder(folder)
+        folder = self._new_folder(parent, prefix)
         self._system.deleteOnExit(self._path(folder))
         return folder
 
     @contextmanager
     def temporary_folder(self, parent: str, prefix: str) -> Iterator[str]:
         """Create a new, uniquely named folder that goes away at the end of a ``with`` block."""
-        folder = f"{parent.rstrip('/')}/{prefix}-{uuid4().hex}"
-        self.make_folder(folder)
+        folder = self._new_folder(parent, prefix)
         try:
             yield folder
         finally:
@@ -62,10 +60,15 @@ class Files:
 
     def write_text(self, path: str, text: str) -> None:
         """Write a small, new UTF-8 file that appears whole or not at all."""
-        partial = f"{path}.{uuid4().hex}.partial"
-        stream = self._system.create(self._path(partial), False)
+        unfinished = f"{path}.{uuid4().hex}.partial"
+        stream = self._system.create(self._path(unfinished), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        self.rename(partial, path)
+        self.rename(unfinished, path)
+
+    def _new_folder(self, parent: str, prefix: str) -> str:
+        folder = f"{parent.rstrip('/')}/{prefix}-{uuid4().hex}"
+        self.make_folder(folder)
+        return folder
