@@ -1,6 +1,6 @@
 """Keys, foreign keys and column domains. Files enforce none of them, so jobs check before publishing."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.literals import quoted
 from ledgerloom.functions.rules import one_of
 from ledgerloom.operators.frames import stack
+from ledgerloom.operators.skew import SkewedKey
 from ledgerloom.schemas import (
     ACCOUNTS,
     CUSTOMERS,
@@ -21,6 +22,10 @@ from ledgerloom.schemas import (
     SEGMENTS,
     STAGING,
 )
+from ledgerloom.sources.scratch import Stored, checkpoint
+
+# The SQL function by which unique keys are screened. A weak one would cost time, never correctness.
+KEY_DIGEST = "xxhash64"
 
 
 class IntegrityError(ValueError):
@@ -144,24 +149,51 @@ def domain_violations(table: DataFrame, rules: Sequence[DomainRule]) -> DataFram
 
 
 def enforce(tables: Mapping[str, DataFrame]) -> None:
-    """Check named warehouse tables against all their rules in one action; raise ``IntegrityError`` if any fails.
+    """Check named warehouse tables against all their rules; raise ``IntegrityError`` if any is broken.
 
-    A foreign key is checked when both of its tables are given.
+    A foreign key is checked when both of its tables are given. Unique keys are screened by a 64-bit digest,
+    a fraction of their size to shuffle, and only the values that share a digest are compared in full.
     """
-    findings = []
-    for name, table in tables.items():
-        for key in UNIQUE_KEYS.get(name, ()):
-            unsound = table.groupBy(key).count().where(f"count > 1 OR {key} IS NULL")
-            findings.append(unsound.selectExpr(f"'{name}.{key} is repeated or null' AS problem", "count AS rows"))
-        if name in DOMAINS:
-            broken = domain_violations(table, DOMAINS[name]).where("violations > 0")
-            problem = f"concat('{name}.', column_name, ' breaks ', rule_name) AS problem"
-            findings.append(broken.selectExpr(problem, "violations AS rows"))
+    keys = {
+        f"{name}.{key} is repeated or null": _with_digest(table, key)
+        for name, table in tables.items()
+        for key in UNIQUE_KEYS.get(name, ())
+    }
+    checks = [*(_shared_digests(problem, values) for problem, values in keys.items()), *_broken_rules(tables)]
+    findings = checkpoint(stack(checks))
+    if not findings.rows:
+        return
+    certain = findings.frame.where("digest IS NULL").drop("digest")
+    repeats = (_confirmed_repeats(problem, values, findings) for problem, values in keys.items())
+    problems = stack([certain, *repeats]).groupBy("problem").sum("rows").collect()
+    if problems:
+        raise IntegrityError("; ".join(f"{problem} ({rows} rows)" for problem, rows in sorted(problems)))
+
+
+def _with_digest(table: DataFrame, key: str) -> DataFrame:
+    return table.selectExpr(f"{key} AS value", f"if({key} IS NULL, NULL, {KEY_DIGEST}({key})) AS digest")
+
+
+def _shared_digests(problem: str, values: DataFrame) -> DataFrame:
+    shared = values.groupBy("digest").count().where("count > 1 OR digest IS NULL")
+    return shared.selectExpr(f"{quoted(problem)} AS problem", "count AS rows", "digest")
+
+
+def _confirmed_repeats(problem: str, values: DataFrame, findings: Stored) -> DataFrame:
+    digests = findings.frame.where(F.col("problem") == problem).select("digest")
+    suspects = SkewedKey(values, ["digest"]).join(values, digests, "left_semi", findings.rows)
+    repeated = suspects.groupBy("value").count().where("count > 1")
+    return repeated.selectExpr(f"{quoted(problem)} AS problem", "count AS rows")
+
+
+def _broken_rules(tables: Mapping[str, DataFrame]) -> Iterator[DataFrame]:
+    def finding(rows: DataFrame, problem: str, count: str) -> DataFrame:
+        return rows.selectExpr(f"{problem} AS problem", f"{count} AS rows", "bigint(NULL) AS digest")
+
+    for name in tables.keys() & DOMAINS.keys():
+        broken = domain_violations(tables[name], DOMAINS[name]).where("violations > 0")
+        yield finding(broken, f"concat('{name}.', column_name, ' breaks ', rule_name)", "violations")
     for child, column, parent, parent_column in FOREIGN_KEYS:
         if child in tables and parent in tables:
             orphans = missing_parents(tables[child], column, tables[parent], parent_column)
-            problem = f"'{child}.{column} is not in {parent}' AS problem"
-            findings.append(orphans.selectExpr(problem, "child_rows AS rows"))
-    problems = stack(findings).groupBy("problem").sum("rows").collect() if findings else []
-    if problems:
-        raise IntegrityError("; ".join(f"{problem} ({rows} rows)" for problem, rows in sorted(problems)))
+            yield finding(orphans, f"'{child}.{column} is not in {parent}'", "child_rows")

@@ -135,6 +135,14 @@ def test_every_planted_violation_is_named(built):
     ]
 
 
+def test_keys_that_only_share_a_digest_pass_but_a_null_key_fails(built, monkeypatch):
+    monkeypatch.setattr(integrity, "KEY_DIGEST", "length")
+    mart = built.read(FEATURES)
+    integrity.enforce({FEATURES: mart})
+    with pytest.raises(integrity.IntegrityError, match=r"repeated or null \(1 rows\)"):
+        integrity.enforce({FEATURES: mart.withColumn("customer_id", F.expr("if(monetary = 850, NULL, customer_id)"))})
+
+
 def test_a_failed_check_leaves_the_published_tables_alone(built):
     twins = raw_payments(payment(amount=10.0), payment(amount=10.0000001))
     with pytest.raises(integrity.IntegrityError, match="source_hash"):
