@@ -8,12 +8,12 @@ from argparse import Namespace
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerloom.operators import features, segments
 from ledgerloom.operators.integrity import IntegrityError
-from ledgerloom.operators.modeling import in_days
 from ledgerloom.plans import exporting, loading, publishing, refresh, training, upkeep
+from ledgerloom.plans.options import SCORINGS, THRESHOLDS, Options, daily_facts
 from ledgerloom.queries.catalog import all_queries
 from ledgerloom.schemas import ACCOUNTS, DERIVED_TABLES, FACTS, SEGMENTS
 from ledgerloom.session import build_session
@@ -23,8 +23,6 @@ from ledgerloom.sources.warehouse import CSV, MissingTable, Warehouse
 from ledgerloom.streaming import alerts, ingest, totals
 from ledgerloom.streaming.runner import read_csv_landing, read_feed
 
-THRESHOLDS = {"tile": features.tile_threshold, "quantile": features.quantile_threshold}
-SCORINGS = {"tile": segments.tile_scores, "quantile": segments.quantile_scores}
 FEED_JOBS = {
     "stage-payments": ingest.stage_payments,
     "load-star": ingest.load_star,
@@ -41,8 +39,9 @@ FEED_JOBS = {
 def run_refresh(spark: SparkSession, args: Namespace) -> None:
     """Rebuild staging, the star schema, both marts and the five reports from payment files."""
     warehouse = Warehouse(spark, args.warehouse)
+    options = Options(args.threshold, args.scoring, args.steps_per_day, args.source_system)
     job = refresh.load_and_refresh if args.format == "csv" else refresh.refresh
-    _show_counts(job(warehouse, _delivered_payments(spark, args), args.run_id, _refresh_options(args)))
+    _show_counts(job(warehouse, _delivered_payments(spark, args), args.run_id, options))
 
 
 def run_lenient_refresh(spark: SparkSession, args: Namespace) -> None:
@@ -51,24 +50,24 @@ def run_lenient_refresh(spark: SparkSession, args: Namespace) -> None:
 
 
 def run_load(spark: SparkSession, args: Namespace) -> None:
-    """Add a delivery to the star schema, and bring the marts and the monthly totals up to date."""
+    """Add a delivery to the star schema, and bring the marts and the reports up to date."""
     warehouse = Warehouse(spark, args.warehouse)
     _show_counts(loading.load_delivery(warehouse, _delivered_payments(spark, args), args.load_id))
-    upkeep.update_marts(warehouse, _refresh_options(args))
+    upkeep.update_marts_and_reports(warehouse)
 
 
 def run_backfill(spark: SparkSession, args: Namespace) -> None:
     """Store the feature mart as it stood at the end of every month, or of the given months."""
     warehouse = Warehouse(spark, args.warehouse)
-    load = upkeep.backfill_snapshots(warehouse, _daily_facts(warehouse, args), warehouse.read(ACCOUNTS), args.month)
+    load = upkeep.backfill_snapshots(warehouse, daily_facts(warehouse), warehouse.read(ACCOUNTS), args.month)
     _show_counts({load.table: load.rows})
 
 
 def run_summary(spark: SparkSession, args: Namespace) -> None:
     """Publish and print the business summary."""
     warehouse = Warehouse(spark, args.warehouse)
-    payments, customers = warehouse.read(FACTS), warehouse.read(SEGMENTS)
-    print(publishing.publish_business_summary(warehouse, payments, customers, args.currency))
+    payments, segments = warehouse.read(FACTS), warehouse.read(SEGMENTS)
+    print(publishing.publish_business_summary(warehouse, payments, segments, args.currency))
 
 
 def run_export(spark: SparkSession, args: Namespace) -> None:
@@ -127,6 +126,7 @@ def build_parser() -> argparse.ArgumentParser:
     """Describe the commands and their arguments."""
     parser = argparse.ArgumentParser(prog="ledgerloom", description=__doc__)
     parser.add_argument("--master", help="such as local[8]; leave it out under spark-submit")
+    parser.add_argument("--conf", action="append", type=_setting, default=[], metavar="KEY=VALUE", help="for Spark")
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(name: str, run: Callable, *positionals: str, **details) -> argparse.ArgumentParser:
@@ -138,16 +138,16 @@ def build_parser() -> argparse.ArgumentParser:
 
     rebuild = command("refresh", run_refresh, "input", "warehouse")
     rebuild.add_argument("--run-id", help="give the id of a stopped run to carry on from its finished stages")
+    rebuild.add_argument("--threshold", choices=THRESHOLDS, default=Options.threshold, help="where high value starts")
+    rebuild.add_argument("--scoring", choices=SCORINGS, default=Options.scoring, help="with quantile, 5 is always best")
+    rebuild.add_argument("--steps-per-day", type=int, default=Options.steps_per_day, help="24 if a step is an hour")
+    rebuild.add_argument("--source-system", default=Options.source_system, help="recorded with each customer")
     load = command("load", run_load, "input", "warehouse")
     load.add_argument("--load-id", required=True, help="names the delivery; repeating an id adds nothing")
     for sub in (rebuild, load):
         sub.add_argument("--format", choices=("csv", "parquet"), default="csv")
-        sub.add_argument("--threshold", choices=THRESHOLDS, default="tile", help="where high value starts")
-        sub.add_argument("--scoring", choices=SCORINGS, default="tile", help="with quantile, 5 is always best")
     backfill = command("backfill", run_backfill, "warehouse")
     backfill.add_argument("--month", action="append", type=_month, metavar="YYYY-MM")
-    for sub in (rebuild, load, backfill):
-        sub.add_argument("--steps-per-day", type=int, default=1, help="24 if a step is an hour")
 
     command("lenient-refresh", run_lenient_refresh, "input", "exports")
     command("summary", run_summary, "warehouse").add_argument("--currency", default="INR")
@@ -177,8 +177,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("ledgerloom").setLevel(logging.INFO)
     try:
-        args.run(build_session(args.master), args)
-    except (MissingTable, MissingColumn, IntegrityError) as problem:
+        args.run(build_session(args.master, dict(args.conf)), args)
+    except (MissingTable, MissingColumn, IntegrityError, AnalysisException) as problem:
         print(f"ledgerloom: {problem}", file=sys.stderr)
         return 1
     return 0
@@ -188,12 +188,9 @@ def _delivered_payments(spark: SparkSession, args: Namespace) -> DataFrame:
     return read_payment_files(spark.read, args.input) if args.format == "csv" else spark.read.parquet(args.input)
 
 
-def _refresh_options(args: Namespace) -> refresh.RefreshOptions:
-    return refresh.RefreshOptions(THRESHOLDS[args.threshold], SCORINGS[args.scoring], args.steps_per_day)
-
-
-def _daily_facts(warehouse: Warehouse, args: Namespace) -> DataFrame:
-    return in_days(warehouse.read(FACTS), args.steps_per_day)
+def _setting(text: str) -> tuple[str, str]:
+    name, value = text.split("=", 1)
+    return name, value
 
 
 def _month(text: str) -> date:

@@ -91,7 +91,7 @@ def _payments_to_revisit(payments: DataFrame, accounts: DataFrame, old: Basis, n
     def is_high_value(basis: Basis) -> Column:
         return F.coalesce(F.col("amount") >= F.lit(basis.high_value), F.lit(False))
 
-    opened = accounts.where("is_new").selectExpr("account_id", "true AS opened")
+    opened = materialize(accounts.where("is_new").selectExpr("account_id", "true AS opened")).frame
     marked = join_both_accounts(payments, opened, "step", "amount", "isfraud", "is_new", how="left")
     uncounted = F.expr("is_new OR origin_opened OR destination_opened")
     was_recent = F.col("step") >= F.lit(old.as_of_step) - LONG_WINDOW_DAYS

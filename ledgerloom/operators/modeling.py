@@ -11,8 +11,6 @@ from ledgerloom.operators.frames import named
 from ledgerloom.operators.ordering import Ordering, row_number
 from ledgerloom.schemas import BALANCE_COLUMNS, FLAG_COLUMNS
 
-DEFAULT_SOURCE_SYSTEM = "PAYMENT_FEED"
-
 # What the first letter of a name says about a party. Any other party is UNKNOWN.
 CUSTOMER_TYPES = (("RETAIL", "startswith(party, 'C')"), ("MERCHANT", "startswith(party, 'M')"))
 ACCOUNT_TYPES = (("CUSTOMER", "startswith(party, 'C')"), ("MERCHANT", "startswith(party, 'M')"))
@@ -96,8 +94,6 @@ def last_key(table: DataFrame, name: str) -> int:
 
 def in_days(payments: DataFrame, steps_per_day: int) -> DataFrame:
     """Restate ``step`` in days, which all analysis assumes, for a source that counts in finer steps."""
-    if steps_per_day < 1:
-        raise ValueError(f"steps_per_day must be at least 1, not {steps_per_day}")
     if steps_per_day == 1:
         return payments
     return payments.withColumn("step", F.floor(F.col("step") / steps_per_day).cast("int"))

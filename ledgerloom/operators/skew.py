@@ -11,7 +11,7 @@ from ledgerloom.session import shuffle_partitions, slice_rows
 
 # Any key beyond the hottest thousand has under a thousandth of the rows. It is joined unsalted.
 _MAX_HOT_KEYS = 1_000
-_MAX_SLICES = 4_096
+_MAX_SLICES_PER_TASK = 8
 _SAMPLES_PER_SLICE = 50
 _BYTES_PER_VALUE = 24
 
@@ -51,8 +51,8 @@ class SkewedKey:
         """Join ``rows``, whose key is spread like the source's, to ``table``: inner, left, semi or anti.
 
         A table within the broadcast limit is broadcast. Otherwise each hot key's rows are dealt into
-        slices by a hash of their content, which a retried task repeats exactly, and only that key's
-        rows of ``table`` are copied to the slices.
+        slices, and only that key's rows of ``table`` are copied to the slices. A row's slice follows from
+        its content and its partition, so a retried task repeats it and identical rows still spread.
         """
         if how not in ("inner", "left", "left_semi", "left_anti"):
             raise ValueError(f"A salted join cannot be of type {how}")
@@ -62,7 +62,7 @@ class SkewedKey:
             table = table.hint("shuffle_hash")
         if self._slices is None:
             return rows.join(table, self._on, how)
-        dealt = rows.withColumn("_slice", F.pmod(F.hash(*rows.columns), self._slices))
+        dealt = rows.withColumn("_slice", F.pmod(F.hash(F.spark_partition_id(), *rows.columns), self._slices))
         copied = table.withColumn("_slice", F.explode(F.sequence(F.lit(0), self._slices - 1)))
         return dealt.join(copied, [*self._on, "_slice"], how).drop("_slice")
 
@@ -71,13 +71,14 @@ class SkewedKey:
         """The number of slices for a row's key, or None if no key needs more than one."""
         if self._slice_size is None and fits_broadcast(self._source):
             return None
-        size = self._slice_size or slice_rows(self._source.sparkSession)
+        spark = self._source.sparkSession
+        size = self._slice_size or slice_rows(spark)
         fraction = min(1.0, _SAMPLES_PER_SLICE / size)
         key = f"xxhash64({', '.join(self._on)})"
         sampled = self._source.select(*self._on).sample(fraction, seed=0).selectExpr(f"{key} AS key")
         hot = sampled.groupBy("key").count().where(f"count > {2 * size * fraction}")
         slices = {
-            f"{value}L": min(_MAX_SLICES, math.ceil(count / fraction / size))
+            f"{value}L": min(_MAX_SLICES_PER_TASK * shuffle_partitions(spark), math.ceil(count / fraction / size))
             for value, count in hot.orderBy(F.desc("count")).take(_MAX_HOT_KEYS)
         }
         if not slices:

@@ -11,6 +11,7 @@ from ledgerloom.functions.literals import array_literal, quoted
 from ledgerloom.operators import changes, cleaning, modeling
 from ledgerloom.operators.frames import stack
 from ledgerloom.operators.integrity import UNIQUE_KEYS
+from ledgerloom.plans.options import Options
 from ledgerloom.plans.stages import dimension_tables
 from ledgerloom.schemas import ACCOUNTS, CUSTOMERS, FACTS
 from ledgerloom.session import concurrently
@@ -91,7 +92,7 @@ def _draft_additions(warehouse: Warehouse, table: str, validated: DataFrame, loa
     elif table == FACTS:
         rows = _new_facts(warehouse.read(FACTS), cleaning.accepted(validated))
     else:
-        delivered = dimension_tables(modeling.parties(cleaning.accepted(validated)))[table]
+        delivered = dimension_tables(modeling.parties(cleaning.accepted(validated)), Options.of(warehouse))[table]
         rows = _new_members(warehouse, table, delivered, load_id)
     return warehouse.draft(table, rows, load_id, replaces_table=False)
 

@@ -1,13 +1,15 @@
 """The stages of a refresh. Each replaces its tables only after their checks pass, and returns its loads."""
 
 from collections.abc import Callable, Mapping
+from dataclasses import asdict
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from ledgerloom.operators import cleaning, integrity, modeling, profiling, reports
-from ledgerloom.operators.features import Threshold, customer_features, tile_threshold
-from ledgerloom.operators.segments import Scoring, customer_segments, tile_scores
+from ledgerloom.operators.features import customer_features
+from ledgerloom.operators.segments import customer_segments
+from ledgerloom.plans.options import SCORINGS, THRESHOLDS, Options, daily_facts
 from ledgerloom.schemas import ACCOUNTS, CUSTOMERS, FACTS, FEATURES, RAW, REJECTS, SEGMENTS, STAGING
 from ledgerloom.session import concurrently
 from ledgerloom.sources.scratch import materialize
@@ -54,44 +56,41 @@ def stage_payments(warehouse: Warehouse, raw: DataFrame, run_id: str | None = No
     return replace_checked(warehouse, staging_tables(raw), run_id)
 
 
-def dimension_tables(parties: DataFrame, source_system: str = modeling.DEFAULT_SOURCE_SYSTEM) -> dict[str, DataFrame]:
+def dimension_tables(parties: DataFrame, options: Options = Options()) -> dict[str, DataFrame]:
     """Describe parties as rows of both dimensions, with their audit columns."""
     return {
-        CUSTOMERS: modeling.with_audit_columns(modeling.customer_dimension(parties), source_system),
+        CUSTOMERS: modeling.with_audit_columns(modeling.customer_dimension(parties), options.source_system),
         ACCOUNTS: modeling.with_audit_columns(modeling.account_dimension(parties)),
     }
 
 
-def build_star(
-    warehouse: Warehouse, run_id: str | None = None, source_system: str = modeling.DEFAULT_SOURCE_SYSTEM
-) -> list[Load]:
-    """Replace both dimensions and then the fact table, from the staging table."""
+def build_star(warehouse: Warehouse, run_id: str | None = None, options: Options = Options()) -> list[Load]:
+    """Replace both dimensions and then the fact table, from the staging table, and store the options with them."""
     staged = warehouse.read(STAGING)
     parties = materialize(modeling.parties(staged)).frame
     facts = modeling.with_unique_key(modeling.with_audit_columns(modeling.payment_facts(staged)), "transaction_sk")
-    return replace_checked(warehouse, {**dimension_tables(parties, source_system), FACTS: facts}, run_id)
+    star = {**dimension_tables(parties, options), FACTS: facts}
+    return warehouse.replace_all(star, run_id, audit=integrity.enforce, notes=asdict(options))
 
 
 def build_features(
-    warehouse: Warehouse,
-    payments: DataFrame,
-    accounts: DataFrame,
-    run_id: str | None = None,
-    threshold: Threshold = tile_threshold,
+    warehouse: Warehouse, payments: DataFrame, accounts: DataFrame, run_id: str | None = None
 ) -> list[Load]:
     """Replace the feature mart."""
-    return replace_checked(warehouse, {FEATURES: customer_features(payments, accounts, threshold)}, run_id)
+    features = customer_features(payments, accounts, THRESHOLDS[Options.of(warehouse).threshold])
+    return replace_checked(warehouse, {FEATURES: features}, run_id)
 
 
-def build_segments(warehouse: Warehouse, run_id: str | None = None, scoring: Scoring = tile_scores) -> list[Load]:
+def build_segments(warehouse: Warehouse, run_id: str | None = None) -> list[Load]:
     """Replace the segment mart, from the feature mart."""
+    scoring = SCORINGS[Options.of(warehouse).scoring]
     segments = customer_segments(warehouse.read(FEATURES), scoring, warehouse.row_count(FEATURES))
     return replace_checked(warehouse, {SEGMENTS: segments}, run_id)
 
 
-def deliver_reports(warehouse: Warehouse, payments: DataFrame, run_id: str | None = None) -> list[Load]:
-    """Replace the five standing reports, from the payments and the marts."""
-    inputs = {FACTS: payments, FEATURES: warehouse.read(FEATURES), SEGMENTS: warehouse.read(SEGMENTS)}
+def deliver_reports(warehouse: Warehouse, run_id: str | None = None) -> list[Load]:
+    """Replace the five standing reports, from the fact table and the marts."""
+    inputs = {FACTS: daily_facts(warehouse), FEATURES: warehouse.read(FEATURES), SEGMENTS: warehouse.read(SEGMENTS)}
 
     def deliver(name: str, report: Callable[[DataFrame], DataFrame], source: str) -> Load:
         return warehouse.replace(name, report(inputs[source]), run_id)

@@ -19,8 +19,8 @@ from ledgerloom.operators.frames import named, stack
 from ledgerloom.operators.history import monthly_features
 from ledgerloom.operators.modeling import in_days
 from ledgerloom.operators.reports import monthly_totals
-from ledgerloom.plans.refresh import RefreshOptions
-from ledgerloom.plans.stages import build_segments, replace_checked
+from ledgerloom.plans.options import THRESHOLDS, Options
+from ledgerloom.plans.stages import build_segments, deliver_reports, replace_checked
 from ledgerloom.schemas import ACCOUNTS, FACTS, FEATURES
 from ledgerloom.sources.warehouse import LOAD_COLUMN, Load, Warehouse
 
@@ -31,22 +31,23 @@ SNAPSHOTS = "mart_customer_feature_snapshots"
 _CHANGE_KINDS = (("INSERTED", "bool_and(added)"), ("UPDATED", "bool_or(added)"))
 
 
-def update_marts(warehouse: Warehouse, options: RefreshOptions = RefreshOptions()) -> None:
-    """Bring both customer marts and the monthly totals up to date, under the options of the last refresh."""
-    update_features(warehouse, options)
-    build_segments(warehouse, scoring=options.scoring)
-    update_monthly_totals(warehouse, options)
+def update_marts_and_reports(warehouse: Warehouse) -> None:
+    """Bring both customer marts, the monthly totals and the five reports up to date with the star schema."""
+    update_features(warehouse)
+    build_segments(warehouse)
+    update_monthly_totals(warehouse)
+    deliver_reports(warehouse)
 
 
-def update_features(warehouse: Warehouse, options: RefreshOptions = RefreshOptions()) -> Load:
+def update_features(warehouse: Warehouse) -> Load:
     """Update known customers and insert new ones in the feature mart, or build it if there is none.
 
     The as-of date and the threshold move with every load, so every row is written again. The work saved
     is the join of all history with the accounts, which the stored tallies stand in for.
     """
-    backlog = _Backlog(warehouse, TALLIES, (FACTS, ACCOUNTS), options.steps_per_day)
+    backlog = _Backlog(warehouse, TALLIES, (FACTS, ACCOUNTS))
     payments, accounts = backlog.rows(FACTS), backlog.rows(ACCOUNTS)
-    basis = Basis.of(payments, options.threshold)
+    basis = Basis.of(payments, THRESHOLDS[Options.of(warehouse).threshold])
     if backlog.before:
         tallies = revised_tallies(warehouse.read(TALLIES), payments, accounts, Basis.from_notes(backlog.before), basis)
     else:
@@ -55,12 +56,12 @@ def update_features(warehouse: Warehouse, options: RefreshOptions = RefreshOptio
     return replace_checked(warehouse, {FEATURES: features_of(basis.attach(warehouse.read(TALLIES)))})[0]
 
 
-def update_monthly_totals(warehouse: Warehouse, options: RefreshOptions = RefreshOptions()) -> DataFrame:
+def update_monthly_totals(warehouse: Warehouse) -> DataFrame:
     """Add newly booked payments to the stored totals of their own months, however late they came.
 
     Only touched months are written. Returns every month with what was added and its ``change_kind``.
     """
-    backlog = _Backlog(warehouse, MONTHLY_TOTALS, (FACTS,), options.steps_per_day)
+    backlog = _Backlog(warehouse, MONTHLY_TOTALS, (FACTS,))
     parts = [monthly_totals(backlog.rows(FACTS).where("is_new")).withColumn("added", F.lit(True))]
     if backlog.before:
         parts.append(warehouse.read(MONTHLY_TOTALS).withColumn("added", F.lit(False)))
@@ -100,10 +101,11 @@ class _Backlog:
     ``before`` are its notes, or empty if it must start over. ``after`` are the notes to store once it has caught up.
     """
 
-    def __init__(self, warehouse: Warehouse, derived: str, sources: Sequence[str], steps_per_day: int):
+    def __init__(self, warehouse: Warehouse, derived: str, sources: Sequence[str]):
+        steps_per_day = Options.of(warehouse).steps_per_day
         self._warehouse = warehouse
         self.after = {"steps_per_day": steps_per_day} | {name: warehouse.latest_load(name).number for name in sources}
-        notes = next((load.notes for load in reversed(warehouse.loads(derived))), {})
+        notes = warehouse.notes(derived)
         only_added_to = all(notes.get(name) in {load.number for load in warehouse.loads(name)} for name in sources)
         self.before = notes if only_added_to and notes["steps_per_day"] == steps_per_day else {}
 

@@ -144,9 +144,11 @@ class Warehouse:
         tables: Mapping[str, DataFrame],
         load_id: str | None = None,
         audit: Callable[[dict[str, DataFrame]], None] | None = None,
+        notes: Mapping[str, object] | None = None,
     ) -> list[Load]:
         """Write several tables side by side and publish them in order, unless ``audit`` raises on what was written."""
-        drafts = concurrently(self.spark, *(partial(self.draft, name, rows, load_id) for name, rows in tables.items()))
+        writes = (partial(self.draft, name, rows, load_id, notes=notes) for name, rows in tables.items())
+        drafts = concurrently(self.spark, *writes)
         if audit:
             audit({draft.table: self.read_load(draft) for draft in drafts})
         return [self.publish(draft) for draft in drafts]
@@ -167,8 +169,8 @@ class Warehouse:
     def compact(self, table: str) -> Load:
         """Rewrite a table that many small loads have built as one load, which remembers their ids."""
         loads = self._required_loads(table)
-        last = loads[-1]
-        merged = self.draft(table, self.read(table), key=last.key, partition_by=last.partition_by, notes=last.notes)
+        layout = {"key": loads[-1].key, "partition_by": loads[-1].partition_by, "notes": self.notes(table)}
+        merged = self.draft(table, self.read(table), **layout)
         return self.publish(replace(merged, load_ids=[name for load in loads for name in load.load_ids]))
 
     def loads(self, table: str) -> list[Load]:
@@ -192,6 +194,10 @@ class Warehouse:
         """Return the load that was published last."""
         return self._required_loads(table)[-1]
 
+    def notes(self, table: str) -> dict:
+        """Return what jobs have noted with a table's current loads, later notes over earlier ones."""
+        return {name: value for load in self.loads(table) for name, value in load.notes.items()}
+
     def read(self, table: str, with_load: bool = False) -> DataFrame:
         """Read a table. ``with_load`` adds each row's load number; a filter on it skips whole folders."""
         loads = self._required_loads(table)

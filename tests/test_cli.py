@@ -3,7 +3,7 @@
 import pytest
 
 from ledgerloom.cli import main
-from ledgerloom.schemas import FACTS, PAYMENT_COLUMNS, RAW, SEGMENTS
+from ledgerloom.schemas import FACTS, PAYMENT_COLUMNS, RAW
 from tests.support import payment
 
 
@@ -26,7 +26,7 @@ def test_refresh_then_load_then_summarise(tmp_path, delivered, warehouse, capsys
     assert main(["load", later, warehouse.root, "--load-id", "later"]) == 0
     assert main(["summary", warehouse.root, "--currency", "EUR"]) == 0
     assert main(["export", warehouse.root, str(tmp_path / "exports"), "--tables", FACTS]) == 0
-    assert (warehouse.row_count(FACTS), warehouse.row_count(SEGMENTS)) == (3, 4)
+    assert (warehouse.row_count(FACTS), warehouse.row_count("report_pareto_ranking")) == (3, 4)
     assert "3 payments moved EUR 30.00" in capsys.readouterr().out
     assert list((tmp_path / "exports" / FACTS).glob("*/*.csv"))
 

@@ -7,8 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerloom.operators import integrity, modeling
-from ledgerloom.operators.segments import quantile_scores
-from ledgerloom.plans import publishing, refresh, stages
+from ledgerloom.plans import publishing, refresh, stages, upkeep
+from ledgerloom.plans.options import Options
 from ledgerloom.schemas import ACCOUNTS, CUSTOMERS, FACTS, FEATURES, RAW, REJECTS, SEGMENTS, STAGING
 from ledgerloom.sources.warehouse import MissingTable, Stopped, Warehouse
 from tests.support import payment, raw_payments, rows_of
@@ -163,11 +163,21 @@ def test_a_restart_keeps_finished_stages_and_ignores_the_unfinished_table(spark,
     assert rows_of(warehouse.read(SEGMENTS)) == rows_of(built.read(SEGMENTS))
 
 
-def test_hourly_steps_and_quantile_scores(built, warehouse):
+def test_hourly_steps_and_quantile_scores_hold_for_later_updates_too(built, warehouse):
     hourly = raw_payments(*(row | {"step": 24 * row["step"] + 23} for row in LEDGER))
-    refresh.refresh(warehouse, hourly, options=refresh.RefreshOptions(scoring=quantile_scores, steps_per_day=24))
+    refresh.refresh(warehouse, hourly, options=Options(scoring="quantile", steps_per_day=24))
     assert rows_of(warehouse.read(FEATURES)) == rows_of(built.read(FEATURES))
     assert by_name(warehouse, SEGMENTS, "m_score")["C3"] == (5,)
+    refreshed = rows_of(warehouse.read(SEGMENTS))
+    warehouse.compact(FACTS)
+    upkeep.update_marts_and_reports(warehouse)
+    assert rows_of(warehouse.read(SEGMENTS)) == refreshed
+
+
+@pytest.mark.parametrize("mistake", [{"scoring": "best"}, {"threshold": "95"}, {"steps_per_day": 0}])
+def test_bad_options_are_refused_before_any_work(mistake):
+    with pytest.raises(ValueError, match=next(iter(mistake))):
+        Options(**mistake)
 
 
 def test_audit_columns_take_a_given_load_time(spark):

@@ -25,9 +25,13 @@ def test_same_rows_as_a_plain_join(sides, how):
 
 
 @pytest.mark.usefixtures("as_if_large")
-def test_no_task_gets_most_of_the_hot_key(spark, sides):
+@pytest.mark.parametrize("identical", [False, True])
+def test_no_task_gets_most_of_the_hot_key(spark, sides, identical):
+    rows, lookup = sides
+    if identical:
+        rows = spark.range(3000, numPartitions=50).selectExpr("if(id % 3 = 0, 'hot', string(id)) AS key")
     with settings_applied(spark, {"spark.sql.adaptive.enabled": "false"}):
-        joined = join_skewed(*sides, ["key"]).withColumn("task", F.spark_partition_id())
+        joined = join_skewed(rows, lookup, ["key"]).withColumn("task", F.spark_partition_id())
         shares = [row["count"] for row in joined.where("key = 'hot'").groupBy("task").count().collect()]
     assert max(shares) < 0.4 * sum(shares)
 
