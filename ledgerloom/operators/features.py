@@ -7,15 +7,17 @@ Features are made in two steps. ``tally`` reduces legs to totals that can be add
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from decimal import ROUND_CEILING, Decimal
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.dates import step_date
 from ledgerloom.functions.numeric import MONEY, MONEY_TOTAL, count_ratio, ratio
-from ledgerloom.operators.activity import legs
+from ledgerloom.operators.activity import last_step, legs
 from ledgerloom.operators.frames import named
 from ledgerloom.operators.ordering import Ordering, tile_ends
+from ledgerloom.session import concurrently
 
 # The trailing windows reach this many days back from the as-of date, and include both ends.
 SHORT_WINDOW_DAYS = 7
@@ -143,5 +145,17 @@ def features_of(tallies: DataFrame) -> DataFrame:
 
 def customer_features(payments: DataFrame, accounts: DataFrame, threshold: Threshold = tile_threshold) -> DataFrame:
     """Build one row of features per customer. A payment counts for both sides, so value sums to twice the volume."""
-    basis = Basis.of(payments, threshold)
-    return features_of(basis.attach(tally(basis.attach(measured_legs(payments, accounts)))))
+    basis, measured = concurrently(
+        payments.sparkSession, partial(Basis.of, payments, threshold), partial(measured_legs, payments, accounts)
+    )
+    return _features_on(basis, measured)
+
+
+def activity_features(payments: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Build all features but ``high_value_ratio``, which saves the search for its threshold."""
+    basis = Basis(last_step(payments), high_value=None)
+    return _features_on(basis, measured_legs(payments, accounts)).drop("high_value_ratio")
+
+
+def _features_on(basis: Basis, measured: DataFrame) -> DataFrame:
+    return features_of(basis.attach(tally(basis.attach(measured))))

@@ -68,8 +68,10 @@ class Ordering:
         return rows.selectExpr("* EXCEPT (_key, _range)", "explode(array(_range)) AS _range")
 
     def only_ranges(self, ranges: Iterable[int]) -> DataFrame:
-        """Return the rows of some ranges, with their ``_range``."""
-        return self.ranged.where(f"array_contains({array_literal(sorted(set(ranges)), 'int')}, _range)")
+        """Return the rows of some ranges, with their ``_range``. Most others fall to a plain test in the scan."""
+        chosen = sorted(set(ranges))
+        nearby = self.ranged.where(" OR ".join(map(self._first_key_bounds, chosen)))
+        return nearby.where(f"array_contains({array_literal(chosen, 'int')}, _range)")
 
     def running_sums(self, **sums: RunningSum) -> DataFrame:
         """Add the named running sums to every row, in one shuffle.
@@ -179,6 +181,15 @@ class Ordering:
     def _fence_at(self, index: str) -> str:
         return f"get({self._key_array(self._fences)}, {index})"
 
+    def _first_key_bounds(self, index: int) -> str:
+        """Write the condition that a row's first key lies between the fences around a range."""
+        bounds = (
+            f"{self._keys[0]} {comparison} {self._key_array([self._fences[fence]])}[0].k0"
+            for comparison, fence in ((">=", index - 1), ("<=", index))
+            if 0 <= fence < len(self._fences)
+        )
+        return " AND ".join(bounds) or "true"
+
     def _shares_keys(self, fence: str, count: int) -> str:
         """Write the condition that a row has the same first ``count`` keys as a fence."""
         return " AND ".join(f"{key} = {fence}.k{index}" for index, key in enumerate(self._keys[:count])) or "true"

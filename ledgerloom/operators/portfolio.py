@@ -13,7 +13,7 @@ from ledgerloom.operators.frames import named
 from ledgerloom.operators.ordering import Ordering, RunningSum
 from ledgerloom.operators.reports import PARETO_SHARE
 from ledgerloom.operators.segments import customer_segments, quantile_scores, segment_label, tile_scores
-from ledgerloom.operators.skew import SkewedKey
+from ledgerloom.operators.skew import SkewedKey, join_skewed
 from ledgerloom.session import concurrently
 from ledgerloom.sources.scratch import materialize
 
@@ -128,7 +128,7 @@ def _customers_by(customers: DataFrame, *labels: str) -> DataFrame:
 def _per_account(accounts: DataFrame, segments: DataFrame, column: str) -> DataFrame:
     """Give each account its holder's value of ``column``. One holder may have very many accounts."""
     holdings = accounts.select("account_id", "customer_id")
-    labelled = SkewedKey(holdings, ["customer_id"]).join(holdings, segments.select("customer_id", column))
+    labelled = join_skewed(holdings, segments.select("customer_id", column), ["customer_id"])
     return labelled.select("account_id", column)
 
 

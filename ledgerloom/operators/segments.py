@@ -46,8 +46,10 @@ DORMANCY_BUCKETS = (("NOT_DORMANT", DORMANCY_DAYS), ("DORMANT_91_180", 180), ("D
 LAST_DORMANCY_BUCKET = "DORMANT_365_PLUS"
 
 RFM_MEASURES = ("recency_days", "frequency", "monetary")
-SCORE_COLUMNS = ("customer_id", *RFM_MEASURES, "r_score", "f_score", "m_score", "rfm_score_total")
+SCORE_COLUMNS = ("r_score", "f_score", "m_score", "rfm_score_total")
 SEGMENT_COLUMNS = (
+    "customer_id",
+    *RFM_MEASURES,
     *SCORE_COLUMNS,
     "fraud_rate",
     "avg_txn_amount",

@@ -4,8 +4,9 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerloom.operators.features import customer_features
+from ledgerloom.operators.features import activity_features, customer_features
 from ledgerloom.operators.portfolio import segments_from_payments
+from ledgerloom.operators.segments import RFM_MEASURES
 from ledgerloom.sources.inputs import Inputs
 from ledgerloom.sources.scratch import Stored, materialize, scratch_path
 from ledgerloom.sources.warehouse import Warehouse
@@ -23,6 +24,12 @@ def booked_features(inputs: Inputs) -> Stored:
     return materialize(customer_features(inputs.payments, inputs.accounts))
 
 
+def booked_rfm(inputs: Inputs, *extra_columns: str) -> Stored:
+    """Compute and store just recency, frequency and value, and any other named features that need no threshold."""
+    features = activity_features(inputs.payments, inputs.accounts)
+    return materialize(features.select("customer_id", *RFM_MEASURES, *extra_columns))
+
+
 def booked_segments(inputs: Inputs) -> DataFrame:
     """Segment the customers of the booked tables."""
     return segments_from_payments(inputs.payments, inputs.accounts)

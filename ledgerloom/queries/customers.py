@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.operators import activity, features, history, monitoring, portfolio, segments
 from ledgerloom.plans import stages, upkeep
-from ledgerloom.queries.common import booked_features, trial_warehouse
+from ledgerloom.queries.common import booked_features, booked_rfm, trial_warehouse
 from ledgerloom.schemas import FEATURES, SEGMENTS
 from ledgerloom.sources.inputs import Inputs
 
@@ -37,14 +37,14 @@ def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score customers by equal-count fifths, on which the most frequent and the most valuable get 1."""
-    mart = booked_features(Inputs(spark, data_dir))
-    return segments.tile_scores(mart.frame, mart.rows).select(*segments.SCORE_COLUMNS)
+    mart = booked_rfm(Inputs(spark, data_dir))
+    return segments.tile_scores(mart.frame, mart.rows)
 
 
 def rfm_scores_quantile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score customers by quantiles of their rank, on which 5 is always best."""
-    mart = booked_features(Inputs(spark, data_dir))
-    return segments.quantile_scores(mart.frame, mart.rows).select(*segments.SCORE_COLUMNS)
+    mart = booked_rfm(Inputs(spark, data_dir))
+    return segments.quantile_scores(mart.frame, mart.rows)
 
 
 def compare_segment_scoring(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.operators import estimates, exploration
-from ledgerloom.operators.features import customer_features
-from ledgerloom.operators.segments import SCORE_COLUMNS
-from ledgerloom.queries.common import booked_features
+from ledgerloom.operators.features import activity_features
+from ledgerloom.queries.common import booked_rfm
 from ledgerloom.sources.inputs import Inputs
 
 
@@ -26,18 +25,18 @@ def amount_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the distributions of customer frequency, value and recency in 60 bins each."""
-    return exploration.customer_histograms(booked_features(Inputs(spark, data_dir)).frame)
+    return exploration.customer_histograms(booked_rfm(Inputs(spark, data_dir)).frame)
 
 
 def rfm_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the correlation matrix of customer recency, frequency and value."""
     inputs = Inputs(spark, data_dir)
-    return exploration.correlation_matrix(customer_features(inputs.payments, inputs.accounts))
+    return exploration.correlation_matrix(activity_features(inputs.payments, inputs.accounts))
 
 
 def scatter_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draw a repeatable sample of 200,000 customers for plotting frequency against value."""
-    mart = booked_features(Inputs(spark, data_dir))
+    mart = booked_rfm(Inputs(spark, data_dir))
     return exploration.scatter_sample(mart.frame, rows=mart.rows)
 
 
@@ -58,10 +57,10 @@ def approx_top_receivers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score customers against estimated quintiles, so that equal values score alike and 5 is always best."""
-    return estimates.cut_point_scores(booked_features(Inputs(spark, data_dir)).frame).select(*SCORE_COLUMNS)
+    return estimates.cut_point_scores(booked_rfm(Inputs(spark, data_dir)).frame)
 
 
 def approx_pareto_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the share of value held by the top 1%, 2% and so on of customers."""
     inputs = Inputs(spark, data_dir)
-    return estimates.pareto_curve(customer_features(inputs.payments, inputs.accounts))
+    return estimates.pareto_curve(activity_features(inputs.payments, inputs.accounts))

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerloom.models import anomalies, clusters, customers, fraud, volume
 from ledgerloom.operators.activity import split_by_time
 from ledgerloom.plans import training
-from ledgerloom.queries.common import booked_features, trial_warehouse
+from ledgerloom.queries.common import booked_rfm, trial_warehouse
 from ledgerloom.sources.inputs import Inputs
 
 
@@ -34,7 +34,7 @@ def customer_value_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn five customer groups from recency, frequency and value."""
-    return clusters.cluster_customers(booked_features(Inputs(spark, data_dir)).frame)
+    return clusters.cluster_customers(booked_rfm(Inputs(spark, data_dir)).frame)
 
 
 def payment_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,16 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.operators import portfolio, reports, summary
-from ledgerloom.operators.features import customer_features
+from ledgerloom.operators.features import activity_features, customer_features
 from ledgerloom.operators.segments import customer_segments, risk_band
 from ledgerloom.plans import publishing
-from ledgerloom.queries.common import booked_features, booked_segments, trial_warehouse
+from ledgerloom.queries.common import booked_features, booked_rfm, booked_segments, trial_warehouse
 from ledgerloom.sources.inputs import Inputs
 
 
 def pareto_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank all customers by value, and mark those who make up the first 80% of it."""
-    return reports.pareto_ranking(booked_features(Inputs(spark, data_dir)).frame)
+    return reports.pareto_ranking(booked_rfm(Inputs(spark, data_dir)).frame)
 
 
 def monthly_trends(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,7 +38,7 @@ def dormant_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dormant_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every dormant customer, ranked by value within its dormancy bucket."""
-    return reports.dormant_customers(booked_features(Inputs(spark, data_dir)).frame)
+    return reports.dormant_customers(booked_rfm(Inputs(spark, data_dir), "txns_30d", "net_flow").frame)
 
 
 def segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +53,7 @@ def risk_band_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pareto_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say how few customers hold 80% of all value, and how much the leading fifth holds."""
-    return summary.concentration_summary(booked_features(Inputs(spark, data_dir)).frame)
+    return summary.concentration_summary(booked_rfm(Inputs(spark, data_dir)).frame)
 
 
 def risk_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +64,7 @@ def risk_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def dormant_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the share and the value of dormant customers."""
     inputs = Inputs(spark, data_dir)
-    return summary.dormancy_summary(customer_features(inputs.payments, inputs.accounts))
+    return summary.dormancy_summary(activity_features(inputs.payments, inputs.accounts))
 
 
 def transaction_summary(spark: SparkSession, data_dir: str) -> DataFrame:
