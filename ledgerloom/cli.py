@@ -87,7 +87,8 @@ def run_explore(spark: SparkSession, args: Namespace) -> None:
 
 def run_show(spark: SparkSession, args: Namespace) -> None:
     """Print the first rows of a warehouse table."""
-    Warehouse(spark, args.warehouse).read(args.table).show(truncate=False)
+    rows = Warehouse(spark, args.warehouse).read(args.table)
+    (rows.orderBy(args.order_by) if args.order_by else rows).show(truncate=False)
 
 
 def run_compact(spark: SparkSession, args: Namespace) -> None:
@@ -153,7 +154,7 @@ def build_parser() -> argparse.ArgumentParser:
     command("summary", run_summary, "warehouse").add_argument("--currency", default="INR")
     command("export", run_export, "warehouse", "exports").add_argument("--tables", nargs="+", default=DERIVED_TABLES)
     command("explore", run_explore, "exports")
-    command("show", run_show, "warehouse", "table")
+    command("show", run_show, "warehouse", "table").add_argument("--order-by", metavar="COLUMN")
     command("compact", run_compact, "warehouse", "table")
 
     stream = command("stream", run_stream, "landing", "warehouse")

@@ -1,10 +1,12 @@
 """Recognising fraud from what a payment itself shows, so that a score never depends on other payments."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.literals import quoted
-from ledgerloom.models.linear import LinearModel, fit_classifier
+from ledgerloom.models.linear import LinearModel, Term, fit_classifier
 from ledgerloom.operators.frames import named
 
 HELD_OUT_DAYS = 90
@@ -14,38 +16,52 @@ REASONS_PER_PAYMENT = 3
 _IS_OUTFLOW = "transaction_type <> 'CASH_IN'"
 _MOVES_MONEY_AWAY = "transaction_type IN ('TRANSFER', 'CASH_OUT')"
 
-# Each feature with its expression, and what it says about a payment on which it is above or below average.
+
+class Feature(NamedTuple):
+    """An expression on a fact, and what it says about a payment on which it is above or below average."""
+
+    expression: str
+    when_high: str
+    when_low: str
+
+
 FEATURES = {
-    "transfer": ("transaction_type = 'TRANSFER'", "It is a transfer", "It is not a transfer"),
-    "cash_out": ("transaction_type = 'CASH_OUT'", "It is a cash-out", "It is not a cash-out"),
-    "size": ("log1p(greatest(amount, 0))", "The amount is large", "The amount is small"),
-    "share_of_balance": (
+    "transfer": Feature("transaction_type = 'TRANSFER'", "It is a transfer", "It is not a transfer"),
+    "cash_out": Feature("transaction_type = 'CASH_OUT'", "It is a cash-out", "It is not a cash-out"),
+    "size": Feature("log1p(greatest(amount, 0))", "The amount is large", "The amount is small"),
+    "share_of_balance": Feature(
         f"if({_IS_OUTFLOW} AND amount > 0, amount / double(greatest(oldbalanceorg, amount)), 0)",
         "It takes much of the sender's balance",
         "It takes little of the sender's balance",
     ),
-    "empties_sender": (
+    "empties_sender": Feature(
         f"{_MOVES_MONEY_AWAY} AND newbalanceorig = 0",
         "It empties the sender's account",
         "The sender keeps a balance",
     ),
-    "empty_receiver": (
+    "empty_receiver": Feature(
         "transaction_type <> 'PAYMENT' AND oldbalancedest = 0",
         "The receiving account was empty",
         "The receiving account was not empty",
     ),
-    "share_of_receiver": (
+    "share_of_receiver": Feature(
         "if(transaction_type = 'TRANSFER' AND amount > 0, amount / double(greatest(newbalancedest, amount)), 0)",
         "It makes up much of the receiver's balance",
         "It makes up little of the receiver's balance",
     ),
-    "whole_hundreds": ("amount % 100 = 0", "The amount is in whole hundreds", "The amount is not in whole hundreds"),
+    "whole_hundreds": Feature(
+        "amount % 100 = 0",
+        "The amount is in whole hundreds",
+        "The amount is not in whole hundreds",
+    ),
 }
 
+_REASON_TYPE = "struct<pull: double, feature: string, reason: string, feature_value: double, typical_value: double>"
+
 
 def train(payments: DataFrame) -> LinearModel:
     """Learn the probability of fraud from labelled facts. The source's own alarm is not a feature."""
-    return fit_classifier(payments, {name: expression for name, (expression, *_) in FEATURES.items()}, "isfraud = 1")
+    return fit_classifier(payments, {name: feature.expression for name, feature in FEATURES.items()}, "isfraud = 1")
 
 
 def score(model: LinearModel, payments: DataFrame, *columns: str) -> DataFrame:
@@ -63,16 +79,8 @@ def explain(
 
     ``odds_factor`` is how many times a reason multiplies the odds of fraud against an average payment.
     """
-    entries = ["struct(0D AS pull, '' AS feature, 0D AS feature_value, 0D AS typical_value, '' AS reason)"]
-    for term in model.terms:
-        _, above, below = FEATURES[term.name]
-        value = f"double({term.expression})"
-        entries.append(f"""struct(
-            {term.contribution()} AS pull, '{term.name}' AS feature,
-            {value} AS feature_value, {term.mean}D AS typical_value,
-            if({value} > {term.mean}D, {quoted(above)}, {quoted(below)}) AS reason
-        )""")
-    strongest = f"slice(sort_array(array({', '.join(entries)}), false), 1, {reasons})"
+    entries = f"CAST(array({', '.join(map(_reason, model.terms))}) AS array<{_REASON_TYPE}>)"
+    strongest = f"slice(sort_array({entries}, false), 1, {reasons})"
     return (
         score(model, payments, "*")
         .where(F.col("fraud_probability") >= min_probability)
@@ -91,3 +99,9 @@ def explain(
             "exp(entry.pull) AS odds_factor",
         )
     )
+
+
+def _reason(term: Term) -> str:
+    feature, value, mean = FEATURES[term.name], f"double({term.expression})", f"{term.mean}D"
+    wording = f"if({value} > {mean}, {quoted(feature.when_high)}, {quoted(feature.when_low)})"
+    return f"struct({term.contribution()}, {quoted(term.name)}, {wording}, {value}, {mean})"
