@@ -19,6 +19,7 @@ from ledgerloom.schemas import ACCOUNTS, DERIVED_TABLES, FACTS, SEGMENTS
 from ledgerloom.session import build_session
 from ledgerloom.sources.csv_files import read_lines, read_payment_files
 from ledgerloom.sources.exports import MissingColumn
+from ledgerloom.sources.inputs import read_payment_table
 from ledgerloom.sources.warehouse import CSV, MissingTable, Warehouse
 from ledgerloom.streaming import alerts, ingest, totals
 from ledgerloom.streaming.runner import read_csv_landing, read_feed
@@ -186,7 +187,9 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def _delivered_payments(spark: SparkSession, args: Namespace) -> DataFrame:
-    return read_payment_files(spark.read, args.input) if args.format == "csv" else spark.read.parquet(args.input)
+    if args.format == "csv":
+        return read_payment_files(spark.read, args.input)
+    return read_payment_table(spark, args.input)
 
 
 def _setting(text: str) -> tuple[str, str]:

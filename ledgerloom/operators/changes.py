@@ -16,12 +16,12 @@ from ledgerloom.sources.scratch import materialize
 def narrowed_to(stored: DataFrame, delivery: DataFrame, key: str) -> DataFrame:
     """Prepare a large stored table for a join on ``key`` with a stored delivery.
 
-    If the delivery's keys can be broadcast, rows that match none of them are dropped during the scan.
+    If the digests of the delivery's keys can be broadcast, rows that match none are dropped during the scan.
     """
-    keys = delivery.select(key)
-    if fits_broadcast(stored) or not fits_broadcast(keys):
+    digests = delivery.select(F.xxhash64(key).alias("_digest"))
+    if fits_broadcast(stored) or not fits_broadcast(digests):
         return stored
-    return stored.join(F.broadcast(keys), key, "left_semi")
+    return stored.join(F.broadcast(digests), F.xxhash64(key) == F.col("_digest"), "left_semi")
 
 
 def absent_rows(delivery: DataFrame, stored: DataFrame, key: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The six input tables of a data folder."""
+"""Parquet input: the six tables of a data folder, or payments that another system wrote."""
 
 from dataclasses import dataclass
 from functools import cached_property
@@ -17,6 +17,12 @@ INPUT_SCHEMAS = {
 }
 
 
+def read_payment_table(spark: SparkSession, path: str) -> DataFrame:
+    """Read payments from Parquet by column name, whatever their numeric types; what does not fit becomes null."""
+    casts = (f"try_cast({name} AS {data_type}) AS {name}" for name, data_type in schemas.PAYMENT_FIELDS.items())
+    return spark.read.parquet(path).selectExpr(*casts)
+
+
 @dataclass(frozen=True)
 class Inputs:
     """A folder that holds each table as ``<name>.parquet``, a file or a folder of files."""

@@ -90,9 +90,13 @@ def checkpoint(frame: DataFrame, **totals: str) -> Stored:
 
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
-    """Cache a result for the actions of a ``with`` block. Lost partitions are computed again."""
+    """Cache a result for a ``with`` block, at once, so that joins are planned on its true size.
+
+    The lineage stays, and a lost partition is computed again.
+    """
     frame.persist()
     try:
+        frame.count()
         yield frame
     finally:
         frame.unpersist()

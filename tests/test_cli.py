@@ -1,5 +1,7 @@
 """The command line, from CSV files to a warehouse, exports and charts."""
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from ledgerloom.cli import main
@@ -22,8 +24,9 @@ def delivered(tmp_path):
 
 def test_refresh_then_load_then_summarise(tmp_path, delivered, warehouse, capsys):
     assert main(["refresh", delivered, warehouse.root]) == 0
-    later = write_csv(tmp_path / "later", payment(1), payment(201, sender="C3"))
-    assert main(["load", later, warehouse.root, "--load-id", "later"]) == 0
+    later = str(tmp_path / "later.parquet")
+    pq.write_table(pa.Table.from_pylist([payment(1), payment(201, sender="C3")]), later)
+    assert main(["load", later, warehouse.root, "--load-id", "later", "--format", "parquet"]) == 0
     assert main(["summary", warehouse.root, "--currency", "EUR"]) == 0
     assert main(["export", warehouse.root, str(tmp_path / "exports"), "--tables", FACTS]) == 0
     assert (warehouse.row_count(FACTS), warehouse.row_count("report_pareto_ranking")) == (3, 4)

@@ -4,13 +4,13 @@ from datetime import date
 
 import pytest
 
-from ledgerloom.operators import integrity
+from ledgerloom.operators import changes, integrity
 from ledgerloom.operators.features import customer_features
 from ledgerloom.operators.reports import monthly_totals
 from ledgerloom.plans import loading, upkeep
 from ledgerloom.schemas import ACCOUNT_SCHEMA, ACCOUNTS, CUSTOMER_SCHEMA, CUSTOMERS, FACTS, FEATURES
 from ledgerloom.sources.warehouse import Stopped, Warehouse
-from tests.support import LOADED_AT, fact, facts, payment, raw_payments, rows_of, table
+from tests.support import LOADED_AT, fact, facts, payment, plan_of, raw_payments, rows_of, table
 
 # The ids that the name C1 hashes to are held under another name.
 TAKEN_CUSTOMER, TAKEN_ACCOUNT = "CU_AB861DC170DC2E43", "AC_AB861DC170DC2E43"
@@ -59,6 +59,19 @@ def test_a_stopped_load_is_finished_without_doubling_anything(spark, star, stop_
     assert star.read(loading.QUARANTINE).count() == star.read(loading.conflicts_table(CUSTOMERS)).count() == 1
 
 
+def test_a_small_delivery_is_matched_during_the_scan_of_a_large_table(spark):
+    stored = spark.range(2_000_000).selectExpr("string(id) AS key")
+    absent = changes.absent_rows(table("key string", [("7",), ("new",)]), stored, "key")
+    assert "LeftSemi, BuildRight" in plan_of(absent)
+    assert rows_of(absent) == [("new",)]
+
+
+def test_of_two_new_names_with_one_id_only_the_first_is_free():
+    schema = "id string, name string"
+    members = changes.new_members(table(schema, [("x", "b"), ("x", "a")]), table(schema, []), "id", "name")
+    assert rows_of(members) == [("x", "a", False), ("x", "b", True)]
+
+
 def test_derived_tables_follow_loads_and_compaction(inputs, warehouse):
     def update_and_compare():
         upkeep.update_features(warehouse)
