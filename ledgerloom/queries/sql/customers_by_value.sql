@@ -2,4 +2,4 @@
 SELECT *, count(*) OVER downwards AS place, sum(monetary) OVER downwards AS so_far,
     count(*) OVER () AS customers, sum(monetary) OVER () AS total
 FROM {{ customer_segments }}
-WINDOW downwards AS (ORDER BY -monetary, customer_id)
+WINDOW downwards AS (ORDER BY monetary DESC, customer_id)

@@ -1,5 +1,6 @@
 -- The dormant customers of the segment mart, with their bucket.
 SELECT *,
-    'DORMANT_' || if(recency_days > 365, '365_PLUS', if(recency_days > 180, '181_365', '91_180')) AS dormant_bucket
+    if(recency_days > 365, 'DORMANT_365_PLUS', if(recency_days > 180, 'DORMANT_181_365', 'DORMANT_91_180'))
+        AS dormant_bucket
 FROM {{ customer_segments }}
 WHERE recency_days > 90 AND txns_30d = 0

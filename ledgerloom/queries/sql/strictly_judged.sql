@@ -15,11 +15,11 @@ SELECT tidy.*, coalesce(
     if(step + amount + oldbalanceorg + newbalanceorig + oldbalancedest + newbalancedest + isfraud IS NULL
        OR tidy.type || nullif(nameorig, '') || nullif(namedest, '') IS NULL, 'MISSING_CRITICAL', NULL),
     if(on_sender IS NULL, 'INVALID_TYPE', NULL),
-    if(sign(amount) < 1, 'NON_POSITIVE_AMOUNT', NULL),
-    if(list_min([oldbalanceorg, newbalanceorig, oldbalancedest, newbalancedest]) < 0, 'NEGATIVE_BALANCE', NULL),
+    if(amount <= 0, 'NON_POSITIVE_AMOUNT', NULL),
+    if(least(oldbalanceorg, newbalanceorig, oldbalancedest, newbalancedest) < 0, 'NEGATIVE_BALANCE', NULL),
     if(nameorig = namedest, 'SAME_SENDER_RECEIVER', NULL),
     if(oldbalanceorg + on_sender * amount < 0, 'INSUFFICIENT_FUNDS', NULL),
-    if(abs(oldbalanceorg + on_sender * amount - newbalanceorig) > 1e-6, 'SENDER_BALANCE_MISMATCH', NULL),
-    if(checks_receiver AND abs(oldbalancedest + amount - newbalancedest) > 1e-6, 'RECEIVER_BALANCE_MISMATCH', NULL)
+    if(abs(oldbalanceorg + on_sender * amount - newbalanceorig) > 0.000001, 'SENDER_BALANCE_MISMATCH', NULL),
+    if(checks_receiver AND abs(oldbalancedest + amount - newbalancedest) > 0.000001, 'RECEIVER_BALANCE_MISMATCH', NULL)
 ) AS reject_reason
 FROM tidy LEFT JOIN effects ON tidy.type = effects.type

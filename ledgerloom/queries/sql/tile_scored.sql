@@ -2,8 +2,8 @@
 SELECT *, r_score + f_score + m_score AS rfm_score_total
 FROM (
     SELECT *,
-        [5, 4, 3, 2, 1][ntile(5) OVER (ORDER BY recency_days, customer_id)] AS r_score,
-        (ntile(5) OVER (ORDER BY -frequency, customer_id))::INTEGER AS f_score,
-        (ntile(5) OVER (ORDER BY -monetary, customer_id))::INTEGER AS m_score
+        6 - (ntile(5) OVER (ORDER BY recency_days, customer_id))::INTEGER AS r_score,
+        (ntile(5) OVER (ORDER BY frequency DESC, customer_id))::INTEGER AS f_score,
+        (ntile(5) OVER (ORDER BY monetary DESC, customer_id))::INTEGER AS m_score
     FROM features
 )

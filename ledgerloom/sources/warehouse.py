@@ -24,6 +24,7 @@ from ledgerloom.sources.scratch import counted
 log = logging.getLogger(__name__)
 
 LOAD_COLUMN = "load"
+CHANGES_BEFORE_COMPACTION = 50
 _MANIFEST = "_manifest.json"
 
 
@@ -159,8 +160,16 @@ class Warehouse:
         return done or self.publish(self.draft(table, frame, load_id, replaces_table=False, **layout))
 
     def upsert(self, table: str, frame: DataFrame, key: Sequence[str], load_id: str | None = None, **layout) -> Load:
-        """Write only changed rows; they supersede all earlier rows with the same ``key``."""
-        return self.append(table, frame, load_id, key=key, **layout)
+        """Write only changed rows; they supersede all earlier rows with the same ``key``.
+
+        Once the changes are many and outweigh the rows that they amend, the table is compacted. That keeps
+        reading cheap, at no more than three times the writing.
+        """
+        written = self.append(table, frame, load_id, key=key, **layout)
+        base, *changes = self.loads(table)
+        if len(changes) >= CHANGES_BEFORE_COMPACTION and sum(load.rows for load in changes) >= base.rows:
+            self.compact(table)
+        return written
 
     def replace_partitions(self, table: str, frame: DataFrame, partition_by: str) -> Load:
         """Replace the partitions that ``frame`` has rows for, and leave the others as they are."""

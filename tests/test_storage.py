@@ -47,6 +47,14 @@ def test_an_upsert_supersedes_all_rows_of_its_keys(warehouse):
     assert warehouse.row_count("t") == 3
 
 
+def test_many_upserts_compact_themselves(warehouse, monkeypatch):
+    monkeypatch.setattr("ledgerloom.sources.warehouse.CHANGES_BEFORE_COMPACTION", 2)
+    for batch in (1, 2, 3, 1):
+        warehouse.upsert("t", pairs(("a", batch)), ["key"], f"batch-{batch}")
+    assert [load.rows for load in warehouse.loads("t")] == [1]
+    assert rows_of(warehouse.read("t")) == [("a", 3)]
+
+
 def test_one_partition_can_be_replaced_alone(warehouse):
     warehouse.replace("t", pairs(("a", 1), ("a", 2), ("b", 3)), partition_by="key")
     warehouse.replace_partitions("t", pairs(("a", 4)), "key")
