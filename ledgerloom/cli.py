@@ -86,10 +86,10 @@ def run_explore(spark: SparkSession, args: Namespace) -> None:
     exploration.headline_figures().show(vertical=True, truncate=False)
 
 
-def run_show(spark: SparkSession, args: Namespace) -> None:
-    """Print the first rows of a warehouse table."""
-    rows = Warehouse(spark, args.warehouse).read(args.table)
-    (rows.orderBy(args.order_by) if args.order_by else rows).show(truncate=False)
+def run_sql(spark: SparkSession, args: Namespace) -> None:
+    """Run Spark SQL on the warehouse's tables, and print the first rows or write them all."""
+    Warehouse(spark, args.warehouse).create_views()
+    _deliver(spark.sql(args.statement), args.output)
 
 
 def run_compact(spark: SparkSession, args: Namespace) -> None:
@@ -117,11 +117,7 @@ def run_stream(spark: SparkSession, args: Namespace) -> None:
 
 def run_query(spark: SparkSession, args: Namespace) -> None:
     """Run a query on a folder of input tables, and print its first rows or write them all."""
-    result = all_queries()[args.name](spark, args.data)
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        result.show(truncate=False)
+    _deliver(all_queries()[args.name](spark, args.data), args.output)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -155,7 +151,6 @@ def build_parser() -> argparse.ArgumentParser:
     command("summary", run_summary, "warehouse").add_argument("--currency", default="INR")
     command("export", run_export, "warehouse", "exports").add_argument("--tables", nargs="+", default=DERIVED_TABLES)
     command("explore", run_explore, "exports")
-    command("show", run_show, "warehouse", "table").add_argument("--order-by", metavar="COLUMN")
     command("compact", run_compact, "warehouse", "table")
 
     stream = command("stream", run_stream, "landing", "warehouse")
@@ -169,7 +164,8 @@ def build_parser() -> argparse.ArgumentParser:
     query = command("query", run_query, epilog=f"queries:\n{listing}", formatter_class=as_written)
     query.add_argument("name", choices=all_queries(), metavar="name")
     query.add_argument("data")
-    query.add_argument("--output", help="a new folder for the result, as Parquet")
+    for sub in (query, command("sql", run_sql, "warehouse", "statement")):
+        sub.add_argument("--output", help="a new folder for the result, as Parquet")
     return parser
 
 
@@ -201,6 +197,13 @@ def _month(text: str) -> date:
     return date.fromisoformat(f"{text}-01")
 
 
+def _deliver(result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
+    else:
+        result.show(truncate=False)
+
+
 def _show_counts(counts: Mapping[str, int]) -> None:
     for table, rows in counts.items():
         print(f"{rows:>15,}  {table}")

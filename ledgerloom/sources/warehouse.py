@@ -216,6 +216,12 @@ class Warehouse:
             rows = rows.withColumn("_age", F.rank().over(newest_first)).where("_age = 1").drop("_age")
         return rows if with_load else rows.drop(LOAD_COLUMN)
 
+    def create_views(self) -> None:
+        """Offer every published table, as it stands now, to Spark SQL under its name."""
+        for table in self._files.names_in(self.root):
+            if self.loads(table):
+                self.read(table).createOrReplaceTempView(table)
+
     def row_count(self, table: str) -> int:
         """Count a table's rows; the manifests know unless later loads supersede earlier rows."""
         loads = self._required_loads(table)

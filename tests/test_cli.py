@@ -42,10 +42,11 @@ def test_lenient_refresh_then_explore(tmp_path, delivered, capsys):
     assert "180 chart_customer_histograms" in printed and "tx_source | staging transactions | 3" in printed
 
 
-def test_streaming_the_same_folder_twice_loads_it_once(delivered, warehouse):
+def test_streaming_the_same_folder_twice_loads_it_once(delivered, warehouse, capsys):
     for _ in range(2):
         assert main(["stream", delivered, warehouse.root, "--job", "append-raw"]) == 0
-    assert warehouse.row_count(RAW) == 3
+    assert main(["sql", warehouse.root, f"SELECT concat(count(*), ' lines') FROM {RAW}"]) == 0
+    assert "|3 lines" in capsys.readouterr().out
 
 
 def test_a_query_can_be_written_out(spark, data_dir, tmp_path):
@@ -54,5 +55,5 @@ def test_a_query_can_be_written_out(spark, data_dir, tmp_path):
 
 
 def test_a_missing_table_is_a_plain_error(warehouse, capsys):
-    assert main(["show", warehouse.root, FACTS]) == 1
+    assert main(["summary", warehouse.root]) == 1
     assert "no published table fact_transaction" in capsys.readouterr().err
