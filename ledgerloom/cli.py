@@ -15,7 +15,7 @@ from ledgerloom.operators.integrity import IntegrityError
 from ledgerloom.plans import exporting, loading, publishing, refresh, training, upkeep
 from ledgerloom.plans.options import SCORINGS, THRESHOLDS, Options, daily_facts
 from ledgerloom.queries.catalog import all_queries
-from ledgerloom.schemas import ACCOUNTS, DERIVED_TABLES, FACTS, SEGMENTS
+from ledgerloom.schemas import ACCOUNTS, DERIVED_TABLES, FACTS, FEATURES, SEGMENTS
 from ledgerloom.session import build_session
 from ledgerloom.sources.csv_files import read_lines, read_payment_files
 from ledgerloom.sources.exports import MissingColumn
@@ -103,7 +103,7 @@ def run_stream(spark: SparkSession, args: Namespace) -> None:
     """Run a streaming job on a landing folder, resuming where it last stopped."""
     warehouse = Warehouse(spark, args.warehouse)
     if args.job == "watchlist-hits":
-        alerts.publish_watched_names(warehouse, warehouse.read(ACCOUNTS), warehouse.read(SEGMENTS))
+        alerts.publish_watched_names(warehouse, warehouse.read(ACCOUNTS), warehouse.read(FEATURES))
     if args.job == "append-raw":
         job = ingest.append_raw(read_csv_landing(spark, args.landing), warehouse)
     elif args.job == "fraud-scores":

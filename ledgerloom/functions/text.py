@@ -30,12 +30,12 @@ def parse_double(text: str) -> Column:
 
 def parse_whole(text: str, data_type: str) -> Column:
     """Read a whole number that fits ``data_type``, also one written ``12.0`` or ``1E3``, else null."""
-    exact = f"try_cast({text} AS decimal(38,19))"
+    whole = f"get(filter(array(try_cast({text} AS decimal(38,19))), exact -> exact = floor(exact)), 0)"
     return F.expr(f"""
         CASE WHEN {text} RLIKE {_DIGITS} THEN try_cast({text} AS {data_type})
              WHEN {text} RLIKE {_ZERO} THEN CAST(0 AS {data_type})
              WHEN {text} RLIKE {_NUMBER} AND abs(try_cast({text} AS double)) BETWEEN 1 AND 1e19
-                  AND {exact} = floor({exact}) THEN try_cast({exact} AS {data_type})
+                  THEN try_cast({whole} AS {data_type})
         END""")
 
 

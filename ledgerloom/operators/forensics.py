@@ -109,7 +109,7 @@ def transfer_cashout_pairs(payments: DataFrame) -> DataFrame:
 
 
 def watchlist_counterparties(
-    payments: DataFrame, accounts: DataFrame, segments: DataFrame, top: int = TOP_COUNTERPARTIES
+    payments: DataFrame, accounts: DataFrame, features: DataFrame, top: int = TOP_COUNTERPARTIES
 ) -> DataFrame:
     """Give each watched customer's ``top`` counterparties by value, and whether they are watched too.
 
@@ -117,7 +117,7 @@ def watchlist_counterparties(
     ahead of the last shuffle, so a watched merchant with very many payers does not skew the ranking.
     """
     holdings = accounts.select("account_id", "customer_id")
-    watched = watched_customers(segments).selectExpr("customer_id", "true AS listed")
+    watched = watched_customers(features).selectExpr("customer_id", "true AS listed")
     holders = materialize(join_skewed(holdings, watched, ["customer_id"], "left").fillna({"listed": False})).frame
     sides = join_both_accounts(payments, holders, "amount", "isfraud").selectExpr(
         """stack(2,

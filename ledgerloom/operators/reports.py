@@ -11,13 +11,13 @@ from ledgerloom.functions.dates import step_month
 from ledgerloom.functions.numeric import MONEY_TOTAL, count_ratio, money_sum, ratio
 from ledgerloom.operators.frames import named
 from ledgerloom.operators.ordering import Ordering, RunningSum, row_number
-from ledgerloom.operators.segments import IS_DORMANT, composite_risk_score, dormancy_bucket
+from ledgerloom.operators.segments import IS_DORMANT, SEGMENT_RULES, composite_risk_score, dormancy_bucket, risk_band
 
 # The share of all value that the leading customers are measured against.
 PARETO_SHARE = "0.8"
 
-# Who is on the risk watchlist.
-IS_WATCHED = "risk_band IN ('HIGH', 'MEDIUM') OR segment_label = 'HIGH_RISK'"
+# Who is on the risk watchlist. HIGH_RISK is the first segment rule, so it is known without any score.
+IS_WATCHED = f"risk_band IN ('HIGH', 'MEDIUM') OR {dict(SEGMENT_RULES)['HIGH_RISK']}"
 
 
 def ranked_by_value(customers: DataFrame) -> DataFrame:
@@ -105,10 +105,10 @@ def segment_contribution(segments: DataFrame) -> DataFrame:
     )
 
 
-def watched_customers(segments: DataFrame) -> DataFrame:
+def watched_customers(features: DataFrame) -> DataFrame:
     """List who is on the watchlist, with band and score, for jobs that don't need anyone's standing."""
     score = composite_risk_score().cast("decimal(9,6)").alias("composite_risk_score")
-    return segments.where(IS_WATCHED).select("customer_id", "risk_band", score)
+    return features.withColumn("risk_band", risk_band()).where(IS_WATCHED).select("customer_id", "risk_band", score)
 
 
 def risk_watchlist(segments: DataFrame, rows: int | None = None) -> DataFrame:

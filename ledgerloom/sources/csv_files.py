@@ -139,10 +139,13 @@ def _split(line: str, names: Sequence[str]) -> Column:
 
 
 def _with_fields(frame: DataFrame, line: str, width: int) -> DataFrame:
-    """Add ``fields``: the first ``width`` fields of a line, as an array."""
+    """Add ``fields``: the first ``width`` fields of a line, as an array.
+
+    The one-row explode keeps a later filter from taking a copy of the parser for every field that it uses.
+    """
     names = [f"field_{index}" for index in range(width)]
     as_array = F.expr(f"array({', '.join(f'fields.{name}' for name in names)})")
-    return frame.withColumn("fields", _split(line, names)).withColumn("fields", as_array)
+    return frame.withColumn("fields", F.explode(F.array(_split(line, names)))).withColumn("fields", as_array)
 
 
 def _position_of(header_names: Sequence[str]) -> str:
