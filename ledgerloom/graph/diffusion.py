@@ -57,7 +57,8 @@ def account_influence(
     accounts = materialize(profiles.withColumn("node", F.monotonically_increasing_id()))
     even_share = 1 / max(1, accounts.rows)
     links = materialize(_influence_links(payments, accounts.frame, damping, even_share)).frame
-    base = payments.sparkSession.sql(f"SELECT {_COMMON}L AS node, {even_share}D AS value")
+    common_node = payments.sparkSession.range(_COMMON, _COMMON + 1, numPartitions=1)
+    base = common_node.selectExpr("id AS node", f"{even_share}D AS value")
     relayed = diffuse(links.where("passed_on"), base, start=base, iterations=iterations - 1)
     state = diffuse(links, base, start=relayed, iterations=min(1, iterations))
     common = state.where(f"node = {_COMMON}").collect()[0].value

@@ -1,4 +1,4 @@
-"""Shared fixtures: one local Spark session, the sample data, and settings that mimic a large cluster."""
+"""Shared fixtures: one local Spark session that refuses cross joins, sample data and a fresh warehouse."""
 
 import os
 from pathlib import Path
@@ -17,6 +17,7 @@ def spark():
     jvm_options = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
     settings = {
         "spark.sql.shuffle.partitions": "8",
+        "spark.sql.crossJoin.enabled": "false",
         "spark.driver.memory": "6g",
         "spark.driver.extraJavaOptions": jvm_options,
     }
