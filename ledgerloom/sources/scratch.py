@@ -7,7 +7,6 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import cache
 from typing import Any
 from uuid import uuid4
 
@@ -18,6 +17,8 @@ from ledgerloom.sources.files import Files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_WORKING_FOLDERS: dict[tuple[str, str], str] = {}
+
 
 @dataclass(frozen=True)
 class Stored:
@@ -42,14 +43,13 @@ def shared_folder(spark: SparkSession) -> str:
     return folder
 
 
-@cache
-def _run_folder(application_id: str, parent: str) -> str:
-    return Files(SparkSession.active(), parent).make_application_folder(parent, f"ledgerloom-{application_id}")
-
-
 def scratch_path(spark: SparkSession, label: str) -> str:
     """Return an unused path in this application's own working folder, which ends with the application."""
-    return f"{_run_folder(spark.sparkContext.applicationId, shared_folder(spark))}/{label}-{uuid4().hex}"
+    application, parent = spark.sparkContext.applicationId, shared_folder(spark)
+    if (application, parent) not in _WORKING_FOLDERS:
+        folder = Files(spark, parent).make_application_folder(parent, f"ledgerloom-{application}")
+        _WORKING_FOLDERS[application, parent] = folder
+    return f"{_WORKING_FOLDERS[application, parent]}/{label}-{uuid4().hex}"
 
 
 def counted(frame: DataFrame, **totals: str) -> tuple[DataFrame, Observation]:

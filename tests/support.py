@@ -29,7 +29,7 @@ def arrow_table(schema: str, rows: Iterable[Sequence | dict]) -> pa.Table:
 
 
 def table(schema: str, rows: Iterable[Sequence | dict]) -> DataFrame:
-    return SparkSession.active().createDataFrame(arrow_table(schema, rows), StructType.fromDDL(schema))
+    return SparkSession.builder.getOrCreate().createDataFrame(arrow_table(schema, rows), StructType.fromDDL(schema))
 
 
 def write_inputs(folder: Path, **tables: Iterable) -> str:
