@@ -64,6 +64,11 @@ def run_backfill(spark: SparkSession, args: Namespace) -> None:
     _show_counts({load.table: load.rows})
 
 
+def run_predict(spark: SparkSession, args: Namespace) -> None:
+    """Predict churn, customer value and daily volume, save a fraud model, and print that model's path."""
+    print(training.refresh_predictions(Warehouse(spark, args.warehouse)))
+
+
 def run_summary(spark: SparkSession, args: Namespace) -> None:
     """Publish and print the business summary."""
     warehouse = Warehouse(spark, args.warehouse)
@@ -148,6 +153,7 @@ def build_parser() -> argparse.ArgumentParser:
     backfill.add_argument("--month", action="append", type=_month, metavar="YYYY-MM")
 
     command("lenient-refresh", run_lenient_refresh, "input", "exports")
+    command("predict", run_predict, "warehouse")
     command("summary", run_summary, "warehouse").add_argument("--currency", default="INR")
     command("export", run_export, "warehouse", "exports").add_argument("--tables", nargs="+", default=DERIVED_TABLES)
     command("explore", run_explore, "exports")

@@ -1,16 +1,14 @@
 """Predicting which active customers will fall dormant, and how much each will move in the coming quarter."""
 
-from functools import partial
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.functions.dates import step_date
 from ledgerloom.functions.numeric import money_sum
 from ledgerloom.models.linear import fit_classifier, fit_regression
 from ledgerloom.operators.activity import last_step, legs
 from ledgerloom.operators.frames import named
 from ledgerloom.operators.segments import DORMANCY_DAYS
-from ledgerloom.session import concurrently
 from ledgerloom.sources.scratch import materialize
 
 # A customer without a payment for this long after a cutoff has fallen dormant.
@@ -68,24 +66,39 @@ def customer_examples(payments: DataFrame, accounts: DataFrame, cutoff: int) ->
     return active.where(f"cutoff < {cutoff}"), active.where(f"cutoff = {cutoff}")
 
 
+def churn_probability(training: DataFrame) -> Column:
+    """Learn a described customer's probability of falling dormant."""
+    return fit_classifier(training, _FEATURES, "later_legs = 0").probability()
+
+
+def predicted_value(training: DataFrame, churn: Column) -> Column:
+    """Learn what a described customer will move in the next quarter, given its probability of falling dormant.
+
+    Most move nothing, so the value is learned from those who stay and weighted by the chance of staying.
+    Both happen on a logarithmic scale: the result is a typical value, not a mean to be summed.
+    """
+    log_value = fit_regression(training.where("later_legs > 0"), _FEATURES, "log1p(greatest(later_value, 0))")
+    return F.expm1(F.greatest((1 - churn) * log_value.score(), F.lit(0.0)))
+
+
 def predict_churn(payments: DataFrame, accounts: DataFrame, cutoff: int) -> DataFrame:
     """Give each customer active at ``cutoff`` its probability of falling dormant, beside what the data shows."""
     training, current = customer_examples(payments, accounts, cutoff)
-    model = fit_classifier(training, _FEATURES, "later_legs = 0")
-    return current.select("customer_id", *named(became_dormant="later_legs = 0", churn_probability=model.probability()))
+    columns = named(became_dormant="later_legs = 0", churn_probability=churn_probability(training))
+    return current.select("customer_id", *columns)
 
 
 def forecast_value(payments: DataFrame, accounts: DataFrame, cutoff: int) -> DataFrame:
-    """Predict what each customer active at ``cutoff`` will move in the next quarter, beside what the data shows.
-
-    Most move nothing, so one model gives the chance of any payment and another the value if there is one.
-    They are combined on a logarithmic scale: the result is a typical value, not a mean to be summed.
-    """
+    """Predict what each customer active at ``cutoff`` will move in the next quarter, beside what the data shows."""
     training, current = customer_examples(payments, accounts, cutoff)
-    stays, log_value = concurrently(
-        payments.sparkSession,
-        partial(fit_classifier, training, _FEATURES, "later_legs > 0"),
-        partial(fit_regression, training.where("later_legs > 0"), _FEATURES, "log1p(greatest(later_value, 0))"),
-    )
-    expected = F.greatest(stays.probability() * log_value.score(), F.lit(0.0))
-    return current.select("customer_id", *named(actual_value="later_value", predicted_value=F.expm1(expected)))
+    prediction = predicted_value(training, churn_probability(training))
+    return current.select("customer_id", *named(actual_value="later_value", predicted_value=prediction))
+
+
+def outlook(payments: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Make both predictions for the customers who are active today."""
+    today = last_step(payments)
+    training, current = customer_examples(payments, accounts, today)
+    churn = churn_probability(training)
+    columns = named(churn_probability=churn, predicted_value=predicted_value(training, churn))
+    return current.select("customer_id", *columns, step_date("cutoff").alias("as_of_date"))

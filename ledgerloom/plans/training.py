@@ -5,15 +5,19 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame
 
-from ledgerloom.models import customers, fraud
+from ledgerloom.models import customers, fraud, volume
 from ledgerloom.models.linear import LinearModel, classifier_quality
 from ledgerloom.operators.activity import split_by_time
+from ledgerloom.plans.options import daily_facts
+from ledgerloom.schemas import ACCOUNTS
 from ledgerloom.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 FRAUD_QUALITY = "fraud_model_quality"
 CHURN_QUALITY = "churn_model_quality"
+OUTLOOK = "mart_customer_outlook"
+VOLUME_FORECAST = "volume_forecast"
 
 
 def train_fraud_model(warehouse: Warehouse, payments: DataFrame) -> str:
@@ -40,5 +44,18 @@ def backtest_churn_model(warehouse: Warehouse, payments: DataFrame, accounts: Da
     return predictions
 
 
+def refresh_predictions(warehouse: Warehouse) -> str:
+    """Test both classifiers on a warehouse's history, then learn from all of it and look ahead.
+
+    Replaces the quality tables, the customer outlook and the volume forecast; returns the new fraud model's path.
+    """
+    payments, accounts = daily_facts(warehouse), warehouse.read(ACCOUNTS)
+    backtest_fraud_model(warehouse, payments)
+    backtest_churn_model(warehouse, payments, accounts)
+    warehouse.replace(OUTLOOK, customers.outlook(payments, accounts))
+    warehouse.replace(VOLUME_FORECAST, volume.forecast_daily_volume(payments, held_out_days=0).drop("actual_count"))
+    return train_fraud_model(warehouse, payments)
+
+
 def _record(warehouse: Warehouse, table: str, quality: DataFrame) -> None:
     log.info("%s: %s", table, warehouse.read_load(warehouse.replace(table, quality)).first().asDict())

@@ -112,6 +112,16 @@ def test_payments_after_the_cutoff_change_no_prediction(inputs, predict):
     assert predictions(inputs.payments.where("step <= 600")) == pytest.approx(predictions(inputs.payments), rel=1e-7)
 
 
+def test_predictions_for_the_days_to_come_are_published(spark, inputs, warehouse):
+    warehouse.replace_all(inputs.star)
+    assert LinearModel.load(spark, training.refresh_predictions(warehouse)).terms
+    outlook, ahead = frame_of(warehouse.read(training.OUTLOOK)), frame_of(warehouse.read(training.VOLUME_FORECAST))
+    active = sql_frame(inputs.folder, "FROM {{ customer_features }} WHERE recency_days <= 90")
+    assert sorted(outlook.customer_id) == sorted(active.customer_id)
+    assert outlook.churn_probability.between(0, 1).all() and (outlook.predicted_value >= 0).all()
+    assert sorted({(day - outlook.as_of_date[0]).days for day in ahead.txn_date}) == list(range(1, 29))
+
+
 def test_clusters_are_tight_and_settled(spark, large_data_dir):
     found = frame_of(predicting.customer_clusters(spark, large_data_dir))
     points = np.column_stack([found.recency_days, np.log1p(found.frequency), np.log1p(found.monetary.astype(float))])
