@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from ledgerloom.functions.numeric import money_sum, ratio
+from ledgerloom.functions.numeric import MONEY, money_sum, ratio
 from ledgerloom.operators.activity import PAYMENT_TOTALS, join_both_accounts
 from ledgerloom.operators.features import Basis
 from ledgerloom.operators.frames import named
@@ -20,7 +20,7 @@ CASHOUT_DAYS = 7
 CASHOUT_CELL = ("account", "day_block", "amount_band")
 IS_CASHED_OUT = f"""
     cashout_step - transfer_step BETWEEN 0 AND {CASHOUT_DAYS}
-    AND cashout_amount BETWEEN {CASHOUT_SHARE} * transfer_amount AND transfer_amount
+    AND cashout_amount BETWEEN least_cashout AND transfer_amount
 """
 
 TOP_COUNTERPARTIES = 3
@@ -62,15 +62,16 @@ def cashout_sides(moves: DataFrame) -> tuple[DataFrame, DataFrame]:
         return f"floor(({step}) / {CASHOUT_DAYS + 1})"
 
     def band(amount: str) -> str:
-        return f"floor(log(1.12, 1 + double(ceil({amount} * 100))))"
+        return f"floor(log(1.12, 1 + double({amount}) * 100))"
 
     def side(payment_type: str, name: str, account: str) -> DataFrame:
         renamed = (f"{column} AS {name}_{column}" for column in moves.columns)
         return moves.where(f"type = '{payment_type}' AND amount >= 0").selectExpr(f"{account} AS account", *renamed)
 
     blocks = f"sequence({block('transfer_step')}, {block(f'transfer_step + {CASHOUT_DAYS}L')})"
-    bands = f"sequence({band(f'{CASHOUT_SHARE} * transfer_amount')}, {band('transfer_amount')})"
-    transfers = side("TRANSFER", "transfer", "receiver").selectExpr("*", f"explode({blocks}) AS day_block")
+    bands = f"sequence({band('least_cashout')}, {band('transfer_amount')})"
+    least = f"CAST(ceil({CASHOUT_SHARE} * transfer_amount, 2) AS {MONEY}) AS least_cashout"
+    transfers = side("TRANSFER", "transfer", "receiver").selectExpr("*", least, f"explode({blocks}) AS day_block")
     cashouts = side("CASH_OUT", "cashout", "sender").selectExpr("*", f"{block('cashout_step')} AS day_block")
     return (
         transfers.selectExpr("*", f"explode({bands}) AS amount_band"),
