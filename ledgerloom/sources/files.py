@@ -18,6 +18,10 @@ class Files:
         """Tell whether a file or folder is there."""
         return self._system.exists(self._path(path))
 
+    def qualified(self, path: str) -> str:
+        """Return a path in full, with its file system, as other libraries and other machines need it."""
+        return self._system.makeQualified(self._path(path)).toString()
+
     def names_in(self, folder: str) -> list[str]:
         """List the names directly inside a folder; a missing folder holds none."""
         if not self.exists(folder):
