@@ -1,8 +1,8 @@
 """What the exact queries compute, stated in the plainest SQL (DuckDB's dialect), with no regard for scale.
 
-The tests hold the Spark code to these statements. In a file of the ``sql`` folder, ``{{ name }}``
-stands for another file as a subquery, and ``{{ ratio(a; b; precision; scale) }}`` for the exact
-quotient rounded half away from zero.
+The tests hold the Spark code to these statements, which are not installed with the package. In a file
+of the ``sql`` folder, ``{{ name }}`` stands for another file as a subquery, and
+``{{ ratio(a; b; precision; scale) }}`` for the exact quotient rounded half away from zero.
 """
 
 import re

@@ -1,5 +1,9 @@
 -- A customer for every name among the `staged` payments, without audit columns.
 SELECT customer_id,
     account_number AS external_party_ref,
-    replace(account_type, 'CUSTOMER', 'RETAIL') AS customer_type
+    CASE
+        WHEN account_number LIKE 'C%' THEN 'RETAIL'
+        WHEN account_number LIKE 'M%' THEN 'MERCHANT'
+        ELSE 'UNKNOWN'
+    END AS customer_type
 FROM {{ accounts_of_staged }}

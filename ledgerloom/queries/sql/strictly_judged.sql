@@ -7,19 +7,23 @@ WITH tidy AS (
         coalesce(isflaggedfraud, 0) AS isflaggedfraud
     )
     FROM {{ finite_payments }}
-), effects(type, on_sender, checks_receiver) AS (
-    VALUES ('PAYMENT', -1, false), ('TRANSFER', -1, true), ('CASH_OUT', -1, false), ('DEBIT', -1, false),
-        ('CASH_IN', 1, true)
 )
-SELECT tidy.*, coalesce(
-    if(step + amount + oldbalanceorg + newbalanceorig + oldbalancedest + newbalancedest + isfraud IS NULL
-       OR tidy.type || nullif(nameorig, '') || nullif(namedest, '') IS NULL, 'MISSING_CRITICAL', NULL),
-    if(on_sender IS NULL, 'INVALID_TYPE', NULL),
-    if(amount <= 0, 'NON_POSITIVE_AMOUNT', NULL),
-    if(least(oldbalanceorg, newbalanceorig, oldbalancedest, newbalancedest) < 0, 'NEGATIVE_BALANCE', NULL),
-    if(nameorig = namedest, 'SAME_SENDER_RECEIVER', NULL),
-    if(oldbalanceorg + on_sender * amount < 0, 'INSUFFICIENT_FUNDS', NULL),
-    if(abs(oldbalanceorg + on_sender * amount - newbalanceorig) > 0.000001, 'SENDER_BALANCE_MISMATCH', NULL),
-    if(checks_receiver AND abs(oldbalancedest + amount - newbalancedest) > 0.000001, 'RECEIVER_BALANCE_MISMATCH', NULL)
-) AS reject_reason
-FROM tidy LEFT JOIN effects ON tidy.type = effects.type
+SELECT *,
+    CASE
+        WHEN step IS NULL OR type IS NULL OR amount IS NULL OR isfraud IS NULL
+            OR nameorig IS NULL OR nameorig = '' OR oldbalanceorg IS NULL OR newbalanceorig IS NULL
+            OR namedest IS NULL OR namedest = '' OR oldbalancedest IS NULL OR newbalancedest IS NULL
+            THEN 'MISSING_CRITICAL'
+        WHEN type NOT IN ('PAYMENT', 'TRANSFER', 'CASH_OUT', 'DEBIT', 'CASH_IN') THEN 'INVALID_TYPE'
+        WHEN amount <= 0 THEN 'NON_POSITIVE_AMOUNT'
+        WHEN oldbalanceorg < 0 OR newbalanceorig < 0 OR oldbalancedest < 0 OR newbalancedest < 0
+            THEN 'NEGATIVE_BALANCE'
+        WHEN nameorig = namedest THEN 'SAME_SENDER_RECEIVER'
+        WHEN type <> 'CASH_IN' AND oldbalanceorg < amount THEN 'INSUFFICIENT_FUNDS'
+        WHEN type <> 'CASH_IN' AND abs(oldbalanceorg - amount - newbalanceorig) > 0.000001
+            OR type = 'CASH_IN' AND abs(oldbalanceorg + amount - newbalanceorig) > 0.000001
+            THEN 'SENDER_BALANCE_MISMATCH'
+        WHEN type IN ('TRANSFER', 'CASH_IN') AND abs(oldbalancedest + amount - newbalancedest) > 0.000001
+            THEN 'RECEIVER_BALANCE_MISMATCH'
+    END AS reject_reason
+FROM tidy
