@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.numeric import money_sum
 from ledgerloom.operators.frames import named
 from ledgerloom.operators.skew import SkewedKey, join_skewed
-from ledgerloom.session import slice_rows
 from ledgerloom.sources.scratch import materialize
 
 
@@ -23,9 +22,9 @@ def connected_components(links: DataFrame) -> DataFrame:
         merges.append(materialize(_nearest_leaders(links, seed=len(merges))).frame)
         remainder = materialize(_between_leaders(links, merges[-1]))
         links = remainder.frame
-        if remainder.rows <= slice_rows(links.sparkSession):
+        if not remainder.rows:
             break
-    leaders = _settle(links)
+    leaders = merges.pop()
     for merge in reversed(merges):
         later = materialize(leaders.selectExpr("node AS leader", "leader AS final_leader")).frame
         followed = join_skewed(merge, later, ["leader"], "left")
@@ -95,26 +94,3 @@ def _between_leaders(links: DataFrame, leaders: DataFrame) -> DataFrame:
         .selectExpr("least(one_leader, other_leader) AS one", "greatest(one_leader, other_leader) AS other")
         .distinct()
     )
-
-
-def _settle(remainder: DataFrame) -> DataFrame:
-    """Resolve what contraction has left, counted to be one task's worth, rather than run many near-empty passes."""
-
-    def union_find(batches):
-        import pyarrow
-
-        parents = {}
-
-        def root(node):
-            while parents.setdefault(node, node) != node:
-                parents[node] = parents[parents[node]]
-                node = parents[node]
-            return node
-
-        for batch in batches:
-            for one, other in zip(batch["one"].to_pylist(), batch["other"].to_pylist()):
-                parents[root(one)] = root(other)
-        if parents:
-            yield pyarrow.record_batch({"node": list(parents), "leader": [root(node) for node in parents]})
-
-    return remainder.coalesce(1).mapInArrow(union_find, "node string, leader string")

@@ -1,8 +1,4 @@
-"""Customer groups learned by k-means from standardised recency, log frequency and log value.
-
-Customers are first counted on a fine grid, whose size does not grow with their number. The
-iterations and restarts then run on the weighted cells instead of on every customer.
-"""
+"""Customer groups learned by k-means from standardised recency, log frequency and log value."""
 
 from collections.abc import Sequence
 from functools import partial
@@ -13,14 +9,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.session import concurrently
-from ledgerloom.sources.scratch import Stored, checkpoint
+from ledgerloom.sources.scratch import checkpoint
 
 CLUSTERS = 5
 
 _AXES = ("double(recency_days)", "log1p(frequency)", "log1p(greatest(monetary, 0))")
-# In standard deviations. Customers who crowd into too few cells are clustered without the grid.
-_CELL_WIDTH = 0.05
-_MIN_CELLS_PER_CLUSTER = 20
 _SEEDS = (1, 2, 3)
 
 
@@ -39,15 +32,10 @@ def _standardised_axes(customers: DataFrame) -> list[str]:
     return [f"({axis} - {mean}D) / {deviation}D" for axis, (mean, deviation, varies) in zip(_AXES, spreads) if varies]
 
 
-def _weighted_points(customers: DataFrame, coordinates: Sequence[str]) -> Stored:
-    points = customers.groupBy(F.expr(f"array({', '.join(coordinates)}) AS point")).count().orderBy("point")
-    return checkpoint(points.select(array_to_vector(F.col("point")).alias("features"), "count"))
-
-
 def _centres(customers: DataFrame, axes: Sequence[str], clusters: int) -> list[list[float]]:
-    points = _weighted_points(customers, [f"rint({axis} / {_CELL_WIDTH}) * {_CELL_WIDTH}" for axis in axes])
-    if points.rows < _MIN_CELLS_PER_CLUSTER * clusters:
-        points = _weighted_points(customers, axes)
+    """Fit on every distinct point, weighted by its customers, and keep the best of a few starts."""
+    distinct = customers.groupBy(F.expr(f"array({', '.join(axes)}) AS point")).count()
+    points = checkpoint(distinct.select(array_to_vector(F.col("point")).alias("features"), "count"))
     starts = [KMeans(k=clusters, seed=seed, weightCol="count", maxIter=60, tol=0.005) for seed in _SEEDS]
     fitted = concurrently(customers.sparkSession, *(partial(start.fit, points.frame) for start in starts))
     best = min(fitted, key=lambda model: model.summary.trainingCost)

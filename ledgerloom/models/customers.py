@@ -14,9 +14,6 @@ from ledgerloom.sources.scratch import materialize
 # A customer without a payment for this long after a cutoff has fallen dormant.
 HORIZON_DAYS = DORMANCY_DAYS + 1
 
-# Training looks at customers this many days before the cutoff. Their whole horizon has passed by then.
-_TRAINING_LAGS = (HORIZON_DAYS, HORIZON_DAYS + 30, HORIZON_DAYS + 60)
-
 _HISTORY = {
     "idle_days": "min(age)",
     "known_days": "max(age)",
@@ -50,9 +47,11 @@ def customer_examples(payments: DataFrame, accounts: DataFrame, cutoff: int) ->
     """Describe the customers who were active at earlier cutoffs, for training, and at ``cutoff``, for scoring.
 
     Each has its history up to its cutoff, and the ``later_legs`` and ``later_value`` of the horizon after it.
-    So nothing after ``cutoff`` reaches a training row or a feature.
+    The earlier cutoffs lie one horizon apart, back to the first payment. So every complete horizon on record
+    gives examples, and nothing after ``cutoff`` reaches a training row or a feature.
     """
-    cutoffs = ", ".join(str(cutoff - lag) for lag in (0, *_TRAINING_LAGS))
+    first_step = payments.selectExpr(f"least(min(step), {cutoff})").first()[0]
+    cutoffs = ", ".join(map(str, range(cutoff, first_step - 1, -HORIZON_DAYS)))
     aged = (
         legs(payments, accounts, "step", "amount")
         .selectExpr("*", f"explode(array({cutoffs})) AS cutoff")

@@ -10,7 +10,9 @@ from ledgerloom.operators.frames import named
 from ledgerloom.sources.scratch import checkpoint
 
 FORECAST_DAYS = 28
-_TRAINING_WEEKS = 20
+# A day weighs (1 + age / 90) ** -4: a quarter ago counts a sixteenth of today, and no day counts nothing.
+_FADE_DAYS = 90
+_FADE_POWER = -4
 
 
 def forecast_daily_volume(
@@ -20,15 +22,18 @@ def forecast_daily_volume(
 
     By default the forecast covers the held-out days and stands beside their ``actual_count``; hold out 0 to
     look into the future. Growth and the weekly pattern are learned from all types together, which steadies
-    the rare ones, and each type keeps its recent share.
+    the rare ones, and each type keeps its share. Every day on record counts, the recent ones most.
     """
-    counts = checkpoint(payments.groupBy("transaction_type", "step").count(), first="min(step)", last="max(step)")
+    counts = checkpoint(payments.groupBy("transaction_type", "step").count(), last="max(step)")
     cutoff = (counts.totals["last"] or 0) - held_out_days
-    window = max(1, min(7 * _TRAINING_WEEKS, cutoff - (counts.totals["first"] or 0) + 1))
-    history = counts.frame.where(f"step <= {cutoff}").selectExpr("*", f"step > {cutoff - window} AS recent")
-    by_day = dict(history.where("recent").groupBy("step").sum("count").collect())
-    shape = relative_forecast(np.array([by_day.get(step, 0) for step in range(cutoff - window + 1, cutoff + 1)]), days)
-    ahead = history.groupBy("transaction_type").agg(F.expr("sum(if(recent, count, 0)) AS recent_count"))
+    history = counts.frame.where(f"step <= {cutoff}")
+    by_day = dict(history.groupBy("step").sum("count").collect())
+    daily = np.array([by_day.get(step, 0) for step in range(min(by_day, default=cutoff), cutoff + 1)])
+    weighted_total = daily @ _weight(np.arange(len(daily))[::-1]) or 1.0
+    shape = relative_forecast(daily, days) * daily.sum() / weighted_total
+    # Decimals add up alike in any order, so that a rerun gives the very same forecast.
+    weighted = (F.col("count") * _weight(cutoff - F.col("step"))).cast("decimal(38,18)")
+    ahead = history.groupBy("transaction_type").agg(F.sum(weighted).alias("weighted_count"))
     ahead = ahead.selectExpr("*", f"posexplode({array_literal(shape.tolist(), 'double')}) AS (day, share)")
     return (
         ahead.withColumn("step", F.col("day") + cutoff + 1)
@@ -36,7 +41,7 @@ def forecast_daily_volume(
         .select(
             step_date().alias("txn_date"),
             "transaction_type",
-            *named(actual_count="coalesce(count, 0)", forecast_count="recent_count * share"),
+            *named(actual_count="coalesce(count, 0)", forecast_count="weighted_count * share"),
         )
     )
 
@@ -46,11 +51,18 @@ def relative_forecast(daily_counts: np.ndarray, days: int) -> np.ndarray:
     known = len(daily_counts)
     if daily_counts.sum() == 0:
         return np.zeros(days)
+    weight = _weight(np.arange(known)[::-1])
     weeks = daily_counts[known % 7 :].reshape(-1, 7).sum(axis=1) + 0.5
-    growth = np.polyfit(7 * np.arange(len(weeks)), np.log(weeks), 1, w=np.sqrt(weeks))[0] if len(weeks) > 2 else 0.0
+    trust = np.sqrt(weeks * weight[known % 7 :: 7])
+    growth = np.polyfit(7 * np.arange(len(weeks)), np.log(weeks), 1, w=trust)[0] if len(weeks) > 2 else 0.0
     trend = np.exp(growth * (np.arange(known + days) - known))
     weekday = np.arange(known + days) % 7
-    expected = trend[:known] * daily_counts.sum() / trend[:known].sum()
-    pattern = (np.bincount(weekday[:known], daily_counts, 7) + 1) / (np.bincount(weekday[:known], expected, 7) + 1)
+    seen = weight * daily_counts
+    expected = weight * trend[:known] * seen.sum() / (weight @ trend[:known])
+    pattern = (np.bincount(weekday[:known], seen, 7) + 1) / (np.bincount(weekday[:known], expected, 7) + 1)
     curve = trend * pattern[weekday]
-    return curve[known:] / curve[:known].sum()
+    return curve[known:] * seen.sum() / (weight @ curve[:known]) / daily_counts.sum()
+
+
+def _weight(age):
+    return (1 + age / _FADE_DAYS) ** _FADE_POWER

@@ -98,13 +98,13 @@ def validate_leniently(raw: DataFrame) -> DataFrame:
 def accepted(validated: DataFrame, wide_balances: bool = False) -> DataFrame:
     """Keep the accepted payments, with money in cents. A value too large to store fails the job.
 
-    The lenient rules let any balance through; ``wide_balances`` gives those 38 digits, and null beyond.
+    The lenient rules let any balance through; ``wide_balances`` gives those 38 digits.
     Spark moves the filter ahead of the deduplication, so staging the accepted and the rejected rows
     separately still shuffles each row once.
     """
     casts = {name: cast_or_fail(name, data_type) for name, data_type in _STORED_TYPES.items()}
     if wide_balances:
-        casts |= {name: f"try_cast({name} AS decimal(38,2))" for name in BALANCE_COLUMNS}
+        casts |= {name: cast_or_fail(name, "decimal(38,2)") for name in BALANCE_COLUMNS}
     return validated.where("reject_reason IS NULL").select(*_stored_columns(casts), "source_hash")
 
 

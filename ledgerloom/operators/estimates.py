@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.dates import step_date
+from ledgerloom.functions.numeric import MONEY
 from ledgerloom.operators.features import LONG_WINDOW_DAYS, SHORT_WINDOW_DAYS
 from ledgerloom.operators.frames import named
-from ledgerloom.operators.ordering import Ordering, row_number
 from ledgerloom.operators.segments import TOP_SCORE, with_scores
 from ledgerloom.session import shuffle_partitions
 
@@ -15,8 +15,8 @@ TOP_RECEIVER_SHARE = 0.005
 
 # Ranks are off by at most one row in this many.
 _QUANTILE_ACCURACY = 4_000
-# The quantile sketch holds doubles, which lose cents beyond this amount. Larger ones are ranked exactly.
-_LARGEST_SKETCHED = 10**13
+# A sketch of this many amounts is off by under 0.02% of the rows in 99 cases of 100.
+_AMOUNT_SKETCH_SIZE = 16_384
 # 2**14 registers give distinct counts a standard error of 0.8%.
 _DISTINCT_SKETCH_BITS = 14
 # Each band of the value histogram is this many times as high as the one before.
@@ -24,31 +24,20 @@ _VALUE_BAND_RATIO = 1.002
 
 
 def amount_quantiles(payments: DataFrame, percent_points: tuple[int, ...] = PERCENT_POINTS) -> DataFrame:
-    """Estimate amount quantiles per payment type and for ``ALL``, to within 0.025% of the rows."""
-    if not payments.where(f"amount NOT BETWEEN -{_LARGEST_SKETCHED} AND {_LARGEST_SKETCHED}").isEmpty():
-        return _exact_quantiles(payments, percent_points)
+    """Estimate amount quantiles per payment type and for ``ALL`` in one scan, well within 0.1% of the rows.
+
+    The sketch keeps whole cents, so every estimate is an amount that occurs, however large.
+    """
+    sketch = f"kll_sketch_agg_bigint(bigint(amount * 100), {_AMOUNT_SKETCH_SIZE})"
+    groups = _in_few_tasks(payments).rollup("transaction_type").agg(*named(txn_count="count(*)", sketch=sketch))
     fractions = ", ".join(f"{point / 100}D" for point in percent_points)
-    groups = _in_few_tasks(payments).rollup("transaction_type").agg(
-        *named(txn_count="count(*)", amounts=f"percentile_approx(amount, array({fractions}), {_QUANTILE_ACCURACY})")
-    )
-    return groups.selectExpr("*", "posexplode(amounts) AS (point, amount)").selectExpr(
+    estimates = f"posexplode(kll_sketch_get_quantile_bigint(sketch, array({fractions}))) AS (point, cents)"
+    return groups.selectExpr("transaction_type", "txn_count", estimates).selectExpr(
         "coalesce(transaction_type, 'ALL') AS transaction_type",
         f"array({', '.join(map(str, percent_points))})[point] AS percent_point",
         "txn_count",
-        "amount",
-    )
-
-
-def _exact_quantiles(payments: DataFrame, percent_points: tuple[int, ...]) -> DataFrame:
-    grouped = payments.withColumn("transaction_type", F.expr("explode(array(transaction_type, 'ALL'))"))
-    ordering = Ordering(grouped, ["transaction_type", "amount", "transaction_sk"])
-    numbered = ordering.running_sums(position=row_number(within=1))
-    sizes = grouped.groupBy("transaction_type").agg(F.count("*").alias("txn_count"))
-    wanted = sizes.withColumn("percent_point", F.explode(F.lit(list(percent_points)))).selectExpr(
-        "*", "greatest(1, (txn_count * percent_point + 99) div 100) AS position"
+        f"CAST(cents * 0.01 AS {MONEY}) AS amount",
     )
-    found = wanted.join(numbered, ["transaction_type", "position"])
-    return found.select("transaction_type", "percent_point", "txn_count", "amount")
 
 
 def active_accounts(payments: DataFrame) -> DataFrame:

@@ -165,3 +165,12 @@ def test_held_out_payments_change_no_volume_forecast(inputs):
 def test_growth_and_a_weekly_pattern_are_extended():
     truth = 1000 * 1.01 ** np.arange(84) * np.tile([1, 1, 1, 1, 1.5, 0.7, 0.4], 12)
     assert volume.relative_forecast(truth[:70], 14) * truth[:70].sum() == pytest.approx(truth[70:], rel=0.01)
+
+
+def test_the_earliest_payments_and_a_type_not_seen_since_reach_the_volume_forecast():
+    recent = [fact("a", "b", step) for step in range(300, 400)]
+    forecasts = [
+        volume.forecast_daily_volume(facts(recent + [fact("a", "b", 1, type="DEBIT")] * early)) for early in (1, 9)
+    ]
+    few, more = (rows_of(each.where("transaction_type = 'DEBIT'"), "forecast_count") for each in forecasts)
+    assert len(few) == 28 and (0,) < few[0] < more[0]
