@@ -18,9 +18,9 @@ from ledgerloom.queries.catalog import all_queries
 from ledgerloom.schemas import ACCOUNTS, DERIVED_TABLES, FACTS, FEATURES, SEGMENTS
 from ledgerloom.session import build_session
 from ledgerloom.sources.csv_files import read_lines, read_payment_files
-from ledgerloom.sources.exports import MissingColumn
+from ledgerloom.sources.exports import Export, MissingColumn, write_exports
 from ledgerloom.sources.inputs import read_payment_table
-from ledgerloom.sources.warehouse import CSV, MissingTable, Warehouse
+from ledgerloom.sources.warehouse import MissingTable, Warehouse
 from ledgerloom.streaming import alerts, ingest, totals
 from ledgerloom.streaming.runner import read_csv_landing, read_feed
 
@@ -77,17 +77,15 @@ def run_summary(spark: SparkSession, args: Namespace) -> None:
 
 
 def run_export(spark: SparkSession, args: Namespace) -> None:
-    """Export warehouse tables as CSV."""
-    warehouse, exports = Warehouse(spark, args.warehouse), Warehouse(spark, args.exports, CSV)
-    for load in exports.replace_all({table: warehouse.read(table) for table in args.tables}):
-        print(f"{load.rows:>15,}  {exports.path_of(load)}")
+    """Export warehouse tables as CSV, each to a folder of its name, in place of their earlier exports."""
+    warehouse = Warehouse(spark, args.warehouse)
+    _show_exports(write_exports(spark, {table: warehouse.read(table) for table in args.tables}, args.exports))
 
 
 def run_explore(spark: SparkSession, args: Namespace) -> None:
-    """Print the headline figures of a folder of CSV exports, and export the table behind each chart there."""
+    """Print the headline figures of a folder of CSV exports, and put the table behind each chart in its charts/."""
     exploration = exporting.Exploration.of_exports(spark, args.exports)
-    charts = {f"chart_{name}": chart for name, chart in exploration.charts().items()}
-    _show_counts({load.table: load.rows for load in Warehouse(spark, args.exports, CSV).replace_all(charts)})
+    _show_exports(exploration.export_charts(f"{args.exports.rstrip('/')}/charts"))
     exploration.headline_figures().show(vertical=True, truncate=False)
 
 
@@ -182,7 +180,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("ledgerloom").setLevel(logging.INFO)
     try:
         args.run(build_session(args.master, dict(args.conf)), args)
-    except (MissingTable, MissingColumn, IntegrityError, AnalysisException) as problem:
+    except (MissingTable, MissingColumn, IntegrityError, FileExistsError, AnalysisException) as problem:
         print(f"ledgerloom: {problem}", file=sys.stderr)
         return 1
     return 0
@@ -210,6 +208,10 @@ def _deliver(result: DataFrame, output: str | None) -> None:
         result.show(truncate=False)
 
 
+def _show_exports(exports: Mapping[str, Export]) -> None:
+    _show_counts({export.path: export.rows for export in exports.values()})
+
+
 def _show_counts(counts: Mapping[str, int]) -> None:
     for table, rows in counts.items():
         print(f"{rows:>15,}  {table}")

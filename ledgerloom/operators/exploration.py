@@ -16,6 +16,7 @@ from ledgerloom.session import concurrently
 # Chart settings: the number of bins, where long tails are capped, and the scatter plot's sample.
 BINS = 60
 CAP_QUANTILE = Decimal("0.99")
+CAPS = {"frequency": CAP_QUANTILE, "monetary": CAP_QUANTILE, "recency_days": None}
 SAMPLE_SIZE = 200_000
 SAMPLE_SEED = 42
 
@@ -61,12 +62,11 @@ def histogram(table: DataFrame, column: str, cap: Decimal | None = CAP_QUANTILE,
 
 def customer_histograms(features: DataFrame) -> DataFrame:
     """Give the histograms of frequency and value, both capped, and of recency, which has no long tail."""
-    caps = {"frequency": CAP_QUANTILE, "monetary": CAP_QUANTILE, "recency_days": None}
-    builders = (partial(histogram, features, name, cap) for name, cap in caps.items())
+    builders = (partial(histogram, features, name, cap) for name, cap in CAPS.items())
     charts = concurrently(features.sparkSession, *builders)
     return stack(
         chart.selectExpr(f"'{name}' AS metric", "*").withColumnRenamed("row_count", "customers")
-        for name, chart in zip(caps, charts)
+        for name, chart in zip(CAPS, charts)
     )
 
 

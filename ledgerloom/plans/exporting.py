@@ -8,12 +8,11 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.dates import step_date, step_month
 from ledgerloom.functions.numeric import MONEY, MONEY_TOTAL
-from ledgerloom.operators import exploration, summary
+from ledgerloom.operators import charts, exploration
 from ledgerloom.schemas import FACTS, FEATURES, SEGMENTS, STAGING
 from ledgerloom.session import concurrently
-from ledgerloom.sources.exports import read_export, read_first_export, typed_columns
+from ledgerloom.sources.exports import Export, read_export, read_first_export, typed_columns, write_export, write_exports
 from ledgerloom.sources.scratch import materialize
-from ledgerloom.sources.warehouse import Load, Warehouse
 
 PAYMENTS_BY_MONTH = "payments_by_month"
 
@@ -29,12 +28,21 @@ _FEATURE_TYPES = {
 _SEGMENT_TYPES = {"customer_id": "string", "segment_label": "string", "risk_band": "string"}
 
 
-def export_payments_by_month(exports: Warehouse, payments: DataFrame) -> Load:
+def export_payments_by_month(payments: DataFrame, folder: str) -> Export:
     """Replace the export of the fact table: a folder per month, dated, without the warehouse's own columns."""
     dated = payments.drop("transaction_sk", "created_at").withColumns(
         {"txn_date": step_date(), "month_start": step_month().cast("string")}
     )
-    return exports.replace(PAYMENTS_BY_MONTH, dated, partition_by="month_start")
+    return write_export(dated, folder, PAYMENTS_BY_MONTH, partition_by="month_start")
+
+
+def export_charts(payments: DataFrame, features: DataFrame, segments: DataFrame, folder: str) -> dict[str, Export]:
+    """Replace the table behind each chart in ``<folder>/<chart>/``. The three inputs should be stored tables."""
+    tables = charts.bar_charts(payments, features, segments) | {
+        "rfm_correlation": exploration.correlation_matrix(features),
+        "scatter_sample": exploration.scatter_sample(features.dropna(subset=["frequency", "monetary"])),
+    }
+    return write_exports(payments.sparkSession, tables, folder)
 
 
 @dataclass(frozen=True)
@@ -66,16 +74,7 @@ class Exploration:
         figures = exploration.headline_figures(self.payments, self.features, self.segments)
         return figures.select(F.lit(self.payment_source).alias("tx_source"), "*")
 
-    def charts(self) -> dict[str, DataFrame]:
-        """Return the table behind each chart, by name."""
-        payments, segments = materialize(self.payments).frame, materialize(self.segments).frame
-        return {
-            "amount_histogram": exploration.histogram(payments, "amount"),
-            "type_counts": exploration.type_counts(payments, "type"),
-            "fraud_counts": exploration.fraud_counts(payments),
-            "customer_histograms": exploration.customer_histograms(self.features),
-            "rfm_correlation": exploration.correlation_matrix(self.features),
-            "scatter_sample": exploration.scatter_sample(self.features.dropna(subset=["frequency", "monetary"])),
-            "segment_summary": summary.segment_summary(segments),
-            "risk_band_counts": segments.groupBy("risk_band").agg(F.count("*").alias("customers")),
-        }
+    def export_charts(self, folder: str) -> dict[str, Export]:
+        """Export the table behind each chart."""
+        payments = materialize(self.payments.withColumnRenamed("type", "transaction_type")).frame
+        return export_charts(payments, self.features, materialize(self.segments).frame, folder)

@@ -4,8 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.operators import estimates, exploration
 from ledgerloom.operators.features import activity_features
-from ledgerloom.queries.common import booked_rfm
+from ledgerloom.operators.frames import stack
+from ledgerloom.operators.segments import customer_segments
+from ledgerloom.plans import exporting
+from ledgerloom.queries.common import booked_features, booked_rfm
 from ledgerloom.sources.inputs import Inputs
+from ledgerloom.sources.scratch import scratch_path
 
 
 def type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,6 +44,16 @@ def scatter_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     return exploration.scatter_sample(mart.frame, rows=mart.rows)
 
 
+def export_chart_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the table behind every chart as CSV, and return the bars of the nine bar charts read back."""
+    inputs = Inputs(spark, data_dir)
+    mart = booked_features(inputs)
+    segments = customer_segments(mart.frame, rows=mart.rows)
+    exports = exporting.export_charts(inputs.payments, mart.frame, segments, scratch_path(spark, "charts"))
+    bar_charts = {name: export for name, export in exports.items() if "bar_no" in export.schema.names}
+    return stack(export.read().selectExpr(f"'{name}' AS chart", "*") for name, export in bar_charts.items())
+
+
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate amount quantiles overall and by payment type."""
     return estimates.amount_quantiles(Inputs(spark, data_dir).payments)

@@ -1,28 +1,80 @@
-"""Reading CSV exports by header name, whether this library wrote them or another tool did."""
+"""CSV exports for other tools: written to a fixed place for each table, and read by header name."""
 
 from collections.abc import Mapping
+from dataclasses import dataclass
+from fnmatch import fnmatchcase
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from ledgerloom.session import concurrently
 from ledgerloom.sources.csv_files import HEADER_ALIASES
 from ledgerloom.sources.files import Files
-from ledgerloom.sources.warehouse import CSV, MissingTable, Warehouse
+from ledgerloom.sources.scratch import counted
+from ledgerloom.sources.warehouse import MissingTable
+
+# An empty field is null and "" is empty text; naming an unused null marker keeps them apart on reading.
+# Quoted line breaks make a file unsplittable, so files are kept to a size that suits one task.
+_WRITE_OPTIONS = {
+    "header": True,
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+    "maxRecordsPerFile": 1_000_000,
+}
+_READ_OPTIONS = {"header": True, "escape": '"', "multiLine": True, "nullValue": "\0"}
 
 
 class MissingColumn(LookupError):
     """An export lacks a column that is needed."""
 
 
+@dataclass(frozen=True)
+class Export:
+    """A table that was just exported."""
+
+    spark: SparkSession
+    path: str
+    rows: int
+    schema: StructType
+
+    def read(self) -> DataFrame:
+        """Read the rows back from the CSV files, with their types."""
+        return self.spark.read.csv(self.path, self.schema, **_READ_OPTIONS).select(*self.schema.names)
+
+
+def write_export(frame: DataFrame, folder: str, table: str, partition_by: str | None = None) -> Export:
+    """Write a table to ``<folder>/<table>/`` in place of its earlier export, in subfolders by ``partition_by``.
+
+    A place that holds anything but such an export is refused. Rows are gathered by subfolder first, so the
+    number of files follows the size of the data and not the number of tasks.
+    """
+    spark, path = frame.sparkSession, f"{folder.rstrip('/')}/{table}"
+    own = ("_SUCCESS", "_temporary", "part-*.csv", f"{partition_by}=*")
+    for name in Files(spark, path).names_in(path):
+        if not any(fnmatchcase(name, pattern) for pattern in own):
+            raise FileExistsError(f"{path} holds {name}, which is no part of an export")
+    observed, observation = counted(frame.hint("rebalance", partition_by) if partition_by else frame)
+    observed.write.save(path, "csv", "overwrite", partition_by, partitionOverwriteMode="static", **_WRITE_OPTIONS)
+    return Export(spark, path, observation.get["rows"], frame.schema)
+
+
+def write_exports(spark: SparkSession, tables: Mapping[str, DataFrame], folder: str) -> dict[str, Export]:
+    """Export several tables side by side."""
+    writes = (partial(write_export, frame, folder, table) for table, frame in tables.items())
+    return dict(zip(tables, concurrently(spark, *writes)))
+
+
 def read_export(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """Read a table's published export, or else ``<table>.csv``, as text columns with lower-case names."""
-    exports = Warehouse(spark, folder, CSV)
-    paths = [exports.path_of(load) for load in exports.loads(table)]
-    if not paths:
-        paths = [f"{exports.root}/{table}.csv"]
-        if not Files(spark, folder).exists(paths[0]):
+    """Read a table's finished export, or else ``<table>.csv``, as text columns with lower-case names."""
+    files, path = Files(spark, folder), f"{folder.rstrip('/')}/{table}"
+    if not files.exists(f"{path}/_SUCCESS"):
+        path = f"{path}.csv"
+        if not files.exists(path):
             raise MissingTable(f"{folder} has no export of {table}")
-    texts = spark.read.csv(paths, **CSV.read_options)
+    texts = spark.read.csv(path, **_READ_OPTIONS)
     return texts.toDF(*(name.strip().lower() for name in texts.columns))
 
 

@@ -10,7 +10,7 @@ policy may remove. Each table takes one writer at a time.
 import json
 import logging
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import asdict, dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -28,32 +28,6 @@ CHANGES_BEFORE_COMPACTION = 50
 _MANIFEST = "_manifest.json"
 
 
-@dataclass(frozen=True)
-class FileFormat:
-    """A Spark data source with the options that make a round trip through it exact."""
-
-    name: str
-    write_options: Mapping[str, object] = field(default_factory=dict)
-    read_options: Mapping[str, object] = field(default_factory=dict)
-
-
-PARQUET = FileFormat("parquet")
-
-# An empty field is null and "" is empty text; naming an unused null marker keeps them apart on reading.
-# Quoted line breaks make a file unsplittable, so files are kept to a size that suits one task.
-CSV = FileFormat(
-    "csv",
-    write_options={
-        "header": True,
-        "escape": '"',
-        "ignoreLeadingWhiteSpace": False,
-        "ignoreTrailingWhiteSpace": False,
-        "maxRecordsPerFile": 1_000_000,
-    },
-    read_options={"header": True, "escape": '"', "multiLine": True, "nullValue": "\0"},
-)
-
-
 class MissingTable(LookupError):
     """The table has never been published."""
 
@@ -84,16 +58,9 @@ class Warehouse:
     instance when a maintenance window closes.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        root: str,
-        file_format: FileFormat = PARQUET,
-        stop_before: Callable[[Load], bool] | None = None,
-    ):
+    def __init__(self, spark: SparkSession, root: str, stop_before: Callable[[Load], bool] | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._format = file_format
         self._stop_before = stop_before
         self._files = Files(spark, root)
         self._manifests: dict[str, Load] = {}
@@ -112,9 +79,7 @@ class Warehouse:
         """Write rows where no reader sees them yet. Audit them with ``read_load``, then ``publish``."""
         number = max(self._numbers(table), default=0) + 1
         observed, observation = counted(frame)
-        observed.write.save(
-            self._folder(table, number), self._format.name, partitionBy=partition_by, **self._format.write_options
-        )
+        observed.write.parquet(self._folder(table, number), partitionBy=partition_by)
         return Load(
             table=table,
             number=number,
@@ -250,9 +215,7 @@ class Warehouse:
             newest = {name: folder for folder in folders for name in self._files.names_in(folder) if "=" in name}
             folders = [f"{folder}/{name}" for name, folder in newest.items()] or folders
         schema = StructType.fromJson(last.schema).add(LOAD_COLUMN, "integer")
-        rows = self.spark.read.load(
-            folders, self._format.name, schema, basePath=f"{self.root}/{last.table}", **self._format.read_options
-        )
+        rows = self.spark.read.load(folders, "parquet", schema, basePath=f"{self.root}/{last.table}")
         return rows.select(*schema.names) if last.partition_by else rows
 
     def _required_loads(self, table: str) -> list[Load]:

@@ -31,7 +31,7 @@ def test_refresh_then_load_then_summarise(tmp_path, delivered, warehouse, capsys
     assert main(["export", warehouse.root, str(tmp_path / "exports"), "--tables", FACTS]) == 0
     assert (warehouse.row_count(FACTS), warehouse.row_count("report_pareto_ranking")) == (3, 4)
     assert "3 payments moved EUR 30.00" in capsys.readouterr().out
-    assert list((tmp_path / "exports" / FACTS).glob("*/*.csv"))
+    assert list((tmp_path / "exports" / FACTS).glob("*.csv"))
 
 
 def test_lenient_refresh_then_explore(tmp_path, delivered, capsys):
@@ -39,7 +39,8 @@ def test_lenient_refresh_then_explore(tmp_path, delivered, capsys):
     assert main(["lenient-refresh", delivered, exports]) == 0
     assert main(["explore", exports]) == 0
     printed = " ".join(capsys.readouterr().out.split())
-    assert "180 chart_customer_histograms" in printed and "tx_source | staging transactions | 3" in printed
+    assert all(f"60 {exports}/charts/{name}" in printed for name in ("frequency", "monetary", "recency_days"))
+    assert "tx_source | staging transactions | 3" in printed
 
 
 def test_streaming_the_same_folder_twice_loads_it_once(delivered, warehouse, capsys):

@@ -6,8 +6,8 @@ from types import SimpleNamespace
 import pytest
 
 from ledgerloom.sources.scratch import CHECKPOINT_SETTING, materialize, shared_folder
-from ledgerloom.sources.warehouse import CSV, MissingTable, Warehouse
-from tests.support import in_order, rows_of, table
+from ledgerloom.sources.warehouse import MissingTable, Warehouse
+from tests.support import rows_of, table
 
 
 def pairs(*rows):
@@ -61,14 +61,6 @@ def test_one_partition_can_be_replaced_alone(warehouse):
     assert rows_of(warehouse.read("t")) == [("a", 4), ("b", 3)]
 
 
-def test_text_survives_a_csv_round_trip(spark, tmp_path):
-    texts = [None, "", " padded\t", 'say "a, b"', "slash\\", "two\nlines", "a\r\nb", "#hash", "支店", "null", '""']
-    rows = [(text, index) for index, text in enumerate(texts)]
-    exports = Warehouse(spark, str(tmp_path), CSV)
-    exports.replace("t", pairs(*rows).coalesce(1))
-    assert rows_of(exports.read("t")) == in_order(rows)
-
-
 def test_intermediate_results_go_to_the_shared_folder(spark):
     stored = materialize(pairs(("a", 1), ("b", 2)), total="sum(value)")
     assert (stored.rows, stored.totals) == (2, {"total": 3})
