@@ -12,7 +12,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.operators.integrity import IntegrityError
-from ledgerloom.plans import exporting, loading, publishing, refresh, training, upkeep
+from ledgerloom.plans import exporting, gatekeeping, publishing, refresh, training, upkeep
 from ledgerloom.plans.options import SCORINGS, THRESHOLDS, Options, daily_facts
 from ledgerloom.queries.catalog import all_queries
 from ledgerloom.schemas import ACCOUNTS, DERIVED_TABLES, FACTS, FEATURES, SEGMENTS
@@ -47,14 +47,18 @@ def run_refresh(spark: SparkSession, args: Namespace) -> None:
 
 def run_lenient_refresh(spark: SparkSession, args: Namespace) -> None:
     """Read CSV files by header, clean them leniently, and export the seven derived tables as CSV."""
-    _show_counts(refresh.lenient_refresh(read_lines(spark, args.input), args.exports))
+    _show_exports(refresh.lenient_refresh(read_lines(spark, args.input), args.exports))
 
 
 def run_load(spark: SparkSession, args: Namespace) -> None:
     """Add a delivery to the star schema, and bring the marts and the reports up to date."""
-    warehouse = Warehouse(spark, args.warehouse)
-    _show_counts(loading.load_delivery(warehouse, _delivered_payments(spark, args), args.load_id))
-    upkeep.update_marts_and_reports(warehouse)
+    warehouse, delivery = Warehouse(spark, args.warehouse), _delivered_payments(spark, args)
+    if args.strict:
+        outcomes = gatekeeping.load_sound_rows(warehouse, delivery, args.load_id)
+        outcomes.groupBy("table_name", "outcome").count().orderBy("table_name", "outcome").show()
+        upkeep.update_marts_and_reports(warehouse)
+    else:
+        _show_counts(upkeep.incremental_refresh(warehouse, delivery, args.load_id))
 
 
 def run_backfill(spark: SparkSession, args: Namespace) -> None:
@@ -145,6 +149,7 @@ def build_parser() -> argparse.ArgumentParser:
     rebuild.add_argument("--source-system", default=Options.source_system, help="recorded with each customer")
     load = command("load", run_load, "input", "warehouse")
     load.add_argument("--load-id", required=True, help="names the delivery; repeating an id adds nothing")
+    load.add_argument("--strict", action="store_true", help="hold back rows that break a key, reference or length")
     for sub in (rebuild, load):
         sub.add_argument("--format", choices=("csv", "parquet"), default="csv")
     backfill = command("backfill", run_backfill, "warehouse")

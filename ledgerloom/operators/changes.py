@@ -1,6 +1,6 @@
 """Telling what a delivery adds to stored tables, without shuffling those tables when the delivery is small."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.numeric import MONEY_TOTAL
@@ -29,15 +29,23 @@ def absent_rows(delivery: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     return delivery.join(narrowed_to(stored.select(key), delivery, key), key, "left_anti").selectExpr(*delivery.columns)
 
 
-def new_members(delivery: DataFrame, dimension: DataFrame, id_column: str, name_column: str) -> DataFrame:
-    """Keep the delivered dimension rows with an unknown name, and add ``id_taken``.
+def looked_up(delivery: DataFrame, dimension: DataFrame, id_column: str, name_column: str) -> DataFrame:
+    """Say of delivered dimension rows whether the dimension has their id and their name, in one scan of it.
 
-    An id is taken if the dimension has it under another name, or if an earlier new name hashes to it too.
+    Adds ``id_known`` and ``name_known``, the number of new names with the row's id as ``claims``, and ``id_taken``,
+    which holds if the id is known or an earlier new name hashes to it too.
     """
-    used = narrowed_to(dimension.select(id_column), delivery, id_column).selectExpr("*", "true AS in_use")
-    clash = f"row_number() OVER (PARTITION BY {id_column} ORDER BY {name_column}) > 1"
-    unknown = absent_rows(delivery, dimension, name_column).join(used, id_column, "left")
-    return unknown.selectExpr(*delivery.columns, f"in_use IS NOT NULL OR {clash} AS id_taken")
+    both_keys = f"stack(2, true, {id_column}, false, {name_column}) AS (is_id, key)"
+    wanted = delivery.selectExpr("*", both_keys)
+    stored = narrowed_to(dimension.selectExpr(both_keys, "true AS found"), wanted, "key")
+    flags = named(id_known="count_if(found AND is_id) > 0", name_known="count_if(found AND NOT is_id) > 0")
+    claims = f"count_if(NOT name_known) OVER (PARTITION BY {id_column} {{}})".format
+    return (
+        wanted.join(stored, ["is_id", "key"], "left")
+        .groupBy(*delivery.columns)
+        .agg(*flags)
+        .select("*", *named(claims=claims(""), id_taken=f"id_known OR {claims(f'ORDER BY {name_column}')} > 1"))
+    )
 
 
 def reconcile(feed: DataFrame, facts: DataFrame) -> DataFrame:
@@ -77,7 +85,7 @@ def revised_tallies(tallies: DataFrame, payments: DataFrame, accounts: DataFrame
     thresholds, and those of a new account. What they added under the old basis is taken back and they are
     tallied again with the new payments. All other history is filtered out ahead of the account joins.
     """
-    revisited = materialize(_payments_to_revisit(payments, accounts, old, new)).frame
+    revisited = materialize(payments_to_revisit(payments, accounts, old, new)).frame
     added = tally(new.attach(measured_legs(revisited, accounts)))
     earlier = tally(old.attach(measured_legs(revisited.where("NOT is_new"), accounts.where("NOT is_new"))))
     totals = (*LEG_MEASURES, *BASIS_COUNTS)
@@ -87,13 +95,24 @@ def revised_tallies(tallies: DataFrame, payments: DataFrame, accounts: DataFrame
     return stack([tallies, taken_back, added]).groupBy("customer_id").agg(*named(last_step="max(last_step)", **sums))
 
 
-def _payments_to_revisit(payments: DataFrame, accounts: DataFrame, old: Basis, new: Basis) -> DataFrame:
-    def is_high_value(basis: Basis) -> Column:
-        return F.coalesce(F.col("amount") >= F.lit(basis.high_value), F.lit(False))
+def payments_to_revisit(payments: DataFrame, accounts: DataFrame, old: Basis, new: Basis) -> DataFrame:
+    """Select the payments whose effect on the tallies changes, by a filter that reaches the scan.
 
-    opened = materialize(accounts.where("is_new").selectExpr("account_id", "true AS opened")).frame
-    marked = join_both_accounts(payments, opened, "step", "amount", "isfraud", "is_new", how="left")
-    uncounted = F.expr("is_new OR origin_opened OR destination_opened")
-    was_recent = F.col("step") >= F.lit(old.as_of_step) - LONG_WINDOW_DAYS
-    crosses_threshold = is_high_value(old) != is_high_value(new)
-    return marked.where(uncounted | was_recent | crosses_threshold).drop("origin_opened", "destination_opened")
+    Other history is joined only with those new accounts that it had named all along, if there are any.
+    """
+    low, high = sorted((old.first_high_cent, new.first_high_cent), key=lambda amount: (amount is None, amount))
+    touched = F.col("is_new")
+    if old.as_of_step is not None:
+        touched |= F.col("step") >= old.as_of_step - LONG_WINDOW_DAYS
+    if low != high:
+        touched |= (F.col("amount") >= low) & (F.lit(True) if high is None else F.col("amount") < high)
+    columns, ends = ("step", "amount", "isfraud", "is_new"), ("origin_account_id", "destination_account_id")
+    chosen, others = payments.where(touched).select(*columns, *ends), payments.where(~touched)
+
+    opened = accounts.where("is_new").select("account_id")
+    named_before = narrowed_to(others.select(F.explode(F.array(*ends)).alias("account_id")), opened, "account_id")
+    found = materialize(opened.join(named_before.distinct(), "account_id", "left_semi").withColumn("found", F.lit(True)))
+    if not found.rows:
+        return chosen
+    completed = join_both_accounts(others, found.frame, *columns, how="left").where("origin_found OR destination_found")
+    return chosen.unionByName(completed.select(*columns, *ends))

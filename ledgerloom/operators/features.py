@@ -84,10 +84,11 @@ class Basis:
 
     def attach(self, frame: DataFrame) -> DataFrame:
         """Add the basis to every row as ``as_of_step`` and ``high_value``."""
-        high_value = F.lit(self._first_cent()).cast(MONEY)
+        high_value = F.lit(self.first_high_cent).cast(MONEY)
         return frame.withColumns({"as_of_step": F.lit(self.as_of_step).cast("int"), "high_value": high_value})
 
-    def _first_cent(self) -> Decimal | None:
+    @property
+    def first_high_cent(self) -> Decimal | None:
         """Amounts are whole cents, so a threshold between two cents acts like the upper one."""
         return None if self.high_value is None else self.high_value.quantize(Decimal("0.01"), ROUND_CEILING)
 

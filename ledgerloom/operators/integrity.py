@@ -26,6 +26,8 @@ from ledgerloom.sources.scratch import Stored, checkpoint
 
 # The SQL function by which unique keys are screened. A weak one would cost time, never correctness.
 KEY_DIGEST = "xxhash64"
+# The longest name, in characters, that a conventional warehouse schema holds.
+MAX_NAME_LENGTH = 64
 
 
 class IntegrityError(ValueError):
@@ -41,10 +43,10 @@ class DomainRule(NamedTuple):
 
 
 class ForeignKey(NamedTuple):
-    """A column of a child table whose values must occur in a column of its parent."""
+    """Columns of a child table whose values must each occur in a column of its parent."""
 
     child: str
-    column: str
+    columns: tuple[str, ...]
     parent: str
     parent_column: str
 
@@ -69,8 +71,8 @@ RAW_DOMAINS = (
     *required(*PAYMENT_COLUMNS),
     allowed("type", PAYMENT_TYPES),
     max_length("type", 20),
-    max_length("nameorig", 64),
-    max_length("namedest", 64),
+    max_length("nameorig", MAX_NAME_LENGTH),
+    max_length("namedest", MAX_NAME_LENGTH),
     *(DomainRule(column, "in_range", f"isnan({column}) OR abs({column}) >= 1e16") for column in MONEY_COLUMNS),
     *(DomainRule(column, "in_range", f"{column} NOT BETWEEN -128 AND 127") for column in FLAG_COLUMNS),
 )
@@ -103,9 +105,8 @@ DOMAINS = {
 }
 
 FOREIGN_KEYS = (
-    ForeignKey(ACCOUNTS, "customer_id", CUSTOMERS, "customer_id"),
-    ForeignKey(FACTS, "origin_account_id", ACCOUNTS, "account_id"),
-    ForeignKey(FACTS, "destination_account_id", ACCOUNTS, "account_id"),
+    ForeignKey(ACCOUNTS, ("customer_id",), CUSTOMERS, "customer_id"),
+    ForeignKey(FACTS, ("origin_account_id", "destination_account_id"), ACCOUNTS, "account_id"),
 )
 
 
@@ -125,19 +126,20 @@ def repeated_keys(table: DataFrame, table_name: str, keys: Sequence[str]) -> Dat
     )
 
 
-def missing_parents(child: DataFrame, column: str, parent: DataFrame, parent_column: str) -> DataFrame:
-    """List the values of ``column`` that the parent lacks. Counting them first takes the skew out of the join."""
-    used = child.groupBy(F.col(column).alias("missing_key")).agg(F.count("*").alias("child_rows"))
-    missing = used.join(parent.selectExpr(f"{parent_column} AS missing_key"), "missing_key", "left_anti")
-    return missing.selectExpr(f"{quoted(column)} AS child_column", "*")
+def missing_parents(child: DataFrame, key: ForeignKey, parent: DataFrame) -> DataFrame:
+    """List the values that the parent lacks, in one pass for all columns. Counting first takes out the skew."""
+    pairs = ", ".join(f"{quoted(column)}, {column}" for column in key.columns)
+    values = child.selectExpr(f"stack({len(key.columns)}, {pairs}) AS (child_column, missing_key)")
+    counts = named(**{column: f"count_if(child_column = {quoted(column)})" for column in key.columns})
+    known = parent.selectExpr(f"{key.parent_column} AS missing_key")
+    missing = values.groupBy("missing_key").agg(*counts).join(known, "missing_key", "left_anti")
+    listed = missing.selectExpr("missing_key", f"stack({len(key.columns)}, {pairs}) AS (child_column, child_rows)")
+    return listed.where("child_rows > 0").select("child_column", "missing_key", "child_rows")
 
 
 def broken_foreign_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
     """List the missing parents across the three tables of a star schema."""
-    return stack(
-        missing_parents(tables[child], column, tables[parent], parent_column)
-        for child, column, parent, parent_column in FOREIGN_KEYS
-    )
+    return stack(missing_parents(tables[key.child], key, tables[key.parent]) for key in FOREIGN_KEYS)
 
 
 def domain_violations(table: DataFrame, rules: Sequence[DomainRule]) -> DataFrame:
@@ -148,10 +150,10 @@ def domain_violations(table: DataFrame, rules: Sequence[DomainRule]) -> DataFram
     return counts.selectExpr(f"stack({len(rules)}, {cells}) AS (column_name, rule_name, violations)", "rows_checked")
 
 
-def enforce(tables: Mapping[str, DataFrame]) -> None:
+def enforce(tables: Mapping[str, DataFrame], references: Sequence[ForeignKey] = FOREIGN_KEYS) -> None:
     """Check named warehouse tables against all their rules; raise ``IntegrityError`` if any is broken.
 
-    A foreign key is checked when both of its tables are given. Unique keys are screened by a 64-bit digest,
+    A reference is checked when both of its tables are given. Unique keys are screened by a 64-bit digest,
     a fraction of their size to shuffle, and only the values that share a digest are compared in full.
     """
     keys = {
@@ -159,8 +161,8 @@ def enforce(tables: Mapping[str, DataFrame]) -> None:
         for name, table in tables.items()
         for key in UNIQUE_KEYS.get(name, ())
     }
-    checks = [*(_shared_digests(problem, values) for problem, values in keys.items()), *_broken_rules(tables)]
-    findings = checkpoint(stack(checks))
+    screens = (_shared_digests(problem, values) for problem, values in keys.items())
+    findings = checkpoint(stack([*screens, *_broken_rules(tables, references)]))
     if not findings.rows:
         return
     certain = findings.frame.where("digest IS NULL").drop("digest")
@@ -186,14 +188,14 @@ def _confirmed_repeats(problem: str, values: DataFrame, findings: Stored) -> Dat
     return repeated.selectExpr(f"{quoted(problem)} AS problem", "count AS rows")
 
 
-def _broken_rules(tables: Mapping[str, DataFrame]) -> Iterator[DataFrame]:
+def _broken_rules(tables: Mapping[str, DataFrame], references: Sequence[ForeignKey]) -> Iterator[DataFrame]:
     def finding(rows: DataFrame, problem: str, count: str) -> DataFrame:
         return rows.selectExpr(f"{problem} AS problem", f"{count} AS rows", "bigint(NULL) AS digest")
 
     for name in tables.keys() & DOMAINS.keys():
         broken = domain_violations(tables[name], DOMAINS[name]).where("violations > 0")
         yield finding(broken, f"concat('{name}.', column_name, ' breaks ', rule_name)", "violations")
-    for child, column, parent, parent_column in FOREIGN_KEYS:
-        if child in tables and parent in tables:
-            orphans = missing_parents(tables[child], column, tables[parent], parent_column)
-            yield finding(orphans, f"'{child}.{column} is not in {parent}'", "child_rows")
+    for key in references:
+        if key.child in tables and key.parent in tables:
+            orphans = missing_parents(tables[key.child], key, tables[key.parent])
+            yield finding(orphans, f"concat('{key.child}.', child_column, ' is not in {key.parent}')", "child_rows")

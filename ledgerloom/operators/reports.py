@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.dates import step_month
 from ledgerloom.functions.numeric import MONEY_TOTAL, count_ratio, money_sum, ratio
+from ledgerloom.functions.rules import first_match
 from ledgerloom.operators.frames import named
 from ledgerloom.operators.ordering import Ordering, RunningSum, row_number
 from ledgerloom.operators.segments import IS_DORMANT, SEGMENT_RULES, composite_risk_score, dormancy_bucket, risk_band
@@ -135,6 +136,23 @@ def risk_watchlist(segments: DataFrame, rows: int | None = None) -> DataFrame:
     )
 
 
+def standing_changes(before: DataFrame, segments: DataFrame, ranking: DataFrame, watchlist: DataFrame) -> DataFrame:
+    """Show each customer's segment and band in an earlier mart and now, and who entered or left the watchlist."""
+    earlier = before.select(
+        "customer_id", *named(previous_segment="segment_label", previous_band="risk_band", was_listed=IS_WATCHED)
+    )
+    is_listed = "risk_percentile IS NOT NULL"
+    changes = (("KEPT", f"was_listed AND {is_listed}"), ("ADDED", is_listed), ("REMOVED", "was_listed"))
+    return (
+        segments.select("customer_id", "monetary", "rfm_score_total", "segment_label", "risk_band", "as_of_date")
+        .join(earlier, "customer_id", "left")
+        .join(ranking.select("customer_id", "value_rank"), "customer_id")
+        .join(watchlist.select("customer_id", "risk_percentile"), "customer_id", "left")
+        .withColumn("watchlist_change", first_match(changes, "NONE"))
+        .drop("was_listed")
+    )
+
+
 def dormant_analysis(segments: DataFrame) -> DataFrame:
     """Report dormant customers by how long they have been idle, idle HIGH_RISK customers included."""
     return (

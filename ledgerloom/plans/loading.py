@@ -1,26 +1,27 @@
 """Adding deliveries to an existing star schema. Absent rows are appended; stored rows never change."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.literals import array_literal, quoted
-from ledgerloom.operators import changes, cleaning, modeling
+from ledgerloom.operators import changes, cleaning, integrity, modeling
 from ledgerloom.operators.frames import stack
-from ledgerloom.operators.integrity import UNIQUE_KEYS
+from ledgerloom.operators.integrity import FOREIGN_KEYS, UNIQUE_KEYS
 from ledgerloom.plans.options import Options
 from ledgerloom.plans.stages import dimension_tables
 from ledgerloom.schemas import ACCOUNTS, CUSTOMERS, FACTS
 from ledgerloom.session import concurrently
-from ledgerloom.sources.scratch import checkpoint, materialized
+from ledgerloom.sources.scratch import Stored, checkpoint, materialized
 from ledgerloom.sources.warehouse import LOAD_COLUMN, Load, Warehouse
 
 log = logging.getLogger(__name__)
 
 QUARANTINE = "delivery_rejects"
+MISSING_PARENTS = "delivery_missing_parents"
 # Parents come first, so that a reader never meets a row whose parent is still unpublished.
 STAR_TABLES = (CUSTOMERS, ACCOUNTS, FACTS)
 
@@ -35,14 +36,16 @@ def load_delivery(
 ) -> dict[str, int]:
     """Quarantine a delivery's rejects and append its new rows to ``tables``; return the rows added to each.
 
+    Nothing is published unless the added rows keep their keys and domains. A reference without a parent,
+    which a name stored under a foreign id causes, is recorded in ``MISSING_PARENTS`` and loses no payment.
+
     Tables that already hold ``load_id`` are skipped, so a stopped load is finished by calling this again.
     Under a new id, a delivery that was loaded before adds nothing to the star schema either.
     """
     pending = [table for table in tables if not warehouse.find_load(table, load_id)]
     if pending:
         with materialized(cleaning.validate(delivery)) as validated:
-            writes = (partial(_draft_additions, warehouse, table, validated, load_id) for table in pending)
-            drafts = concurrently(warehouse.spark, *writes)
+            drafts = _audited_drafts(warehouse, validated, pending, load_id)
         for draft in drafts:
             warehouse.publish(draft)
             log.info("%s now has %d rows", draft.table, warehouse.row_count(draft.table))
@@ -51,6 +54,33 @@ def load_delivery(
     return {table: warehouse.find_load(table, load_id).rows for table in tables}
 
 
+def delivered_members(warehouse: Warehouse, dimension: str, staged: DataFrame) -> Stored:
+    """Describe the names of staged payments as rows of a dimension, with what ``changes.looked_up`` finds."""
+    delivered = dimension_tables(modeling.parties(staged), Options.of(warehouse))[dimension]
+    members = changes.looked_up(delivered, warehouse.read(dimension), *UNIQUE_KEYS[dimension])
+    return checkpoint(
+        members, conflicts="count_if(id_taken AND NOT name_known)", foreign="count_if(name_known AND NOT id_known)"
+    )
+
+
+def absent_facts(warehouse: Warehouse, staged: DataFrame) -> Stored:
+    """Shape the staged payments that are not booked yet. The step is part of a hash, so only their periods are read."""
+    booked = warehouse.read(FACTS, periods=modeling.periods_of(staged))
+    # Payments that differ only beyond the sixth decimal share a hash. They are booked once.
+    absent = changes.absent_rows(modeling.payment_facts(staged), booked, "source_hash").dropDuplicates(["source_hash"])
+    return checkpoint(modeling.with_audit_columns(absent))
+
+
+def draft_facts(warehouse: Warehouse, facts: Stored, load_id: str) -> Load:
+    """Number new facts on from the last key without gaps. The load notes its own last key for the next one."""
+    after = warehouse.latest_load(FACTS).notes.get("last_key")
+    if after is None:
+        after = modeling.last_key(warehouse.read(FACTS), "transaction_sk")
+    keyed = modeling.with_gapless_key(facts.frame, "transaction_sk", after, facts.rows)
+    rows = keyed.select("transaction_sk", *facts.frame.columns)
+    return warehouse.draft(FACTS, rows, load_id, replaces_table=False, notes={"last_key": after + facts.rows})
+
+
 def delivery_months(feed: DataFrame) -> list[str]:
     """List the calendar months in which a feed's deliveries were received, oldest first, as ``YYYY-MM-01``."""
     return sorted(str(row[0]) for row in feed.selectExpr("trunc(date(received_at), 'MM')").distinct().collect())
@@ -86,28 +116,43 @@ def _table_history(warehouse: Warehouse, table: str) -> DataFrame:
     )
 
 
-def _draft_additions(warehouse: Warehouse, table: str, validated: DataFrame, load_id: str) -> Load:
-    if table == QUARANTINE:
-        rows = cleaning.rejected(validated)
-    elif table == FACTS:
-        rows = _new_facts(warehouse.read(FACTS), cleaning.accepted(validated))
-    else:
-        delivered = dimension_tables(modeling.parties(cleaning.accepted(validated)), Options.of(warehouse))[table]
-        rows = _new_members(warehouse, table, delivered, load_id)
-    return warehouse.draft(table, rows, load_id, replaces_table=False)
+def _audited_drafts(warehouse: Warehouse, validated: DataFrame, tables: Sequence[str], load_id: str) -> list[Load]:
+    staged, members = cleaning.accepted(validated), {}
 
+    def draft(table: str) -> Load:
+        if table == FACTS:
+            return draft_facts(warehouse, absent_facts(warehouse, staged), load_id)
+        if table == QUARANTINE:
+            rows = cleaning.rejected(validated)
+        else:
+            members[table] = delivered_members(warehouse, table, staged)
+            rows = _new_members(warehouse, table, members[table], load_id)
+        return warehouse.draft(table, rows, load_id, replaces_table=False)
 
-def _new_facts(facts: DataFrame, staged: DataFrame) -> DataFrame:
-    # Payments that differ only beyond the sixth decimal share a hash. They are booked once.
-    absent = changes.absent_rows(modeling.payment_facts(staged), facts, "source_hash").dropDuplicates(["source_hash"])
-    after = modeling.last_key(facts, "transaction_sk")
-    return modeling.with_unique_key(modeling.with_audit_columns(absent), "transaction_sk", after)
+    drafts = concurrently(warehouse.spark, *(partial(draft, table) for table in tables))
+    if added := {load.table: warehouse.read_load(load) for load in drafts if load.table in STAR_TABLES and load.rows}:
+        integrity.enforce(added, references=())
+        _record_missing_parents(warehouse, added, members, load_id)
+    return drafts
 
 
-def _new_members(warehouse: Warehouse, dimension: str, delivered: DataFrame, load_id: str) -> DataFrame:
-    candidates = changes.new_members(delivered, warehouse.read(dimension), *UNIQUE_KEYS[dimension])
-    members = checkpoint(candidates, conflicts="count_if(id_taken)")
+def _new_members(warehouse: Warehouse, dimension: str, members: Stored, load_id: str) -> DataFrame:
+    unknown, columns = members.frame.where("NOT name_known"), warehouse.read(dimension).columns
     if members.totals["conflicts"]:
-        report = warehouse.append(conflicts_table(dimension), members.frame.where("id_taken").drop("id_taken"), load_id)
+        report = warehouse.append(conflicts_table(dimension), unknown.where("id_taken").select(*columns), load_id)
         log.warning("%d new names have an id that is taken in %s; see %s", report.rows, dimension, report.table)
-    return members.frame.where("NOT id_taken").drop("id_taken")
+    return unknown.where("NOT id_taken").select(*columns)
+
+
+def _record_missing_parents(
+    warehouse: Warehouse, added: Mapping[str, DataFrame], members: Mapping[str, Stored], load_id: str
+) -> None:
+    """Check the references of added rows. Each names a delivered member, so no dimension is read again."""
+    doubtful = {parent: found.frame for parent, found in members.items() if found.totals["foreign"]}
+    missing = [
+        integrity.missing_parents(added[key.child], key, doubtful[key.parent].where("id_known OR NOT name_known"))
+        for key in FOREIGN_KEYS
+        if key.child in added and key.parent in doubtful
+    ]
+    if missing and (report := warehouse.append(MISSING_PARENTS, stack(missing), load_id)).rows:
+        log.warning("Added rows refer to %d ids that no dimension has; see %s", report.rows, report.table)

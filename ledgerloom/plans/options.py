@@ -1,6 +1,6 @@
 """The choices that a refresh leaves open. They are stored with the star schema, so later jobs follow them."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 
 from pyspark.sql import DataFrame
 
@@ -36,7 +36,8 @@ class Options:
     @classmethod
     def of(cls, warehouse: Warehouse) -> "Options":
         """Return the options of a warehouse's last refresh, or the defaults if it has had none."""
-        return cls(**warehouse.notes(FACTS))
+        notes = warehouse.notes(FACTS)
+        return cls(**{option.name: notes[option.name] for option in fields(cls) if option.name in notes})
 
 
 def daily_facts(warehouse: Warehouse) -> DataFrame:

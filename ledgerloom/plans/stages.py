@@ -16,13 +16,15 @@ from ledgerloom.sources.scratch import materialize
 from ledgerloom.sources.warehouse import Load, Warehouse
 
 RAW_PROFILE = "raw_profile"
+PARETO_REPORT = "report_pareto_ranking"
+WATCHLIST_REPORT = "report_risk_watchlist"
 
 # Each report with the table that it is made from.
 REPORTS = {
-    "report_pareto_ranking": (reports.pareto_ranking, FEATURES),
+    PARETO_REPORT: (reports.pareto_ranking, FEATURES),
     "report_monthly_trends": (reports.monthly_trends, FACTS),
     "report_segment_contribution": (reports.segment_contribution, SEGMENTS),
-    "report_risk_watchlist": (reports.risk_watchlist, SEGMENTS),
+    WATCHLIST_REPORT: (reports.risk_watchlist, SEGMENTS),
     "report_dormant_analysis": (reports.dormant_analysis, SEGMENTS),
 }
 
@@ -68,8 +70,8 @@ def build_star(warehouse: Warehouse, run_id: str | None = None, options: Options
     """Replace both dimensions and then the fact table, from the staging table, and store the options with them."""
     staged = warehouse.read(STAGING)
     parties = materialize(modeling.parties(staged)).frame
-    facts = modeling.with_unique_key(modeling.with_audit_columns(modeling.payment_facts(staged)), "transaction_sk")
-    star = {**dimension_tables(parties, options), FACTS: facts}
+    facts = modeling.with_audit_columns(modeling.payment_facts(modeling.gathered_by_period(staged)))
+    star = {**dimension_tables(parties, options), FACTS: modeling.with_unique_key(facts, "transaction_sk")}
     return warehouse.replace_all(star, run_id, audit=integrity.enforce, notes=asdict(options))
 
 

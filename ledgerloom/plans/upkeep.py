@@ -19,9 +19,10 @@ from ledgerloom.operators.frames import named, stack
 from ledgerloom.operators.history import monthly_features
 from ledgerloom.operators.modeling import in_days
 from ledgerloom.operators.reports import monthly_totals
+from ledgerloom.plans.loading import STAR_TABLES, load_delivery
 from ledgerloom.plans.options import THRESHOLDS, Options
-from ledgerloom.plans.stages import build_segments, deliver_reports, replace_checked
-from ledgerloom.schemas import ACCOUNTS, FACTS, FEATURES
+from ledgerloom.plans.stages import REPORTS, build_segments, deliver_reports, replace_checked
+from ledgerloom.schemas import ACCOUNTS, FACTS, FEATURES, SEGMENTS
 from ledgerloom.sources.warehouse import LOAD_COLUMN, Load, Warehouse
 
 TALLIES = "mart_customer_tallies"
@@ -31,6 +32,13 @@ SNAPSHOTS = "mart_customer_feature_snapshots"
 _CHANGE_KINDS = (("INSERTED", "bool_and(added)"), ("UPDATED", "bool_or(added)"))
 
 
+def incremental_refresh(warehouse: Warehouse, delivery: DataFrame, load_id: str) -> dict[str, int]:
+    """Load a delivery, bring the marts and the reports up to date, and return the row count of each table."""
+    load_delivery(warehouse, delivery, load_id)
+    update_marts_and_reports(warehouse)
+    return {table: warehouse.row_count(table) for table in (*STAR_TABLES, FEATURES, SEGMENTS, *REPORTS)}
+
+
 def update_marts_and_reports(warehouse: Warehouse) -> None:
     """Bring both customer marts, the monthly totals and the five reports up to date with the star schema."""
     update_features(warehouse)

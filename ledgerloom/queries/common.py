@@ -5,8 +5,10 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.operators.features import activity_features, customer_features
+from ledgerloom.operators.modeling import gathered_by_period
 from ledgerloom.operators.portfolio import segments_from_payments
 from ledgerloom.operators.segments import RFM_MEASURES
+from ledgerloom.schemas import FACTS
 from ledgerloom.sources.inputs import Inputs
 from ledgerloom.sources.scratch import Stored, materialize, scratch_path
 from ledgerloom.sources.warehouse import Warehouse
@@ -15,7 +17,8 @@ from ledgerloom.sources.warehouse import Warehouse
 def trial_warehouse(spark: SparkSession, tables: Mapping[str, DataFrame] | None = None) -> Warehouse:
     """Make a warehouse in working storage, empty or with copies of ``tables``."""
     warehouse = Warehouse(spark, scratch_path(spark, "warehouse"))
-    warehouse.replace_all(tables or {})
+    copies = {name: gathered_by_period(rows) if name == FACTS else rows for name, rows in (tables or {}).items()}
+    warehouse.replace_all(copies)
     return warehouse
 
 

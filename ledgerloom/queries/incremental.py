@@ -4,10 +4,10 @@ from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerloom.operators import changes
-from ledgerloom.plans import loading, upkeep
+from ledgerloom.operators import changes, reports
+from ledgerloom.plans import gatekeeping, loading, stages, upkeep
 from ledgerloom.queries.common import trial_warehouse
-from ledgerloom.schemas import ACCOUNTS, CUSTOMERS, FACTS, FEATURES
+from ledgerloom.schemas import ACCOUNTS, CUSTOMERS, FACTS, FEATURES, SEGMENTS
 from ledgerloom.sources.inputs import Inputs
 from ledgerloom.sources.warehouse import Load, Stopped, Warehouse
 
@@ -74,3 +74,19 @@ def restate_monthly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     upkeep.update_monthly_totals(warehouse)
     loading.load_delivery(warehouse, inputs.feed, "feed", [loading.QUARANTINE, FACTS])
     return upkeep.update_monthly_totals(warehouse)
+
+
+def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the feed and update both marts and the reports; return every customer's standing before and after."""
+    inputs = Inputs(spark, data_dir)
+    warehouse = trial_warehouse(spark, inputs.star)
+    upkeep.update_features(warehouse)
+    before = warehouse.read_load(*stages.build_segments(warehouse))
+    upkeep.incremental_refresh(warehouse, inputs.feed, "feed")
+    return reports.standing_changes(before, *map(warehouse.read, (SEGMENTS, stages.PARETO_REPORT, stages.WATCHLIST_REPORT)))
+
+
+def audit_and_publish_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish only those rows of the feed that keep keys, references and lengths; return each candidate's outcome."""
+    inputs = Inputs(spark, data_dir)
+    return gatekeeping.load_sound_rows(trial_warehouse(spark, inputs.star), inputs.feed, "feed")

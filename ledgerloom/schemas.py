@@ -52,3 +52,8 @@ FACTS = "fact_transaction"
 FEATURES = "mart_customer_features"
 SEGMENTS = "mart_customer_segments"
 DERIVED_TABLES = (STAGING, REJECTS, CUSTOMERS, ACCOUNTS, FACTS, FEATURES, SEGMENTS)
+
+# The transfers and cash-outs that a stream has seen, for those that arrive later to be paired with.
+CASHOUT_MOVES = "live_cashout_moves"
+# These tables get a folder for each period of their step, so that a delivery opens only its own periods.
+TABLES_BY_PERIOD = (FACTS, CASHOUT_MOVES)

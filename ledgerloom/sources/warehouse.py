@@ -9,7 +9,7 @@ policy may remove. Each table takes one writer at a time.
 
 import json
 import logging
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 from functools import partial
 
@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ledgerloom.functions.dates import step_period
+from ledgerloom.schemas import TABLES_BY_PERIOD
 from ledgerloom.session import concurrently
 from ledgerloom.sources.files import Files
 from ledgerloom.sources.scratch import counted
@@ -24,6 +26,7 @@ from ledgerloom.sources.scratch import counted
 log = logging.getLogger(__name__)
 
 LOAD_COLUMN = "load"
+PERIOD_COLUMN = "period"
 CHANGES_BEFORE_COMPACTION = 50
 _MANIFEST = "_manifest.json"
 
@@ -32,6 +35,10 @@ class MissingTable(LookupError):
     """The table has never been published."""
 
 
+class SchemaMismatch(ValueError):
+    """Rows were to be added to a table that has other columns."""
+
+
 class Stopped(RuntimeError):
     """The job was asked to stop. Running it again with the same id carries on from there."""
 
@@ -49,6 +56,7 @@ class Load:
     key: Sequence[str]
     partition_by: str | None
     notes: Mapping[str, object]
+    by_period: bool = False
 
 
 class Warehouse:
@@ -79,7 +87,13 @@ class Warehouse:
         """Write rows where no reader sees them yet. Audit them with ``read_load``, then ``publish``."""
         number = max(self._numbers(table), default=0) + 1
         observed, observation = counted(frame)
-        observed.write.parquet(self._folder(table, number), partitionBy=partition_by)
+        added_to = [] if replaces_table else self.loads(table)
+        if added_to and (stored := StructType.fromJson(added_to[-1].schema).simpleString()) != frame.schema.simpleString():
+            raise SchemaMismatch(f"{table} has the columns {stored}, not {frame.schema.simpleString()}")
+        by_period = added_to[-1].by_period if added_to else table in TABLES_BY_PERIOD
+        if by_period:
+            observed = observed.withColumn(PERIOD_COLUMN, step_period())
+        observed.write.parquet(self._folder(table, number), partitionBy=PERIOD_COLUMN if by_period else partition_by)
         return Load(
             table=table,
             number=number,
@@ -90,6 +104,7 @@ class Warehouse:
             key=list(key),
             partition_by=partition_by,
             notes=dict(notes or {}),
+            by_period=by_period,
         )
 
     def publish(self, load: Load) -> Load:
@@ -172,10 +187,14 @@ class Warehouse:
         """Return what jobs have noted with a table's current loads, later notes over earlier ones."""
         return {name: value for load in self.loads(table) for name, value in load.notes.items()}
 
-    def read(self, table: str, with_load: bool = False) -> DataFrame:
-        """Read a table. ``with_load`` adds each row's load number; a filter on it skips whole folders."""
+    def read(self, table: str, with_load: bool = False, periods: Collection[int] | None = None) -> DataFrame:
+        """Read a table, or only the rows whose ``step`` lies in one of ``periods``.
+
+        ``with_load`` adds each row's load number. A filter on it skips whole folders, as do the periods of a
+        table that is laid out by them.
+        """
         loads = self._required_loads(table)
-        rows = self._scan(loads)
+        rows = self._scan(loads, periods)
         if loads[-1].key and len(loads) > 1:
             newest_first = Window.partitionBy(*loads[-1].key).orderBy(F.desc(LOAD_COLUMN))
             rows = rows.withColumn("_age", F.rank().over(newest_first)).where("_age = 1").drop("_age")
@@ -208,15 +227,20 @@ class Warehouse:
         retired = (n for n in self._numbers(table) if n not in current and n < max(current, default=0))
         return [self._folder(table, number) for number in sorted(retired)]
 
-    def _scan(self, loads: Sequence[Load]) -> DataFrame:
+    def _scan(self, loads: Sequence[Load], periods: Collection[int] | None = None) -> DataFrame:
         last = loads[-1]
         folders = [self.path_of(load) for load in loads]
         if last.partition_by:
             newest = {name: folder for folder in folders for name in self._files.names_in(folder) if "=" in name}
             folders = [f"{folder}/{name}" for name, folder in newest.items()] or folders
         schema = StructType.fromJson(last.schema).add(LOAD_COLUMN, "integer")
+        columns = list(schema.names)
+        if last.by_period:
+            schema.add(PERIOD_COLUMN, "integer")
         rows = self.spark.read.load(folders, "parquet", schema, basePath=f"{self.root}/{last.table}")
-        return rows.select(*schema.names) if last.partition_by else rows
+        if periods is not None:
+            rows = rows.where((F.col(PERIOD_COLUMN) if last.by_period else step_period()).isin(list(periods)))
+        return rows.select(*columns) if last.partition_by or last.by_period else rows
 
     def _required_loads(self, table: str) -> list[Load]:
         loads = self.loads(table)

@@ -1,13 +1,15 @@
 """Incremental loads add each row once, and derived tables that follow them equal a fresh build."""
 
+import re
 from datetime import date
+from decimal import Decimal
 
 import pytest
 
-from ledgerloom.operators import changes, integrity
-from ledgerloom.operators.features import customer_features
+from ledgerloom.operators import changes, integrity, modeling
+from ledgerloom.operators.features import Basis, customer_features
 from ledgerloom.operators.reports import monthly_totals
-from ledgerloom.plans import loading, upkeep
+from ledgerloom.plans import gatekeeping, loading, upkeep
 from ledgerloom.schemas import ACCOUNT_SCHEMA, ACCOUNTS, CUSTOMER_SCHEMA, CUSTOMERS, FACTS, FEATURES
 from ledgerloom.sources.warehouse import Stopped, Warehouse
 from tests.support import LOADED_AT, fact, facts, payment, plan_of, raw_payments, rows_of, table
@@ -68,8 +70,8 @@ def test_a_small_delivery_is_matched_during_the_scan_of_a_large_table(spark):
 
 def test_of_two_new_names_with_one_id_only_the_first_is_free():
     schema = "id string, name string"
-    members = changes.new_members(table(schema, [("x", "b"), ("x", "a")]), table(schema, []), "id", "name")
-    assert rows_of(members) == [("x", "a", False), ("x", "b", True)]
+    members = changes.looked_up(table(schema, [("x", "b"), ("x", "a")]), table(schema, []), "id", "name")
+    assert rows_of(members, "id", "name", "id_taken") == [("x", "a", False), ("x", "b", True)]
 
 
 def test_derived_tables_follow_loads_and_compaction(inputs, warehouse):
@@ -98,3 +100,40 @@ def test_one_snapshot_can_be_replaced_alone(warehouse):
     upkeep.backfill_snapshots(warehouse, corrected, accounts, [date(2020, 2, 1)])
     snapshots = rows_of(warehouse.read(upkeep.SNAPSHOTS), "as_of_date", "frequency")
     assert snapshots == [(date(2020, 1, 31), 2), (date(2020, 2, 29), 6)]
+
+
+def test_appended_keys_have_no_gaps_and_need_no_second_search_for_the_last(star, monkeypatch):
+    loading.load_delivery(star, raw_payments(*DELIVERY).repartition(3), "first", [FACTS])
+    monkeypatch.delattr(modeling, "last_key")
+    loading.load_delivery(star, raw_payments(payment(9)), "second", [FACTS])
+    assert rows_of(star.read(FACTS), "transaction_sk", "step") == [(70, 1), (71, 3), (72, 5), (73, 9)]
+
+
+def test_added_rows_that_break_a_rule_are_not_published(star, monkeypatch):
+    monkeypatch.setattr(modeling, "ACCOUNT_TYPES", [("UNHEARD_OF", "true")])
+    with pytest.raises(integrity.IntegrityError, match="account_type breaks allowed_values"):
+        loading.load_delivery(star, raw_payments(*DELIVERY), "first")
+    assert [star.row_count(name) for name in loading.STAR_TABLES] == [1, 1, 1]
+
+
+def test_a_name_stored_under_a_foreign_id_is_reported_as_a_missing_parent(star):
+    star.append(ACCOUNTS, table(ACCOUNT_SCHEMA, [("AC_X", "M1", TAKEN_CUSTOMER, "MERCHANT", "ACTIVE", 1, LOADED_AT)]))
+    assert loading.load_delivery(star, raw_payments(*DELIVERY), "first")[FACTS] == 2
+    assert rows_of(star.read(loading.MISSING_PARENTS), "child_column", "child_rows") == [("destination_account_id", 1)]
+
+
+def test_a_strict_load_holds_back_long_names_taken_ids_and_their_children_once(star):
+    delivery = raw_payments(payment(5), payment(6, receiver="M" * 65))
+    outcomes = gatekeeping.load_sound_rows(star, delivery, "first")
+    members = ["KEY_TAKEN", "PUBLISHED", "TOO_LONG"]
+    assert [outcome for _, outcome in rows_of(outcomes, "table_name", "outcome")] == [*members * 2, "MISSING_PARENT", "PUBLISHED"]
+    assert ("PUBLISHED",) not in rows_of(gatekeeping.load_sound_rows(star, delivery, "second"), "outcome")
+    assert [star.row_count(name) for name in loading.STAR_TABLES] == [2, 2, 2]
+    assert [star.row_count(gatekeeping.held_back_table(name)) for name in loading.STAR_TABLES] == [2, 2, 1]
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_untouched_history_is_filtered_in_the_scan_and_joins_nothing(inputs):
+    payments, accounts = (rows.selectExpr("*", "false AS is_new") for rows in (inputs.payments, inputs.accounts))
+    plan = plan_of(changes.payments_to_revisit(payments, accounts, Basis(700, Decimal(5)), Basis(730, Decimal(9))))
+    assert re.search(r"PushedFilters: \[Or\(GreaterThanOrEqual\(step,670\)", plan) and "Join" not in plan
