@@ -20,21 +20,31 @@ from ledgerloom.session import build_session
 from ledgerloom.sources.csv_files import read_lines, read_payment_files
 from ledgerloom.sources.exports import Export, MissingColumn, write_exports
 from ledgerloom.sources.inputs import read_payment_table
-from ledgerloom.sources.warehouse import MissingTable, Warehouse
+from ledgerloom.sources.warehouse import MissingTable, SchemaMismatch, Warehouse
 from ledgerloom.streaming import alerts, ingest, totals
-from ledgerloom.streaming.runner import read_csv_landing, read_feed
+from ledgerloom.streaming.runner import ForeignProgress, read_csv_landing, read_feed
 
 FEED_JOBS = {
     "stage-payments": ingest.stage_payments,
     "load-star": ingest.load_star,
     "daily-totals": totals.daily_totals,
     "customer-totals": totals.customer_totals,
-    "activity-spells": totals.activity_spells,
+    "activity-spells": totals.activity_stretches,
     "feed-quality": totals.feed_quality,
     "velocity-alerts": alerts.velocity_alerts,
     "watchlist-hits": alerts.watchlist_hits,
     "transfer-cashouts": alerts.transfer_cashouts,
 }
+# What a user can put right is reported in one line, without a trace.
+_PLAIN_ERRORS = (
+    MissingTable,
+    MissingColumn,
+    SchemaMismatch,
+    ForeignProgress,
+    IntegrityError,
+    FileExistsError,
+    AnalysisException,
+)
 
 
 def run_refresh(spark: SparkSession, args: Namespace) -> None:
@@ -95,7 +105,10 @@ def run_explore(spark: SparkSession, args: Namespace) -> None:
 
 def run_sql(spark: SparkSession, args: Namespace) -> None:
     """Run Spark SQL on the warehouse's tables, and print the first rows or write them all."""
-    Warehouse(spark, args.warehouse).create_views()
+    warehouse = Warehouse(spark, args.warehouse)
+    warehouse.create_views()
+    if warehouse.loads(totals.ACTIVITY_STRETCHES):
+        totals.activity_spells(warehouse).createOrReplaceTempView("live_activity_spells")
     _deliver(spark.sql(args.statement), args.output)
 
 
@@ -114,9 +127,8 @@ def run_stream(spark: SparkSession, args: Namespace) -> None:
     if args.job == "append-raw":
         job = ingest.append_raw(read_csv_landing(spark, args.landing), warehouse)
     elif args.job == "fraud-scores":
-        facts = warehouse.read(FACTS)
-        model_path = args.model or training.train_fraud_model(warehouse, facts)
-        job = alerts.fraud_scores(read_feed(spark, args.landing), warehouse, model_path, facts)
+        model_path = args.model or training.train_fraud_model(warehouse, warehouse.read(FACTS))
+        job = alerts.fraud_scores(read_feed(spark, args.landing), warehouse, model_path)
     else:
         job = FEED_JOBS[args.job](read_feed(spark, args.landing), warehouse)
     job.start(args.every, args.state_partitions).awaitTermination()
@@ -185,7 +197,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("ledgerloom").setLevel(logging.INFO)
     try:
         args.run(build_session(args.master, dict(args.conf)), args)
-    except (MissingTable, MissingColumn, IntegrityError, FileExistsError, AnalysisException) as problem:
+    except _PLAIN_ERRORS as problem:
         print(f"ledgerloom: {problem}", file=sys.stderr)
         return 1
     return 0

@@ -1,28 +1,16 @@
-"""Tools for investigators: where fraud concentrates, mule accounts, counterparties and gaps in balances."""
+"""Tools for investigators: where fraud concentrates, counterparties and gaps in balances."""
 
 from pyspark.sql import DataFrame
 
-from ledgerloom.functions.numeric import MONEY, money_sum, ratio
+from ledgerloom.functions.numeric import money_sum, ratio
 from ledgerloom.operators.activity import PAYMENT_TOTALS, join_both_accounts
 from ledgerloom.operators.features import Basis
 from ledgerloom.operators.frames import named
 from ledgerloom.operators.ordering import Ordering
 from ledgerloom.operators.reports import watched_customers
-from ledgerloom.operators.skew import SkewedKey, join_skewed
-from ledgerloom.session import slice_rows
+from ledgerloom.operators.skew import join_skewed
 from ledgerloom.sources.scratch import materialize
 
-# A transfer counts as cashed out if at least this share of it is withdrawn within this many days.
-CASHOUT_SHARE = "0.9"
-CASHOUT_DAYS = 7
-
-# Transfers and cash-outs meet only in a cell: an account, a block of days and a band of amounts.
-CASHOUT_CELL = ("account", "day_block", "amount_band")
-IS_CASHED_OUT = f"""
-    cashout_step - transfer_step BETWEEN 0 AND {CASHOUT_DAYS}
-    AND cashout_amount BETWEEN least_cashout AND transfer_amount
-"""
-
 TOP_COUNTERPARTIES = 3
 
 
@@ -51,64 +39,6 @@ def fraud_patterns(payments: DataFrame) -> DataFrame:
     )
 
 
-def cashout_sides(moves: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split a batch or stream of ``(id, step, type, amount, sender, receiver)`` into transfers and cash-outs.
-
-    A cash-out lies in one ``CASHOUT_CELL``, and a transfer is repeated for the at most four cells in which
-    its cash-outs can lie. Joining on the cell therefore never pairs all of an account's payments.
-    """
-
-    def block(step: str) -> str:
-        return f"floor(({step}) / {CASHOUT_DAYS + 1})"
-
-    def band(amount: str) -> str:
-        return f"floor(log(1.12, 1 + double({amount}) * 100))"
-
-    def side(payment_type: str, name: str, account: str) -> DataFrame:
-        renamed = (f"{column} AS {name}_{column}" for column in moves.columns)
-        return moves.where(f"type = '{payment_type}' AND amount >= 0").selectExpr(f"{account} AS account", *renamed)
-
-    blocks = f"sequence({block('transfer_step')}, {block(f'transfer_step + {CASHOUT_DAYS}L')})"
-    bands = f"sequence({band('least_cashout')}, {band('transfer_amount')})"
-    least = f"CAST(ceil({CASHOUT_SHARE} * transfer_amount, 2) AS {MONEY}) AS least_cashout"
-    transfers = side("TRANSFER", "transfer", "receiver").selectExpr("*", least, f"explode({blocks}) AS day_block")
-    cashouts = side("CASH_OUT", "cashout", "sender").selectExpr("*", f"{block('cashout_step')} AS day_block")
-    return (
-        transfers.selectExpr("*", f"explode({bands}) AS amount_band"),
-        cashouts.selectExpr("*", f"{band('cashout_amount')} AS amount_band"),
-    )
-
-
-def transfer_cashout_pairs(payments: DataFrame) -> DataFrame:
-    """Pair each transfer with the cash-outs by which its receiver withdrew 90% to 100% of it within a week."""
-    transfers, cashouts = cashout_sides(
-        payments.selectExpr(
-            "transaction_sk AS id",
-            "step",
-            "transaction_type AS type",
-            "amount",
-            "origin_account_id AS sender",
-            "destination_account_id AS receiver",
-            "isfraud",
-        )
-    )
-    # A row of a crowded cell has many partners, so cells are split long before ordinary keys would be.
-    cell = SkewedKey(transfers, CASHOUT_CELL, slice_size=max(1, slice_rows(payments.sparkSession) // 50))
-    return (
-        cell.join(transfers, cashouts)
-        .where(IS_CASHED_OUT)
-        .selectExpr(
-            "transfer_id AS transfer_sk",
-            "cashout_id AS cashout_sk",
-            "account AS account_id",
-            "cashout_step - transfer_step AS days_between",
-            "transfer_amount",
-            "cashout_amount",
-            "1 IN (transfer_isfraud, cashout_isfraud) AS any_fraud",
-        )
-    )
-
-
 def watchlist_counterparties(
     payments: DataFrame, accounts: DataFrame, features: DataFrame, top: int = TOP_COUNTERPARTIES
 ) -> DataFrame:
@@ -138,12 +68,12 @@ def watchlist_counterparties(
     )
 
 
-def balance_breaks(payments: DataFrame) -> DataFrame:
-    """Find the entries of an account's history that don't open with the balance on which the last one closed.
+def account_entries(payments: DataFrame) -> DataFrame:
+    """Turn payments into entries in the accounts of both sides, each with its ``opening`` and ``closing`` balance.
 
     A PAYMENT records no balances for its receiver, so it gives that account no entry.
     """
-    entries = payments.selectExpr(
+    return payments.selectExpr(
         """stack(2,
             origin_account_id, false, oldbalanceorg, newbalanceorig,
             destination_account_id, true, oldbalancedest, newbalancedest
@@ -151,8 +81,13 @@ def balance_breaks(payments: DataFrame) -> DataFrame:
         "transaction_sk",
         "step",
         "transaction_type",
+        "amount",
     ).where("NOT (incoming AND transaction_type = 'PAYMENT')")
-    history = Ordering(entries, ["account_id", "step", "transaction_sk", "incoming"])
+
+
+def balance_breaks(payments: DataFrame) -> DataFrame:
+    """Find the entries of an account's history that don't open with the balance on which the last one closed."""
+    history = Ordering(account_entries(payments), ["account_id", "step", "transaction_sk", "incoming"])
     return (
         history.with_previous("earlier", "struct(account_id, transaction_sk, closing)")
         .where("earlier.account_id = account_id AND earlier.closing <> opening")

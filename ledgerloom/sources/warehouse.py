@@ -157,7 +157,7 @@ class Warehouse:
 
     def compact(self, table: str) -> Load:
         """Rewrite a table that many small loads have built as one load, which remembers their ids."""
-        loads = self._required_loads(table)
+        loads = self.required_loads(table)
         layout = {"key": loads[-1].key, "partition_by": loads[-1].partition_by, "notes": self.notes(table)}
         merged = self.draft(table, self.read(table), **layout)
         return self.publish(replace(merged, load_ids=[name for load in loads for name in load.load_ids]))
@@ -173,6 +173,13 @@ class Warehouse:
                     break
         return current[::-1]
 
+    def required_loads(self, table: str) -> list[Load]:
+        """List the loads of a table that must exist."""
+        loads = self.loads(table)
+        if not loads:
+            raise MissingTable(f"{self.root} has no published table {table}")
+        return loads
+
     def find_load(self, table: str, load_id: str | None) -> Load | None:
         """Return the current load of a table that carries ``load_id``, if there is one."""
         if load_id is None:
@@ -181,7 +188,7 @@ class Warehouse:
 
     def latest_load(self, table: str) -> Load:
         """Return the load that was published last."""
-        return self._required_loads(table)[-1]
+        return self.required_loads(table)[-1]
 
     def notes(self, table: str) -> dict:
         """Return what jobs have noted with a table's current loads, later notes over earlier ones."""
@@ -193,7 +200,7 @@ class Warehouse:
         ``with_load`` adds each row's load number. A filter on it skips whole folders, as do the periods of a
         table that is laid out by them.
         """
-        loads = self._required_loads(table)
+        loads = self.required_loads(table)
         rows = self._scan(loads, periods)
         if loads[-1].key and len(loads) > 1:
             newest_first = Window.partitionBy(*loads[-1].key).orderBy(F.desc(LOAD_COLUMN))
@@ -208,14 +215,14 @@ class Warehouse:
 
     def row_count(self, table: str) -> int:
         """Count a table's rows; the manifests know unless later loads supersede earlier rows."""
-        loads = self._required_loads(table)
+        loads = self.required_loads(table)
         if len(loads) > 1 and (loads[-1].key or loads[-1].partition_by):
             return self.read(table).count()
         return sum(load.rows for load in loads)
 
-    def read_load(self, load: Load) -> DataFrame:
-        """Read the rows of one load, published or not."""
-        return self._scan([load]).drop(LOAD_COLUMN)
+    def read_load(self, *loads: Load, periods: Collection[int] | None = None) -> DataFrame:
+        """Read the rows of one or more loads of a table, published or not."""
+        return self._scan(loads, periods).drop(LOAD_COLUMN)
 
     def path_of(self, load: Load) -> str:
         """Return the folder with a load's files, for tools that read them directly."""
@@ -242,12 +249,6 @@ class Warehouse:
             rows = rows.where((F.col(PERIOD_COLUMN) if last.by_period else step_period()).isin(list(periods)))
         return rows.select(*columns) if last.partition_by or last.by_period else rows
 
-    def _required_loads(self, table: str) -> list[Load]:
-        loads = self.loads(table)
-        if not loads:
-            raise MissingTable(f"{self.root} has no published table {table}")
-        return loads
-
     def _folder(self, table: str, number: int) -> str:
         return f"{self.root}/{table}/{LOAD_COLUMN}={number}"
 

@@ -6,11 +6,15 @@ from pyspark.sql import DataFrame
 
 from ledgerloom.operators import cleaning
 from ledgerloom.plans.loading import load_delivery
-from ledgerloom.schemas import FACTS, RAW, REJECTS, STAGING
+from ledgerloom.schemas import FACTS, RAW
 from ledgerloom.sources.scratch import cached
 from ledgerloom.sources.warehouse import Warehouse
 from ledgerloom.streaming.runner import StreamJob
 
+# A refresh replaces its own staging tables, which have surrogate keys. The stream keeps its rows apart.
+LIVE_STAGING = "live_staging_transactions"
+LIVE_REJECTS = "live_staging_rejects"
+
 
 def append_raw(payments: DataFrame, warehouse: Warehouse) -> StreamJob:
     """Append the rows of each landed file to the raw table, once."""
@@ -22,12 +26,12 @@ def stage_payments(feed: DataFrame, warehouse: Warehouse) -> StreamJob:
 
     def write(batch: DataFrame, load_id: str) -> None:
         with cached(batch):
-            warehouse.append(REJECTS, cleaning.rejected(batch), load_id)
-            warehouse.append(STAGING, cleaning.accepted(batch), load_id)
+            warehouse.append(LIVE_REJECTS, cleaning.rejected(batch), load_id)
+            warehouse.append(LIVE_STAGING, cleaning.accepted(batch), load_id)
 
-    return StreamJob(warehouse, STAGING, cleaning.validate(feed), write)
+    return StreamJob(warehouse, LIVE_STAGING, cleaning.validate(feed), write)
 
 
 def load_star(feed: DataFrame, warehouse: Warehouse) -> StreamJob:
     """Add each batch's absent customers, accounts and payments. The tables are the only state."""
-    return StreamJob(warehouse, FACTS, feed, partial(load_delivery, warehouse))
+    return StreamJob(warehouse, FACTS, feed, partial(load_delivery, warehouse), may_start_over=True)

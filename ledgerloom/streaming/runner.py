@@ -1,5 +1,7 @@
 """Starting a stream so that each of its batches reaches the warehouse exactly once."""
 
+import json
+import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -9,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerloom.schemas import FEED_SCHEMA
 from ledgerloom.session import settings_applied
 from ledgerloom.sources.csv_files import read_payment_files
+from ledgerloom.sources.files import Files
 from ledgerloom.sources.warehouse import Warehouse
 
 # A payment may come, or come again, any time later, so no state can expire. It is kept on disk
@@ -24,6 +27,12 @@ STATE_SETTINGS = {
 # A backlog is worked off in batches of about this size, which also bounds what one hot key sends to a task.
 BATCH_BYTES = 8 << 30
 
+_STREAM_OF_LOAD = re.compile(r"(.+)-batch-\d+")
+
+
+class ForeignProgress(RuntimeError):
+    """A job's table was filled from another checkpoint, so running it would count payments twice."""
+
 
 def read_feed(spark: SparkSession, folder: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Stream the Parquet files of deliveries that land in a folder or its subfolders."""
@@ -43,6 +52,7 @@ class StreamJob:
     """A stream of ``rows`` with the function that writes a batch of them under a given load id.
 
     ``table`` is the last table that ``write`` publishes, and names the job's checkpoint in the warehouse.
+    A job ``may_start_over`` from a new checkpoint only if writing the same payments again does no harm.
     """
 
     warehouse: Warehouse
@@ -50,6 +60,7 @@ class StreamJob:
     rows: DataFrame
     write: Callable[[DataFrame, str], object]
     output_mode: str = "append"
+    may_start_over: bool = False
 
     @classmethod
     def appending(cls, warehouse: Warehouse, table: str, rows: DataFrame) -> "StreamJob":
@@ -70,6 +81,8 @@ class StreamJob:
 
         ``state_partitions`` counts only on the first start, and defaults to the session's shuffle partitions.
         """
+        if not self.may_start_over and self._streams_in_table() - {self._stream_id()}:
+            raise ForeignProgress(f"{self.table} was not filled from {self._checkpoint}: keep both or neither")
         spark = self.rows.sparkSession
         settings = {name: spark.conf.get(name, default) for name, default in STATE_SETTINGS.items()}
         if state_partitions:
@@ -77,12 +90,25 @@ class StreamJob:
         writer = self.rows.writeStream.outputMode(self.output_mode).foreachBatch(self.apply_batch)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
         with settings_applied(spark, settings):
-            return writer.start(checkpointLocation=f"{self.warehouse.root}/_streams/{self.table}")
+            return writer.start(checkpointLocation=self._checkpoint)
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Write one batch. One that was published just before a crash is run again only to rebuild its state."""
-        load_id = f"{self.table}-batch-{batch_id}"
+        load_id = f"{self._stream_id()}-batch-{batch_id}"
         if self.warehouse.find_load(self.table, load_id):
             batch.write.format("noop").mode("append").save()
         else:
             self.write(batch, load_id)
+
+    @property
+    def _checkpoint(self) -> str:
+        return f"{self.warehouse.root}/_streams/{self.table}"
+
+    def _stream_id(self) -> str | None:
+        """Return the id that Spark gave the checkpoint. Batch numbers mean something only together with it."""
+        files, metadata = Files(self.warehouse.spark, self._checkpoint), f"{self._checkpoint}/metadata"
+        return json.loads(files.read_text(metadata))["id"] if files.exists(metadata) else None
+
+    def _streams_in_table(self) -> set[str]:
+        load_ids = (load_id for load in self.warehouse.loads(self.table) for load_id in load.load_ids)
+        return {match[1] for match in map(_STREAM_OF_LOAD.fullmatch, load_ids) if match}

@@ -6,7 +6,7 @@ from types import SimpleNamespace
 import pytest
 
 from ledgerloom.sources.scratch import CHECKPOINT_SETTING, materialize, shared_folder
-from ledgerloom.sources.warehouse import MissingTable, Warehouse
+from ledgerloom.sources.warehouse import MissingTable, SchemaMismatch, Warehouse
 from tests.support import rows_of, table
 
 
@@ -40,6 +40,12 @@ def test_a_load_id_is_applied_once_also_after_compaction(warehouse):
     assert len(warehouse.loads("t")) == 1
 
 
+def test_rows_with_other_columns_cannot_be_added(warehouse):
+    warehouse.replace("t", pairs(("a", 1)))
+    with pytest.raises(SchemaMismatch, match="value:int"):
+        warehouse.append("t", pairs(("b", 2)).drop("value"))
+
+
 def test_an_upsert_supersedes_all_rows_of_its_keys(warehouse):
     warehouse.upsert("t", pairs(("a", 1), ("a", 2), ("b", 3), (None, 4)), ["key"])
     warehouse.upsert("t", pairs(("a", 5), (None, 6)), ["key"])

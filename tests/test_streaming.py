@@ -1,16 +1,21 @@
 """Streams with late and repeated payments, and with crashes on either side of a batch's publication."""
 
+import re
 from datetime import date
+from functools import partial
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from ledgerloom.schemas import FEED_SCHEMA, REJECTS, STAGING
+from ledgerloom.operators import changes
+from ledgerloom.plans import stages, training
+from ledgerloom.schemas import ACCOUNT_SCHEMA, ACCOUNTS, CUSTOMER_SCHEMA, CUSTOMERS, FACTS, FEED_SCHEMA, STAGING
 from ledgerloom.sources.warehouse import Warehouse
 from ledgerloom.streaming import alerts, ingest, totals
-from ledgerloom.streaming.runner import read_feed
-from tests.support import arrow_table, deliveries, payment, rows_of
+from ledgerloom.streaming.runner import ForeignProgress, read_feed
+from tests.support import arrow_table, deliveries, fact, facts, payment, plan_of, raw_payments, rows_of, table
 
 
 class CrashingAfterPublication(Warehouse):
@@ -47,18 +52,20 @@ def test_a_batch_published_before_a_crash_counts_once_and_its_state_survives(spa
 
 def test_a_stop_between_two_tables_loses_and_doubles_nothing(spark, warehouse, deliver):
     zero, negative_zero = payment(amount=0.0), payment(amount=-0.0)
-    stopping = Warehouse(spark, warehouse.root, stop_before=lambda load: load.table == STAGING)
+    stopping = Warehouse(spark, warehouse.root, stop_before=lambda load: load.table == ingest.LIVE_STAGING)
     with pytest.raises(StreamingQueryException, match="Stopped"):
         deliver(ingest.stage_payments, stopping, payment(), zero)
     staged = deliver(ingest.stage_payments, warehouse, payment(sender=" C1 "), payment(2), negative_zero)
     assert rows_of(staged, "step") == [(1,), (2,)]
-    assert rows_of(warehouse.read(REJECTS), "reject_reason") == [("NON_POSITIVE_AMOUNT",)]
+    assert rows_of(warehouse.read(ingest.LIVE_REJECTS), "reject_reason") == [("NON_POSITIVE_AMOUNT",)]
 
 
 def test_a_late_payment_unites_two_spells(warehouse, deliver):
-    apart = deliver(totals.activity_spells, warehouse, payment(0), payment(60), payment(91))
-    assert rows_of(apart, "txn_count") == [(1,)] * 6
-    spells = deliver(totals.activity_spells, warehouse, payment(30, receiver="C3"))
+    deliver(totals.activity_stretches, warehouse, payment(0), payment(60), payment(91))
+    assert rows_of(totals.activity_spells(warehouse), "txn_count") == [(1,)] * 6
+    deliver(totals.activity_stretches, warehouse, payment(30, receiver="C3"))
+    assert warehouse.latest_load(totals.ACTIVITY_STRETCHES).rows == 2
+    spells = totals.activity_spells(warehouse)
     assert rows_of(spells.where("customer_id = 'CU_AB861DC170DC2E43'"), "spell_start", "spell_end", "txn_count") == [
         (date(2020, 1, 1), date(2020, 3, 1), 3),
         (date(2020, 4, 1), date(2020, 4, 1), 1),
@@ -80,6 +87,51 @@ def test_a_cashout_that_arrives_before_its_transfer_is_paired_once(warehouse, de
     assert rows_of(pairs, "account_number", "days_between", "cashout_amount") == [("C2", 7, 90)]
 
 
+def test_a_cashout_that_arrives_later_finds_its_transfer_in_the_period_before(warehouse, deliver):
+    deliver(alerts.transfer_cashouts, warehouse, payment(31, amount=100.0))
+    cashouts = [payment(38, " cash_out", amount, "C2", "C3") for amount in (100.0, 100.01)]
+    assert rows_of(deliver(alerts.transfer_cashouts, warehouse, *cashouts), "days_between", "cashout_amount") == [(7, 100)]
+
+
+def test_a_new_checkpoint_is_refused_instead_of_losing_rows(warehouse, deliver):
+    deliver(ingest.stage_payments, warehouse, payment(1))
+    Path(warehouse.root, "_streams").rename(Path(warehouse.root, "_lost"))
+    with pytest.raises(ForeignProgress, match=ingest.LIVE_STAGING):
+        deliver(ingest.stage_payments, warehouse, payment(2), payment(3))
+
+
+def test_hourly_steps_get_the_dates_of_the_batch_jobs(warehouse, deliver):
+    warehouse.replace(FACTS, facts([]), notes={"steps_per_day": 24})
+    assert rows_of(deliver(totals.daily_totals, warehouse, payment(48)), "txn_date") == [(date(2020, 1, 3),)]
+    cashout = payment(48 + 7 * 24, "CASH_OUT", 10.0, "C2", "C3")
+    assert rows_of(deliver(alerts.transfer_cashouts, warehouse, cashout), "days_between") == [(7,)]
+
+
+def test_streaming_leaves_the_staging_table_of_a_refresh_alone(warehouse, deliver):
+    stages.stage_payments(warehouse, raw_payments(payment(1)))
+    before = rows_of(warehouse.read(STAGING))
+    assert deliver(ingest.stage_payments, warehouse, payment(1), payment(2)).count() == 2
+    assert rows_of(warehouse.read(STAGING)) == before
+
+
+def test_a_batch_opens_only_its_own_periods_of_the_facts_and_a_load_may_start_over(warehouse, deliver, monkeypatch):
+    def narrowed_to(stored, delivery, key):
+        if key == "source_hash":
+            plans.append(plan_of(stored))
+        return stored
+
+    plans = []
+    monkeypatch.setattr(changes, "narrowed_to", narrowed_to)
+    booked = facts([fact("a", "b", step) for step in (1, 40, 70)])
+    warehouse.replace_all({CUSTOMERS: table(CUSTOMER_SCHEMA, []), ACCOUNTS: table(ACCOUNT_SCHEMA, []), FACTS: booked})
+    scoring = partial(alerts.fraud_scores, model_path=training.train_fraud_model(warehouse, booked))
+    assert deliver(scoring, warehouse, payment(41)).count() == 1
+    assert deliver(ingest.load_star, warehouse).count() == 4
+    assert [bool(re.search(r"PartitionFilters: \[[^]]*period#\d+ = 1\)", plan)) for plan in plans] == [True, True]
+    Path(warehouse.root, "_streams").rename(Path(warehouse.root, "_lost"))
+    assert deliver(ingest.load_star, warehouse, payment(42)).count() == 5
+
+
 def test_starting_a_job_leaves_the_session_as_it_was(spark, warehouse, deliver):
     before = spark.conf.getAll
     deliver(totals.feed_quality, warehouse, payment())
