@@ -2,13 +2,14 @@
 
 import random
 from collections import Counter, defaultdict
+from unittest.mock import patch
 
 import pytest
 
-from ledgerloom.graph import components, diffusion, paths
+from ledgerloom.graph import components, diffusion, paths, round_trips
 from ledgerloom.queries import investigating
 from ledgerloom.queries.definitions import standalone
-from tests.support import fact, facts, rows_of, run_sql, sql_rows
+from tests.support import fact, facts, keyed, rows_of, run_sql, sql_rows
 
 
 def ends(row):
@@ -61,6 +62,22 @@ def arrivals(payments):
     return sorted(first.items())
 
 
+def days_to_return(payments):
+    sent, found = defaultdict(list), []
+    transfers = [row for row in transfers_in(keyed(payments)) if len(set(ends(row))) == 2]
+    for row in transfers:
+        sent[row["origin_account_id"]].append((row["destination_account_id"], row["step"]))
+    for row in transfers:
+        reached, queue = set(), [(row["destination_account_id"], row["step"])]
+        for account, since in queue:
+            onward = {(other, step) for other, step in sent[account] if since <= step <= row["step"] + 30} - reached
+            reached |= onward
+            queue += onward
+        if steps := [step for account, step in reached if account == row["origin_account_id"]]:
+            found.append((row["transaction_sk"], min(steps) - row["step"]))
+    return found
+
+
 def page_rank(payments):
     accounts = {account for row in payments for account in ends(row)}
     paid = [(*ends(row), float(row["amount"])) for row in payments if row["amount"] > 0]
@@ -129,6 +146,27 @@ class TestOnATangle:
         assert influence == pytest.approx(page_rank(tangle), rel=1e-10, abs=0)
 
 
+def test_a_long_chain_with_a_later_side_transfer_at_each_hop_takes_few_iterations():
+    chain = [fact(f"n{n}", f"n{n + 1}", step=n, isfraud=int(n == 0)) for n in range(1000)]
+    sides = [fact(f"n{n}", f"side{n}", step=n + 5) for n in range(1000)]
+    sides += [fact(f"side{n}", f"end{n}", step=n + 6) for n in range(0, 1000, 2)]
+    with patch.object(paths, "checkpoint", wraps=paths.checkpoint) as iterations:
+        traced = paths.trace_fraud_proceeds(facts(chain + sides))
+    assert rows_of(traced, "account_id", "first_step") == arrivals(chain + sides)
+    assert iterations.call_count < 50
+
+
+def test_round_trips_through_a_hub_a_long_cycle_and_random_links():
+    rng = random.Random(4)
+    cycle = [fact(f"c{n}", f"c{(n + 1) % 150}", step=n // 5 + (n == 149)) for n in range(150)]
+    hub = [fact(*rng.sample(["hub", f"r{rng.randrange(40)}"], 2), rng.randrange(120)) for _ in range(60)]
+    loose = [fact(f"r{rng.randrange(40)}", f"r{rng.randrange(40)}", rng.randrange(-20, 120)) for _ in range(200)]
+    with patch.object(round_trips, "checkpoint", wraps=round_trips.checkpoint) as iterations:
+        found = round_trips.round_trip_transfers(facts(cycle + hub + loose), plain_iterations=2)
+    assert rows_of(found, "transaction_sk", "days_to_return") == days_to_return(cycle + hub + loose)
+    assert iterations.call_count < 25
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_propagated_risk(spark, data_dir):
     scores = """
