@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from ledgerloom.functions.dates import step_date
 from ledgerloom.operators.frames import named
+from ledgerloom.operators.sampling import Sample
 from ledgerloom.operators.skew import SkewedKey
 
 ROLES = ("origin", "destination")
@@ -21,24 +22,24 @@ def split_by_time(payments: DataFrame, recent_days: int) -> tuple[DataFrame, Dat
     return payments.where(f"step <= {cutoff}"), payments.where(f"step > {cutoff}")
 
 
-def join_both_accounts(payments: DataFrame, per_account: DataFrame, *columns: str, how: str = "inner") -> DataFrame:
+def join_both_accounts(payments: DataFrame, per_account: DataFrame, *columns: str, how: str = "inner", sample: Sample | None = None) -> DataFrame:
     """Return ``columns`` of the payments with the row of ``per_account`` for either side, prefixed by its role."""
     joined = payments.selectExpr(*columns, *(f"{role}_account_id" for role in ROLES))
     for role in ROLES:
         prefixed = per_account.toDF(*(f"{role}_{name}" for name in per_account.columns))
-        joined = SkewedKey(payments, [f"{role}_account_id"]).join(joined, prefixed, how)
+        joined = SkewedKey(payments, [f"{role}_account_id"], sample=sample).join(joined, prefixed, how)
     return joined
 
 
-def with_holders(payments: DataFrame, accounts: DataFrame, *columns: str, how: str = "inner") -> DataFrame:
+def with_holders(payments: DataFrame, accounts: DataFrame, *columns: str, how: str = "inner", sample: Sample | None = None) -> DataFrame:
     """Return ``columns`` with both sides' customer and account type. By default both accounts must be known."""
     holders = accounts.selectExpr("account_id", "customer_id", "account_type AS type")
-    return join_both_accounts(payments, holders, *columns, how=how)
+    return join_both_accounts(payments, holders, *columns, how=how, sample=sample)
 
 
-def legs(payments: DataFrame, accounts: DataFrame, *columns: str) -> DataFrame:
+def legs(payments: DataFrame, accounts: DataFrame, *columns: str, sample: Sample | None = None) -> DataFrame:
     """Return two legs per payment with known accounts, carrying ``columns``. The accounts are joined once."""
-    return with_holders(payments, accounts, *columns).selectExpr(
+    return with_holders(payments, accounts, *columns, sample=sample).selectExpr(
         """stack(2,
             origin_customer_id, 'OUT', destination_type,
             destination_customer_id, 'IN', origin_type

@@ -17,6 +17,7 @@ from ledgerloom.functions.numeric import MONEY, MONEY_TOTAL, count_ratio, ratio
 from ledgerloom.operators.activity import last_step, legs
 from ledgerloom.operators.frames import named
 from ledgerloom.operators.ordering import Ordering, tile_ends
+from ledgerloom.operators.sampling import Sample, sample_and_total
 from ledgerloom.session import concurrently
 
 # The trailing windows reach this many days back from the as-of date, and include both ends.
@@ -106,9 +107,9 @@ def high_value_thresholds(payments: DataFrame) -> DataFrame:
     )
 
 
-def measured_legs(payments: DataFrame, accounts: DataFrame) -> DataFrame:
+def measured_legs(payments: DataFrame, accounts: DataFrame, sample: Sample | None = None) -> DataFrame:
     """Return each leg's customer, step and amount, with its ``LEG_MEASURES``."""
-    activity = legs(payments, accounts, "step", "amount", "isfraud")
+    activity = legs(payments, accounts, "step", "amount", "isfraud", sample=sample)
     return activity.select("customer_id", "step", "amount", *named(**LEG_MEASURES))
 
 
@@ -145,11 +146,18 @@ def features_of(tallies: DataFrame) -> DataFrame:
 
 
 def customer_features(payments: DataFrame, accounts: DataFrame, threshold: Threshold = tile_threshold) -> DataFrame:
-    """Build one row of features per customer. A payment counts for both sides, so value sums to twice the volume."""
-    basis, measured = concurrently(
-        payments.sparkSession, partial(Basis.of, payments, threshold), partial(measured_legs, payments, accounts)
+    """Build one row of features per customer. A payment counts for both sides, so value sums to twice the volume.
+
+    The payments are scanned four times: once for their totals and a sample, twice for the threshold, once to join.
+    """
+    columns = payments.select("step", "amount", "origin_account_id", "destination_account_id")
+    sample, totals = sample_and_total(columns, last_step="max(step)")
+    high_value, measured = concurrently(
+        payments.sparkSession,
+        partial(threshold, Ordering(payments, ["amount"], totals["rows"], sample)),
+        partial(measured_legs, payments, accounts, sample),
     )
-    return _features_on(basis, measured)
+    return _features_on(Basis(totals["last_step"], high_value), measured)
 
 
 def activity_features(payments: DataFrame, accounts: DataFrame) -> DataFrame:

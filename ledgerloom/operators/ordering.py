@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.literals import array_literal
+from ledgerloom.operators.sampling import Sample
 from ledgerloom.session import shuffle_partitions, slice_rows
 
 # The number of ranges bounds all that is collected, whatever the table's size.
@@ -45,12 +46,13 @@ class Ordering:
 
     Keys are non-null SQL expressions; negate a number to order it downwards. End them with a unique
     column wherever rows are numbered: it settles ties, and lets a run of equal values span ranges.
-    ``frame`` is read three times, so pass a stored table, and its ``rows`` if they are known.
+    ``frame`` is read three times, so pass a stored table, and its ``rows`` and a ``sample`` if you have them.
     """
 
-    def __init__(self, frame: DataFrame, keys: Sequence[str], rows: int | None = None):
+    def __init__(self, frame: DataFrame, keys: Sequence[str], rows: int | None = None, sample: Sample | None = None):
         self.rows = frame.count() if rows is None else rows
         self._frame = frame
+        self._sample = sample or Sample(frame)
         self._keys = list(keys)
         self._key = f"struct({', '.join(f'{key} AS k{index}' for index, key in enumerate(keys))})"
 
@@ -155,7 +157,7 @@ class Ordering:
         slices = math.ceil(self.rows / slice_rows(self._frame.sparkSession))
         ranges = min(MAX_RANGES, _RANGES_PER_SLICE * slices)
         fraction = min(1.0, ranges * _SAMPLES_PER_RANGE / max(1, self.rows))
-        sample = sorted(tuple(row[0]) for row in self._only_keys.sample(fraction, seed=0).collect())
+        sample = sorted(tuple(row[0]) for row in self._sample.thinned(fraction).selectExpr(self._key).collect())
         return sorted({sample[len(sample) * index // ranges] for index in range(1, ranges)}) if sample else []
 
     @cached_property

@@ -12,7 +12,15 @@ from ledgerloom.functions.numeric import MONEY_TOTAL, count_ratio, money_sum, ra
 from ledgerloom.functions.rules import first_match
 from ledgerloom.operators.frames import named
 from ledgerloom.operators.ordering import Ordering, RunningSum, row_number
-from ledgerloom.operators.segments import IS_DORMANT, SEGMENT_RULES, composite_risk_score, dormancy_bucket, risk_band
+from ledgerloom.operators.segments import (
+    IS_DORMANT,
+    RISK_WEIGHTS,
+    SEGMENT_RULES,
+    composite_risk_score,
+    dormancy_bucket,
+    risk_band,
+)
+from ledgerloom.sources.scratch import materialize
 
 # The share of all value that the leading customers are measured against.
 PARETO_SHARE = "0.8"
@@ -112,10 +120,18 @@ def watched_customers(features: DataFrame) -> DataFrame:
     return features.withColumn("risk_band", risk_band()).where(IS_WATCHED).select("customer_id", "risk_band", score)
 
 
-def risk_watchlist(segments: DataFrame, rows: int | None = None) -> DataFrame:
-    """List risky customers, riskiest first, with the fraction of all other customers who score higher."""
-    ordering = Ordering(segments.withColumn("score", composite_risk_score()), ["-score", "customer_id"], rows)
-    placed = ordering.running_sums(place=row_number(), place_in_tie=row_number(within=1))
+def risk_watchlist(segments: DataFrame) -> DataFrame:
+    """List risky customers, riskiest first, with the fraction of all other customers who score higher.
+
+    Only the watched are sorted. Everyone else takes part as a count for each score.
+    """
+    shown = ("segment_label", "risk_band", *RISK_WEIGHTS, "monetary")
+    scored = segments.select("customer_id", *shown, *named(score=composite_risk_score(), customers="1L"))
+    others = scored.where(f"({IS_WATCHED}) IS NOT TRUE").groupBy("score").agg(*named(customers="count(*)", customer_id="''"))
+    entries = materialize(scored.where(IS_WATCHED).unionByName(others, allowMissingColumns=True), everyone="coalesce(sum(customers), 0)")
+    placed = Ordering(entries.frame, ["-score", "customer_id"], entries.rows).running_sums(
+        place=RunningSum("customers"), place_in_tie=RunningSum("customers", within=1)
+    )
     return (
         placed.where(IS_WATCHED)
         .sortWithinPartitions("place")
@@ -130,7 +146,7 @@ def risk_watchlist(segments: DataFrame, rows: int | None = None) -> DataFrame:
                 velocity_7d_30d_ratio="coalesce(velocity_7d_30d_ratio, 0.0)",
                 monetary="monetary",
                 composite_risk_score="CAST(score AS decimal(9,6))",
-                risk_percentile=count_ratio("place - place_in_tie", f"{max(1, ordering.rows - 1)}L"),
+                risk_percentile=count_ratio("place - place_in_tie", f"{max(1, entries.totals['everyone'] - 1)}L"),
             ),
         )
     )

@@ -7,6 +7,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerloom.operators.sampling import Sample
 from ledgerloom.session import shuffle_partitions, slice_rows
 
 # Any key beyond the hottest thousand has under a thousandth of the rows. It is joined unsalted.
@@ -39,11 +40,12 @@ class SkewedKey:
     """The join key ``on`` of ``source``. Its hot values are looked for once, when a join first needs them.
 
     ``slice_size`` is the number of rows of one key that a task should get. Lower it for a join in
-    which each row has many partners.
+    which each row has many partners. A ``sample`` of the source saves the scan for its hot values.
     """
 
-    def __init__(self, source: DataFrame, on: Sequence[str], slice_size: int | None = None):
+    def __init__(self, source: DataFrame, on: Sequence[str], slice_size: int | None = None, sample: Sample | None = None):
         self._source = source
+        self._sample = sample or Sample(source.select(*on))
         self._on = list(on)
         self._slice_size = slice_size
 
@@ -75,7 +77,7 @@ class SkewedKey:
         size = self._slice_size or slice_rows(spark)
         fraction = min(1.0, _SAMPLES_PER_SLICE / size)
         key = f"xxhash64({', '.join(self._on)})"
-        sampled = self._source.select(*self._on).sample(fraction, seed=0).selectExpr(f"{key} AS key")
+        sampled = self._sample.thinned(fraction).selectExpr(f"{key} AS key")
         hot = sampled.groupBy("key").count().where(f"count > {2 * size * fraction}")
         slices = {
             f"{value}L": min(_MAX_SLICES_PER_TASK * shuffle_partitions(spark), math.ceil(count / fraction / size))

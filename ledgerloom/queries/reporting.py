@@ -28,7 +28,7 @@ def segment_contribution(spark: SparkSession, data_dir: str) -> DataFrame:
 def risk_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
     """List risky customers with their composite score and their standing among all customers."""
     mart = booked_features(Inputs(spark, data_dir))
-    return reports.risk_watchlist(customer_segments(mart.frame, rows=mart.rows), mart.rows)
+    return reports.risk_watchlist(customer_segments(mart.frame, rows=mart.rows))
 
 
 def dormant_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
