@@ -12,6 +12,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.operators.integrity import IntegrityError
+from ledgerloom.operators.versions import label_snapshots
 from ledgerloom.plans import exporting, gatekeeping, publishing, refresh, training, upkeep
 from ledgerloom.plans.options import SCORINGS, THRESHOLDS, Options, daily_facts
 from ledgerloom.queries.catalog import all_queries
@@ -78,6 +79,20 @@ def run_backfill(spark: SparkSession, args: Namespace) -> None:
     _show_counts({load.table: load.rows})
 
 
+def run_history(spark: SparkSession, args: Namespace) -> None:
+    """Bring the dated history of segments and risk bands up to the snapshots that backfill has stored."""
+    warehouse = Warehouse(spark, args.warehouse)
+    load = upkeep.update_segment_history(warehouse, label_snapshots(warehouse.read(upkeep.SNAPSHOTS)))
+    _show_counts({load.table: load.rows})
+
+
+def run_statements(spark: SparkSession, args: Namespace) -> None:
+    """Replace the monthly statements of all accounts."""
+    warehouse = Warehouse(spark, args.warehouse)
+    load = upkeep.replace_statements(warehouse, daily_facts(warehouse))
+    _show_counts({load.table: load.rows})
+
+
 def run_predict(spark: SparkSession, args: Namespace) -> None:
     """Predict churn, customer value and daily volume, save a fraud model, and print that model's path."""
     print(training.refresh_predictions(Warehouse(spark, args.warehouse)))
@@ -168,6 +183,8 @@ def build_parser() -> argparse.ArgumentParser:
     backfill.add_argument("--month", action="append", type=_month, metavar="YYYY-MM")
 
     command("lenient-refresh", run_lenient_refresh, "input", "exports")
+    command("history", run_history, "warehouse")
+    command("statements", run_statements, "warehouse")
     command("predict", run_predict, "warehouse")
     command("summary", run_summary, "warehouse").add_argument("--currency", default="INR")
     command("export", run_export, "warehouse", "exports").add_argument("--tables", nargs="+", default=DERIVED_TABLES)

@@ -134,6 +134,13 @@ class Ordering:
         passed = (f"int({self._key} > {self._key_array([keys[end]])}[0])" for end in group_ends if end in keys)
         return F.expr(" + ".join([str(first_group), *passed]))
 
+    def group_number_within(self, section: str, group_ends: Sequence[Sequence[int]]) -> Column:
+        """Number groups from 1 within each section of the order. ``section`` is a row's index into ``group_ends``."""
+        keys = self.keys_at(end for ends in group_ends for end in ends)
+        cuts = ([{f"k{index}": value for index, value in enumerate(keys[end])} for end in ends] for ends in group_ends)
+        listed = array_literal(cuts, f"array<{self._only_keys.dtypes[0][1]}>")
+        return F.expr(f"1 + size(filter({listed}[{section}], cut -> {self._key} > cut))")
+
     def is_leading(self, count: int) -> Column:
         """Tell whether a row is among the first ``count``, however large that is."""
         return self.group_number([count]) == 1

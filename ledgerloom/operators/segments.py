@@ -46,6 +46,8 @@ DORMANCY_BUCKETS = (("NOT_DORMANT", DORMANCY_DAYS), ("DORMANT_91_180", 180), ("D
 LAST_DORMANCY_BUCKET = "DORMANT_365_PLUS"
 
 RFM_MEASURES = ("recency_days", "frequency", "monetary")
+# The orders that the default scores cut into fifths.
+TILE_MEASURES = ("recency_days", "-frequency", "-monetary")
 SCORE_COLUMNS = ("r_score", "f_score", "m_score", "rfm_score_total")
 SEGMENT_COLUMNS = (
     "customer_id",
@@ -73,7 +75,7 @@ def tile_scores(features: DataFrame, rows: int | None = None) -> DataFrame:
     It is inverted on two measures: the most recent customers get 5, but the most frequent and the most
     valuable get 1. Use ``quantile_scores`` where 5 should always be best.
     """
-    recency, frequency, value = _fifths(features, ("recency_days", "-frequency", "-monetary"), tile_ends, rows)
+    recency, frequency, value = _fifths(features, TILE_MEASURES, tile_ends, rows)
     return with_scores(features, TOP_SCORE + 1 - recency, frequency, value)
 
 

@@ -19,6 +19,8 @@ from ledgerloom.operators.frames import named, stack
 from ledgerloom.operators.history import monthly_features
 from ledgerloom.operators.modeling import in_days
 from ledgerloom.operators.reports import monthly_totals
+from ledgerloom.operators.statements import account_statements
+from ledgerloom.operators.versions import changed_versions, versions_of
 from ledgerloom.plans.loading import STAR_TABLES, load_delivery
 from ledgerloom.plans.options import THRESHOLDS, Options
 from ledgerloom.plans.stages import REPORTS, build_segments, deliver_reports, replace_checked
@@ -28,6 +30,8 @@ from ledgerloom.sources.warehouse import LOAD_COLUMN, Load, Warehouse
 TALLIES = "mart_customer_tallies"
 MONTHLY_TOTALS = "mart_monthly_totals"
 SNAPSHOTS = "mart_customer_feature_snapshots"
+SEGMENT_HISTORY = "mart_segment_history"
+STATEMENTS = "mart_account_statements"
 
 _CHANGE_KINDS = (("INSERTED", "bool_and(added)"), ("UPDATED", "bool_or(added)"))
 
@@ -103,6 +107,19 @@ def backfill_snapshots(
     return warehouse.replace_partitions(SNAPSHOTS, chosen, "as_of_date")
 
 
+def update_segment_history(warehouse: Warehouse, labels: DataFrame) -> Load:
+    """Start the segment history from labelled snapshots, or write just the versions that later ones close and open."""
+    key = ["customer_id", "version_no"]
+    if not warehouse.loads(SEGMENT_HISTORY):
+        return warehouse.replace(SEGMENT_HISTORY, versions_of(labels), key=key)
+    return warehouse.upsert(SEGMENT_HISTORY, changed_versions(warehouse.read(SEGMENT_HISTORY), labels), key)
+
+
+def replace_statements(warehouse: Warehouse, payments: DataFrame) -> Load:
+    """Replace the monthly statements of all accounts."""
+    return warehouse.replace(STATEMENTS, account_statements(payments))
+
+
 class _Backlog:
     """What a derived table has yet to take in from its sources.
 

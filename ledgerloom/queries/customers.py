@@ -1,12 +1,14 @@
 """Features, scores and segments of the booked customers, now and over time."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ledgerloom.operators import activity, features, history, monitoring, portfolio, segments
+from ledgerloom.operators import activity, features, history, monitoring, portfolio, segments, versions
 from ledgerloom.plans import stages, upkeep
 from ledgerloom.queries.common import booked_features, booked_rfm, trial_warehouse
 from ledgerloom.schemas import FEATURES, SEGMENTS
 from ledgerloom.sources.inputs import Inputs
+from ledgerloom.sources.scratch import materialize
 
 
 def customer_activity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,6 +68,23 @@ def backfill_monthly_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(upkeep.SNAPSHOTS)
 
 
+def segment_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store each customer's versions of segment and band up to last month, add the newest month, and return all."""
+    inputs, warehouse = Inputs(spark, data_dir), trial_warehouse(spark)
+    snapshots = materialize(history.monthly_features(inputs.payments, inputs.accounts), newest="max(as_of_date)")
+    labels = versions.label_snapshots(snapshots.frame)
+    is_newest = F.col("as_of_date") == F.lit(snapshots.totals["newest"])
+    for months in (~is_newest, is_newest):
+        upkeep.update_segment_history(warehouse, labels.where(months))
+    return warehouse.read(upkeep.SEGMENT_HISTORY)
+
+
+def account_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store and return every account's monthly balances, credits, debits and average daily balance."""
+    warehouse = trial_warehouse(spark)
+    return warehouse.read_load(upkeep.replace_statements(warehouse, Inputs(spark, data_dir).payments))
+
+
 def rolling_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow each customer's 7-day and 30-day activity through every day on which it was active."""
     inputs = Inputs(spark, data_dir)
