@@ -49,8 +49,9 @@ def duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity(), blo
     groups = components(compared.where("is_linked").selectExpr("node AS one", "pivot AS other"))
     merged = components(_remaining_links(members, compared, groups, sets, similarity, block_members))
 
-    regrouped = join_skewed(groups, merged.toDF("component", "merged"), ["component"], "left")
-    placed = nodes.join(regrouped, "node", "left").selectExpr("digest", "coalesce(merged, component, node) AS smallest")
+    grouped = nodes.join(groups, "node", "left").selectExpr("digest", "coalesce(component, node) AS component")
+    regrouped = SkewedKey(groups, ["component"]).join(grouped, merged.toDF("component", "merged"), "left")
+    placed = regrouped.selectExpr("digest", "coalesce(merged, component) AS smallest")
     return (
         join_skewed(sketches.drop("buckets"), placed, ["digest"], "left")
         .selectExpr("doc_id", "n_shingles", "if(doc_id IS NULL, NULL, coalesce(smallest, doc_id)) AS component_id")
