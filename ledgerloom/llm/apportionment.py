@@ -13,18 +13,19 @@ from ledgerloom.sources.scratch import materialize
 def sainte_lague(parties: DataFrame, party: str, within: Sequence[str] = ()) -> DataFrame:
     """Add the ``seats`` of each party. Equal quotients are settled in the order of the ``party`` column.
 
-    Rows with equal ``within`` columns compete for one house. Each row holds the number of seats in its
-    ``house``, the number of its ``rivals`` with itself, and its ``share`` of their claims. Keys are not null.
+    Rows with equal ``within`` columns compete for one house. Each row holds its ``claim``, the seats in its
+    ``house``, and the number of ``rivals`` and sum of ``claims`` there, its own included. Keys are not null.
 
     Seats are not dealt one by one. Rounding gains or loses each party at most half a seat, so the result lies
     between the rounded shares of a house that is smaller, and of one that is larger, by half the number of
     parties. Only the quotients between those bounds are ranked: about two a party, whatever the house's size.
     """
     keys = [*within, party]
+    share = "coalesce(try_divide(claim, claims), 0)"
     bounded = parties.withColumns(
         {
-            "sure": F.expr("greatest(0, floor(share * (house - rivals / 2 - 1) + 0.5))"),
-            "possible": F.expr("floor(share * (house + rivals / 2 + 1) + 0.5)"),
+            "sure": F.expr(f"greatest(0, floor({share} * (house - rivals / 2 - 1) + 0.5))"),
+            "possible": F.expr(f"floor({share} * (house + rivals / 2 + 1) + 0.5)"),
         }
     )
     # A party's first bid stands for all of its sure seats, and goes ahead of every contested one.
@@ -33,7 +34,7 @@ def sainte_lague(parties: DataFrame, party: str, within: Sequence[str] = ()) ->
             *keys,
             "house",
             "if(seat = sure, sure, 1) AS asked",
-            "if(seat = sure, 2D, share / (2 * seat - 1)) AS quotient",
+            "if(seat = sure, claims + 1D, claim / (2 * seat - 1)) AS quotient",
         )
     )
     ranking = Ordering(bids.frame, [*within, "-quotient", party], bids.rows)

@@ -110,7 +110,7 @@ def _source_quotas(sizes: DataFrame, recipe: Recipe) -> Stored:
     weighted = materialize(_with_weights(totals, recipe.weights)).frame
     sources, words = _with_targets(weighted, totals.totals["words"], recipe.max_repeats)
     house = (words + recipe.block_words // 2) // recipe.block_words
-    claims = sources.select("*", *named(share=f"target / {max(1, words)}", house=f"{house}L", rivals=f"{totals.rows}L"))
+    claims = sources.select("*", *named(claim="target", claims=f"{words}L", house=f"{house}L", rivals=f"{totals.rows}L"))
     seated = sainte_lague(claims, "source_key")
     return materialize(seated.selectExpr("source_key", "source_size", "target", "shards", "seats AS blocks"))
 
@@ -147,7 +147,8 @@ def _shard_quotas(sharded: DataFrame, recipe: Recipe) -> DataFrame:
     totals = sharded.groupBy("source_key", "shard").agg(
         *named(
             shard_size="sum(size)",
-            share="sum(size) / greatest(1, first(source_size))",
+            claim="sum(size)",
+            claims="first(source_size)",
             house="first(blocks)",
             rivals="first(shards)",
         )
