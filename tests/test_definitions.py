@@ -1,6 +1,8 @@
 """Every exact query gives what its plain SQL definition gives: on sample data, on awkward data and on none."""
 
+import tomllib
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -11,6 +13,7 @@ from tests import awkward_data
 from tests.support import AS_IF_LARGE, assert_matches_sql, write_inputs
 
 QUERIES = all_queries()
+COLUMNS = tomllib.loads(Path(__file__).with_name("query_columns.toml").read_text())
 
 # Queries with columns that SQL cannot state, such as the load time: their other columns, and those it leaves out.
 _FROM_STAGED = "WITH staged AS {{ staged_payments }} FROM "
@@ -43,13 +46,19 @@ ROWS_WITHOUT_INPUT = {
 }
 
 
+def with_promised_columns(spark, name, folder):
+    result = QUERIES[name](spark, folder)
+    assert ", ".join(map(" ".join, result.dtypes)) == " ".join(COLUMNS[name].split())
+    return result
+
+
 def matches_definition(spark, name, folder):
     template, unstated = PARTLY_DEFINED.get(name) or (definition(name), [])
-    assert_matches_sql(QUERIES[name](spark, folder), folder, standalone(template), unstated)
+    assert_matches_sql(with_promised_columns(spark, name, folder), folder, standalone(template), unstated)
 
 
 def gives_no_data_rows(spark, name, folder):
-    assert len(QUERIES[name](spark, folder).collect()) == ROWS_WITHOUT_INPUT.get(name, 0)
+    assert len(with_promised_columns(spark, name, folder).collect()) == ROWS_WITHOUT_INPUT.get(name, 0)
 
 
 def started(request, spark, check, folder, settings=None):
@@ -95,7 +104,7 @@ def test_on_sample_data(on_sample_data, name):
     on_sample_data[name].result()
 
 
-@pytest.mark.exhaustive
-@pytest.mark.parametrize("name", QUERIES)
+# The queries without a definition always run here, so that every query's columns are checked in every run.
+@pytest.mark.parametrize("name", [pytest.param(n, marks=pytest.mark.exhaustive) if n in STATED else n for n in QUERIES])
 def test_on_empty_tables(on_empty_tables, name):
     on_empty_tables[name].result()
