@@ -22,7 +22,9 @@ def split_by_time(payments: DataFrame, recent_days: int) -> tuple[DataFrame, Dat
     return payments.where(f"step <= {cutoff}"), payments.where(f"step > {cutoff}")
 
 
-def join_both_accounts(payments: DataFrame, per_account: DataFrame, *columns: str, how: str = "inner", sample: Sample | None = None) -> DataFrame:
+def join_both_accounts(
+    payments: DataFrame, per_account: DataFrame, *columns: str, how: str = "inner", sample: Sample | None = None
+) -> DataFrame:
     """Return ``columns`` of the payments with the row of ``per_account`` for either side, prefixed by its role."""
     joined = payments.selectExpr(*columns, *(f"{role}_account_id" for role in ROLES))
     for role in ROLES:
@@ -31,7 +33,9 @@ def join_both_accounts(payments: DataFrame, per_account: DataFrame, *columns: st
     return joined
 
 
-def with_holders(payments: DataFrame, accounts: DataFrame, *columns: str, how: str = "inner", sample: Sample | None = None) -> DataFrame:
+def with_holders(
+    payments: DataFrame, accounts: DataFrame, *columns: str, how: str = "inner", sample: Sample | None = None
+) -> DataFrame:
     """Return ``columns`` with both sides' customer and account type. By default both accounts must be known."""
     holders = accounts.selectExpr("account_id", "customer_id", "account_type AS type")
     return join_both_accounts(payments, holders, *columns, how=how, sample=sample)

@@ -21,17 +21,20 @@ def backtest_risk_rules(payments: DataFrame, accounts: DataFrame, days: int = BA
     are counted from a running sum over distinct scores.
     """
     earlier, later = split_by_time(payments, days)
-    judged = customer_features(earlier, accounts).select("customer_id", *named(band=risk_band(), score=composite_risk_score()))
+    judgement = named(band=risk_band(), score=composite_risk_score())
+    judged = customer_features(earlier, accounts).select("customer_id", *judgement)
     outcomes = legs(later, accounts, "amount", "isfraud").groupBy("customer_id").agg(
         *named(has_fraud="max(isfraud = 1)", fraud_value="sum(if(isfraud = 1, amount, NULL))")
     )
+    counts = named(customers="count(*)", frauds="count_if(has_fraud)", clean="count_if(NOT has_fraud)")
     cells = materialize(
         judged.join(outcomes, "customer_id", "full")
         .selectExpr("*", "explode(if(band IS NULL, array('NEW'), array(band, 'ALL_SCORED'))) AS risk_band")
         .groupBy("risk_band", *named(score="coalesce(score, 0)"))
-        .agg(*named(customers="count(*)", frauds="count_if(has_fraud)", clean="count_if(NOT has_fraud)", value=money_sum("fraud_value")))
+        .agg(*counts, money_sum("fraud_value").alias("value"))
     )
-    ranked = Ordering(cells.frame, ["risk_band", "score"], cells.rows).running_sums(clean_so_far=RunningSum("clean", within=1))
+    by_score = Ordering(cells.frame, ["risk_band", "score"], cells.rows)
+    ranked = by_score.running_sums(clean_so_far=RunningSum("clean", within=1))
     # Both are doubled, so that a tie counts 1 and a pair in the right order 2.
     won = "sum(CAST(frauds AS decimal(15,0)) * (2 * clean_so_far - clean))"
     pairs = "if(risk_band = 'NEW', 0, 2 * CAST(sum(frauds) AS decimal(15,0)) * sum(clean))"

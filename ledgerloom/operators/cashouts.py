@@ -49,16 +49,15 @@ def match_cashouts(moves: DataFrame, other_moves: DataFrame) -> DataFrame:
     A move is ``(id, step, type, amount, sender, receiver)``. A pair has the shared ``account`` and the columns
     of its two moves, prefixed with ``transfer_`` and ``cashout_``.
     """
-    transfers = _in_cells(
-        _side(moves, "TRANSFER", "transfer", "receiver").selectExpr("*", f"bigint(ceil({CASHOUT_SHARE} * cents)) AS least"),
-        days=("transfer_step", f"transfer_step + {CASHOUT_DAYS}L"),
-        cents=("least", "cents"),
-    )
+    least = f"bigint(ceil({CASHOUT_SHARE} * cents)) AS least"
+    transfers = _side(moves, "TRANSFER", "transfer", "receiver").selectExpr("*", least)
+    transfers = _in_cells(transfers, ("transfer_step", f"transfer_step + {CASHOUT_DAYS}L"), ("least", "cents"))
     cashouts = _in_cells(_side(other_moves, "CASH_OUT", "cashout", "sender"), ("cashout_step",) * 2, ("cents",) * 2)
-    crowd = None if fits_broadcast(other_moves) else max(1, slice_rows(moves.sparkSession) // _SLICES_PER_ORDINARY_SLICE)
-    by_cell = SkewedKey(transfers, _CELL, crowd)
+    crowd = max(1, slice_rows(moves.sparkSession) // _SLICES_PER_ORDINARY_SLICE)
+    by_cell = SkewedKey(transfers, _CELL, None if fits_broadcast(other_moves) else crowd)
 
-    offered = cashouts.groupBy(*_CELL).agg(*named(days="collect_set(cashout_step)", low="min(cents)", high="max(cents)"))
+    on_offer = named(days="collect_set(cashout_step)", low="min(cents)", high="max(cents)")
+    offered = cashouts.groupBy(*_CELL).agg(*on_offer)
     reaches = (
         by_cell.join(transfers, offered)
         .select(
@@ -89,7 +88,7 @@ def match_cashouts(moves: DataFrame, other_moves: DataFrame) -> DataFrame:
 
 
 def _side(moves: DataFrame, payment_type: str, prefix: str, account: str) -> DataFrame:
-    renamed = (f"{column} AS {prefix}_{column}" for column in moves.columns if column not in ("type", "sender", "receiver"))
+    renamed = (f"{column} AS {prefix}_{column}" for column in moves.drop("type", "sender", "receiver").columns)
     chosen = moves.where(f"type = '{payment_type}' AND amount >= 0")
     return chosen.selectExpr(f"{account} AS account", "bigint(amount * 100) AS cents", *renamed)
 

@@ -111,7 +111,8 @@ def payments_to_revisit(payments: DataFrame, accounts: DataFrame, old: Basis, ne
 
     opened = accounts.where("is_new").select("account_id")
     named_before = narrowed_to(others.select(F.explode(F.array(*ends)).alias("account_id")), opened, "account_id")
-    found = materialize(opened.join(named_before.distinct(), "account_id", "left_semi").withColumn("found", F.lit(True)))
+    missed = opened.join(named_before.distinct(), "account_id", "left_semi")
+    found = materialize(missed.withColumn("found", F.lit(True)))
     if not found.rows:
         return chosen
     completed = join_both_accounts(others, found.frame, *columns, how="left").where("origin_found OR destination_found")

@@ -28,6 +28,9 @@ LONG_WINDOW_DAYS = 30
 HIGH_VALUE_TILE = 95
 HIGH_VALUE_QUANTILE = Decimal("0.95")
 
+# The columns of the fact table that features are made from.
+FEATURE_INPUTS = ("step", "amount", "isfraud", "origin_account_id", "destination_account_id")
+
 # What one leg adds to the totals that depend on neither the date nor the threshold.
 LEG_MEASURES = {
     "frequency": "1L",
@@ -150,8 +153,7 @@ def customer_features(payments: DataFrame, accounts: DataFrame, threshold: Thres
 
     The payments are scanned four times: once for their totals and a sample, twice for the threshold, once to join.
     """
-    columns = payments.select("step", "amount", "origin_account_id", "destination_account_id")
-    sample, totals = sample_and_total(columns, last_step="max(step)")
+    sample, totals = sample_and_total(payments.select(*FEATURE_INPUTS), last_step="max(step)")
     high_value, measured = concurrently(
         payments.sparkSession,
         partial(threshold, Ordering(payments, ["amount"], totals["rows"], sample)),

@@ -127,8 +127,11 @@ def risk_watchlist(segments: DataFrame) -> DataFrame:
     """
     shown = ("segment_label", "risk_band", *RISK_WEIGHTS, "monetary")
     scored = segments.select("customer_id", *shown, *named(score=composite_risk_score(), customers="1L"))
-    others = scored.where(f"({IS_WATCHED}) IS NOT TRUE").groupBy("score").agg(*named(customers="count(*)", customer_id="''"))
-    entries = materialize(scored.where(IS_WATCHED).unionByName(others, allowMissingColumns=True), everyone="coalesce(sum(customers), 0)")
+    others = scored.where(f"({IS_WATCHED}) IS NOT TRUE").groupBy("score")
+    counts = others.agg(*named(customers="count(*)", customer_id="''"))
+    entries = materialize(
+        scored.where(IS_WATCHED).unionByName(counts, allowMissingColumns=True), everyone="coalesce(sum(customers), 0)"
+    )
     placed = Ordering(entries.frame, ["-score", "customer_id"], entries.rows).running_sums(
         place=RunningSum("customers"), place_in_tie=RunningSum("customers", within=1)
     )

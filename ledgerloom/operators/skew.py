@@ -43,7 +43,9 @@ class SkewedKey:
     which each row has many partners. A ``sample`` of the source saves the scan for its hot values.
     """
 
-    def __init__(self, source: DataFrame, on: Sequence[str], slice_size: int | None = None, sample: Sample | None = None):
+    def __init__(
+        self, source: DataFrame, on: Sequence[str], slice_size: int | None = None, sample: Sample | None = None
+    ):
         self._source = source
         self._sample = sample or Sample(source.select(*on))
         self._on = list(on)

@@ -46,7 +46,8 @@ def changed_versions(history: DataFrame, labels: DataFrame) -> DataFrame:
     )
     since = "max(if(earlier_versions IS NULL, NULL, as_of_date)) OVER (PARTITION BY customer_id)"
     timeline = current.unionByName(labels, allowMissingColumns=True).selectExpr("*", f"{since} AS since")
-    continued = _condensed(timeline.where("since IS NULL OR as_of_date > since OR earlier_versions IS NOT NULL"), "since")
+    uncovered = timeline.where("since IS NULL OR as_of_date > since OR earlier_versions IS NOT NULL")
+    continued = _condensed(uncovered, "since")
     return continued.where("NOT (is_current AND valid_from <=> since)").drop("since")
 
 

@@ -11,7 +11,14 @@ from ledgerloom.functions.numeric import MONEY, MONEY_TOTAL
 from ledgerloom.operators import charts, exploration
 from ledgerloom.schemas import FACTS, FEATURES, SEGMENTS, STAGING
 from ledgerloom.session import concurrently
-from ledgerloom.sources.exports import Export, read_export, read_first_export, typed_columns, write_export, write_exports
+from ledgerloom.sources.exports import (
+    Export,
+    read_export,
+    read_first_export,
+    typed_columns,
+    write_export,
+    write_exports,
+)
 from ledgerloom.sources.scratch import materialize
 
 PAYMENTS_BY_MONTH = "payments_by_month"

@@ -65,7 +65,8 @@ def _judge(warehouse: Warehouse, staged: DataFrame) -> dict[str, Stored]:
     facts = join_both_accounts(facts, _as_parents(accounts, "account_id"), *details, how="left").withColumn(
         "outcome", first_match([(PUBLISHED, "origin_has_parent AND destination_has_parent")], "MISSING_PARENT")
     )
-    candidates = {CUSTOMERS: customers.where("NOT name_known"), ACCOUNTS: accounts.where("NOT name_known"), FACTS: facts}
+    is_new = "NOT name_known"
+    candidates = {CUSTOMERS: customers.where(is_new), ACCOUNTS: accounts.where(is_new), FACTS: facts}
     return {table: checkpoint(rows, sound=f"count_if(outcome = '{PUBLISHED}')") for table, rows in candidates.items()}
 
 
@@ -86,7 +87,8 @@ def _as_parents(members: DataFrame, id_column: str) -> DataFrame:
 def _set_aside_and_draft(warehouse: Warehouse, table: str, judged: Stored, load_id: str) -> Load:
     columns = [column for column in warehouse.read(table).columns if column != "transaction_sk"]
     is_sound, aside = F.col("outcome") == PUBLISHED, held_back_table(table)
-    held_back, sound = judged.frame.where(~is_sound).select(*columns, "outcome"), judged.frame.where(is_sound).select(*columns)
+    sound = judged.frame.where(is_sound).select(*columns)
+    held_back = judged.frame.where(~is_sound).select(*columns, "outcome")
     if warehouse.loads(aside):
         held_back = changes.absent_rows(held_back, warehouse.read(aside), SOURCE_KEYS[table])
     warehouse.append(aside, held_back, load_id)

@@ -83,7 +83,8 @@ def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     upkeep.update_features(warehouse)
     before = warehouse.read_load(*stages.build_segments(warehouse))
     upkeep.incremental_refresh(warehouse, inputs.feed, "feed")
-    return reports.standing_changes(before, *map(warehouse.read, (SEGMENTS, stages.PARETO_REPORT, stages.WATCHLIST_REPORT)))
+    after = map(warehouse.read, (SEGMENTS, stages.PARETO_REPORT, stages.WATCHLIST_REPORT))
+    return reports.standing_changes(before, *after)
 
 
 def audit_and_publish_load(spark: SparkSession, data_dir: str) -> DataFrame:

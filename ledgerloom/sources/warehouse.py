@@ -87,10 +87,11 @@ class Warehouse:
         """Write rows where no reader sees them yet. Audit them with ``read_load``, then ``publish``."""
         number = max(self._numbers(table), default=0) + 1
         observed, observation = counted(frame)
-        added_to = [] if replaces_table else self.loads(table)
-        if added_to and (stored := StructType.fromJson(added_to[-1].schema).simpleString()) != frame.schema.simpleString():
-            raise SchemaMismatch(f"{table} has the columns {stored}, not {frame.schema.simpleString()}")
-        by_period = added_to[-1].by_period if added_to else table in TABLES_BY_PERIOD
+        by_period = table in TABLES_BY_PERIOD
+        if not replaces_table and (earlier := self.loads(table)):
+            by_period, columns = earlier[-1].by_period, StructType.fromJson(earlier[-1].schema).simpleString()
+            if columns != frame.schema.simpleString():
+                raise SchemaMismatch(f"{table} has the columns {columns}, not {frame.schema.simpleString()}")
         if by_period:
             observed = observed.withColumn(PERIOD_COLUMN, step_period())
         observed.write.parquet(self._folder(table, number), partitionBy=PERIOD_COLUMN if by_period else partition_by)

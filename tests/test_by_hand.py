@@ -85,7 +85,11 @@ EXPECTED = {
         (1, 4, "gap", "double", 2),
     ],
     "fraud_rings": [(name, "a", 3, 2, 190) for name in "abc"],
-    "backtest_risk_rules": [("ALL_SCORED", 4, 3, 0, 0, 0, None), ("HIGH", 3, 2, 0, 0, 0, None), ("LOW", 1, 1, 0, 0, 0, None)],
+    "backtest_risk_rules": [
+        ("ALL_SCORED", 4, 3, 0, 0, 0, None),
+        ("HIGH", 3, 2, 0, 0, 0, None),
+        ("LOW", 1, 1, 0, 0, 0, None),
+    ],
 }
 
 
@@ -134,7 +138,8 @@ def test_a_history_built_month_by_month_and_again_equals_one_built_at_once(wareh
     months = [date(2020, month, 28) for month in (1, 2, 4, 5)]
     rows = [("x", month, "DORMANT", band) for month, band in zip(months, ("LOW", "LOW", "HIGH", "LOW"))]
     schema = "customer_id string, as_of_date date, segment_label string, risk_band string"
-    written = [upkeep.update_segment_history(warehouse, table(schema, part)).rows for part in (rows[:1], rows[1:3], rows, rows)]
+    parts = (rows[:1], rows[1:3], rows, rows)
+    written = [upkeep.update_segment_history(warehouse, table(schema, part)).rows for part in parts]
     assert written == [1, 2, 2, 0]
     assert rows_of(warehouse.read(upkeep.SEGMENT_HISTORY)) == rows_of(versions.versions_of(table(schema, rows))) == [
         ("x", 1, "DORMANT", "LOW", months[0], months[2], False),

@@ -13,7 +13,8 @@ from tests.support import fact, facts, keyed, rows_of
 def test_pairs_at_and_around_every_bound():
     rng = random.Random(5)
     cents = [0, 1, 9, 10, 11, *range(890, 1140), 9 * 10**16, 9 * 10**16 - 1, 10**17, 10**18 - 1, -10]
-    rows = [fact("a", "a", rng.randrange(-6, 12), Decimal(each) / 100, kind) for each in cents for kind in ("TRANSFER", "CASH_OUT")]
+    kinds = ("TRANSFER", "CASH_OUT")
+    rows = [fact("a", "a", rng.randrange(-6, 12), Decimal(each) / 100, kind) for each in cents for kind in kinds]
     expected = sorted(
         (transfer["transaction_sk"], cashout["transaction_sk"])
         for transfer in keyed(rows)[::2]
@@ -26,7 +27,10 @@ def test_pairs_at_and_around_every_bound():
 
 @pytest.mark.parametrize(
     ("transfer", "cashout"),
-    [("1000000", "1000000.01"), ("1000000 + id % 1000 * 0.01", "if(id % 4 = 1, 899999.99 - id * 0.01, 1000010 + id * 0.01)")],
+    [
+        ("1000000", "1000000.01"),
+        ("1000000 + id % 1000 * 0.01", "if(id % 4 = 1, 899999.99 - id * 0.01, 1000010 + id * 0.01)"),
+    ],
 )
 def test_a_busy_account_whose_payments_all_just_miss(spark, transfer, cashout):
     moves = spark.range(400_000).selectExpr(

@@ -126,7 +126,8 @@ def test_a_strict_load_holds_back_long_names_taken_ids_and_their_children_once(s
     delivery = raw_payments(payment(5), payment(6, receiver="M" * 65))
     outcomes = gatekeeping.load_sound_rows(star, delivery, "first")
     members = ["KEY_TAKEN", "PUBLISHED", "TOO_LONG"]
-    assert [outcome for _, outcome in rows_of(outcomes, "table_name", "outcome")] == [*members * 2, "MISSING_PARENT", "PUBLISHED"]
+    found = [outcome for _, outcome in rows_of(outcomes, "table_name", "outcome")]
+    assert found == [*members, *members, "MISSING_PARENT", "PUBLISHED"]
     assert ("PUBLISHED",) not in rows_of(gatekeeping.load_sound_rows(star, delivery, "second"), "outcome")
     assert [star.row_count(name) for name in loading.STAR_TABLES] == [2, 2, 2]
     assert [star.row_count(gatekeeping.held_back_table(name)) for name in loading.STAR_TABLES] == [2, 2, 1]

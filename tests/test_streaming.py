@@ -90,7 +90,8 @@ def test_a_cashout_that_arrives_before_its_transfer_is_paired_once(warehouse, de
 def test_a_cashout_that_arrives_later_finds_its_transfer_in_the_period_before(warehouse, deliver):
     deliver(alerts.transfer_cashouts, warehouse, payment(31, amount=100.0))
     cashouts = [payment(38, " cash_out", amount, "C2", "C3") for amount in (100.0, 100.01)]
-    assert rows_of(deliver(alerts.transfer_cashouts, warehouse, *cashouts), "days_between", "cashout_amount") == [(7, 100)]
+    pairs = deliver(alerts.transfer_cashouts, warehouse, *cashouts)
+    assert rows_of(pairs, "days_between", "cashout_amount") == [(7, 100)]
 
 
 def test_a_new_checkpoint_is_refused_instead_of_losing_rows(warehouse, deliver):
