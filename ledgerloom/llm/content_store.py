@@ -73,12 +73,17 @@ class ContentStore:
 
     def _write(self, headers: DataFrame, payloads: DataFrame) -> None:
         """Copies collapse before the shuffle. A second, unrelated hash verifies that one address means one payload."""
-        addressed = payloads.where("length(payload) > 0").select("payload", *named(address=_address(), check="xxhash64(payload)"))
         collision = "raise_error('Different payloads have the address ' || hex(address))"
-        distinct = addressed.groupBy("address").agg(*named(payload=f"if(min(check) = max(check), first(payload), {collision})"))
+        distinct = (
+            payloads.where("length(payload) > 0")
+            .select("payload", *named(address=_address(), check="xxhash64(payload)"))
+            .groupBy("address")
+            .agg(*named(payload=f"if(min(check) = max(check), first(payload), {collision})"))
+        )
         buckets = shuffle_partitions(self._spark)
         with releasing_shuffles(self._spark), self._table_name() as name:
-            distinct.write.bucketBy(buckets, "address").saveAsTable(name, "parquet", path=f"{self._folder}/payloads", compression="zstd")
+            writer = distinct.write.bucketBy(buckets, "address")
+            writer.saveAsTable(name, "parquet", path=f"{self._folder}/payloads", compression="zstd")
             headers.write.parquet(f"{self._folder}/headers", compression="zstd")
         self._files.write_text(f"{self._folder}/layout.json", json.dumps({"buckets": buckets}))
 
@@ -122,24 +127,24 @@ def _address() -> Column:
 
 def _page_headers(fetched: DataFrame, fetched_at: datetime, min_revisit_bytes: int) -> DataFrame:
     """Write each page's WARC and HTTP fields. Who revisits whom is settled on digests, without moving a payload."""
-    digits = "md5(to_json(struct(page_id, url, address)))"
-    described = stored(
-        fetched.withColumn("address", _address()).select(
-            "page_id",
-            "address",
-            *named(
-                record_id=f"regexp_replace({digits}, '(.{{8}})(.{{4}}).(.{{3}}).(.{{3}})(.+)', '<urn:uuid:$1-$2-3$3-8$4-$5>')",
-                uri=_escaped(F.coalesce(F.nullif("url", F.lit("")), F.lit("about:blank"))),
-                sha1="sha1(payload)",
-                size="length(payload)",
-            ),
-        )
-    ).frame
-    copied = described.where(f"size >= {min_revisit_bytes}").groupBy("address")
-    originals = copied.agg(*named(original="max(struct(page_id, record_id, uri))", copies="count(*)")).where("copies > 1")
+    digits = F.md5(F.to_json(F.struct("page_id", "url", "address")))
+    columns = named(
+        record_id=F.regexp_replace(digits, "(.{8})(.{4}).(.{3}).(.{3})(.+)", "<urn:uuid:$1-$2-3$3-8$4-$5>"),
+        uri=_escaped(F.coalesce(F.nullif("url", F.lit("")), F.lit("about:blank"))),
+        sha1="sha1(payload)",
+        size="length(payload)",
+    )
+    described = stored(fetched.withColumn("address", _address()).select("page_id", "address", *columns)).frame
+    originals = (
+        described.where(f"size >= {min_revisit_bytes}")
+        .groupBy("address")
+        .agg(*named(original="max(struct(page_id, record_id, uri))", copies="count(*)"))
+        .where("copies > 1")
+    )
     is_revisit = F.expr("original IS NOT NULL AND page_id IS DISTINCT FROM original.page_id")
     date = F.lit(fetched_at.astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ"))
-    http = _section("HTTP/1.1 200 OK", {"Content-Type": F.lit("text/html; charset=utf-8"), "Content-Length": F.col("size")})
+    http_fields = {"Content-Type": F.lit("text/html; charset=utf-8"), "Content-Length": F.col("size")}
+    http = _section("HTTP/1.1 200 OK", http_fields)
     fields = {
         "WARC-Type": F.when(is_revisit, "revisit").otherwise("response"),
         "WARC-Record-ID": F.col("record_id"),

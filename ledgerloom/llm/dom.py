@@ -19,7 +19,8 @@ _BLOCK_TAGS = FLOW_TAGS | _FURNITURE_TAGS | set("div section article main center
 _SKIPPED_TAGS = frozenset("html head body area base col embed img input link meta param source track wbr".split())
 _UNSEEN_TAGS = frozenset("template svg canvas object audio video select button".split())
 _RAW_TEXT_ENDS = {
-    tag: re.compile(rf"</{tag}(?=[\s/>])|\Z", re.IGNORECASE) for tag in "script style title textarea noscript iframe".split()
+    tag: re.compile(rf"</{tag}(?=[\s/>])|\Z", re.IGNORECASE)
+    for tag in "script style title textarea noscript iframe".split()
 }
 # A start tag ends the open elements of these kinds that it directly stands in.
 _IMPLIED_ENDS = {"li": {"p", "li"}, "tr": {"p", "td", "th", "tr"}}
@@ -124,7 +125,7 @@ class _PageBuilder:
             self._parts, self._linked = [], 0
 
     def open(self, tag: str, attributes: str) -> None:
-        name, hidden, hinted, has_target = _read_attributes(tag, attributes) if attributes else ("", False, False, False)
+        name, hidden, hinted, has_target = _read_attributes(tag, attributes)
         is_block = tag in _BLOCK_TAGS
         if is_block:
             self.end_block()
@@ -141,7 +142,8 @@ class _PageBuilder:
             return
         elif hinted and self._stack[block_level].tag not in PARAGRAPH_TAGS:
             hidden = True
-        self._stack.append(_Open(tag, block_level, node, depth, unseen or hidden or tag in _UNSEEN_TAGS, in_link or has_target))
+        unseen = unseen or hidden or tag in _UNSEEN_TAGS
+        self._stack.append(_Open(tag, block_level, node, depth, unseen, in_link or has_target))
 
     def close(self, tag: str) -> None:
         """End the innermost such element and all inside it. An inline end tag never ends a block."""
@@ -161,6 +163,8 @@ class _PageBuilder:
 
 def _read_attributes(tag: str, attributes: str) -> tuple[str, bool, bool, bool]:
     """Return an element's name, and whether it is hidden, is named as furniture and is a link."""
+    if not attributes:
+        return "", False, False, False
     values = {key.lower(): double or single or bare for key, double, single, bare in _ATTRIBUTE.findall(attributes)}
     # The id of a heading or a paragraph is an anchor that repeats its words, and says nothing about layout.
     classes, identifier = values.get("class", ""), "" if tag in PARAGRAPH_TAGS else values.get("id", "")

@@ -33,7 +33,8 @@ def extract_main_text(pages: DataFrame, cohort_pages: int = COHORT_PAGES) -> Dat
     """
     host = F.lower(F.regexp_extract(text_of("url"), _HOST, 1))
     hosted = pages.select(*named(page_id="bigint(page_id)", url="string(url)", host=host, html=text_of("html")))
-    large_hosts = stored(hosted.groupBy("host").agg(*named(cohorts=f"ceil(count(*) / {cohort_pages})")).where("cohorts > 1"))
+    hosts = hosted.groupBy("host").agg(*named(cohorts=f"ceil(count(*) / {cohort_pages})"))
+    large_hosts = stored(hosts.where("cohorts > 1"))
     parsed = hosted.withColumn("tree", per_batch(_packed_trees, "binary")("html")).drop("html")
     return (
         SkewedKey(hosted, ["host"])

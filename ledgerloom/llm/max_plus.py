@@ -118,7 +118,8 @@ def encode_texts(model: PieceModel, texts: pa.Array) -> pa.ListArray:
     is_cut[1:-1] = is_space[1:] & ~is_space[:-1]
     is_cut[text_bounds] = True
     cuts = np.flatnonzero(is_cut)
-    words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(content)).dictionary_encode()
+    spelled = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(content))
+    words = spelled.dictionary_encode()
     portion = offsets_of(pc.utf8_length(words.dictionary).to_numpy())[:-1] // _LATTICE_CHARS
     portions = pairwise([*np.flatnonzero(np.diff(portion, prepend=-1)), len(portion)])
     searched = [Lattice(model, words.dictionary[low:high].to_pylist()).best_ids() for low, high in portions]
@@ -142,8 +143,9 @@ def transfer_matrix(model: PieceModel, text: str, begin: int, end: int) -> tuple
     for row, (start, stop) in enumerate(entries):
         lattice = Lattice(model, [text[start:]], [stop - start] if begin else None)
         counted_before = lattice.score[lattice.start == 0].max() if begin else 0
-        for last in np.flatnonzero((start + lattice.start < end) & (start + lattice.end >= end)):
-            matrix[row, exits[start + lattice.start[last], start + lattice.end[last]]] = lattice.score[last] - counted_before
+        starts, ends = start + lattice.start, start + lattice.end
+        for last in np.flatnonzero((starts < end) & (ends >= end)):
+            matrix[row, exits[starts[last], ends[last]]] = lattice.score[last] - counted_before
     return matrix.tolist(), [stop - end for _, stop in exits]
 
 

@@ -110,8 +110,8 @@ def _source_quotas(sizes: DataFrame, recipe: Recipe) -> Stored:
     weighted = materialize(_with_weights(totals, recipe.weights)).frame
     sources, words = _with_targets(weighted, totals.totals["words"], recipe.max_repeats)
     house = (words + recipe.block_words // 2) // recipe.block_words
-    claims = sources.select("*", *named(claim="target", claims=f"{words}L", house=f"{house}L", rivals=f"{totals.rows}L"))
-    seated = sainte_lague(claims, "source_key")
+    election = named(claim="target", claims=f"{words}L", house=f"{house}L", rivals=f"{totals.rows}L")
+    seated = sainte_lague(sources.select("*", *election), "source_key")
     return materialize(seated.selectExpr("source_key", "source_size", "target", "shards", "seats AS blocks"))
 
 
@@ -131,7 +131,8 @@ def _with_targets(sources: DataFrame, words: int, max_repeats: int) -> tuple[Dat
     level = 0.0
     while True:
         exhausted = capacity <= level * F.col("weight")
-        given, open_weight = sources.agg(F.sum(F.when(exhausted, capacity)), F.sum(F.when(~exhausted, F.col("weight")))).first()
+        totals = sources.agg(F.sum(F.when(exhausted, capacity)), F.sum(F.when(~exhausted, F.col("weight"))))
+        given, open_weight = totals.first()
         if not open_weight:
             words = given or 0
             break

@@ -28,7 +28,9 @@ _SETS_PER_SLICE = 2_000
 _COLUMNS_AT_ONCE = 2_048
 
 
-def duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity(), block_members: int = BLOCK_MEMBERS) -> DataFrame:
+def duplicate_groups(
+    docs: DataFrame, similarity: Similarity = Similarity(), block_members: int = BLOCK_MEMBERS
+) -> DataFrame:
     """Return ``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` for every row.
 
     ``component_id`` is the smallest id that links lead to, and that document is the one ``kept``. Words are
@@ -82,7 +84,8 @@ def _bucket_members(nodes: DataFrame) -> DataFrame:
 def _shingle_sets(texts: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
     """Work out the full sets of candidates only. Sets are twice as large as texts, so the first pass keeps none."""
     candidates = members.selectExpr("explode(array(node, pivot)) AS doc_id").distinct()
-    chosen = texts.join(candidates.hint("shuffle_hash"), "doc_id", "left_semi").groupBy("doc_id").agg(F.max("text").alias("text"))
+    rows = texts.join(candidates.hint("shuffle_hash"), "doc_id", "left_semi")
+    chosen = rows.groupBy("doc_id").agg(F.max("text").alias("text"))
     shingles = per_value(lambda text: similarity.shingles(text).view(np.int64), "array<long>")
     return stored(chosen.select(*named(node="doc_id", shingles=shingles("text")))).frame
 
@@ -100,7 +103,12 @@ def _compare_with_pivots(members: DataFrame, sets: DataFrame, similarity: Simila
 
 
 def _remaining_links(
-    members: DataFrame, compared: DataFrame, groups: DataFrame, sets: DataFrame, similarity: Similarity, block_members: int
+    members: DataFrame,
+    compared: DataFrame,
+    groups: DataFrame,
+    sets: DataFrame,
+    similarity: Similarity,
+    block_members: int,
 ) -> DataFrame:
     """Link the groups of two members of a bucket that are near each other although no pivot joined them."""
     weight = f"(1 + distance / {_SHINGLES_PER_MEMBER}) / {block_members}"

@@ -22,7 +22,9 @@ CODE_POINT_BITS = 21
 class PieceModel:
     """The vocabulary of a lossless model, with plain spaces in place of its space marks."""
 
-    def __init__(self, ids: dict[str, int], scores: np.ndarray, byte_ids: list[int], unknown: int, is_bpe: bool, prefix: str):
+    def __init__(
+        self, ids: dict[str, int], scores: np.ndarray, byte_ids: list[int], unknown: int, is_bpe: bool, prefix: str
+    ):
         self.prefix = prefix
         self.unknown = unknown
         self.byte_ids = np.array(byte_ids, np.int32)

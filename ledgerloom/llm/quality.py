@@ -28,12 +28,16 @@ STOP_WORDS = """
 
 
 class Rule(NamedTuple):
-    """A rule votes bad where ``bad`` holds, else good where ``good`` holds, else abstains. Both are SQL on signals."""
+    """Two SQL conditions on a text's signals: when it looks ``bad``, and when it looks ``good``."""
 
     name: str
     bad: str
     good: str = "false"
 
+    def vote(self) -> Column:
+        """Vote -1 for bad, else 1 for good, and otherwise, or on a text without words, abstain with 0."""
+        return F.expr(f"CASE WHEN n_words = 0 THEN 0 WHEN {self.bad} THEN -1 WHEN {self.good} THEN 1 ELSE 0 END")
+
 
 RULES = (
     Rule("symbols", bad="n_symbols > 0.1 * n_words"),
@@ -70,8 +74,7 @@ def keep_good(docs: DataFrame, rules: Sequence[Rule] = RULES, min_probability: f
 def _judged(docs: DataFrame, carried: Column, rules: Sequence[Rule], min_probability: float) -> DataFrame:
     """Measure each text once. The model is fitted on the stored signals, and then applied to them."""
     signals = materialize(_signals(docs.select(*named(carried=carried, text=text_of())))).frame
-    ballots = (f"CASE WHEN n_words = 0 THEN 0 WHEN {bad} THEN -1 WHEN {good} THEN 1 ELSE 0 END" for _, bad, good in rules)
-    votes = F.array(*map(F.expr, ballots))
+    votes = F.array(*(rule.vote() for rule in rules))
     probability = fit_label_model(signals, votes, len(rules)).probability(votes)
     failed = F.expr(f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words")
     kept = ~failed & (probability >= min_probability)
@@ -102,7 +105,8 @@ def _signals(texts: DataFrame) -> DataFrame:
         "n_odd_words": places(r"\p{Punct}(?<![^\s\p{Punct}]\p{Punct})(?!\S)"),
         "n_sentences": places(r"[.!?](?!\S)"),
     }
-    measured = _with_repeats(parts).select("carried", *(count.cast("long").alias(name) for name, count in counts.items()))
+    columns = (count.cast("long").alias(name) for name, count in counts.items())
+    measured = _with_repeats(parts).select("carried", *columns)
     return measured.selectExpr("* EXCEPT (n_non_letters)", "word_chars - n_non_letters AS n_letters")
 
 
@@ -118,9 +122,10 @@ def _with_repeats(parts: DataFrame) -> DataFrame:
         return F.expr(f"filter({array}, (item, i) -> {own} = {before} OR {own} = {after})")
 
     starts = "if(size(words) < 3, array(), sequence(0, size(words) - 3))"
-    packed = f"transform({starts}, at -> shiftleft(xxhash64(words[at], words[at + 1], words[at + 2]), 32) + at)"
-    positions = "transform(suspects, item -> int(item & 4294967295))"
-    spelled = f"transform({positions}, at -> struct(concat_ws(' ', words[at], words[at + 1], words[at + 2]) AS text, at AS at))"
+    window = "words[at], words[at + 1], words[at + 2]"
+    packed = f"transform({starts}, at -> shiftleft(xxhash64({window}), 32) + at)"
+    positions = f"transform(suspects, item -> int(item & {2**32 - 1}))"
+    spelled = f"transform({positions}, at -> named_struct('text', concat_ws(' ', {window}), 'at', at))"
     return (
         parts.withColumn("hashed", F.sort_array(F.expr(packed)))
         .withColumn("suspects", equal_to_a_neighbour("hashed", "shiftright({}, 32)"))

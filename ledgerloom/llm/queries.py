@@ -47,7 +47,8 @@ def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+        written = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.array_join(written, ",")
 
     return pii.find_personal_data(read_documents(spark, sf_dir)).select(
         "doc_id",
@@ -60,8 +61,9 @@ def sentencepiece_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Encode each document, decode its ids again, and say whether the same text came back."""
     model = load_piece_model()
     docs = read_documents(spark, sf_dir).select("doc_id", "text", F.sha2(text_of(), 256).alias("text_sha256"))
-    decoded = tokenization.decode(tokenization.encode(docs, model), model).withColumn("decoded_sha256", F.sha2("text", 256))
-    return decoded.selectExpr("doc_id", "n_tokens", "ids", "decoded_sha256", "decoded_sha256 = text_sha256 AS round_trip")
+    decoded = tokenization.decode(tokenization.encode(docs, model), model)
+    checks = named(decoded_sha256="sha2(text, 256)", round_trip="decoded_sha256 = text_sha256")
+    return decoded.select("doc_id", "n_tokens", "ids", *checks)
 
 
 def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -12,8 +12,6 @@ import numpy as np
 import pyarrow as pa
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
-from ledgerloom.llm.tasks import offsets_of
-
 SKETCH_TYPE = "struct<n_shingles: long, digest: binary, buckets: array<long>>"
 _SETS_AT_ONCE = 256
 # The increment and the two multipliers of the SplitMix64 generator.

@@ -70,13 +70,17 @@ def _chunks(rows: DataFrame, context: int, chunk_chars: int) -> DataFrame:
     """
 
     def cut(text: str) -> list[tuple[str, int, int]]:
-        windows = ((max(0, begin - context), begin, min(len(text), begin + chunk_chars)) for begin in range(0, len(text), chunk_chars))
-        return [(text[origin : end + context], begin - origin, end - origin) for origin, begin, end in windows]
+        chunks = []
+        for begin in range(0, len(text), chunk_chars):
+            origin, end = max(0, begin - context), min(len(text), begin + chunk_chars)
+            chunks.append((text[origin : end + context], begin - origin, end - origin))
+        return chunks
 
     parts = per_value(cut, "array<struct<text: string, begin: int, end: int>>")
     numbered = rows.select("carried", *named(document=F.monotonically_increasing_id(), parts=parts("text")))
     exploded = numbered.select("document", "carried", F.posexplode("parts").alias("chunk", "part"))
-    return materialize(exploded.selectExpr("document", "chunk", "part.*", "if(chunk = 0, carried, null) AS carried")).frame
+    carried_once = "if(chunk = 0, carried, NULL) AS carried"
+    return materialize(exploded.selectExpr("document", "chunk", "part.*", carried_once)).frame
 
 
 def _cuts(chunks: DataFrame, model: PieceModel) -> DataFrame:

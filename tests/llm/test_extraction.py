@@ -15,6 +15,7 @@ from ledgerloom.llm.wrappers import Slot, Wrapper, match_trees
 from tests.llm.samples import PAGE_SCHEMA, by_id, prose, sample_rows, with_clashing_columns
 from tests.support import in_order, rows_of, table
 
+FRAGMENTS = "<div> </div> <p> </p> <h1> <article> </article> <li> <header> </header> <main> <a x y &".split()
 MENU = '<a href="/">Home</a> <a href="/about">About us</a>'
 LEGAL = "Everything on this site is offered as it is, without any promise at all. " * 12
 # In these layouts no tag or name says what an element is for, so only the comparison of pages can.
@@ -37,7 +38,8 @@ def filled(layout, rng):
     title, paragraphs = prose(rng, 8), [prose(rng, rng.randint(40, 70)) for _ in range(rng.randint(3, 6))]
     remarks = "".join(f"<div><p>{prose(rng, 40)}</p></div>" for _ in range(rng.randrange(12)))
     body = "".join(f"<p>{paragraph}</p>" for paragraph in paragraphs)
-    page = layout.format(menu=MENU, legal=LEGAL, advert=prose(rng, 20), title=title, body=body, remarks=f"<div>{remarks}</div>")
+    remarks = f"<div>{remarks}</div>"
+    page = layout.format(menu=MENU, legal=LEGAL, advert=prose(rng, 20), title=title, body=body, remarks=remarks)
     return page, "\n".join([title, *paragraphs * layout.count("{body}")])
 
 
@@ -91,7 +93,7 @@ def test_near_copies_keep_the_paragraphs_that_they_share():
     ("page", "text"),
     [
         ("<p>a &amp;lt; &#x1F600;&nbsp; b\n\tc<b>d</b> 1 < 2", "a &lt; 😀 b cd 1 < 2"),
-        ('<title>t</title><script>x="</p>"</script><!-- <p>no --><P title="a>b">one<br>two<p><i>three', "one\ntwo\nthree"),
+        ('<title>t</title><script>x="</p>"</script><!-- <p>no --><P title="a>b">a<br>b<p><i>c', "a\nb\nc"),
         ("<article><ul><li>a<li>b</ul><table><tr><td>c<td>d</table><pre> e\n f</pre></article>", "a\nb\nc\nd\ne f"),
         ("<nav>menu</nav><footer>small print</footer>", ""),
         ("</div>bare <style>p {}", "bare"),
@@ -104,7 +106,7 @@ def test_markup_of_every_quality(page, text):
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.lists(st.lists(st.sampled_from("<div> </div> <p> </p> <h1> <article> </article> <li> <header> </header> <main> <a x y &".split())), max_size=4))
+@given(st.lists(st.lists(st.sampled_from(FRAGMENTS)), max_size=4))
 def test_no_tangle_of_tags_breaks_the_wrapper(pages):
     assert len(main_texts(map(" ".join, pages))) == len(pages)
 
@@ -121,7 +123,8 @@ def test_a_hot_host_and_odd_rows():
     rng = random.Random(4)
     hosts = ["https://hot.example/"] * 200 + ["http://user@Cold.example:81/", "//cold.example?x"] * 4
     rows = [(n, f"{host}{n}", *filled(UNMARKED_LAYOUTS["hot" in host], rng)) for n, host in enumerate(hosts)]
-    rows += [rows[0], (None, None, None, ""), (-1, "", "", ""), (-2, "long", "<p>a b" * 50_000, "\n".join(["a b"] * 50_000))]
+    rows += [rows[0], (None, None, None, ""), (-1, "", "", "")]
+    rows += [(-2, "long", "<p>a b" * 50_000, "\n".join(["a b"] * 50_000))]
     found = extract_main_text(with_clashing_columns(table(PAGE_SCHEMA, [row[:3] for row in rows])), cohort_pages=30)
     assert rows_of(found) == in_order((page_id, url, text, len(text)) for page_id, url, _, text in rows)
     assert extract_main_text(table(PAGE_SCHEMA, [])).collect() == []

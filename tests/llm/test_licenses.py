@@ -74,5 +74,6 @@ def test_names_are_found_wherever_their_words_follow_each_other(spark, data_dir,
 
 def test_repeated_rows_null_ids_clashing_columns_and_no_rows():
     docs = with_clashing_columns(table("doc_id long, text string", [(1, "cc by"), (1, "cc by"), (None, None)]))
-    assert rows_of(scan_licenses(docs), "doc_id", "n_words", "matches.label") == [(None, 0, []), *[(1, 2, ["cc-by"])] * 2]
+    found = rows_of(scan_licenses(docs), "doc_id", "n_words", "matches.label")
+    assert found == [(None, 0, []), (1, 2, ["cc-by"]), (1, 2, ["cc-by"])]
     assert scan_licenses(documents([])).collect() == []

@@ -41,7 +41,8 @@ def test_seats_go_to_the_highest_quotients():
         for election, (claims, house) in enumerate(elections)
         for party, claim in enumerate(claims)
     ]
-    seated = sainte_lague(table("election int, party int, claim long, claims long, house long, rivals long", rows), "party", ["election"])
+    parties = table("election int, party int, claim long, claims long, house long, rivals long", rows)
+    seated = sainte_lague(parties, "party", ["election"])
     found = [seats for *_, seats in rows_of(seated, "election", "party", "seats")]
     assert found == [seats for claims, house in elections for seats in seat_by_seat(claims, house)]
 

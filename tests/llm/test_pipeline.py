@@ -32,7 +32,8 @@ def test_planted_cases_meet_their_stage(spark):
     (changed,) = set(rows_of(redacted, "doc_id", "text")) - set(rows_of(distinct, "doc_id", "text"))
     assert changed[0] == 60 and changed[1].endswith(" [EMAIL]")
     assert redacted.where("n_chars IS DISTINCT FROM length(text)").isEmpty()
-    assert Counter(source for (source,) in rows_of(mixed, "source")) == pytest.approx({"a": 10.3, "b": 20.7, None: 31}, abs=1)
+    by_source = Counter(source for (source,) in rows_of(mixed, "source"))
+    assert by_source == pytest.approx({"a": 10.3, "b": 20.7, None: 31}, abs=1)
     assert rows_of(decode(encoded, load_piece_model()), "doc_id", "text") == rows_of(mixed, "doc_id", "text")
 
 

@@ -40,7 +40,8 @@ def test_signals_are_exact_and_need_no_python():
 def test_accuracies_are_recovered_from_votes_alone():
     rng, accuracies = random.Random(2), (0.95, 0.85, 0.75, 0.6, 0.9)
     truths = rng.choices([1, -1], [7, 3], k=20_000)
-    votes = [([truth * rng.choices([1, -1, 0], [right, 1 - right, 0.5])[0] for right in accuracies],) for truth in truths]
+    chances = [[right, 1 - right, 0.5] for right in accuracies]
+    votes = [([truth * rng.choices([1, -1, 0], each)[0] for each in chances],) for truth in truths]
     rows = table("votes array<int>", votes)
     model = fit_label_model(rows, F.col("votes"), len(accuracies))
     assert (model.good_share, *model.accuracies) == pytest.approx((0.7, *accuracies), abs=0.02)

@@ -32,7 +32,8 @@ def test_likeness_follows_the_shared_part_and_passages_are_located():
     lead, passage, tail = (prose(rng, 900)[:3000] for _ in range(3))
     pair = table("text string, other string", [(lead + passage, passage + tail)])
     prints = ("fingerprint", "other_fingerprint")
-    near, again, passages = compare_texts(pair, ["other"]).select("near_other", likeness(*prints), shared_passages(*prints)).first()
+    compared = compare_texts(pair, ["other"])
+    near, again, passages = compared.select("near_other", likeness(*prints), shared_passages(*prints)).first()
     assert near == again == pytest.approx(1 / 3, abs=0.05)
     longest = max(passages, key=lambda each: each.length)
     assert longest.start - longest.other_start == 3000 and longest.other_start < 24 and longest.length > 2900
@@ -42,6 +43,7 @@ def test_odd_texts_are_like_themselves_and_unlike_each_other():
     prints = [row.fingerprint for row in by_id(fingerprints(with_clashing_columns(documents(ODD_TEXTS * 2))))]
     assert prints[:2] == ["", ""] and len(set(prints)) == len(ODD_TEXTS) - 1
     assert prints[: len(ODD_TEXTS)] == prints[len(ODD_TEXTS) :]
-    rows = table("doc_id long, text string, same string, other string, near_same int", [(None, t, t, "?", 5) for t in ODD_TEXTS * 2])
+    schema = "doc_id long, text string, same string, other string, near_same int"
+    rows = table(schema, [(None, text, text, "?", 5) for text in ODD_TEXTS * 2])
     assert rows_of(compare_texts(rows, ["same", "other"]), "near_same", "near_other") == [(1, 0)] * len(prints)
     assert fingerprints(documents([])).collect() == []

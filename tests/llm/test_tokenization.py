@@ -96,7 +96,8 @@ def test_odd_repeated_and_nameless_rows_come_back_whole(model, library):
 
 def test_decoding_what_no_text_encodes_to(model, library):
     lone_byte = library.piece_to_id("<0xE6>")
-    encoded = table("n int, ids array<int>", enumerate([None, [], [1, *library.encode("hi"), 2], [-1, None, lone_byte]]))
+    lists = [None, [], [1, *library.encode("hi"), 2], [-1, None, lone_byte]]
+    encoded = table("n int, ids array<int>", enumerate(lists))
     assert [row.text for row in by_id(decode(encoded, model))] == ["", "", "hi", "���"]
 
 
