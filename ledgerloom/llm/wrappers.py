@@ -46,6 +46,7 @@ class Slot:
     chars: int = 0
     linked: int = 0
     pages_with_text: Counter = field(default_factory=Counter)
+    recurring: int = 0
     variation: float = 0.0
 
 
@@ -138,7 +139,8 @@ class _AlignedPage:
         self._keys = [xxh3_64_intdigest(block.text.encode()) for block in self._blocks]
         self._furniture = self._outermost_furniture()
         self._usable = [index for index, block in enumerate(self._blocks) if not self._furniture[block.node]]
-        self._parts = Counter(block.node for block in self._blocks) + Counter(self._nodes[node].parent for node in slots)
+        self._parts = Counter(block.node for block in self._blocks)
+        self._parts.update(self._nodes[node].parent for node in slots)
 
     def usable_text_keys(self) -> tuple[int, ...]:
         """Identify the text outside furniture. Copies of a page count once, or their article would look constant."""
@@ -157,28 +159,37 @@ class _AlignedPage:
     def count_variation(self) -> None:
         """Credit text outside links to its home's slot, the less the more pages share it."""
         for index in self._usable:
-            block = self._blocks[index]
-            self._slots[self._home(block)].variation += (len(block.text) - block.linked) / self._sharing(index) ** 3
+            block, sharing = self._blocks[index], self._sharing(index)
+            self._slots[block.node].recurring += len(block.text) if sharing > 1 else 0
+            self._slots[self._home(block)].variation += (len(block.text) - block.linked) / sharing**3
 
     def article(self) -> list[Block]:
         """Return the blocks in and around the node whose slot varies most, without template, links and furniture."""
         if not self._usable:
             return []
-        headlines = [index for index, block in enumerate(self._blocks) if block.tag == "h1" and self._is_headline(index)]
+        headlines = list(filter(self._is_headline, range(len(self._blocks))))
         best = self._best_home({self._home(self._blocks[index]) for index in headlines})
         region = self._region(best)
-        inside = [index for index in self._usable if self._blocks[index].node in region]
+        body = [index for index in self._usable if self._blocks[index].node in region]
         titles = [index for index in headlines if self._blocks[index].node in region]
-        if not titles and (above := [index for index in headlines if index < inside[0]]):
-            # The headline stands apart from the body, and with it may stand a lead.
+        if not titles and (above := [index for index in headlines if index < body[0]]):
             titles = above[-1:]
-            beside = self._blocks[above[-1]].node
-            inside += [i for i in self._usable if above[-1] < i < inside[0] and self._home(self._blocks[i]) == beside]
-        unwanted = {index for index in inside if self._is_template(index, best)}
-        own = [index for index in inside if self._blocks[index].node == best]
-        if 2 * sum(len(self._blocks[i].text) for i in own if i in unwanted) > sum(len(self._blocks[i].text) for i in own):
-            unwanted -= set(own)
-        return [self._blocks[index] for index in sorted(set(inside) - unwanted | set(titles))]
+            body = self._lead(above[-1], body[0]) + body
+        return [self._blocks[index] for index in sorted({*titles, *self._without_template(body, best)})]
+
+    def _lead(self, headline: int, body_start: int) -> list[int]:
+        """Return the text that goes with a headline which stands apart from its article's body."""
+        home = self._home(self._blocks[headline])
+        between = (index for index in self._usable if headline < index < body_start)
+        return [index for index in between if self._home(self._blocks[index]) == home]
+
+    def _without_template(self, body: list[int], best: int) -> set[int]:
+        """Drop the template blocks. If most of the running text seems to be that, the pages are editions of one."""
+        template = {index for index in body if self._is_template(index, best)}
+        running = {index: len(self._blocks[index].text) for index in body if self._blocks[index].node == best}
+        if 2 * sum(running.get(index, 0) for index in template) > sum(running.values()):
+            template -= running.keys()
+        return set(body) - template
 
     def _best_home(self, titled: set[int]) -> int:
         def merit(home: int) -> float:
@@ -189,7 +200,7 @@ class _AlignedPage:
         return max(sorted({self._home(self._blocks[index]) for index in self._usable}), key=merit)
 
     def _region(self, best: int) -> set[int]:
-        """Return the nodes of the article element around ``best``, or else of ``best`` and its siblings of that kind."""
+        """Return the nodes of the article element around ``best``, or else of it and its siblings of the same kind."""
         region = {next((node for node in self._lineage(best) if self._nodes[node].tag == "article"), best)}
         if self._nodes[best].name or self._nodes[best].tag == "section":
             region |= {index for index, node in enumerate(self._nodes) if node == self._nodes[best]}
@@ -199,13 +210,21 @@ class _AlignedPage:
         return region
 
     def _is_template(self, index: int, best: int) -> bool:
+        """Tell a constant, a list of links, or a box that shows a few texts in turn, from a part of the article."""
         node = self._blocks[index].node
+        slot, article = self._slots[node], self._slots[best]
         least = _MIN_PAGES_FOR_CONSTANT_PARAGRAPH if node == best else _MIN_PAGES_FOR_CONSTANT_NODE
-        is_link_list = node != best and 2 * self._slots[node].linked > self._slots[node].chars
-        return is_link_list or self._sharing(index) >= max(least, _CONSTANT_SHARE * self._slots[best].pages)
+        everywhere = max(least, _CONSTANT_SHARE * article.pages)
+        if self._sharing(index) >= everywhere:
+            return True
+        is_box = self._nodes[node].tag not in FLOW_TAGS and slot.pages >= everywhere
+        rotates = is_box and 2 * slot.recurring > slot.chars and 4 * article.recurring < article.chars
+        return node != best and (rotates or 2 * slot.linked > slot.chars)
 
     def _is_headline(self, index: int) -> bool:
         """Tell an article's top heading from the site's, which is constant or in the header of the whole page."""
+        if self._blocks[index].tag != "h1":
+            return False
         node = self._blocks[index].node
         furniture = self._furniture[node]
         in_article = any(self._nodes[each].tag in ("article", "main") for each in self._lineage(furniture or node))

@@ -25,6 +25,7 @@ UNMARKED_LAYOUTS = [
     '<div class="z">Pass this on!</div></div></div><div class="u">{remarks}</div>',
     "<table><tr><td>{menu}<br>{legal}<td><h2>{title}</h2>{body}<p>Thanks for reading.<td><p>{advert}</table>",
     '<div class="a"><h1>{title}</h1>{body}<ul><li><a href="/next">{advert}</a></ul></div><div class="b">{legal}</div>',
+    '<div><h1>{title}</h1><div class="r">{slogan}</div>{body}</div>',
 ]
 MARKED_LAYOUTS = [
     "<header><h1>The Site</h1>{menu}</header><main><article><header><h1>{title}</h1>by {advert}</header>{body}"
@@ -39,7 +40,8 @@ def filled(layout, rng):
     remarks = "".join(f"<div><p>{prose(rng, 40)}</p></div>" for _ in range(rng.randrange(12)))
     body = "".join(f"<p>{paragraph}</p>" for paragraph in paragraphs)
     remarks = f"<div>{remarks}</div>"
-    page = layout.format(menu=MENU, legal=LEGAL, advert=prose(rng, 20), title=title, body=body, remarks=remarks)
+    parts = {"advert": prose(rng, 20), "slogan": rng.choice(["Buy this now.", "Try that today."])}
+    page = layout.format(menu=MENU, legal=LEGAL, title=title, body=body, remarks=remarks, **parts)
     return page, "\n".join([title, *paragraphs * layout.count("{body}")])
 
 
