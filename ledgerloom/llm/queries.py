@@ -88,7 +88,7 @@ def web_archive(spark: SparkSession, sf_dir: str) -> DataFrame:
     store = ContentStore(spark, f"{folder}/store")
     store.store_pages(read_pages(spark, sf_dir), UNKNOWN_FETCH_TIME)
     write_warc(store.records(), f"{folder}/warc")
-    return page_index(read_warc(spark, f"{folder}/warc"))
+    return page_index(read_warc(spark, f"{folder}/warc")).drop("url")
 
 
 def main_text(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -3,11 +3,12 @@
 import random
 from collections.abc import Iterable
 
+import duckdb
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.support import table
+from tests.support import in_order, table
 
 DOCUMENT_SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 PAGE_SCHEMA = "page_id long, url string, html string"
@@ -35,6 +36,12 @@ def sample_rows(folder: str, name: str = "documents") -> list[dict]:
     return pq.read_table(f"{folder}/{name}.parquet").to_pylist()
 
 
+def stated_rows(folder: str, name: str, sql: str) -> list[tuple]:
+    with duckdb.connect() as connection:
+        connection.read_parquet(f"{folder}/{name}.parquet").create_view(name)
+        return in_order(connection.sql(sql).fetchall())
+
+
 def prose(rng: random.Random, words: int) -> str:
     """Make sentences of invented words between English function words."""
     written = []

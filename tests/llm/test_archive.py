@@ -12,8 +12,9 @@ import pytest
 
 from ledgerloom.llm import queries
 from ledgerloom.llm.content_store import ContentStore, page_index
+from ledgerloom.llm.definitions import WEB_ARCHIVE_SQL
 from ledgerloom.llm.warc import RECORD_SCHEMA, parse_records, read_warc, write_warc
-from tests.llm.samples import PAGE_SCHEMA, with_clashing_columns
+from tests.llm.samples import PAGE_SCHEMA, stated_rows, with_clashing_columns
 from tests.support import in_order, plan_of, rows_of, table
 
 LARGE = "é" * 500
@@ -84,6 +85,10 @@ def test_a_damaged_file_is_refused(content):
         list(parse_records(io.BytesIO(content)))
 
 
+def test_the_archive_of_the_sample(spark, data_dir):
+    assert rows_of(queries.web_archive(spark, data_dir)) == stated_rows(data_dir, "pages", WEB_ARCHIVE_SQL)
+
+
 def test_no_pages(spark, tmp_path):
     table(PAGE_SCHEMA, []).write.parquet(str(tmp_path / "pages.parquet"))
     assert queries.web_archive(spark, str(tmp_path)).collect() == []

@@ -8,11 +8,12 @@ import numpy as np
 import pytest
 
 from ledgerloom.llm import queries
+from ledgerloom.llm.definitions import NEAR_DUPLICATE_GROUPS_SQL
 from ledgerloom.llm.near_duplicates import drop_duplicates, duplicate_groups
 from ledgerloom.llm.superminhash import Similarity, signatures
 from ledgerloom.llm.union_find import components
 from ledgerloom.session import settings_applied
-from tests.llm.samples import ODD_TEXTS, documents, prose, sample_rows, with_clashing_columns
+from tests.llm.samples import ODD_TEXTS, documents, prose, sample_rows, stated_rows, with_clashing_columns
 from tests.support import rows_of, table
 
 
@@ -53,8 +54,9 @@ def test_estimates_are_unbiased_and_steadier_than_those_of_independent_hashes():
 
 
 def test_groups_of_the_sample(spark, data_dir):
-    texts = [row["text"] for row in sample_rows(data_dir)]
-    assert rows_of(queries.near_duplicate_groups(spark, data_dir)) == all_pairs_groups(texts, 3, 85)
+    expected = stated_rows(data_dir, "documents", NEAR_DUPLICATE_GROUPS_SQL)
+    assert expected == all_pairs_groups([row["text"] for row in sample_rows(data_dir)], 3, 85)
+    assert rows_of(queries.near_duplicate_groups(spark, data_dir)) == expected
 
 
 @pytest.mark.usefixtures("as_if_large")
