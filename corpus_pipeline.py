@@ -5,6 +5,8 @@ the last return the columns that they were given. The operators' docstrings say
 empty texts and of repeated rows; an empty table passes through every stage.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from ledgerloom.llm import mixing, near_duplicates, pii, quality, tokenization
 from ledgerloom.llm.corpus import read_documents
 from ledgerloom.llm.piece_model import load_piece_model
 from ledgerloom.llm.tasks import stored
+from ledgerloom.session import build_session
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,3 +57,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir)).frame
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line, or under spark-submit."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("corpus", help="a folder that holds documents.parquet")
+    parser.add_argument("output", help="a new folder for the token ids, as Parquet")
+    args = parser.parse_args()
+    run(build_session(), args.corpus).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
