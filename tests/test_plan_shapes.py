@@ -65,5 +65,5 @@ def test_monthly_trends_read_three_columns(spark, data_dir):
 
 def test_cashouts_join_on_day_and_amount_and_filter_in_the_scan(spark, data_dir):
     plan = plan_of(QUERIES["transfer_cashout_pairs"](spark, data_dir))
-    assert re.search(r"Join \[account#\d+, day_block#\d+L, amount_band#\d+L, day#\d+, level#\d+, block#\d+L\]", plan)
+    assert re.search(r"Join \[day#\d+, level#\d+, block#\d+L, account#\d+, day_block#\d+L, amount_band#\d+L\]", plan)
     assert "EqualTo(transaction_type,CASH_OUT)" in plan
