@@ -77,9 +77,10 @@ def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def token_length_histogram(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Count documents by their number of tokens, with the quantile and the truncated total at each length."""
+    """Count documents by their number of tokens, with the percentiles and the truncated total at each length."""
     docs = read_documents(spark, sf_dir).select("doc_id", "text")
-    return token_counts.length_histogram(tokenization.encode(docs, load_piece_model()))
+    histogram = token_counts.length_histogram(tokenization.encode(docs, load_piece_model()))
+    return histogram.withColumn("quantiles", token_counts.quantiles_reached([point / 100 for point in range(101)]))
 
 
 def web_archive(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -7,7 +7,8 @@ and the effect of any context limit exactly, so the corpus is encoded once and n
 from collections.abc import Sequence
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from ledgerloom.functions.literals import array_literal
 from ledgerloom.operators.frames import named
@@ -20,7 +21,9 @@ def length_histogram(encoded: DataFrame) -> DataFrame:
 
     ``documents`` have just that length. ``longer_documents`` and ``longer_tokens`` are the suffix sums beyond it,
     ``share_within`` is the share of documents that fit it, and ``truncated_tokens`` is what remains of
-    ``total_tokens`` if all are cut to it. Every row counts, repeated or not, and a null length counts as 0.
+    ``total_tokens`` if all are cut to it; up to the next length, each further token of context adds
+    ``longer_documents`` to that. Every row counts, repeated or not, and a null length counts as 0. Other
+    columns are ignored.
     """
     lengths = materialize(
         encoded.groupBy(*named(n_tokens="bigint(coalesce(n_tokens, 0))")).agg(*named(documents="count(*)")),
@@ -45,12 +48,17 @@ def length_histogram(encoded: DataFrame) -> DataFrame:
 
 def length_quantiles(histogram: DataFrame, fractions: Sequence[float]) -> DataFrame:
     """Return for each ``fraction`` the least ``n_tokens`` within which that share of the documents fits."""
+    return histogram.select(F.explode(quantiles_reached(fractions)).alias("fraction"), "n_tokens")
+
+
+def quantiles_reached(fractions: Sequence[float]) -> Column:
+    """List those of the fractions whose quantile is the length of a histogram's row."""
     if not all(0 <= fraction <= 1 for fraction in fractions):
         raise ValueError("Fractions lie between 0 and 1")
     wanted = array_literal((Decimal(str(fraction)) for fraction in fractions), "decimal(13,12)")
     rank, within = "greatest(1, ceil(fraction * total_documents))", "total_documents - longer_documents"
     reached = f"filter({wanted}, fraction -> {rank} BETWEEN {within} - documents + 1 AND {within})"
-    return histogram.selectExpr(f"explode(cast({reached} AS array<double>)) AS fraction", "n_tokens")
+    return F.expr(reached).cast("array<double>")
 
 
 def truncation_totals(histogram: DataFrame, limits: Sequence[int]) -> DataFrame:

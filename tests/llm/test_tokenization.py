@@ -108,6 +108,8 @@ def test_the_histogram_of_the_sample(spark, library, data_dir):
     for row in found:
         assert (row.total_tokens, row.truncated_tokens) == (lengths.sum(), lengths.clip(max=row.n_tokens).sum())
         assert row.share_within == pytest.approx((lengths <= row.n_tokens).mean())
+    ranks = [max(1, math.ceil(point * len(lengths) / 100)) for point in range(101)]
+    assert [row.n_tokens for row in found for _ in row.quantiles] == [np.sort(lengths)[rank - 1] for rank in ranks]
 
 
 @pytest.mark.usefixtures("as_if_large")
