@@ -41,6 +41,8 @@ _TOKEN = re.compile(
     re.DOTALL,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)\s*+(?:=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
+# No code point has so many digits, and Python refuses to read a number of thousands.
+_OVERLONG_REFERENCE = re.compile("&#[0-9]{100,};?")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 
@@ -114,7 +116,7 @@ class _PageBuilder:
     def add_text(self, text: str) -> None:
         current = self._stack[-1]
         if not current.unseen:
-            self._parts.append(unescape(text))
+            self._parts.append(unescape(_OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", text)))
             self._linked += len(self._parts[-1]) if current.in_link else 0
 
     def end_block(self) -> None:

@@ -109,4 +109,5 @@ def _read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _located(location: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(quote(location, safe=":/@"))
+    """Open a Hadoop path with Arrow, which knows local files, HDFS, S3, GCS and Azure."""
+    return FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", location), safe=":/@"))

@@ -98,10 +98,11 @@ def test_near_copies_keep_the_paragraphs_that_they_share():
         ('<title>t</title><script>x="</p>"</script><!-- <p>no --><P title="a>b">a<br>b<p><i>c', "a\nb\nc"),
         ("<article><ul><li>a<li>b</ul><table><tr><td>c<td>d</table><pre> e\n f</pre></article>", "a\nb\nc\nd\ne f"),
         ("<nav>menu</nav><footer>small print</footer>", ""),
+        ("<p>&#" + "9" * 5_000 + ";", "\N{REPLACEMENT CHARACTER}"),
         ("</div>bare <style>p {}", "bare"),
         ("<div>" * 20_000 + "deep" + "<span>" * 20_000 + "</b>" * 2_000, "deep"),
     ],
-    ids=range(6),
+    ids=range(7),
 )
 def test_markup_of_every_quality(page, text):
     assert main_texts([page]) == [text]
