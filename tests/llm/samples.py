@@ -12,7 +12,7 @@ from tests.support import in_order, table
 
 DOCUMENT_SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 PAGE_SCHEMA = "page_id long, url string, html string"
-ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "one", "İ ÀB\x00c d 支店 😀 e\x1ff", "x" * 70_000, "ab cd " * 20_000]
+ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "one", "İ ÀB\x00c\xa0d 支店 😀\u2028e\x1ff", "x" * 70_000, "ab cd " * 20_000]
 # Names that the operators use for their own working and result columns.
 CLASHING_NAMES = """
     carried row words lines size kept taken copies shard draw position spans scan matches sketch digest node

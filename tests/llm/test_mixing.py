@@ -50,7 +50,7 @@ def test_seats_go_to_the_highest_quotients():
 @pytest.mark.usefixtures("as_if_large")
 def test_a_hot_a_small_a_wordless_and_a_null_source_meet_their_targets_in_any_partitioning():
     rng = random.Random(2)
-    counts = {"": 60, "B": 900, "a": 3, "￿": 40, "😀": 200, None: 150}
+    counts = {"": 60, "B": 900, "a": 3, "\uffff": 40, "😀": 200, None: 150}
     rows = [("w " * rng.randrange(400), source) for source, count in counts.items() for _ in range(count)]
     rows += [(text, "B") for text in ODD_TEXTS] + [(None, "empty")]
     docs = with_clashing_columns(table(SCHEMA, [(doc_id, *row) for doc_id, row in enumerate(rows)]))
@@ -60,7 +60,7 @@ def test_a_hot_a_small_a_wordless_and_a_null_source_meet_their_targets_in_any_pa
         assert row.size == len((text or "").encode().split()) and 0 <= row.taken <= 3 * row.size
         sizes[source] += row.size
         taken[source] += row.taken
-    targets = reshared_targets(sizes, {"": 1, "B": 2, "a": 3, "empty": 1, "￿": 2, "😀": 3, None: 1})
+    targets = reshared_targets(sizes, {"": 1, "B": 2, "a": 3, "empty": 1, "\uffff": 2, "😀": 3, None: 1})
     assert [row.target for row in plan] == pytest.approx([targets[source] for _, source in rows])
     assert [row.source_size for row in plan] == [sizes[source] for _, source in rows]
     assert taken == pytest.approx(targets, abs=2 * Recipe.block_words) and targets["a"] == 3 * sizes["a"]

@@ -27,7 +27,7 @@ def plain_signals(text):
 def test_signals_are_exact_and_need_no_python():
     rng = random.Random(1)
     half_repeated = " ".join([*map(str, range(13)), *map(str, range(39))])
-    texts = [*ODD_TEXTS, half_repeated, half_repeated.removesuffix(" 38"), "a\r\na\n \n \na\r\n \n "]
+    texts = [*ODD_TEXTS, half_repeated, half_repeated.removesuffix(" 38"), "a\r\na\n \n \na\r\n\xa0\n\xa0"]
     texts += ["".join(rng.choices("ab#<é   \n\t", k=rng.randrange(400))) for _ in range(150)]
     with patch.object(quality, "materialize", wraps=quality.materialize) as storing:
         found = quality.assess(with_clashing_columns(documents(texts)))

@@ -98,7 +98,7 @@ def test_decoding_what_no_text_encodes_to(model, library):
     lone_byte = library.piece_to_id("<0xE6>")
     lists = [None, [], [1, *library.encode("hi"), 2], [-1, None, lone_byte]]
     encoded = table("n int, ids array<int>", enumerate(lists))
-    assert [row.text for row in by_id(decode(encoded, model))] == ["", "", "hi", "���"]
+    assert [row.text for row in by_id(decode(encoded, model))] == ["", "", "hi", "\ufffd" * 3]
 
 
 def test_the_histogram_of_the_sample(spark, library, data_dir):
