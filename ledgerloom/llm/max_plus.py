@@ -5,6 +5,7 @@ one word into the spaces ahead of the next, so every path is cut there.
 """
 
 import re
+from collections.abc import Iterator
 from functools import reduce
 from itertools import batched, pairwise
 
@@ -22,91 +23,89 @@ _LAST_CUT = re.compile(".*[^ ](?= )", re.DOTALL)
 
 
 class Lattice:
-    """Every occurrence of a piece in some non-empty texts, with the best score of a path that ends with it.
+    """The best path to every position of some non-empty texts, which are laid end to end.
 
-    ``first_lengths`` fixes the length of each text's first piece.
+    One path a position is enough: a unigram model needs only the best, and BPE allows only one. Stretches that
+    no piece joins are independent, so all of them advance in step. ``first_length`` fixes the very first piece.
     """
 
-    def __init__(self, model: PieceModel, texts: list[str], first_lengths: list[int] | None = None):
+    def __init__(self, model: PieceModel, texts: list[str], first_length: int | None = None):
         self._model = model
         self._codes = np.frombuffer("".join(texts).encode("utf-32-le"), "<u4")
-        self._bounds = offsets_of([len(text) for text in texts])
-        text_of_char = np.repeat(np.arange(len(texts)), np.diff(self._bounds))
-        self._place, length, self.piece = self._occurrences(self._bounds[1:][text_of_char])
-        self.text = text_of_char[self._place]
-        self.start = self._place - self._bounds[self.text]
-        self.end = self.start + length
-        self._is_last = self._place + length == self._bounds[self.text + 1]
-        is_first = self.start == 0
-        if first_lengths is not None:
-            is_first &= length == np.array(first_lengths)[self.text]
-        self.score, self._previous = self._forward(is_first, *self._links(self._place + length))
+        self._bounds = offsets_of(list(map(len, texts)))
+        start, end, piece = self._occurrences()
+
+        positions = np.arange(len(self._codes) + 1)
+        reach = np.zeros_like(positions)
+        np.maximum.at(reach, start + 1, end)
+        self._is_cut = np.maximum.accumulate(reach) == positions
+        depth = positions - np.maximum.accumulate(positions * self._is_cut)
+
+        if first_length:
+            allowed = (start > 0) | (end == first_length)
+            start, end, piece = start[allowed], end[allowed], piece[allowed]
+        self._score = np.full(len(positions), -np.inf)
+        self._last_start, self._last_piece = np.zeros_like(positions), np.full_like(positions, model.unknown)
+        levels = depth.astype(np.min_scalar_type(depth.max()))[start]
+        by_level = np.argsort(levels, kind="stable")
+        for low, high in pairwise(offsets_of(np.bincount(levels)).tolist()):
+            chosen = by_level[low:high]
+            self._extend(start[chosen], end[chosen], piece[chosen], from_cuts=low == 0)
+
+    def scores_ending_with(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Score the best path to each end, or give minus infinity if its last piece has another start."""
+        earlier_stretches = np.cumsum(np.where(self._is_cut, self._score, 0)[1:])
+        totals = self._score[ends] + np.append(0, earlier_stretches)[ends - 1]
+        return np.where(self._last_start[ends] == starts, totals, -np.inf)
 
     def best_ids(self) -> pa.ListArray:
         """Trace each text's best path back. A character that no piece covers becomes the ids of its bytes."""
-        last = np.flatnonzero(self._is_last)
-        best = np.full(len(self._bounds) - 1, -np.inf)
-        np.maximum.at(best, self.text[last], self.score[last])
-        winners = last[self.score[last] == best[self.text[last]]]
-        current = winners[np.diff(self.text[winners], prepend=-1) > 0]
-        on_path = np.zeros(len(self.piece), bool)
+        on_path, current = self._is_cut.copy(), np.flatnonzero(self._is_cut)
         while len(current):
+            current = self._last_start[current]
+            current = current[~on_path[current]]
             on_path[current] = True
-            current = self._previous[current[self.start[current] > 0]]
-        pieces, codes = self.piece[on_path], self._codes[self._place[on_path]]
-        is_unknown = pieces == self._model.unknown
-        widths = np.where(is_unknown, 1 + np.searchsorted([0x80, 0x800, 0x10000], codes, "right"), 1)
+        joints = np.flatnonzero(on_path)
+        pieces, widths = self._last_piece[joints[1:]].astype(np.int32), np.ones(len(joints) - 1, np.int64)
+        unknown = np.flatnonzero(pieces == self._model.unknown)
+        codes = self._codes[joints[unknown]]
+        widths[unknown] += np.searchsorted([0x80, 0x800, 0x10000], codes, "right")
         ids = np.repeat(pieces, widths)
-        unknown_bytes = np.frombuffer(codes[is_unknown].tobytes().decode("utf-32-le").encode(), np.uint8)
+        unknown_bytes = np.frombuffer(codes.tobytes().decode("utf-32-le").encode(), np.uint8)
         ids[ids == self._model.unknown] = self._model.byte_ids[unknown_bytes]
-        return pa.ListArray.from_arrays(offsets_of(widths)[np.append(self.start[on_path] == 0, True)], ids)
+        return pa.ListArray.from_arrays(offsets_of(widths)[np.searchsorted(joints, self._bounds)], ids)
 
-    def _occurrences(self, limits: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Walk the trie from all characters at once. Return places, lengths and pieces, ordered by place."""
+    def _occurrences(self) -> Iterator[np.ndarray]:
+        """Walk the trie from all characters at once, and return the starts, ends and ids of the pieces met."""
         model, found = self._model, []
-        places, nodes = np.arange(len(limits)), np.zeros(len(limits), np.int64)
+        is_inner = np.ones(len(self._codes) + 1, bool)
+        is_inner[self._bounds] = False
+        ends, nodes = np.arange(len(self._codes)), np.zeros(len(self._codes), np.int64)
         for length in range(1, model.longest + 1):
-            nodes = model.trie_steps.get_indexer(nodes << CODE_POINT_BITS | self._codes[places + length - 1]) + 1
-            pieces = model.piece_of_node[nodes]
+            nodes = model.trie_steps.get_indexer(nodes << CODE_POINT_BITS | self._codes[ends]) + 1
+            ends, pieces = ends + 1, model.piece_of_node[nodes]
             if length == 1:
                 pieces[pieces < 0] = model.unknown
             hits = np.flatnonzero(pieces >= 0)
-            found.append((places[hits], np.full(len(hits), length), pieces[hits]))
-            going = np.flatnonzero((nodes > 0) & (places + length < limits[places]))
-            places, nodes = places[going], nodes[going]
+            found.append((ends[hits] - length, ends[hits], pieces[hits]))
+            going = np.flatnonzero((nodes > 0) & is_inner[ends])
             if not len(going):
                 break
-        places, lengths, pieces = map(np.concatenate, zip(*found))
-        order = np.argsort(places, kind="stable")
-        return places[order], lengths[order], pieces[order]
-
-    def _links(self, next_place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Pair each occurrence with those that the model lets follow it."""
-        starting_at = np.bincount(self._place)
-        inner = np.flatnonzero(~self._is_last)
-        counts = starting_at[next_place[inner]]
-        left = np.repeat(inner, counts)
-        shifts = offsets_of(starting_at)[next_place[inner]] - offsets_of(counts)[:-1]
-        right = np.repeat(shifts, counts) + np.arange(len(left))
-        if self._model.merges is None:
-            return left, right
-        allowed = np.flatnonzero(self._model.merges.stay_apart(self.piece[left], self.piece[right]))
-        return left[allowed], right[allowed]
-
-    def _forward(self, is_first: np.ndarray, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Advance through all texts in step. Of equally good predecessors the longest is kept."""
-        weight = self._model.weights[self.piece]
-        score = np.where(is_first, weight, -np.inf)
-        position = self.start[right].astype(np.min_scalar_type(self.start.max()))
-        order = np.argsort(position, kind="stable")
-        left, right = left[order], right[order]
-        gain = weight[right]
-        for low, high in pairwise(offsets_of(np.bincount(position)).tolist()):
-            np.maximum.at(score, right[low:high], score[left[low:high]] + gain[low:high])
-        is_best = (score[left] + gain == score[right]) & (score[right] > -np.inf)
-        previous = np.full(len(score), len(score))
-        np.minimum.at(previous, right[is_best], left[is_best])
-        return score, previous
+            ends, nodes = ends[going], nodes[going]
+        return map(np.concatenate, zip(*found))
+
+    def _extend(self, start: np.ndarray, end: np.ndarray, piece: np.ndarray, from_cuts: bool) -> None:
+        """Append pieces with distinct ends to the paths that reach their starts, wherever that is an improvement."""
+        offer = self._model.weights[piece]
+        if not from_cuts:
+            offer += self._score[start]
+        is_better = offer > self._score[end]
+        if self._model.merges and not from_cuts:
+            doubtful = np.flatnonzero(is_better)
+            is_better[doubtful] = self._model.merges.stay_apart(self._last_piece[start[doubtful]], piece[doubtful])
+        better = np.flatnonzero(is_better)
+        end = end[better]
+        self._score[end], self._last_start[end], self._last_piece[end] = offer[better], start[better], piece[better]
 
 
 def encode_texts(model: PieceModel, texts: pa.Array) -> pa.ListArray:
@@ -137,16 +136,13 @@ def transfer_matrix(model: PieceModel, text: str, begin: int, end: int) -> tuple
     if first_cut:
         text = text[: first_cut.start()] + text[last_cut.end() :]
         end -= last_cut.end() - first_cut.start()
-    exits = {piece: column for column, piece in enumerate(model.pieces_over(text, end - 1))}
-    entries = model.pieces_over(text, begin - 1) if begin else [(0, 0)]
-    matrix = np.full((len(entries), len(exits)), -np.inf)
-    for row, (start, stop) in enumerate(entries):
-        lattice = Lattice(model, [text[start:]], [stop - start] if begin else None)
-        counted_before = lattice.score[lattice.start == 0].max() if begin else 0
-        starts, ends = start + lattice.start, start + lattice.end
-        for last in np.flatnonzero((starts < end) & (ends >= end)):
-            matrix[row, exits[starts[last], ends[last]]] = lattice.score[last] - counted_before
-    return matrix.tolist(), [stop - end for _, stop in exits]
+    exit_starts, exit_ends = np.array(model.pieces_over(text, end - 1)).T
+    matrix = []
+    for start, stop in model.pieces_over(text, begin - 1) if begin else [(0, 0)]:
+        scores = Lattice(model, [text[start:]], stop - start).scores_ending_with(exit_starts - start, exit_ends - start)
+        counted_before = model.weights[model.ids.get(text[start:stop], model.unknown)] if begin else 0
+        matrix.append((scores - counted_before).tolist())
+    return matrix, (exit_ends - end).tolist()
 
 
 def max_plus_product(left: np.ndarray, right: np.ndarray) -> np.ndarray:

@@ -6,6 +6,7 @@ a best path too: it is the only one on which every two neighbours, encoded alone
 """
 
 import os
+from functools import cached_property
 from itertools import pairwise
 from pathlib import Path
 
@@ -17,6 +18,8 @@ from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 DEFAULT_MODEL_FILE = "piece_bpe_32k.model"
 SPACE_MARK = "▁"
 CODE_POINT_BITS = 21
+_MEMO_SLOTS = 1 << 20
+_SLOT_MULTIPLIER = 0x2545F4914F6CDD1D
 
 
 class PieceModel:
@@ -80,7 +83,21 @@ class MergeHistories:
 
     def stay_apart(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Tell for pairs of neighbours whether both get built before any merge across their border has its turn."""
-        pair_of, pairs = pd.factorize(left.astype(np.int64) * self._pieces + right, size_hint=self._pieces)
+        pairs = left * self._pieces + right
+        slots = (pairs * _SLOT_MULTIPLIER >> 32) & (_MEMO_SLOTS - 1)
+        remembered = self._memo[slots]
+        missing = np.flatnonzero(remembered >> 1 != pairs)
+        if len(missing):
+            pair_of, distinct = pd.factorize(pairs[missing])
+            self._memo[slots[missing]] = remembered[missing] = (distinct << 1 | self._replayed(distinct))[pair_of]
+        return remembered & 1 == 1
+
+    @cached_property
+    def _memo(self) -> np.ndarray:
+        """The latest verdicts, each a pair with one more bit, in the slot that the pair hashes to."""
+        return np.full(_MEMO_SLOTS, -1)
+
+    def _replayed(self, pairs: np.ndarray) -> np.ndarray:
         left, right = np.divmod(pairs, self._pieces)
         apart, undecided = np.ones(len(pairs), bool), np.arange(len(pairs))
         left_step = right_step = np.zeros(len(pairs), np.int64)
@@ -94,7 +111,7 @@ class MergeHistories:
             going = np.flatnonzero(~crosses & (np.maximum(in_left, in_right) > -np.inf))
             undecided, left, right = undecided[going], left[going], right[going]
             left_step, right_step = (left_step + left_moves)[going], (right_step + ~left_moves)[going]
-        return apart[pair_of]
+        return apart
 
     def _record(self, piece: int, symbols: list[str], ids: dict[str, int], score_of: dict[str, float]) -> None:
         for step in range(len(symbols)):
