@@ -12,7 +12,8 @@ from typing import NamedTuple
 # As in browsers, what is nested deeper is added to the deepest node. No text is lost.
 MAX_DEPTH = 100
 
-PARAGRAPH_TAGS = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd pre address caption figcaption summary".split())
+HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+PARAGRAPH_TAGS = HEADING_TAGS | set("p li dt dd pre address caption figcaption summary".split())
 FLOW_TAGS = PARAGRAPH_TAGS | set("ul ol dl blockquote figure hgroup details table thead tbody tfoot tr".split())
 _FURNITURE_TAGS = frozenset("nav menu header footer aside form fieldset dialog".split())
 _BLOCK_TAGS = FLOW_TAGS | _FURNITURE_TAGS | set("div section article main center td th".split())
@@ -44,17 +45,23 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]++)\s*+(?:=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*
 # No code point has so many digits, and Python refuses to read a number of thousands.
 _OVERLONG_REFERENCE = re.compile("&#[0-9]{100,};?")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_SERIAL_NUMBER = re.compile("[-_][0-9]{3,}")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 
 
 class Node(NamedTuple):
-    """A layout element. ``name`` is its class or id without digits; markup may call it ``furniture``, like a menu."""
+    """A layout element. ``name`` is its first class or its id; markup may call it ``furniture``, like a menu."""
 
     parent: int
     tag: str
     name: str
     furniture: bool
 
+    @property
+    def label(self) -> tuple[str, str]:
+        """What two nodes must share to be aligned."""
+        return self.tag, self.name
+
 
 class Block(NamedTuple):
     """A run of text in a node, with the number of its characters that are in links."""
@@ -173,5 +180,5 @@ def _read_attributes(tag: str, attributes: str) -> tuple[str, bool, bool, bool]:
     words = _NAME_WORD.findall(f"{classes} {identifier} {values.get('role', '')}")
     telling = _COMMENT_WORDS if tag in ("article", "main") else _FURNITURE_WORDS
     hidden = "hidden" in values or "style" in values and bool(_INVISIBLE_STYLE.search(values["style"]))
-    name = "".join(filter(str.isalpha, (classes.split() or [identifier])[0]))
+    name = _SERIAL_NUMBER.sub("", (classes.split() or [identifier])[0])
     return name, hidden, not telling.isdisjoint(map(str.lower, words)), tag == "a" and "href" in values

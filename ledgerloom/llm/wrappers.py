@@ -14,14 +14,15 @@ from operator import itemgetter
 
 from xxhash import xxh3_64_intdigest
 
-from ledgerloom.llm.dom import FLOW_TAGS, PARAGRAPH_TAGS, Block, Page
+from ledgerloom.llm.dom import FLOW_TAGS, HEADING_TAGS, PARAGRAPH_TAGS, Block, Node, Page
 
 # More siblings of one kind than this are a list, whose items share a slot.
 _MAX_DISTINCT_SIBLINGS = 8
-# A constant stands on this share of the pages, and on enough of them to rule out copies of one article.
+# A constant stands on this share of the pages. Different articles can share a paragraph by chance, so it takes
+# more pages to call one of those template than a node of its own.
 _CONSTANT_SHARE = 0.9
-_MIN_PAGES_FOR_CONSTANT_NODE = 3
-_MIN_PAGES_FOR_CONSTANT_PARAGRAPH = 5
+_MIN_PAGES_FOR_CONSTANT_NODE = 2
+_MIN_PAGES_FOR_CONSTANT_PARAGRAPH = 8
 _MARKED_UP_BONUS = 4
 _LANDMARK_TAGS = ("nav", "header", "footer", "aside")
 
@@ -105,7 +106,8 @@ class Wrapper:
                 children[page.nodes[index].parent].append(index)
 
         def fold(label: tuple[str, str], nodes: list[int]) -> Shape:
-            labelled = [(page.nodes[child][1:3], child) for node in nodes for child in reversed(children.get(node, ()))]
+            inner = (child for node in nodes for child in reversed(children.get(node, ())))
+            labelled = [(page.nodes[child].label, child) for child in inner]
             if not labelled:
                 return Shape(label, nodes, [])
             counts, groups = Counter(map(itemgetter(0), labelled)), defaultdict(list)
@@ -165,17 +167,23 @@ class _AlignedPage:
 
     def article(self) -> list[Block]:
         """Return the blocks in and around the node whose slot varies most, without template, links and furniture."""
-        if not self._usable:
+        openers = {self._home(self._blocks[index]): index for index in reversed(self._usable)}
+        if not openers:
             return []
-        headlines = list(filter(self._is_headline, range(len(self._blocks))))
-        best = self._best_home({self._home(self._blocks[index]) for index in headlines})
-        region = self._region(best)
+        headlines = self._headlines("h1") or self._headlines("h2")
+        titled = {self._home(self._blocks[index]) for index in headlines}
+        best = max(sorted(openers), key=lambda home: self._merit(home, home in titled))
+        region = self._region(best, openers, titled)
         body = [index for index in self._usable if self._blocks[index].node in region]
         titles = [index for index in headlines if self._blocks[index].node in region]
-        if not titles and (above := [index for index in headlines if index < body[0]]):
+        if not titles and (above := [index for index in headlines if index < body[0] and self._can_head(index, best)]):
             titles = above[-1:]
             body = self._lead(above[-1], body[0]) + body
-        return [self._blocks[index] for index in sorted({*titles, *self._without_template(body, best)})]
+        content = (index for index in body if not self._is_template(index, best))
+        return [self._blocks[index] for index in sorted({*titles, *content})]
+
+    def _can_head(self, headline: int, best: int) -> bool:
+        return self._blocks[headline].tag == "h1" or self._home(self._blocks[headline]) in self._lineage(best)
 
     def _lead(self, headline: int, body_start: int) -> list[int]:
         """Return the text that goes with a headline which stands apart from its article's body."""
@@ -183,54 +191,67 @@ class _AlignedPage:
         between = (index for index in self._usable if headline < index < body_start)
         return [index for index in between if self._home(self._blocks[index]) == home]
 
-    def _without_template(self, body: list[int], best: int) -> set[int]:
-        """Drop the template blocks. If most of the running text seems to be that, the pages are editions of one."""
-        template = {index for index in body if self._is_template(index, best)}
-        running = {index: len(self._blocks[index].text) for index in body if self._blocks[index].node == best}
-        if 2 * sum(running.get(index, 0) for index in template) > sum(running.values()):
-            template -= running.keys()
-        return set(body) - template
-
-    def _best_home(self, titled: set[int]) -> int:
-        def merit(home: int) -> float:
-            around = {self._nodes[node].tag for node in self._lineage(home)}
-            marks = ("article" in around) + ("main" in around) + (home in titled)
-            return self._slots[home].variation / max(1, self._slots[home].instances) * _MARKED_UP_BONUS**marks
-
-        return max(sorted({self._home(self._blocks[index]) for index in self._usable}), key=merit)
-
-    def _region(self, best: int) -> set[int]:
-        """Return the nodes of the article element around ``best``, or else of it and its siblings of the same kind."""
-        region = {next((node for node in self._lineage(best) if self._nodes[node].tag == "article"), best)}
-        if self._nodes[best].name or self._nodes[best].tag == "section":
-            region |= {index for index, node in enumerate(self._nodes) if node == self._nodes[best]}
+    def _merit(self, home: int, is_titled: bool) -> float:
+        around = {self._nodes[node].tag for node in self._lineage(home)}
+        marks = ("article" in around) + ("main" in around) + is_titled
+        return self._slots[home].variation / max(1, self._slots[home].instances) * _MARKED_UP_BONUS**marks
+
+    def _region(self, best: int, openers: dict[int, int], titled: set[int]) -> set[int]:
+        """Return the nodes of the article element around ``best``, or else of it and its fellow sections."""
+        article = next((node for node in self._lineage(best) if self._nodes[node].tag == "article"), None)
+        region = {article} if article else {best, *self._sections(best, openers, titled)}
         for index, node in enumerate(self._nodes):
             if node.parent in region:
                 region.add(index)
         return region
 
+    def _sections(self, best: int, openers: dict[int, int], titled: set[int]) -> set[int]:
+        """Return the homes beside ``best`` that are built like it, if a name or headings show them to be one text."""
+
+        def build(home: int) -> tuple[tuple, Node]:
+            outer = home
+            while outer > 0 and self._parts[self._nodes[outer].parent] == 1:
+                outer = self._nodes[outer].parent
+            return self._nodes[home].label, self._nodes[outer]
+
+        nesting = {node for home in openers for node in self._lineage(self._nodes[home].parent)}
+        (tag, name), outer = model = build(best)
+        alike = {home for home in openers.keys() - nesting if build(home) == model}
+        if titled & {best, *alike}:
+            return {home for home in alike if self._is_own_heading(openers[home])}
+        return alike if name or tag == "section" or outer.parent in titled - {0} else set()
+
     def _is_template(self, index: int, best: int) -> bool:
         """Tell a constant, a list of links, or a box that shows a few texts in turn, from a part of the article."""
         node = self._blocks[index].node
         slot, article = self._slots[node], self._slots[best]
-        least = _MIN_PAGES_FOR_CONSTANT_PARAGRAPH if node == best else _MIN_PAGES_FOR_CONSTANT_NODE
-        everywhere = max(least, _CONSTANT_SHARE * article.pages)
-        if self._sharing(index) >= everywhere:
+        if node != best and 2 * slot.linked > slot.chars:
             return True
-        is_box = self._nodes[node].tag not in FLOW_TAGS and slot.pages >= everywhere
-        rotates = is_box and 2 * slot.recurring > slot.chars and 4 * article.recurring < article.chars
-        return node != best and (rotates or 2 * slot.linked > slot.chars)
+        if 2 * article.recurring > article.chars:
+            # The pages are editions of the same articles, so what they share proves nothing.
+            return False
+        is_box = node != best and self._nodes[node].tag not in FLOW_TAGS
+        least = _MIN_PAGES_FOR_CONSTANT_PARAGRAPH if slot is article else _MIN_PAGES_FOR_CONSTANT_NODE
+        everywhere = max(least, _CONSTANT_SHARE * article.pages)
+        rotates = is_box and slot.pages >= everywhere and 2 * slot.recurring > slot.chars
+        return rotates or self._sharing(index) >= everywhere
+
+    def _headlines(self, tag: str) -> list[int]:
+        return [index for index, block in enumerate(self._blocks) if block.tag == tag and self._is_headline(index)]
 
     def _is_headline(self, index: int) -> bool:
-        """Tell an article's top heading from the site's, which is constant or in the header of the whole page."""
-        if self._blocks[index].tag != "h1":
-            return False
+        """Tell an article's heading from the site's, which is constant or, on a lone page, in the page's header."""
         node = self._blocks[index].node
-        furniture = self._furniture[node]
+        furniture, slot = self._furniture[node], self._slots[node]
         in_article = any(self._nodes[each].tag in ("article", "main") for each in self._lineage(furniture or node))
+        varies = self._sharing(index) < max(2, _CONSTANT_SHARE * slot.pages)
         if furniture:
-            return in_article and "header" in self._nodes[furniture].tag + self._nodes[furniture].name.lower()
-        return in_article or self._sharing(index) < max(2, _CONSTANT_SHARE * self._slots[node].pages)
+            is_header = "header" in "".join(self._nodes[furniture].label).lower()
+            return is_header and (in_article or varies and slot.pages > 1)
+        return varies or in_article and self._blocks[index].tag == "h1"
+
+    def _is_own_heading(self, index: int) -> bool:
+        return self._blocks[index].tag in HEADING_TAGS and self._is_headline(index)
 
     def _sharing(self, index: int) -> int:
         return self._slots[self._blocks[index].node].pages_with_text[self._keys[index]]

@@ -26,6 +26,10 @@ UNMARKED_LAYOUTS = [
     "<table><tr><td>{menu}<br>{legal}<td><h2>{title}</h2>{body}<p>Thanks for reading.<td><p>{advert}</table>",
     '<div class="a"><h1>{title}</h1>{body}<ul><li><a href="/next">{advert}</a></ul></div><div class="b">{legal}</div>',
     '<div><h1>{title}</h1><div class="r">{slogan}</div>{body}</div>',
+    '<div class="c1"><p>{advert}</div><h1>{title}</h1><div class="c2">{body}</div><div class="c3">{remarks}</div>',
+    '<div class="box"><p>{advert}</div><div class="box"><h2>{title}</h2>{body}</div><div class="box">{chatter}</div>',
+    "<div><h2>{title}</h2><div><div>{body}</div></div><div><div>{body}</div></div></div><div><p>{advert}</div>",
+    "<section><h1>{title}</h1>{body}</section><section><h2>What others say</h2>{chatter}</section>",
 ]
 MARKED_LAYOUTS = [
     "<header><h1>The Site</h1>{menu}</header><main><article><header><h1>{title}</h1>by {advert}</header>{body}"
@@ -41,6 +45,7 @@ def filled(layout, rng):
     body = "".join(f"<p>{paragraph}</p>" for paragraph in paragraphs)
     remarks = f"<div>{remarks}</div>"
     parts = {"advert": prose(rng, 20), "slogan": rng.choice(["Buy this now.", "Try that today."])}
+    parts["chatter"] = "".join(f"<p>{prose(rng, 50)}" for _ in range(8))
     page = layout.format(menu=MENU, legal=LEGAL, title=title, body=body, remarks=remarks, **parts)
     return page, "\n".join([title, *paragraphs * layout.count("{body}")])
 
