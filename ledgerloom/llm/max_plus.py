@@ -5,7 +5,7 @@ one word into the spaces ahead of the next, so every path is cut there.
 """
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import reduce
 from itertools import batched, pairwise
 
@@ -23,16 +23,16 @@ _LAST_CUT = re.compile(".*[^ ](?= )", re.DOTALL)
 
 
 class Lattice:
-    """The best path to every position of some non-empty texts, which are laid end to end.
+    """The best path to every position of non-empty texts that lie end to end in ``codes``, between ``bounds``.
 
     One path a position is enough: a unigram model needs only the best, and BPE allows only one. Stretches that
     no piece joins are independent, so all of them advance in step. ``first_length`` fixes the very first piece.
     """
 
-    def __init__(self, model: PieceModel, texts: list[str], first_length: int | None = None):
+    def __init__(self, model: PieceModel, codes: np.ndarray, bounds: Sequence[int], first_length: int | None = None):
         self._model = model
-        self._codes = np.frombuffer("".join(texts).encode("utf-32-le"), "<u4")
-        self._bounds = offsets_of(list(map(len, texts)))
+        self._codes = codes
+        self._bounds = bounds
         start, end, piece = self._occurrences()
 
         positions = np.arange(len(self._codes) + 1)
@@ -119,9 +119,14 @@ def encode_texts(model: PieceModel, texts: pa.Array) -> pa.ListArray:
     cuts = np.flatnonzero(is_cut)
     spelled = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(content))
     words = spelled.dictionary_encode()
-    portion = offsets_of(pc.utf8_length(words.dictionary).to_numpy())[:-1] // _LATTICE_CHARS
-    portions = pairwise([*np.flatnonzero(np.diff(portion, prepend=-1)), len(portion)])
-    searched = [Lattice(model, words.dictionary[low:high].to_pylist()).best_ids() for low, high in portions]
+    bounds = offsets_of(pc.utf8_length(words.dictionary).to_numpy())
+    as_one_list = pa.ListArray.from_arrays([0, len(words.dictionary)], words.dictionary.cast(pa.string()))
+    codes = _code_points(pc.binary_join(as_one_list, "")[0].as_py())
+    portions = np.unique([*bounds.searchsorted(range(0, len(codes), _LATTICE_CHARS)), len(bounds) - 1])
+    searched = [
+        Lattice(model, codes[bounds[low] : bounds[high]], bounds[low : high + 1] - bounds[low]).best_ids()
+        for low, high in pairwise(portions)
+    ]
     ids = pa.chunked_array(searched, pa.list_(pa.int32())).combine_chunks().take(words.indices)
     return pa.ListArray.from_arrays(ids.offsets.take(np.searchsorted(cuts, text_bounds)), ids.values)
 
@@ -139,7 +144,8 @@ def transfer_matrix(model: PieceModel, text: str, begin: int, end: int) -> tuple
     exit_starts, exit_ends = np.array(model.pieces_over(text, end - 1)).T
     matrix = []
     for start, stop in model.pieces_over(text, begin - 1) if begin else [(0, 0)]:
-        scores = Lattice(model, [text[start:]], stop - start).scores_ending_with(exit_starts - start, exit_ends - start)
+        lattice = Lattice(model, _code_points(text[start:]), [0, len(text) - start], stop - start)
+        scores = lattice.scores_ending_with(exit_starts - start, exit_ends - start)
         counted_before = model.weights[model.ids.get(text[start:stop], model.unknown)] if begin else 0
         matrix.append((scores - counted_before).tolist())
     return matrix, (exit_ends - end).tolist()
@@ -162,3 +168,7 @@ def best_states(matrices: list[np.ndarray]) -> list[int]:
             states.append(int((pair[0][entry] + pair[1][:, leaving]).argmax()))
         states.append(leaving)
     return states
+
+
+def _code_points(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le"), "<u4")

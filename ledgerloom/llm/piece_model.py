@@ -72,14 +72,14 @@ class MergeHistories:
         self._first[:, 0] = self._last[:, 0] = np.arange(self._pieces)
         self.is_reachable = np.zeros(self._pieces, bool)
         score_of = {text: float(scores[piece]) for text, piece in ids.items()}
-        joins = {}
+        # The one entry beyond all pairs gives every search a place to end.
+        joins = {self._pieces**2: -np.inf}
         for text, piece in ids.items():
             self._record(piece, list(text), ids, score_of)
             for cut in range(1, len(text)):
                 if text[:cut] in ids and text[cut:] in ids:
                     joins[ids[text[:cut]] * self._pieces + ids[text[cut:]]] = score_of[text]
-        self._joins = pd.Index(list(joins), dtype=np.int64)
-        self._join_scores = np.array([*joins.values(), -np.inf], np.float32)
+        self._joins, self._join_scores = map(np.array, zip(*sorted(joins.items())))
 
     def stay_apart(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Tell for pairs of neighbours whether both get built before any merge across their border has its turn."""
@@ -88,7 +88,7 @@ class MergeHistories:
         remembered = self._memo[slots]
         missing = np.flatnonzero(remembered >> 1 != pairs)
         if len(missing):
-            pair_of, distinct = pd.factorize(pairs[missing])
+            distinct, pair_of = np.unique(pairs[missing], return_inverse=True)
             self._memo[slots[missing]] = remembered[missing] = (distinct << 1 | self._replayed(distinct))[pair_of]
         return remembered & 1 == 1
 
@@ -103,7 +103,8 @@ class MergeHistories:
         left_step = right_step = np.zeros(len(pairs), np.int64)
         while len(undecided):
             border = self._last[left, left_step].astype(np.int64) * self._pieces + self._first[right, right_step]
-            across = self._join_scores[self._joins.get_indexer(border)]
+            nearest = self._joins.searchsorted(border)
+            across = np.where(self._joins[nearest] == border, self._join_scores[nearest], -np.inf)
             in_left, in_right = self._next_score[left, left_step], self._next_score[right, right_step]
             # Of merges with equal scores the leftmost comes first.
             crosses, left_moves = (across > in_left) & (across >= in_right), in_left >= in_right
