@@ -11,6 +11,7 @@ FIRST_DAY = date(2020, 1, 1)
 EPOCH = f"DATE '{FIRST_DAY}'"
 # Payments are stored in periods of this many steps: about a month, if a step is a day.
 PERIOD_STEPS = 32
+STEP_PERIOD = f"int(floor(step / {PERIOD_STEPS}))"
 
 
 def step_date(step: str = "step") -> Column:
@@ -23,11 +24,6 @@ def step_month(step: str = "step") -> Column:
     return F.trunc(step_date(step), "MM")
 
 
-def step_period(step: str = "step") -> Column:
-    """Return the number of a step's storage period."""
-    return F.expr(f"int(floor(({step}) / {PERIOD_STEPS}))")
-
-
 def month_end_step(step: str = "step") -> Column:
     """Return the step of the last day of a step's month."""
     return F.expr(f"datediff(last_day(date_add({EPOCH}, {step})), {EPOCH})")

@@ -1,15 +1,15 @@
 """Pairing transfers with the cash-outs by which their receivers withdrew them, the trace of a mule account.
 
-This is a range join on day and amount whose work follows its output. Both sides are first narrowed to the
-cells that they share: an account, a block of days and a band of amounts. There a transfer's range of cents
-is cut into aligned blocks of a power of two, and a cash-out names the block that it lies in for each size.
-Equal day and block imply a match, so no pair is ever tested and thrown away.
+This is a range join on day and amount whose work follows its output. A transfer is first narrowed to the
+cells that have cash-outs: an account, a block of days and a band of amounts. There its range of cents is cut
+into aligned blocks of a power of two, and a cash-out names the block that it lies in for each size. Equal
+day and block imply a match, so no pair is ever tested and thrown away.
 """
 
 from pyspark.sql import DataFrame
 
 from ledgerloom.operators.frames import named
-from ledgerloom.operators.skew import SkewedKey, fits_broadcast
+from ledgerloom.operators.skew import SkewedKey, fits_broadcast, join_skewed
 from ledgerloom.session import slice_rows
 
 # A transfer counts as cashed out if at least this share of it is withdrawn within this many days.
@@ -17,7 +17,7 @@ CASHOUT_SHARE = "0.9"
 CASHOUT_DAYS = 7
 
 _CELL = ("account", "day_block", "amount_band")
-# A row of a crowded cell can have many partners, so cells are split long before ordinary keys would be.
+# A row of a crowded block can have many partners, so blocks are split long before ordinary keys would be.
 _SLICES_PER_ORDINARY_SLICE = 50
 
 
@@ -44,7 +44,7 @@ def transfer_cashout_pairs(payments: DataFrame) -> DataFrame:
 
 
 def match_cashouts(moves: DataFrame, other_moves: DataFrame) -> DataFrame:
-    """Pair the transfers among ``moves`` with the cash-outs among ``other_moves``, which are both read twice.
+    """Pair the transfers among ``moves`` with the cash-outs among ``other_moves``. Pass stored tables.
 
     A move is ``(id, step, type, amount, sender, receiver)``. A pair has the shared ``account`` and the columns
     of its two moves, prefixed with ``transfer_`` and ``cashout_``.
@@ -53,38 +53,43 @@ def match_cashouts(moves: DataFrame, other_moves: DataFrame) -> DataFrame:
     transfers = _side(moves, "TRANSFER", "transfer", "receiver").selectExpr("*", least)
     transfers = _in_cells(transfers, ("transfer_step", f"transfer_step + {CASHOUT_DAYS}L"), ("least", "cents"))
     cashouts = _in_cells(_side(other_moves, "CASH_OUT", "cashout", "sender"), ("cashout_step",) * 2, ("cents",) * 2)
-    crowd = max(1, slice_rows(moves.sparkSession) // _SLICES_PER_ORDINARY_SLICE)
-    by_cell = SkewedKey(transfers, _CELL, None if fits_broadcast(other_moves) else crowd)
 
     on_offer = named(days="collect_set(cashout_step)", low="min(cents)", high="max(cents)")
     offered = cashouts.groupBy(*_CELL).agg(*on_offer)
-    reaches = (
-        by_cell.join(transfers, offered)
-        .select(
-            *transfers.drop("cents", "least").columns,
-            *named(start="greatest(least, low)", stop="least(cents, high) + 1"),
-            *named(days=f"filter(days, day -> bigint(day) - transfer_step BETWEEN 0 AND {CASHOUT_DAYS})"),
-        )
-        .where("start < stop AND size(days) > 0")
-        .selectExpr("*", "length(bin(stop - start)) - 1 AS top_level")
+    covers = _covers(join_skewed(transfers, offered, _CELL))
+    places = (
+        join_skewed(cashouts, offered, _CELL)
+        .selectExpr("* EXCEPT (days, low, high)", f"{_each_level('high - low + 1')} AS level")
+        .selectExpr("* EXCEPT (cents)", "cashout_step AS day", "shiftright(cents, level) AS block")
     )
-    # A block is part of the cover if it lies inside the range and its twin, with which it would merge, does not.
-    first, last = "-shiftright(-start, level)", "shiftright(stop, level) - 1"
+    key = [*_CELL, "day", "level", "block"]
+    if fits_broadcast(moves) and fits_broadcast(other_moves):
+        return covers.join(places, key)
+    crowd = max(1, slice_rows(moves.sparkSession) // _SLICES_PER_ORDINARY_SLICE)
+    return SkewedKey(covers, key, crowd).join(covers, places)
+
+
+def _covers(transfers: DataFrame) -> DataFrame:
+    """Repeat each transfer for every ``day`` on offer in its week, and every ``block`` of its range of cents.
+
+    A block is part of the cover if it lies inside the range and its twin, with which it would merge, does not.
+    """
+    start, stop = "greatest(least, low)", "least(cents, high) + 1"
+    first, last = f"-shiftright(-{start}, level)", f"shiftright({stop}, level) - 1"
     ends = f"array(if(({first}) % 2 = 1, {first}, NULL), if(({last}) % 2 = 0, {last}, NULL))"
-    covers = (
-        reaches.selectExpr("*", "explode(sequence(0, top_level)) AS level")
+    return (
+        transfers.selectExpr("* EXCEPT (days)", "explode(days) AS day")
+        .where(f"{start} < {stop} AND bigint(day) - transfer_step BETWEEN 0 AND {CASHOUT_DAYS}")
+        .selectExpr("*", f"{_each_level(f'{stop} - {start}')} AS level")
         .where(f"{first} <= {last}")
-        .selectExpr("*", f"explode(array_compact({ends})) AS block")
-        .selectExpr("* EXCEPT (days, start, stop, top_level)", "explode(days) AS day")
-    )
-    wanted = reaches.groupBy(*_CELL).agg(*named(top_level="max(top_level)"))
-    places = (
-        SkewedKey(cashouts, _CELL)
-        .join(cashouts, wanted)
-        .selectExpr("* EXCEPT (top_level)", "explode(sequence(0, top_level)) AS own_level")
-        .selectExpr("* EXCEPT (cents)", "shiftright(cents, own_level) AS own_block")
+        .selectExpr("* EXCEPT (cents, least, low, high)", f"explode({ends}) AS block")
+        .where("block IS NOT NULL")
     )
-    return by_cell.join(covers, places).where("day = cashout_step AND level = own_level AND block = own_block")
+
+
+def _each_level(width: str) -> str:
+    """List the exponents of the powers of two that fit into so many cents."""
+    return f"explode(sequence(0, length(bin({width})) - 1))"
 
 
 def _side(moves: DataFrame, payment_type: str, prefix: str, account: str) -> DataFrame:

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.dates import step_period
+from ledgerloom.functions.dates import STEP_PERIOD
 from ledgerloom.functions.hashing import ACCOUNT_PREFIX, CUSTOMER_PREFIX, party_id
 from ledgerloom.functions.rules import first_match
 from ledgerloom.operators.frames import named
@@ -95,12 +95,12 @@ def last_key(table: DataFrame, name: str) -> int:
 
 def gathered_by_period(payments: DataFrame) -> DataFrame:
     """Bring each period's rows together, in as many tasks as its size calls for, so that it gets few files."""
-    return payments.withColumn("_period", step_period()).hint("rebalance", "_period").drop("_period")
+    return payments.withColumn("_period", F.expr(STEP_PERIOD)).hint("rebalance", "_period").drop("_period")
 
 
 def periods_of(payments: DataFrame) -> list[int]:
     """List the periods in which some payments lie. The calendar bounds their number."""
-    return sorted(period for (period,) in payments.select(step_period()).distinct().collect())
+    return sorted(period for (period,) in payments.select(F.expr(STEP_PERIOD)).distinct().collect())
 
 
 def in_days(payments: DataFrame, steps_per_day: int) -> DataFrame:

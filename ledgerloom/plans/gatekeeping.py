@@ -13,10 +13,17 @@ from ledgerloom.functions.rules import first_match
 from ledgerloom.operators import changes, cleaning, integrity
 from ledgerloom.operators.activity import join_both_accounts
 from ledgerloom.operators.frames import stack
-from ledgerloom.plans.loading import QUARANTINE, STAR_TABLES, absent_facts, delivered_members, draft_facts
+from ledgerloom.plans.loading import (
+    QUARANTINE,
+    STAR_TABLES,
+    absent_facts,
+    delivered_members,
+    draft_facts,
+    validated_delivery,
+)
 from ledgerloom.schemas import ACCOUNTS, CUSTOMERS, FACTS
 from ledgerloom.session import concurrently
-from ledgerloom.sources.scratch import Stored, checkpoint, materialized
+from ledgerloom.sources.scratch import Stored, checkpoint
 from ledgerloom.sources.warehouse import Load, Warehouse
 
 log = logging.getLogger(__name__)
@@ -36,9 +43,9 @@ def load_sound_rows(warehouse: Warehouse, delivery: DataFrame, load_id: str) ->
 
     A stopped load is finished by calling this again with the same ``load_id``.
     """
-    with materialized(cleaning.validate(delivery)) as validated:
-        warehouse.append(QUARANTINE, cleaning.rejected(validated), load_id)
-        judged = _judge(warehouse, cleaning.accepted(validated))
+    with validated_delivery(delivery) as validated:
+        warehouse.append(QUARANTINE, cleaning.rejected(validated.frame), load_id)
+        judged = _judge(warehouse, validated)
     pending = [table for table in STAR_TABLES if not warehouse.find_load(table, load_id)]
     drafts = [_set_aside_and_draft(warehouse, table, judged[table], load_id) for table in pending]
     if drafts:
@@ -52,12 +59,12 @@ def load_sound_rows(warehouse: Warehouse, delivery: DataFrame, load_id: str) ->
     )
 
 
-def _judge(warehouse: Warehouse, staged: DataFrame) -> dict[str, Stored]:
+def _judge(warehouse: Warehouse, validated: Stored) -> dict[str, Stored]:
     customers, accounts, facts = concurrently(
         warehouse.spark,
-        lambda: delivered_members(warehouse, CUSTOMERS, staged).frame,
-        lambda: delivered_members(warehouse, ACCOUNTS, staged).frame,
-        lambda: absent_facts(warehouse, staged).frame,
+        lambda: delivered_members(warehouse, CUSTOMERS, validated).frame,
+        lambda: delivered_members(warehouse, ACCOUNTS, validated).frame,
+        lambda: absent_facts(warehouse, validated).frame,
     )
     customers = _judge_members(customers.withColumn("has_parent", F.lit(True)), CUSTOMERS)
     accounts = _judge_members(accounts.join(_as_parents(customers, "customer_id"), "customer_id", "left"), ACCOUNTS)

@@ -2,11 +2,13 @@
 
 import logging
 from collections.abc import Mapping, Sequence
+from contextlib import AbstractContextManager
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.functions.dates import STEP_PERIOD
 from ledgerloom.functions.literals import array_literal, quoted
 from ledgerloom.operators import changes, cleaning, integrity, modeling
 from ledgerloom.operators.frames import stack
@@ -44,7 +46,7 @@ def load_delivery(
     """
     pending = [table for table in tables if not warehouse.find_load(table, load_id)]
     if pending:
-        with materialized(cleaning.validate(delivery)) as validated:
+        with validated_delivery(delivery) as validated:
             drafts = _audited_drafts(warehouse, validated, pending, load_id)
         for draft in drafts:
             warehouse.publish(draft)
@@ -54,20 +56,28 @@ def load_delivery(
     return {table: warehouse.find_load(table, load_id).rows for table in tables}
 
 
-def delivered_members(warehouse: Warehouse, dimension: str, staged: DataFrame) -> Stored:
-    """Describe the names of staged payments as rows of a dimension, with what ``changes.looked_up`` finds."""
-    delivered = dimension_tables(modeling.parties(staged), Options.of(warehouse))[dimension]
+def validated_delivery(delivery: DataFrame) -> AbstractContextManager[Stored]:
+    """Judge and store a delivery for a ``with`` block, with the ``periods`` of its accepted payments as a total."""
+    periods = f"collect_set(if(reject_reason IS NULL, {STEP_PERIOD}, NULL))"
+    return materialized(cleaning.validate(delivery), periods=periods)
+
+
+def delivered_members(warehouse: Warehouse, dimension: str, validated: Stored) -> Stored:
+    """Describe the names in accepted payments as rows of a dimension, with what ``changes.looked_up`` finds."""
+    parties = modeling.parties(cleaning.accepted(validated.frame))
+    delivered = dimension_tables(parties, Options.of(warehouse))[dimension]
     members = changes.looked_up(delivered, warehouse.read(dimension), *UNIQUE_KEYS[dimension])
     return checkpoint(
         members, conflicts="count_if(id_taken AND NOT name_known)", foreign="count_if(name_known AND NOT id_known)"
     )
 
 
-def absent_facts(warehouse: Warehouse, staged: DataFrame) -> Stored:
-    """Shape the staged payments that are not booked yet. The step is part of a hash, so only their periods are read."""
-    booked = warehouse.read(FACTS, periods=modeling.periods_of(staged))
+def absent_facts(warehouse: Warehouse, validated: Stored) -> Stored:
+    """Shape the accepted payments that are not booked. The step is part of a hash, so only their periods are read."""
+    booked = warehouse.read(FACTS, periods=validated.totals["periods"])
+    delivered = modeling.payment_facts(cleaning.accepted(validated.frame))
     # Payments that differ only beyond the sixth decimal share a hash. They are booked once.
-    absent = changes.absent_rows(modeling.payment_facts(staged), booked, "source_hash").dropDuplicates(["source_hash"])
+    absent = changes.absent_rows(delivered, booked, "source_hash").dropDuplicates(["source_hash"])
     return checkpoint(modeling.with_audit_columns(absent))
 
 
@@ -116,16 +126,16 @@ def _table_history(warehouse: Warehouse, table: str) -> DataFrame:
     )
 
 
-def _audited_drafts(warehouse: Warehouse, validated: DataFrame, tables: Sequence[str], load_id: str) -> list[Load]:
-    staged, members = cleaning.accepted(validated), {}
+def _audited_drafts(warehouse: Warehouse, validated: Stored, tables: Sequence[str], load_id: str) -> list[Load]:
+    members = {}
 
     def draft(table: str) -> Load:
         if table == FACTS:
-            return draft_facts(warehouse, absent_facts(warehouse, staged), load_id)
+            return draft_facts(warehouse, absent_facts(warehouse, validated), load_id)
         if table == QUARANTINE:
-            rows = cleaning.rejected(validated)
+            rows = cleaning.rejected(validated.frame)
         else:
-            members[table] = delivered_members(warehouse, table, staged)
+            members[table] = delivered_members(warehouse, table, validated)
             rows = _new_members(warehouse, table, members[table], load_id)
         return warehouse.draft(table, rows, load_id, replaces_table=False)
 

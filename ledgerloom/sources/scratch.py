@@ -61,22 +61,16 @@ def counted(frame: DataFrame, **totals: str) -> tuple[DataFrame, Observation]:
 
 def materialize(frame: DataFrame, **totals: str) -> Stored:
     """Write a result to Parquet once, for several readers that each need some of its columns."""
-    spark = frame.sparkSession
-    path = scratch_path(spark, "table")
-    observed, observation = counted(frame, **totals)
-    observed.write.parquet(path)
-    measured = observation.get
-    return Stored(spark.read.schema(frame.schema).parquet(path), measured.pop("rows"), measured)
+    return _written(frame, scratch_path(frame.sparkSession, "table"), totals)
 
 
 @contextmanager
-def materialized(frame: DataFrame) -> Iterator[DataFrame]:
+def materialized(frame: DataFrame, **totals: str) -> Iterator[Stored]:
     """Store a result for a ``with`` block only, for work that a long-lived application does again and again."""
     spark = frame.sparkSession
     parent = shared_folder(spark)
     with Files(spark, parent).temporary_folder(parent, "ledgerloom-batch") as folder:
-        frame.write.parquet(f"{folder}/rows")
-        yield spark.read.schema(frame.schema).parquet(f"{folder}/rows")
+        yield _written(frame, f"{folder}/rows", totals)
 
 
 def checkpoint(frame: DataFrame, **totals: str) -> Stored:
@@ -100,3 +94,10 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         yield frame
     finally:
         frame.unpersist()
+
+
+def _written(frame: DataFrame, path: str, totals: dict[str, str]) -> Stored:
+    observed, observation = counted(frame, **totals)
+    observed.write.parquet(path)
+    measured = observation.get
+    return Stored(frame.sparkSession.read.schema(frame.schema).parquet(path), measured.pop("rows"), measured)

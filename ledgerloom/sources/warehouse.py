@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ledgerloom.functions.dates import step_period
+from ledgerloom.functions.dates import STEP_PERIOD
 from ledgerloom.schemas import TABLES_BY_PERIOD
 from ledgerloom.session import concurrently
 from ledgerloom.sources.files import Files
@@ -93,7 +93,7 @@ class Warehouse:
             if columns != frame.schema.simpleString():
                 raise SchemaMismatch(f"{table} has the columns {columns}, not {frame.schema.simpleString()}")
         if by_period:
-            observed = observed.withColumn(PERIOD_COLUMN, step_period())
+            observed = observed.withColumn(PERIOD_COLUMN, F.expr(STEP_PERIOD))
         observed.write.parquet(self._folder(table, number), partitionBy=PERIOD_COLUMN if by_period else partition_by)
         return Load(
             table=table,
@@ -247,7 +247,7 @@ class Warehouse:
             schema.add(PERIOD_COLUMN, "integer")
         rows = self.spark.read.load(folders, "parquet", schema, basePath=f"{self.root}/{last.table}")
         if periods is not None:
-            rows = rows.where((F.col(PERIOD_COLUMN) if last.by_period else step_period()).isin(list(periods)))
+            rows = rows.where((F.col(PERIOD_COLUMN) if last.by_period else F.expr(STEP_PERIOD)).isin(list(periods)))
         return rows.select(*columns) if last.partition_by or last.by_period else rows
 
     def _folder(self, table: str, number: int) -> str:
