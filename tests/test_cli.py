@@ -5,8 +5,18 @@ import pyarrow.parquet as pq
 import pytest
 
 from ledgerloom.cli import main
-from ledgerloom.schemas import FACTS, PAYMENT_COLUMNS, RAW
-from tests.support import payment
+from ledgerloom.plans.upkeep import SEGMENT_HISTORY, STATEMENTS
+from ledgerloom.schemas import (
+    ACCOUNT_SCHEMA,
+    ACCOUNTS,
+    CUSTOMER_SCHEMA,
+    CUSTOMERS,
+    FACT_SCHEMA,
+    FACTS,
+    PAYMENT_COLUMNS,
+    RAW,
+)
+from tests.support import payment, table
 
 
 def write_csv(folder, *payments):
@@ -34,6 +44,15 @@ def test_refresh_then_load_then_summarise(tmp_path, delivered, warehouse, capsys
     assert list((tmp_path / "exports" / FACTS).glob("*.csv"))
 
 
+def test_a_strict_load_then_history_and_statements(delivered, warehouse, capsys):
+    schemas = {CUSTOMERS: CUSTOMER_SCHEMA, ACCOUNTS: ACCOUNT_SCHEMA, FACTS: FACT_SCHEMA}
+    warehouse.replace_all({name: table(schema, []) for name, schema in schemas.items()})
+    assert main(["load", delivered, warehouse.root, "--load-id", "first", "--strict"]) == 0
+    assert [main([command, warehouse.root]) for command in ("backfill", "history", "statements")] == [0, 0, 0]
+    assert "|fact_transaction|PUBLISHED| 2|" in " ".join(capsys.readouterr().out.split())
+    assert warehouse.read(SEGMENT_HISTORY).where("is_current").count() == 3 and warehouse.row_count(STATEMENTS) == 5
+
+
 def test_lenient_refresh_then_explore(tmp_path, delivered, capsys):
     exports = str(tmp_path / "exports")
     assert main(["lenient-refresh", delivered, exports]) == 0
