@@ -24,6 +24,7 @@ from ledgerloom.operators.skew import SkewedKey, join_skewed
 BLOCK_MEMBERS = 1_024
 # A member counts once more towards its block for so many shingles of difference, which bounds a tile's bytes.
 _SHINGLES_PER_MEMBER = 1_024
+_SMALLEST_BLOCK = 0.125
 _SETS_PER_SLICE = 2_000
 _COLUMNS_AT_ONCE = 2_048
 
@@ -136,7 +137,8 @@ def _remaining_links(
 def _in_blocks(members: DataFrame) -> DataFrame:
     """Keep the buckets with several groups, and give each member a ``block``.
 
-    The first ``outer_blocks`` hold those outside the largest group. The other blocks need not meet each other.
+    The first ``outer_blocks`` hold those outside the largest group. The other blocks need not meet each other,
+    and can be as small as the outer side is without its copies outweighing them.
     """
     members = members.select("bucket", "node", "pivot", "component", "weight")
     weights = members.groupBy("bucket", "component").agg(F.sum("weight").alias("weight"))
@@ -145,7 +147,7 @@ def _in_blocks(members: DataFrame) -> DataFrame:
             groups="count(*)",
             largest="max(struct(weight, component)).component",
             outer_blocks="ceil(sum(weight) - max(weight))",
-            inner_blocks="ceil(max(weight))",
+            inner_blocks=f"ceil(max(weight) / least(1, greatest({_SMALLEST_BLOCK}D, sum(weight) - max(weight))))",
         )
     )
     block = "if(component = largest, outer_blocks + pmod(hash(node), inner_blocks), pmod(hash(node), outer_blocks))"
