@@ -151,7 +151,8 @@ def _in_blocks(members: DataFrame) -> DataFrame:
         )
     )
     block = "if(component = largest, outer_blocks + pmod(hash(node), inner_blocks), pmod(hash(node), outer_blocks))"
-    return join_skewed(members, layouts.where("groups > 1"), ["bucket"]).select(
+    # Spark can split a large bucket of this join at run time only if neither side ends in an aggregation.
+    return join_skewed(members, stored(layouts.where("groups > 1")).frame, ["bucket"]).select(
         *members.columns, "outer_blocks", *named(blocks="outer_blocks + inner_blocks", block=block)
     )
 
