@@ -130,7 +130,6 @@ def _remaining_links(
         .selectExpr("*", "least(block, partner) AS low", "greatest(block, partner) AS high")
         .groupBy("bucket", "low", "high")
         .applyInArrow(lambda tile: _link_tile(similarity, tile), "one long, other long")
-        .distinct()
     )
 
 

@@ -1,11 +1,12 @@
 """Grouping linked ids by union-find, spread over tasks.
 
 Each task unites the links that it happens to hold. An id that several tasks saw ties their groups together,
-and those ties are the far fewer links of the next pass. Roots are chosen by a new hash in each pass, so even
-a long chain shrinks by a constant factor every time.
+and those ties are the far fewer links of the next pass. Two passes that choose roots by the same order collapse
+a star of any size. The order is then drawn anew, so that even a long chain shrinks by a constant factor.
 """
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.tasks import stored
+from ledgerloom.operators.frames import named
 from ledgerloom.operators.skew import join_skewed
 
 
@@ -23,8 +25,9 @@ def components(links: DataFrame) -> DataFrame:
     """
     passes = []
     while True:
-        priority = f"xxhash64({len(passes)}, {{}})".format
-        ends = links.repartition("one").selectExpr("one", "other", priority("one"), priority("other"))
+        priority = partial(_priority, draw=len(passes) // 2)
+        dealt = links.groupBy("one").agg(F.explode(F.collect_set("other")).alias("other"))
+        ends = dealt.select("one", "other", *named(own_priority=priority("one"), other_priority=priority("other")))
         roots = ends.mapInArrow(_unite, "node long, root long").groupBy("node").agg(
             F.expr(f"min_by(root, {priority('root')}) AS leader"), F.collect_set("root").alias("roots")
         )
@@ -32,7 +35,7 @@ def components(links: DataFrame) -> DataFrame:
         passes.append(united.frame.select("node", "leader"))
         if not united.totals["ties"]:
             break
-        links = united.frame.selectExpr("explode(roots) AS one", "leader AS other").where("one <> other").distinct()
+        links = united.frame.selectExpr("explode(roots) AS one", "leader AS other").where("one <> other")
     leaders = passes.pop()
     for earlier in reversed(passes):
         followed = join_skewed(earlier, leaders.toDF("leader", "final"), ["leader"], "left")
@@ -53,10 +56,15 @@ def find_roots(one: np.ndarray, other: np.ndarray, nodes: int) -> np.ndarray:
     return parent
 
 
+def _priority(node: str, draw: int) -> str:
+    """Order ids without ties: first as they are, since links tend to lead to small ones, and then by a hash."""
+    return f"xxhash64({draw}, {node})" if draw else node
+
+
 def _unite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     if held := list(batches):
         one, other, *priorities = (column.to_numpy() for column in pa.Table.from_batches(held).columns)
-        # The hash of a 64-bit id is one-to-one, so numbering the hashes numbers the ids.
+        # The hash of a 64-bit id is one-to-one, so numbering the priorities numbers the ids.
         _, first_seen, numbers = np.unique(np.concatenate(priorities), return_index=True, return_inverse=True)
         nodes = np.concatenate([one, other])[first_seen]
         yield pa.record_batch({"node": nodes, "root": nodes[find_roots(*np.split(numbers, 2), len(nodes))]})
