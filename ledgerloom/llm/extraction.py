@@ -1,25 +1,32 @@
 """The main text of web pages, by wrappers that are induced from the pages of the same host.
 
-A host's pages are dealt into cohorts of bounded size by a hash, and each cohort induces its own wrapper from
-all its pages. So the largest host is many small groups, and no result depends on the partitioning.
+A host has one wrapper. Its distinct layouts are aligned, without any text, and what its pages have in each slot
+is summed over the whole host. The pages are then dealt into cohorts of bounded size by a hash, and each cohort
+is sent the sums that concern it. So no result depends on the cohorts or on the partitioning.
 """
 
 import marshal
+from collections import defaultdict
+from dataclasses import fields
 
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_128_digest
 
 from ledgerloom.llm.corpus import text_of
 from ledgerloom.llm.dom import Block, Node, Page, parse_html
-from ledgerloom.llm.tasks import per_batch, stored
-from ledgerloom.llm.wrappers import Wrapper
+from ledgerloom.llm.tasks import per_batch, per_value, stored
+from ledgerloom.llm.wrappers import WHOLE_SLOT, FoldedPage, SlotCounts, Tally, align_layouts
 from ledgerloom.operators.frames import named
-from ledgerloom.operators.skew import SkewedKey
+from ledgerloom.operators.skew import SkewedKey, join_skewed
 
 COHORT_PAGES = 64
 _HOST = r"^\s*(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:]*)"
+_TALLY_TYPE = f"struct<{', '.join(f'{field.name}: long' for field in fields(Tally))}>"
+_OUTLINE_TYPE = f"struct<layout: string, content: binary, tallies: array<{_TALLY_TYPE}>>"
+_TOTALS = ("pages", "instances", "chars", "linked", "recurring", "variation")
 
 
 def extract_main_text(pages: DataFrame, cohort_pages: int = COHORT_PAGES) -> DataFrame:
@@ -29,32 +36,105 @@ def extract_main_text(pages: DataFrame, cohort_pages: int = COHORT_PAGES) -> Dat
     of furniture only, gives the empty text. Pages without a URL are one host, and the only page of a host is
     judged by its own markup. Repeated rows and null ids are pages like any other; other columns are ignored.
 
-    Each page is parsed once, where it is read. Only its compressed tree is shuffled, without scripts and markup.
+    Each page is parsed twice, where it is read, so that no text is stored. Only its compressed tree is shuffled,
+    without scripts and markup. ``cohort_pages`` says how many trees are held together, and changes no text.
     """
     host = F.lower(F.regexp_extract(text_of("url"), _HOST, 1))
     hosted = pages.select(*named(page_id="bigint(page_id)", url="string(url)", host=host, html=text_of("html")))
     hosts = hosted.groupBy("host").agg(*named(cohorts=f"ceil(count(*) / {cohort_pages})"))
-    large_hosts = stored(hosts.where("cohorts > 1"))
-    parsed = hosted.withColumn("tree", per_batch(_packed_trees, "binary")("html")).drop("html")
+    large_hosts, by_host = stored(hosts.where("cohorts > 1")), SkewedKey(hosted, ["host"])
+
+    def in_cohorts(parsed: DataFrame) -> DataFrame:
+        sized = by_host.join(parsed.drop("html"), large_hosts.frame, "left", large_hosts.rows)
+        return sized.withColumn("cohort", F.expr("pmod(xxhash64(page_id, url), coalesce(cohorts, 1))"))
+
+    outlines = in_cohorts(hosted.withColumn("outline", per_value(_outline, _OUTLINE_TYPE)("html")))
+    wrappers = _wrapper_parts(stored(outlines.select("host", "cohort", "page_id", "outline.*")).frame)
     return (
-        SkewedKey(hosted, ["host"])
-        .join(parsed, large_hosts.frame, "left", large_hosts.rows)
-        .withColumn("cohort", F.expr("pmod(xxhash64(page_id, url), coalesce(cohorts, 1))"))
+        in_cohorts(hosted.withColumn("tree", per_batch(_packed_trees, "binary")("html")))
         .groupBy("host", "cohort")
+        .cogroup(wrappers.groupBy("host", "cohort"))
         .applyInArrow(_extract_cohort, "page_id long, url string, text string")
         .withColumn("n_chars", F.length("text").cast("long"))
     )
 
 
+def _wrapper_parts(outlines: DataFrame) -> DataFrame:
+    """Give each cohort a row with the slots of each of its layouts, and its host's counts of its slots and texts."""
+    layouts = outlines.select("host", "layout").distinct().groupBy("host")
+    slots = stored(layouts.applyInArrow(_align_host, "host string, layout string, slots array<long>"))
+    aligned = join_skewed(outlines, slots.frame, ["host", "layout"])
+    counts = stored(_host_counts(aligned))
+    wanted = _tallies(aligned).select("host", "cohort", "slot", "key")
+    found = SkewedKey(wanted, ["host", "slot", "key"]).join(wanted.distinct(), counts.frame, "inner", counts.rows)
+    own_layouts = aligned.select("host", "cohort", "layout", "slots")
+    return own_layouts.distinct().unionByName(found, allowMissingColumns=True)
+
+
+def _host_counts(aligned: DataFrame) -> DataFrame:
+    """Return the totals of every slot of every host, and the number of pages of each text that several have there."""
+
+    def part(slot: str, key: str = str(WHOLE_SLOT), **totals: str) -> str:
+        return f"struct({slot} AS slot, {key} AS key, {', '.join(f'{totals.get(n, 0)} AS {n}' for n in _TOTALS)})"
+
+    def credit(chars: str) -> str:
+        # Decimals give the same sum in any order.
+        return f"CAST({chars} / pow(pages, 3) AS decimal(38, 20))"
+
+    copies = aligned.groupBy("host", "content").agg(*named(page="max(struct(page_id, slots, tallies))"))
+    sums = {name: f"sum({name})" for name in ("instances", "chars", "linked", "usable", "own", "lifted")}
+    parts = (
+        part("slot", "key", pages="pages", instances="instances", chars="chars", linked="linked"),
+        part("slot", recurring="if(pages > 1, usable, 0)", variation=credit("own")),
+        part("home", variation=credit("lifted")),
+    )
+    return (
+        _tallies(copies.select("host", "page.*"))
+        .groupBy("host", "slot", "key")
+        .agg(*named(pages="count(*)", home="min(slots[home])", **sums))
+        .selectExpr("host", f"inline(array({', '.join(parts)}))")
+        .where(f"key = {WHOLE_SLOT} OR pages > 1")
+        .groupBy("host", "slot", "key")
+        .agg(*(F.sum(name).alias(name) for name in _TOTALS))
+        .withColumn("variation", F.col("variation").cast("double"))
+    )
+
+
+def _tallies(aligned: DataFrame) -> DataFrame:
+    return aligned.selectExpr("*", "inline(tallies)").withColumn("slot", F.expr("slots[place]"))
+
+
+def _outline(html: str) -> tuple[str, bytes, list[dict]]:
+    page = FoldedPage(parse_html(html))
+    return page.layout, xxh3_128_digest(repr(page.usable_text_keys()).encode()), list(map(vars, page.tallies()))
+
+
+def _align_host(layouts: pa.Table) -> pa.Table:
+    listed = layouts["layout"].to_pylist()
+    aligned = align_layouts(listed)
+    return layouts.append_column("slots", pa.array([aligned[layout] for layout in listed], pa.list_(pa.int64())))
+
+
 def _packed_trees(htmls: pa.Array) -> list[bytes]:
     compressor = zstandard.ZstdCompressor(level=1)
     trees = ([list(map(tuple, part)) for part in parse_html(html)] for html in htmls.to_pylist())
     return [compressor.compress(marshal.dumps(tree, 2)) for tree in trees]
 
 
-def _extract_cohort(cohort: pa.Table) -> pa.Table:
-    cohort = cohort.sort_by([(column, "ascending") for column in ("page_id", "url", "tree")])
-    decompressor = zstandard.ZstdDecompressor()
-    trees = (marshal.loads(decompressor.decompress(tree)) for tree in cohort["tree"].to_pylist())
-    wrapper = Wrapper([Page(list(map(Node._make, nodes)), list(map(Block._make, blocks))) for nodes, blocks in trees])
-    return cohort.select(["page_id", "url"]).append_column("text", pa.array(wrapper.main_texts(), pa.string()))
+def _extract_cohort(cohort: pa.Table, wrapper: pa.Table) -> pa.Table:
+    layouts, slots = {}, defaultdict(SlotCounts)
+    for row in wrapper.drop_columns(["host", "cohort"]).to_pylist():
+        if row["layout"]:
+            layouts[row["layout"]] = [slots[number] for number in row["slots"]]
+        elif row["key"] == WHOLE_SLOT:
+            for name in _TOTALS:
+                setattr(slots[row["slot"]], name, row[name])
+        else:
+            slots[row["slot"]].pages_with_text[row["key"]] = row["pages"]
+    decompressor, texts = zstandard.ZstdDecompressor(), []
+    for tree in cohort["tree"].to_pylist():
+        nodes, blocks = marshal.loads(decompressor.decompress(tree))
+        page = FoldedPage(Page(list(map(Node._make, nodes)), list(map(Block._make, blocks))))
+        page.take_slots(layouts[page.layout])
+        texts.append(page.main_text())
+    return cohort.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))

@@ -1,21 +1,25 @@
 """Wrapper induction: align the trees of a host's pages, and tell their template from their content.
 
-The wrapper is a tree of slots. Each page is aligned with it by simple tree matching (Yang, "Identifying
+The wrapper is a tree of slots. Each layout is aligned with it by simple tree matching (Yang, "Identifying
 syntactic differences between two programs", 1991), and what finds no partner becomes a new slot. Text
 that pages share in a slot is template. The article is in the slot that varies most, and what else varies,
 such as adverts and comments, lies outside it or is marked as furniture by the markup.
 """
 
+import json
 from bisect import bisect_left
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
+from itertools import count
 from operator import itemgetter
 
 from xxhash import xxh3_64_intdigest
 
 from ledgerloom.llm.dom import FLOW_TAGS, HEADING_TAGS, PARAGRAPH_TAGS, Block, Node, Page
 
+# The key of what is counted for a slot as a whole. The key of a text is never negative.
+WHOLE_SLOT = -1
 # More siblings of one kind than this are a list, whose items share a slot.
 _MAX_DISTINCT_SIBLINGS = 8
 # A constant stands on this share of the pages. Different articles can share a paragraph by chance, so it takes
@@ -32,16 +36,22 @@ class Shape:
     """A page's tree, with the items of each list folded into one."""
 
     label: tuple[str, str]
-    nodes: list[int]
     children: list["Shape"]
 
 
 @dataclass(eq=False)
 class Slot:
-    """A place in the wrapper, with what the aligned pages had there."""
+    """A place in the wrapper. Its number is larger than that of its parent."""
 
     label: tuple[str, str]
     children: list["Slot"] = field(default_factory=list)
+    number: int = 0
+
+
+@dataclass(eq=False)
+class SlotCounts:
+    """What the pages of a host have in a slot."""
+
     pages: int = 0
     instances: int = 0
     chars: int = 0
@@ -51,6 +61,25 @@ class Slot:
     variation: float = 0.0
 
 
+@dataclass
+class Tally:
+    """What one page has at a place of its layout: in all, or of the text with a given key.
+
+    Of the ``usable`` characters, those outside links count for the place itself (``own``) or for the ``home``
+    around it (``lifted``).
+    """
+
+    place: int
+    key: int
+    home: int
+    instances: int = 0
+    chars: int = 0
+    linked: int = 0
+    usable: int = 0
+    own: int = 0
+    lifted: int = 0
+
+
 def match_trees(one: Shape | Slot, other: Shape | Slot) -> tuple[int, list[tuple]]:
     """Return the size of the largest matching of two trees that keeps labels, ancestry and order, and the matching.
 
@@ -81,12 +110,84 @@ def match_trees(one: Shape | Slot, other: Shape | Slot) -> tuple[int, list[tuple
     return size + 1, matching[::-1]
 
 
+def align_layouts(layouts: Iterable[str]) -> dict[str, list[int]]:
+    """Align the distinct layouts of a host, the largest first, and give each the slot numbers of its places."""
+    sizes, awaited = {}, Counter()
+    for layout in set(layouts):
+        places = json.loads(layout)
+        sizes[layout] = len(places)
+        awaited.update((tag, name) for _, tag, name in places)
+    root, numbers = Slot(("body", "")), count(1)
+
+    def merge(shape: Shape, slot: Slot, matching: list[tuple]) -> list[int]:
+        awaited[shape.label] -= 1
+        partners, merged, used, taken = {index: rest for index, *rest in matching}, [], 0, [slot.number]
+        for index, child in enumerate(shape.children):
+            position, inner = partners.get(index, (None, []))
+            if position is None:
+                merged.append(Slot(child.label, number=next(numbers)))
+            else:
+                merged += slot.children[used : position + 1]
+                used = position + 1
+            taken += merge(child, merged[-1], inner)
+        # A slot whose label no later layout has can match nothing more, and would only slow the search.
+        slot.children = [child for child in merged + slot.children[used:] if awaited[child.label]]
+        return taken
+
+    aligned = {}
+    for layout in sorted(sizes, key=lambda layout: (-sizes[layout], layout)):
+        shape = _shape_of(layout)
+        aligned[layout] = merge(shape, root, match_trees(shape, root)[1])
+    return aligned
+
+
+def _shape_of(layout: str) -> Shape:
+    shapes = []
+    for parent, tag, name in json.loads(layout):
+        shapes.append(Shape((tag, name), []))
+        if parent >= 0:
+            shapes[parent].children.append(shapes[-1])
+    return shapes[0]
+
+
+def _folded(page: Page) -> tuple[str, dict[int, int]]:
+    """Return a page's layout, and the place in it of every node that has text somewhere inside.
+
+    A layout lists the parent, tag and name of each place in JSON, in page order. A list's items share a place.
+    """
+    children, has_text, layout, places = defaultdict(list), {block.node for block in page.blocks}, [], {}
+    for index in range(len(page.nodes) - 1, 0, -1):
+        if index in has_text:
+            has_text.add(page.nodes[index].parent)
+            children[page.nodes[index].parent].append(index)
+
+    def fold(parent: int, label: tuple[str, str], nodes: list[int]) -> None:
+        place = len(layout)
+        layout.append((parent, *label))
+        places.update(dict.fromkeys(nodes, place))
+        inner = (child for node in nodes for child in reversed(children.get(node, ())))
+        labelled = [(page.nodes[child].label, child) for child in inner]
+        if not labelled:
+            return
+        counts, groups = Counter(map(itemgetter(0), labelled)), defaultdict(list)
+        for kind, child in labelled:
+            is_item = len(nodes) > 1 or kind[0] in FLOW_TAGS or counts[kind] > _MAX_DISTINCT_SIBLINGS
+            groups[kind, None if is_item else child].append(child)
+        for (kind, _), members in groups.items():
+            fold(place, kind, members)
+
+    fold(-1, page.nodes[0].label, [0])
+    return json.dumps(layout, separators=(",", ":")), places
+
+
 class Wrapper:
-    """What some pages of one host have in common."""
+    """What the pages of one host have in common, for pages that are all in memory."""
 
     def __init__(self, pages: list[Page]):
-        self.root = Slot(("body", ""))
-        self._pages = [_AlignedPage(page, self._align(page)) for page in pages]
+        self._pages = list(map(FoldedPage, pages))
+        aligned, slots = align_layouts(page.layout for page in self._pages), defaultdict(SlotCounts)
+        for page in self._pages:
+            page.take_slots([slots[number] for number in aligned[page.layout]])
         distinct = list({page.usable_text_keys(): page for page in self._pages}.values())
         for page in distinct:
             page.count_texts()
@@ -95,54 +196,43 @@ class Wrapper:
 
     def main_texts(self) -> list[str]:
         """Return the article of each page, its blocks joined by line breaks."""
-        return ["\n".join(block.text for block in page.article()) for page in self._pages]
-
-    def _align(self, page: Page) -> dict[int, Slot]:
-        """Find or make the slot of every node that has text somewhere inside."""
-        children, has_text, slots = defaultdict(list), {block.node for block in page.blocks}, {}
-        for index in range(len(page.nodes) - 1, 0, -1):
-            if index in has_text:
-                has_text.add(page.nodes[index].parent)
-                children[page.nodes[index].parent].append(index)
-
-        def fold(label: tuple[str, str], nodes: list[int]) -> Shape:
-            inner = (child for node in nodes for child in reversed(children.get(node, ())))
-            labelled = [(page.nodes[child].label, child) for child in inner]
-            if not labelled:
-                return Shape(label, nodes, [])
-            counts, groups = Counter(map(itemgetter(0), labelled)), defaultdict(list)
-            for kind, child in labelled:
-                is_item = len(nodes) > 1 or kind[0] in FLOW_TAGS or counts[kind] > _MAX_DISTINCT_SIBLINGS
-                groups[kind, None if is_item else child].append(child)
-            return Shape(label, nodes, [fold(kind, members) for (kind, _), members in groups.items()])
-
-        def merge(shape: Shape, slot: Slot, matching: list[tuple]) -> None:
-            slots.update(dict.fromkeys(shape.nodes, slot))
-            partners, merged, used = {index: rest for index, *rest in matching}, [], 0
-            for index, child in enumerate(shape.children):
-                position, inner = partners.get(index, (None, []))
-                if position is None:
-                    merged.append(Slot(child.label))
-                else:
-                    merged += slot.children[used : position + 1]
-                    used = position + 1
-                merge(child, merged[-1], inner)
-            slot.children = merged + slot.children[used:]
+        return [page.main_text() for page in self._pages]
 
-        shape = fold(self.root.label, [0])
-        merge(shape, self.root, match_trees(shape, self.root)[1])
-        return slots
 
+class FoldedPage:
+    """A page and its ``layout``. It can tell its article once it has taken its slots."""
 
-class _AlignedPage:
-    def __init__(self, page: Page, slots: dict[int, Slot]):
+    def __init__(self, page: Page):
         self._nodes, self._blocks = page
-        self._slots = slots
-        self._keys = [xxh3_64_intdigest(block.text.encode()) for block in self._blocks]
+        self.layout, self._places = _folded(page)
+        self._slots: dict[int, SlotCounts] = {}
+        self._keys = [xxh3_64_intdigest(block.text.encode()) >> 1 for block in self._blocks]
         self._furniture = self._outermost_furniture()
         self._usable = [index for index, block in enumerate(self._blocks) if not self._furniture[block.node]]
         self._parts = Counter(block.node for block in self._blocks)
-        self._parts.update(self._nodes[node].parent for node in slots)
+        self._parts.update(self._nodes[node].parent for node in self._places)
+
+    def take_slots(self, slots: list[SlotCounts]) -> None:
+        """Take the slot of each place of the layout."""
+        self._slots = {node: slots[place] for node, place in self._places.items()}
+
+    def tallies(self) -> list[Tally]:
+        """List what the page adds to its host's counts: one tally for each place, and one for each text in it."""
+        wholes = {place: Tally(place, WHOLE_SLOT, place, n) for place, n in Counter(self._places.values()).items()}
+        texts = {}
+        for block, key in zip(self._blocks, self._keys):
+            place = self._places[block.node]
+            wholes[place].chars += len(block.text)
+            wholes[place].linked += block.linked
+            tally = texts.setdefault((place, key), Tally(place, key, place))
+            if not self._furniture[block.node]:
+                tally.usable += len(block.text)
+                if (home := self._places[self._home(block)]) == place:
+                    tally.own += len(block.text) - block.linked
+                else:
+                    tally.home = home
+                    tally.lifted += len(block.text) - block.linked
+        return [*wholes.values(), *texts.values()]
 
     def usable_text_keys(self) -> tuple[int, ...]:
         """Identify the text outside furniture. Copies of a page count once, or their article would look constant."""
@@ -165,6 +255,9 @@ class _AlignedPage:
             self._slots[block.node].recurring += len(block.text) if sharing > 1 else 0
             self._slots[self._home(block)].variation += (len(block.text) - block.linked) / sharing**3
 
+    def main_text(self) -> str:
+        return "\n".join(block.text for block in self.article())
+
     def article(self) -> list[Block]:
         """Return the blocks in and around the node whose slot varies most, without template, links and furniture."""
         openers = {self._home(self._blocks[index]): index for index in reversed(self._usable)}

@@ -136,3 +136,32 @@ def test_a_hot_host_and_odd_rows():
     found = extract_main_text(with_clashing_columns(table(PAGE_SCHEMA, [row[:3] for row in rows])), cohort_pages=30)
     assert rows_of(found) == in_order((page_id, url, text, len(text)) for page_id, url, _, text in rows)
     assert extract_main_text(table(PAGE_SCHEMA, [])).collect() == []
+
+
+def texts_of_one_host(pages, cohort_pages):
+    rows = [(n, f"https://hot.example/{n}", page) for n, page in enumerate(pages)]
+    return [row.text for row in by_id(extract_main_text(table(PAGE_SCHEMA, rows), cohort_pages))]
+
+
+@pytest.mark.parametrize("cohort_pages", [1, 8, 64, 1_000])
+def test_a_rare_layout_on_a_hot_host_keeps_its_articles_in_cohorts_of_any_size(cohort_pages):
+    rng = random.Random(5)
+    pages, articles = zip(*(filled(UNMARKED_LAYOUTS[n % 128 == 0], rng) for n in range(640)))
+    assert texts_of_one_host(pages, cohort_pages) == list(articles)
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_cohorts_give_the_texts_of_one_wrapper_for_the_whole_host():
+    rng = random.Random(6)
+    pages = [filled(rng.choice(UNMARKED_LAYOUTS + MARKED_LAYOUTS), rng)[0] for _ in range(150)]
+    # Broken markup, made up for the test.
+    pages += [" ".join(rng.choices(FRAGMENTS, k=25)) for _ in range(150)]
+    pages += pages[:20]
+    assert texts_of_one_host(pages, 3) == main_texts(pages)
+
+
+def test_a_page_whose_boxes_are_shifted_is_aligned_with_those_of_other_cohorts():
+    layout = "<div><div><p>" + "{legal}" * 5 + "</p></div></div><div><section>{body}</section></div>"
+    rng = random.Random(7)
+    pages, articles = zip(*(filled("<div>{menu}</div>" * (n == 0) + layout, rng) for n in range(12)))
+    assert texts_of_one_host(pages, 1) == [article.partition("\n")[2] for article in articles]
