@@ -3,6 +3,9 @@
 A stretch of ``k`` characters is an anchor if the smallest of its inner stretches of ``s`` characters is its
 first or its last. That depends on nothing around it, so a passage has the same anchors in every text, and
 one of at least ``2k - s - 1`` characters always has one.
+
+A short text also gets finer tiers of anchors, each half as wide as the last, until any half of it is sure to
+hold one. Two texts are compared on the tiers that both have.
 """
 
 import base64
@@ -16,7 +19,7 @@ from xxhash import xxh32_intdigest
 from ledgerloom.llm.corpus import text_of
 from ledgerloom.llm.tasks import per_value
 
-# A fingerprint is these records in Base64. Anchors are never more than k - s characters apart.
+# A tier is these records in Base64, and a fingerprint its tiers joined by dots. No gap exceeds k - s characters.
 _ANCHOR = np.dtype([("hash", "<u4"), ("gap", "u1")])
 _ODD_MULTIPLIER = np.uint32(0x9E3779B1)
 _PASSAGES_TYPE = "array<struct<start: long, other_start: long, length: long, anchors: long>>"
@@ -35,6 +38,19 @@ class Syncmers:
 
     def anchors(self, text: str) -> np.ndarray:
         """List a text's anchors in order. A text too short to have any is its own anchor, unless it is empty."""
+        found = self._closed(text)
+        return found if len(found) or not text else np.array([(xxh32_intdigest(text.encode()), 0)], _ANCHOR)
+
+    def tiers(self, text: str) -> list[np.ndarray]:
+        """List a text's anchors, and then ever finer ones, down to two characters, while half of it could lack one."""
+        tiers, sizes = [self.anchors(text)], self
+        while sizes.k > 2 and 1 < len(text) < 2 * (2 * sizes.k - sizes.s - 1):
+            k = (sizes.k + 1) // 2
+            sizes = Syncmers(k, max(1, sizes.s * k // sizes.k))
+            tiers.append(sizes._closed(text))
+        return tiers
+
+    def _closed(self, text: str) -> np.ndarray:
         if len(text) >= self.k:
             inner = stretch_hashes(text, self.s)
             last = self.k - self.s
@@ -48,7 +64,7 @@ class Syncmers:
                 found["hash"] = hashes
                 found["gap"][0], found["gap"][1:] = starts[0], starts[1:] - starts[:-1]
                 return found
-        return np.array([(xxh32_intdigest(text.encode()), 0)] if text else [], _ANCHOR)
+        return np.empty(0, _ANCHOR)
 
 
 def fingerprints(docs: DataFrame, syncmers: Syncmers = Syncmers()) -> DataFrame:
@@ -57,7 +73,7 @@ def fingerprints(docs: DataFrame, syncmers: Syncmers = Syncmers()) -> DataFrame:
     Equal texts have equal fingerprints, and that of a null or empty text is empty. Repeated rows and null ids
     are treated like any other, and other columns are ignored.
     """
-    fingerprint = per_value(lambda text: _packed(syncmers.anchors(text)), "string")
+    fingerprint = per_value(lambda text: _packed(syncmers.tiers(text)), "string")
     return docs.select("doc_id", fingerprint(text_of()).alias("fingerprint"))
 
 
@@ -69,9 +85,9 @@ def compare_texts(docs: DataFrame, others: Sequence[str], syncmers: Syncmers = S
     """
 
     def compare(*texts: str) -> tuple[list[str], list[float]]:
-        anchors = [syncmers.anchors(text) for text in texts]
-        own, *rest = (_occurrences(each)[0] for each in anchors)
-        return [_packed(each) for each in anchors], [_likeness(own, other) for other in rest]
+        tiers = [syncmers.tiers(text) for text in texts]
+        own, *rest = map(_keys, tiers)
+        return [_packed(each) for each in tiers], [_likeness(own, other) for other in rest]
 
     compared = per_value(compare, "struct<prints: array<string>, near: array<double>>")
     result = compared(text_of(), *map(text_of, others))
@@ -82,8 +98,8 @@ def compare_texts(docs: DataFrame, others: Sequence[str], syncmers: Syncmers = S
 
 
 def likeness(fingerprint: Column | str, other: Column | str) -> Column:
-    """Give the share of two fingerprints' anchors that both have, repeats counted. Two empty ones give 1."""
-    measure = per_value(lambda *pair: _likeness(*(_occurrences(_unpacked(each))[0] for each in pair)), "double")
+    """Give the share of anchors that both have in their common tiers, repeats counted. Two empty ones give 1."""
+    measure = per_value(lambda *pair: _likeness(*(_keys(_unpacked(each)) for each in pair)), "double")
     return measure(fingerprint, other)
 
 
@@ -91,7 +107,7 @@ def shared_passages(fingerprint: Column | str, other: Column | str) -> Column:
     """Locate what two texts share from their fingerprints alone: runs of anchors at the same distances in both.
 
     The n-th occurrence of an anchor in one text is matched with its n-th occurrence in the other. A passage's
-    ``length`` reaches from the start of its first anchor to the start of its last.
+    ``length`` reaches from the start of its first anchor to the start of its last. The finest common tier is used.
     """
     return per_value(lambda *pair: _passages(*map(_unpacked, pair)), _PASSAGES_TYPE)(fingerprint, other)
 
@@ -124,13 +140,22 @@ def _occurrences(anchors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return hashes | numbers - hashes.searchsorted(hashes).astype(np.uint64), (ordered - hashes).astype(np.int64)
 
 
-def _likeness(keys: np.ndarray, other_keys: np.ndarray) -> float:
-    shared = len(np.intersect1d(keys, other_keys, assume_unique=True))
-    either = len(keys) + len(other_keys) - shared
+def _keys(tiers: list[np.ndarray]) -> list[np.ndarray]:
+    return [_occurrences(anchors)[0] for anchors in tiers]
+
+
+def _likeness(tiers: list[np.ndarray], other_tiers: list[np.ndarray]) -> float:
+    pairs = list(zip(tiers, other_tiers))
+    shared = sum(len(np.intersect1d(keys, other_keys, assume_unique=True)) for keys, other_keys in pairs)
+    either = sum(len(keys) + len(other_keys) for keys, other_keys in pairs) - shared
     return shared / either if either else 1.0
 
 
-def _passages(anchors: np.ndarray, others: np.ndarray) -> list[tuple]:
+def _passages(tiers: list[np.ndarray], other_tiers: list[np.ndarray]) -> list[tuple]:
+    filled = [pair for pair in zip(tiers, other_tiers) if all(map(len, pair))]
+    if not filled:
+        return []
+    anchors, others = filled[-1]
     (keys, indices), (other_keys, other_indices) = _occurrences(anchors), _occurrences(others)
     _, here, there = np.intersect1d(keys, other_keys, assume_unique=True, return_indices=True)
     order = np.argsort(indices[here])
@@ -142,9 +167,9 @@ def _passages(anchors: np.ndarray, others: np.ndarray) -> list[tuple]:
     return [(starts[run[0]], other_starts[run[0]], starts[run[-1]] - starts[run[0]], len(run)) for run in runs]
 
 
-def _packed(anchors: np.ndarray) -> str:
-    return base64.b64encode(anchors.tobytes()).decode()
+def _packed(tiers: list[np.ndarray]) -> str:
+    return ".".join(base64.b64encode(anchors.tobytes()).decode() for anchors in tiers)
 
 
-def _unpacked(fingerprint: str | None) -> np.ndarray:
-    return np.frombuffer(base64.b64decode(fingerprint or ""), _ANCHOR)
+def _unpacked(fingerprint: str | None) -> list[np.ndarray]:
+    return [np.frombuffer(base64.b64decode(tier), _ANCHOR) for tier in (fingerprint or "").split(".")]

@@ -47,3 +47,21 @@ def test_odd_texts_are_like_themselves_and_unlike_each_other():
     rows = table(schema, [(None, text, text, "?", 5) for text in ODD_TEXTS * 2])
     assert rows_of(compare_texts(rows, ["same", "other"]), "near_same", "near_other") == [(1, 0)] * len(prints)
     assert fingerprints(documents([])).collect() == []
+
+
+def test_short_texts_that_share_a_half_are_partly_alike():
+    rng, rows = random.Random(2), []
+    for length in [*range(3, 130)] * 5:
+        text, filler = prose(rng, 200)[:length], "#" * (length // 2)
+        rows += [(text, text[: -len(filler)] + filler, "#" * length), (text, text[len(filler) :] + filler, "#")]
+    compared = compare_texts(table("text string, edited string, unrelated string", rows), ["edited", "unrelated"])
+    prints = ("fingerprint", "edited_fingerprint")
+    found = compared.select("near_unrelated", "near_edited", likeness(*prints), shared_passages(*prints))
+    for unrelated, near, again, passages in found.collect():
+        assert 0 == unrelated < near == again and passages
+
+
+def test_short_texts_of_unequal_length_are_compared_on_their_common_tiers():
+    text = prose(random.Random(3), 200)
+    pairs = table("text string, half string", [(text[: 2 * length], text[:length]) for length in range(2, 130)])
+    assert all(0 < row.near_half < 1 for row in compare_texts(pairs, ["half"]).collect())
