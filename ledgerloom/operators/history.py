@@ -4,6 +4,7 @@ Legs are totalled by day or month before any window sees them, so the calendar b
 even the busiest customer.
 """
 
+import math
 from collections import Counter, defaultdict
 from collections.abc import Collection
 from dataclasses import asdict
@@ -28,11 +29,15 @@ from ledgerloom.operators.features import (
 from ledgerloom.operators.frames import named
 from ledgerloom.operators.ordering import Ordering
 from ledgerloom.operators.segments import DORMANCY_DAYS
+from ledgerloom.session import shuffle_partitions, slice_rows
 
 # Payments recur if they fall on this many days, with no gap more than this many times the shortest.
 RECURRING_DAYS = 4
 RECURRING_GAP_SPREAD = "1.5"
 
+# A task holds this many slices of snapshot rows if every customer is in every snapshot, and otherwise fewer.
+_SNAPSHOT_SLICES_PER_TASK = 16
+
 
 def month_end_bases(payments: DataFrame) -> list[Basis]:
     """Return the basis at the end of every month that has payments, from the payments up to then.
@@ -78,7 +83,7 @@ def monthly_features(payments: DataFrame, accounts: DataFrame, as_of_steps: Coll
 
     Legs that every snapshot treats alike are totalled first: same customer and month, leaving the
     trailing windows at the same month ends, and on the same side of every threshold. These totals are
-    fanned out to the snapshots after the last shuffle.
+    fanned out to the snapshots after the last shuffle, whose tasks are sized by the rows that they will make.
     """
     bases = [basis for basis in month_end_bases(payments) if as_of_steps is None or basis.as_of_step in as_of_steps]
     thresholds = sorted({basis.high_value for basis in bases} - {None})
@@ -95,10 +100,18 @@ def monthly_features(payments: DataFrame, accounts: DataFrame, as_of_steps: Coll
         .agg(*named(step="max(step)", amount="max(amount)", **{name: f"sum({name})" for name in LEG_MEASURES}))
     )
     snapshots = array_literal(map(asdict, bases), f"struct<as_of_step: int, high_value: {MONEY}>")
-    dated = totals.repartition("customer_id").selectExpr("*", f"inline({snapshots})").where("step <= as_of_step")
+    dealt = totals.repartition(_snapshot_tasks(accounts, len(bases)), "customer_id")
+    dated = dealt.selectExpr("*", f"inline({snapshots})").where("step <= as_of_step")
     return features_of(tally(dated, "as_of_step"))
 
 
+def _snapshot_tasks(accounts: DataFrame, snapshots: int) -> int:
+    """Count the tasks for a row per customer and snapshot. Spark would size them by the far smaller shuffle."""
+    spark = accounts.sparkSession
+    most_rows = accounts.count() * snapshots
+    return max(shuffle_partitions(spark), math.ceil(most_rows / (_SNAPSHOT_SLICES_PER_TASK * slice_rows(spark))))
+
+
 def rolling_velocity(payments: DataFrame, accounts: DataFrame) -> DataFrame:
     """Give each customer's trailing counts, value and velocity on every day on which it was active."""
 

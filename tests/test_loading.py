@@ -6,7 +6,7 @@ from decimal import Decimal
 
 import pytest
 
-from ledgerloom.operators import changes, integrity, modeling
+from ledgerloom.operators import changes, history, integrity, modeling
 from ledgerloom.operators.features import Basis, customer_features
 from ledgerloom.operators.reports import monthly_totals
 from ledgerloom.plans import gatekeeping, loading, upkeep
@@ -102,6 +102,18 @@ def test_one_snapshot_can_be_replaced_alone(warehouse):
     assert snapshots == [(date(2020, 1, 31), 2), (date(2020, 2, 29), 6)]
 
 
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("customers", [600, 1_800])
+def test_more_customers_give_more_snapshot_tasks_instead_of_larger_ones(customers):
+    names = [f"C{number}" for number in range(customers)]
+    accounts = table(ACCOUNT_SCHEMA, [(name, name, name, "CUSTOMER", "ACTIVE", 1, LOADED_AT) for name in names])
+    monthly = [fact("C0", "C1", 15 + 30 * month) for month in range(12)]
+    snapshots = history.monthly_features(facts([*(fact(name, "C0") for name in names), *monthly]), accounts)
+    tasks = snapshots.selectExpr("spark_partition_id() AS task").groupBy("task").count()
+    sizes = [rows for _, rows in tasks.collect()]
+    assert sum(sizes) == 12 * customers and max(sizes) < 1_000
+
+
 def test_appended_keys_have_no_gaps_and_need_no_second_search_for_the_last(star, monkeypatch):
     loading.load_delivery(star, raw_payments(*DELIVERY).repartition(3), "first", [FACTS])
     monkeypatch.delattr(modeling, "last_key")
