@@ -1,4 +1,4 @@
-"""Telling what a delivery adds to stored tables, without shuffling those tables when the delivery is small."""
+"""Telling what a delivery adds to stored tables, shuffling little more of them than the delivery names."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +8,7 @@ from ledgerloom.operators.activity import join_both_accounts
 from ledgerloom.operators.cleaning import validate_each
 from ledgerloom.operators.features import BASIS_COUNTS, LEG_MEASURES, LONG_WINDOW_DAYS, Basis, measured_legs, tally
 from ledgerloom.operators.frames import named, stack
+from ledgerloom.operators.screening import screened
 from ledgerloom.operators.skew import SkewedKey, fits_broadcast
 from ledgerloom.schemas import PAYMENT_COLUMNS
 from ledgerloom.sources.scratch import materialize
@@ -16,12 +17,10 @@ from ledgerloom.sources.scratch import materialize
 def narrowed_to(stored: DataFrame, delivery: DataFrame, key: str) -> DataFrame:
     """Prepare a large stored table for a join on ``key`` with a stored delivery.
 
-    If the digests of the delivery's keys can be broadcast, rows that match none are dropped during the scan.
+    It is screened by the digests of the delivery's keys, so rows that match none are dropped during the scan.
     """
-    digests = delivery.select(F.xxhash64(key).alias("_digest"))
-    if fits_broadcast(stored) or not fits_broadcast(digests):
-        return stored
-    return stored.join(F.broadcast(digests), F.xxhash64(key) == F.col("_digest"), "left_semi")
+    digest = f"xxhash64({key})"
+    return stored if fits_broadcast(stored) else screened(stored, digest, delivery.selectExpr(digest))
 
 
 def absent_rows(delivery: DataFrame, stored: DataFrame, key: str) -> DataFrame:

@@ -11,6 +11,7 @@ from ledgerloom.operators.features import Basis, customer_features
 from ledgerloom.operators.reports import monthly_totals
 from ledgerloom.plans import gatekeeping, loading, upkeep
 from ledgerloom.schemas import ACCOUNT_SCHEMA, ACCOUNTS, CUSTOMER_SCHEMA, CUSTOMERS, FACTS, FEATURES
+from ledgerloom.session import settings_applied
 from ledgerloom.sources.warehouse import Stopped, Warehouse
 from tests.support import LOADED_AT, fact, facts, payment, plan_of, raw_payments, rows_of, table
 
@@ -68,6 +69,22 @@ def test_a_small_delivery_is_matched_during_the_scan_of_a_large_table(spark):
     assert rows_of(absent) == [("new",)]
 
 
+def test_a_delivery_too_large_to_broadcast_still_keeps_most_stored_keys_out_of_the_shuffle(spark):
+    stored = spark.range(200_000).selectExpr("string(id) AS key")
+    delivery = spark.range(195_000, 205_000).selectExpr("string(nullif(id, 200000)) AS key")
+    with settings_applied(spark, {"spark.sql.autoBroadcastJoinThreshold": "32k"}):
+        assert changes.narrowed_to(stored, delivery, "key").count() < 20_000
+        absent = rows_of(changes.absent_rows(delivery, stored, "key"))
+    assert absent == [(None,), *((str(key),) for key in range(200_001, 205_000))]
+
+
+@pytest.mark.parametrize(("step", "is_shuffled"), [("id div 1000", False), ("id % 1000", True)])
+def test_stored_payments_are_gathered_only_if_their_files_would_be_small(spark, step, is_shuffled):
+    payments = spark.range(64_000, numPartitions=4).selectExpr(f"int({step}) AS step")
+    gathered = modeling.gathered_by_period(payments, is_stored=True)
+    assert ("Exchange" in plan_of(gathered), gathered.count()) == (is_shuffled, 64_000)
+
+
 def test_of_two_new_names_with_one_id_only_the_first_is_free():
     schema = "id string, name string"
     members = changes.looked_up(table(schema, [("x", "b"), ("x", "a")]), table(schema, []), "id", "name")
