@@ -79,6 +79,28 @@ def test_a_rejected_value_that_does_not_fit_becomes_null():
     assert rows_of(rejects, "newbalanceorig", "isfraud", "reject_reason") == [(None, None, "SENDER_BALANCE_MISMATCH")]
 
 
+def test_the_profile_groups_only_the_rows_that_may_be_repeats(monkeypatch):
+    def with_copies(payments):
+        grouped.append(payments.count())
+        return group(payments)
+
+    grouped, group = [], profiling._with_copies
+    monkeypatch.setattr(profiling, "_with_copies", with_copies)
+    found = profiling.profile(raw_payments(*map(payment, range(200)), payment(7), payment(7)))
+    assert rows_of(found, "total_rows", "duplicate_groups", "duplicate_rows") == [(202, 1, 2)]
+    assert grouped == [3]
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10m", "64", "-1"])
+def test_duplicates_are_equal_rows_not_equal_digests(spark, broadcast_limit):
+    zeros = [payment(1, oldbalancedest=zero) for zero in (0.0, -0.0)]
+    missing = [payment(2, oldbalancedest=value) for value in (None, float("nan"), float("inf"))]
+    # The digest skips nulls, so these two differ but share one.
+    lookalikes = [payment(3, isfraud=None), payment(3, isflaggedfraud=None)]
+    with settings_applied(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        assert rows_of(profiling.duplicate_profile(raw_payments(*zeros, *missing, *lookalikes))) == [(2, 3)]
+
+
 @pytest.mark.parametrize(("amounts", "outliers"), [([0.1] * 30, []), ([1.0] * 30 + [1e300, float("inf")], [(1e300,)])])
 def test_outliers_of_constant_and_of_enormous_amounts(amounts, outliers):
     raw = raw_payments(*(payment(amount=amount) for amount in amounts))

@@ -5,6 +5,7 @@ from types import SimpleNamespace
 
 import pytest
 
+from ledgerloom.session import settings_applied
 from ledgerloom.sources.scratch import CHECKPOINT_SETTING, materialize, shared_folder
 from ledgerloom.sources.warehouse import MissingTable, SchemaMismatch, Warehouse
 from tests.support import rows_of, table
@@ -67,6 +68,16 @@ def test_one_partition_can_be_replaced_alone(warehouse):
     assert rows_of(warehouse.read("t")) == [("a", 4), ("b", 3)]
 
 
+def test_hashes_are_stored_compactly_unless_the_session_names_a_codec(spark, warehouse):
+    def bytes_per_hash():
+        load = warehouse.replace("t", spark.range(5_000, numPartitions=1).selectExpr("sha2(string(id), 256) AS key"))
+        return sum(file.stat().st_size for file in Path(warehouse.path_of(load)).glob("*.parquet")) / load.rows
+
+    assert bytes_per_hash() < 40
+    with settings_applied(spark, {"spark.sql.parquet.compression.codec": "snappy"}):
+        assert bytes_per_hash() > 60
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     stored = materialize(pairs(("a", 1), ("b", 2)), total="sum(value)")
     assert (stored.rows, stored.totals) == (2, {"total": 3})
